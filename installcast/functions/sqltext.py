@@ -1,0 +1,40 @@
+"""Quoting for SQL expressions.
+
+Wide projections are handed to Spark as SQL text: that is one call into the JVM per column, where
+the `Column` operators make a dozen per operation.
+"""
+
+from collections.abc import Iterable, Mapping
+
+
+def quote(name: str) -> str:
+    """A column name as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_all(names: Iterable[str]) -> str:
+    """Column names as a comma-separated list of identifiers."""
+    return ", ".join(map(quote, names))
+
+
+def literal(value: str | int | float) -> str:
+    """A Python value as a constant; floats keep every bit."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, float):
+        return f"double('{float(value)!r}')"
+    return str(value)
+
+
+def all_present(names: Iterable[str]) -> str:
+    """A condition that holds where none of the columns is null."""
+    return "(" + " AND ".join(f"{quote(name)} IS NOT NULL" for name in names) + ")"
+
+
+def one_row_each(records: Iterable[Mapping[str, str]]) -> str:
+    """A generator that emits one row per record; a record maps column names to expressions."""
+    structs = (
+        "struct(" + ", ".join(f"{value} AS {quote(name)}" for name, value in record.items()) + ")"
+        for record in records
+    )
+    return f"inline(array({', '.join(structs)}))"
