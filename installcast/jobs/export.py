@@ -33,14 +33,18 @@ def balanced_sample(clicks: DataFrame, method: str, seed: int) -> DataFrame:
 
 
 def export_balanced_features(
-    clicks: DataFrame, output: str, method: str = "downsample", seed: int = DEFAULT_SEED
+    clicks: DataFrame,
+    output: str,
+    method: str = "downsample",
+    seed: int = DEFAULT_SEED,
+    on_null_ip: str = "skip",
 ) -> DataFrame:
     """Store the training set as a model sees it: balanced first, with features that describe the sample.
 
     Returns the whole sample. Its rows that cannot have features, and are not stored, have nulls.
     """
     sample = balanced_sample(clicks, method, seed)
-    model, rows = build_features(sample)
+    model, rows = build_features(sample, on_null_ip)
     return write_features(rows, output).unionByName(model.rejected(sample), allowMissingColumns=True)
 
 

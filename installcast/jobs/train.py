@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from installcast.concurrency import side_by_side
 from installcast.jobs.export import balanced_sample, write_features
 from installcast.jobs.ingest import load_good_clicks
 from installcast.ml.click_model import ClickModel
@@ -48,11 +49,15 @@ def train(clicks: DataFrame, output: str, options: TrainingOptions) -> DataFrame
     features, rows = build_features(clicks, options.on_null_ip)
     classifier = fit_logistic(rows, FEATURES, options.fit)
 
+    scores = outcomes(classifier.score(rows))
+    writes = [
+        lambda: write_table(label_report(scores, threshold=options.threshold), f"{output}/report"),
+        lambda: ClickModel(features, classifier).save(model_path(output)),
+    ]
     if options.store_features:
-        write_features(rows, output)
-    ClickModel(features, classifier).save(model_path(output))
-    report = label_report(outcomes(classifier.score(rows)), threshold=options.threshold)
-    return write_table(report, f"{output}/report")
+        writes.append(lambda: write_features(rows, output))
+    report, *_ = side_by_side(clicks.sparkSession, *writes)
+    return report
 
 
 def train_on_files(spark: SparkSession, input_path: str, output: str, options: TrainingOptions) -> DataFrame:

@@ -12,10 +12,10 @@ The clicks are shuffled once, by origin. All else is aggregated first and looked
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from installcast.concurrency import side_by_side
 from installcast.functions.sqltext import all_present, literal, one_row_each, quote
 from installcast.functions.timeparts import calendar_parts
 from installcast.ml.feature_set import (
@@ -27,10 +27,11 @@ from installcast.ml.feature_set import (
 )
 from installcast.operators.cleaning import keep_complete, keep_valid
 from installcast.operators.group_stats import attach_group_stats
-from installcast.operators.lookup import Lookup, attach, fits_broadcast
+from installcast.operators.lookup import attach, fits_broadcast
 from installcast.operators.rates import rate_lookups, rate_table
 from installcast.operators.scaling import Range, apply_ranges, fit_ranges
-from installcast.schema import CATEGORIES, CLICK_TIME, CODES, IP, LABEL
+from installcast.operators.skew import HotKeys, find_hot_keys
+from installcast.schema import CATEGORIES, CLICK_COLUMNS, CLICK_TIME, CODES, IP, LABEL
 from installcast.sources.scratch import checkpoint, stage
 from installcast.sources.tables import parameter_table, write_table
 
@@ -49,19 +50,21 @@ _REQUIREMENTS = {
 _RANGES_SCHEMA = "slot int, feature string, n_rows bigint, min_value double, max_value double"
 
 
-@dataclass(frozen=True)
 class LearnedRates:
-    """The `rate` per `key_name` and `code` of the apps, devices, systems and channels, already computed."""
+    """A stored or checkpointed table of the `rate` per `key_name` and `code`, ready to be looked up."""
 
-    table: DataFrame
+    def __init__(self, table: DataFrame):
+        self.table = table
+        self.lookups = rate_lookups(table)
 
     @classmethod
     def fit(cls, clicks: DataFrame) -> "LearnedRates":
         return cls(checkpoint(rate_table(clicks).select("key_name", "code", "rate")))
 
-    @cached_property
-    def lookups(self) -> list[Lookup]:
-        return rate_lookups(self.table)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LearnedRates":
+        """The rates in the folder `rates` below `path`."""
+        return cls(spark.read.parquet(f"{path}/rates"))
 
     def attach_to(self, clicks: DataFrame) -> DataFrame:
         """Append the four rates; a null or unknown code gets null."""
@@ -80,7 +83,7 @@ class FeatureModel:
 
         Rates and ranges are the learned ones. Group statistics describe these clicks alone.
         """
-        measured = with_group_features(_usable(clicks, self.rates, on_null_ip))
+        measured = with_group_features(_usable(clicks, self.rates, on_null_ip), find_hot_keys(clicks, [IP]))
         return _finish(measured, clicks.columns, self.ranges)
 
     def rejected(self, clicks: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ class FeatureModel:
     def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
         stored = read_ranges(spark, path).collect()
         ranges = {row.feature: Range(row.n_rows, row.min_value, row.max_value) for row in stored}
-        return cls(LearnedRates(spark.read.parquet(f"{path}/rates")), ranges)
+        return cls(LearnedRates.load(spark, path), ranges)
 
 
 def read_ranges(spark: SparkSession, path: str) -> DataFrame:
@@ -108,9 +111,8 @@ def read_ranges(spark: SparkSession, path: str) -> DataFrame:
 
 def fit_features(clicks: DataFrame, on_null_ip: str = "skip") -> FeatureModel:
     """Learn rates and ranges from labelled clicks. `on_null_ip` is "skip" or "error"."""
-    rates = LearnedRates.fit(clicks.where(_HAS_TIME))
-    measured = with_group_features(_usable(clicks, rates, on_null_ip))
-    return FeatureModel(rates, _learn_ranges(clicks, measured))
+    rates, calendar_ranges, measured = _learn_and_measure(clicks, on_null_ip)
+    return FeatureModel(rates, calendar_ranges | fit_ranges(measured, STATISTIC_FEATURES))
 
 
 def build_features(clicks: DataFrame, on_null_ip: str = "skip") -> tuple[FeatureModel, DataFrame]:
@@ -118,10 +120,16 @@ def build_features(clicks: DataFrame, on_null_ip: str = "skip") -> tuple[Feature
 
     Every column of `clicks` goes through the shuffle, so select the ones that are needed.
     """
-    rates = LearnedRates.fit(clicks.where(_HAS_TIME))
-    measured = stage(with_group_features(_usable(clicks, rates, on_null_ip)), "unscaled-features")
-    model = FeatureModel(rates, _learn_ranges(clicks, measured))
-    return model, _finish(measured, clicks.columns, model.ranges)
+    rates, calendar_ranges, measured = _learn_and_measure(clicks, on_null_ip)
+    staged = stage(measured, "unscaled-features")
+    model = FeatureModel(rates, calendar_ranges | fit_ranges(staged, STATISTIC_FEATURES))
+    return model, _finish(staged, clicks.columns, model.ranges)
+
+
+def feature_rows(clicks: DataFrame, *carried: str) -> DataFrame:
+    """The rows of `build_features`, with no input columns but the codes, time, label and `carried`."""
+    _, rows = build_features(clicks.select(*carried, *CLICK_COLUMNS))
+    return rows
 
 
 def calendar_block(clicks: DataFrame) -> DataFrame:
@@ -142,10 +150,10 @@ def statistics_block(clicks: DataFrame, on_incomplete: str = "skip") -> DataFram
     return apply_ranges(measured, fit_ranges(measured, STATISTIC_FEATURES))
 
 
-def with_group_features(clicks: DataFrame) -> DataFrame:
+def with_group_features(clicks: DataFrame, hot_origins: HotKeys | None = None) -> DataFrame:
     """Append the 18 group statistics, unscaled, to every click."""
     dated = clicks.withColumns(calendar_parts(CLICK_TIME, "dt_day", "dt_hour"))
-    measured = attach_group_stats(dated, GROUP_STATS, colocate_by=IP)
+    measured = attach_group_stats(dated, GROUP_STATS, colocate_by=IP, hot=hot_origins)
     return measured.selectExpr(*map(quote, clicks.columns), *STATISTIC_FEATURES)
 
 
@@ -180,8 +188,17 @@ def _usable(clicks: DataFrame, rates: LearnedRates, on_null_ip: str) -> DataFram
     return usable if all(map(fits_broadcast, rates.lookups)) else stage(usable, "rated-clicks")
 
 
-def _learn_ranges(clicks: DataFrame, measured: DataFrame) -> dict[str, Range]:
-    return fit_ranges(_with_calendar(clicks), CALENDAR_FEATURES) | fit_ranges(measured, STATISTIC_FEATURES)
+def _learn_and_measure(
+    clicks: DataFrame, on_null_ip: str
+) -> tuple[LearnedRates, dict[str, Range], DataFrame]:
+    """The rates, the calendar ranges, and the usable clicks with their rates and unscaled statistics."""
+    rates, calendar_ranges, hot_origins = side_by_side(
+        clicks.sparkSession,
+        lambda: LearnedRates.fit(clicks.where(_HAS_TIME)),
+        lambda: fit_ranges(_with_calendar(clicks), CALENDAR_FEATURES),
+        lambda: find_hot_keys(clicks, [IP]),
+    )
+    return rates, calendar_ranges, with_group_features(_usable(clicks, rates, on_null_ip), hot_origins)
 
 
 def _finish(measured: DataFrame, inputs: Sequence[str], ranges: Mapping[str, Range]) -> DataFrame:

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from installcast.concurrency import side_by_side
 from installcast.functions.sqltext import all_present, one_row_each, quote, quote_all
 from installcast.operators.cleaning import fill_missing, missing_as
 from installcast.operators.lookup import Lookup, attach, require_new_columns, size_in_bytes
-from installcast.operators.skew import find_hot_keys
+from installcast.operators.skew import HotKeys, find_hot_keys
 from installcast.sources.scratch import checkpoint
 
 _DISTINCT = "count(DISTINCT {})"
@@ -80,12 +81,15 @@ def group_table(rows: DataFrame, spec: GroupStats) -> DataFrame:
 
 
 def attach_group_stats(
-    rows: DataFrame, specs: Sequence[GroupStats], colocate_by: str | Sequence[str] = ()
+    rows: DataFrame,
+    specs: Sequence[GroupStats],
+    colocate_by: str | Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Append the statistics of its groups to every row; a null key gives nulls for that grouping.
 
     Name a key with very many values in `colocate_by`. All groupings that include it then share one
-    shuffle.
+    shuffle. Its hot values are looked for in `rows`, unless `hot` has them from a cheaper table.
     """
     require_new_columns(rows, [name for spec in specs for name in spec.outputs])
     shared = as_names(colocate_by)
@@ -93,9 +97,12 @@ def attach_group_stats(
     colocated = [spec for spec in aggregated if shared and set(shared) <= set(spec.keys)]
     looked_up = [spec for spec in aggregated if spec not in colocated]
 
-    result = _attach_colocated(rows, colocated, shared) if colocated else rows
-    if looked_up:
-        result = attach(result, *_group_lookups(rows, looked_up))
+    shuffled, lookups = side_by_side(
+        rows.sparkSession,
+        lambda: _attach_colocated(rows, colocated, shared, hot) if colocated else rows,
+        lambda: _group_lookups(rows, looked_up),
+    )
+    result = attach(shuffled, *lookups)
 
     outputs = []
     for spec in specs:
@@ -108,8 +115,11 @@ def attach_group_stats(
     return result.selectExpr(*map(quote, rows.columns), *outputs)
 
 
-def _attach_colocated(rows: DataFrame, specs: Sequence[GroupStats], shared: Sequence[str]) -> DataFrame:
-    hot = find_hot_keys(rows, shared)
+def _attach_colocated(
+    rows: DataFrame, specs: Sequence[GroupStats], shared: Sequence[str], hot: HotKeys | None
+) -> DataFrame:
+    if hot is None:
+        hot = find_hot_keys(rows, shared)
     if not hot:
         return _attach_by_windows(rows, specs, shared)
     crowded, ordinary = hot.split(rows)

@@ -169,7 +169,7 @@ def _all_bins(counts: DataFrame, by: Sequence[str], bin_of_score: str, n_bins: i
 def _edges_passed(comparison: str, n_bins: int) -> str:
     """SQL for how many of the edges 1/n to (n-1)/n a score passes.
 
-    Multiplying alone can round a score across an edge, so the nearest edge is compared directly.
+    Multiplying alone can carry a score across an edge, so the nearest edge is compared directly.
     """
     nearest = f"rint(score * {n_bins})"
     passed = f"{nearest} - if(score {comparison} {nearest} / {n_bins}, 0, 1)"

@@ -48,6 +48,28 @@ GROUP BY run_name, side, auc
 """
 
 
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's confusion counts and accuracy, and the rows that the other reports leave out."""
+    return metrics.confusion_counts(read_table(spark, tables_dir, "click_scores"), [RUN])
+
+
+def confusion_counts_sql(groups: str) -> str:
+    """DuckDB SQL for the confusion counts of `click_scores` per list of grouping expressions."""
+    return f"""
+        SELECT {groups},
+               count(*) FILTER (alarm AND is_attributed = 1) AS tp,
+               count(*) FILTER (alarm AND is_attributed = 0) AS fp,
+               count(*) FILTER (NOT alarm AND is_attributed = 0) AS tn,
+               count(*) FILTER (NOT alarm AND is_attributed = 1) AS fn,
+               count(*) FILTER (alarm IS NULL OR is_attributed IS NULL) AS n_unusable,
+               avg((alarm::INT = is_attributed)::INT) AS accuracy
+        FROM (SELECT *, if(isnan(probability), NULL, probability > 0.5) AS alarm FROM click_scores)
+        GROUP BY ALL"""
+
+
+CONFUSION_MATRIX_SQL = confusion_counts_sql("run_name")
+
+
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's complete ROC curve, with one point per distinct score."""
     return metrics.roc_points(_run_outcomes(spark, tables_dir), [RUN])

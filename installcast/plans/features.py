@@ -1,5 +1,8 @@
 """Queries that build the click features, block by block and as a whole."""
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from installcast.functions.timeparts import calendar_parts
@@ -8,16 +11,18 @@ from installcast.ml.experiments import profile_by_label
 from installcast.ml.feature_set import CALENDAR_FEATURES, FEATURES, RATE_FEATURES, STATISTIC_FEATURES
 from installcast.ml.features import (
     audit_drops,
-    build_features,
     calendar_block,
+    feature_rows,
     fit_features,
     read_ranges,
     statistics_block,
     with_group_features,
 )
+from installcast.ml.stages import CalendarParts, GroupStatistics, WeightedRate
 from installcast.operators.group_stats import GroupStats, attach_group_stats
-from installcast.plans.rates import rated_clicks_sql
-from installcast.schema import CLICK_COLUMNS, CLICK_ID, CLICK_TIME, CODES, LABEL
+from installcast.operators.vectors import unpack
+from installcast.plans.rates import LABEL_COUNTS_SQL, WEIGHTED_RATE_SQL, rated_clicks_sql
+from installcast.schema import CLICK_ID, CLICK_TIME, CODES, LABEL
 from installcast.sources.scratch import scratch_path
 from installcast.sources.tables import read_table, table_path
 
@@ -75,12 +80,6 @@ SCALED_FEATURES_SQL = ", ".join(
 )
 
 
-def featured_log(spark: SparkSession, tables_dir: str, *carried: str) -> DataFrame:
-    """The usable clicks of the log with their label, the `carried` columns and the 29 features."""
-    _, rows = build_features(read_table(spark, tables_dir, "click_log").select(*carried, *CLICK_COLUMNS))
-    return rows
-
-
 def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every click with the seven calendar parts of its time."""
     clicks = read_table(spark, tables_dir, "click_log").select(CLICK_ID, CLICK_TIME)
@@ -191,9 +190,43 @@ FROM (SELECT *, {GROUP_STATISTICS_SQL} FROM ({rated_clicks_sql("arrived", "timed
 """
 
 
+def composed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of one's own choosing, from this library's stages nested with MLlib's under one fit.
+
+    They describe a placement, that is an app on a channel: its rate and its hours of activity.
+    """
+    placement = ["app", "channel"]
+    rate = WeightedRate(inputCol=LABEL, groupByCols=placement, outputCol="placement_rate")
+    hours = GroupStatistics(
+        inputCol="dt_hour", groupByCols=placement, prefix="placement_hour", statistics=["mean", "distinct"]
+    )
+    names = ["dt_hour", rate.getOutputCol(), *hours.getOutputCols()]
+    stages = [
+        Pipeline(stages=[CalendarParts(inputCol=CLICK_TIME), rate, hours]),
+        VectorAssembler(inputCols=names, outputCol="unscaled", handleInvalid="skip"),
+        MinMaxScaler(inputCol="unscaled", outputCol="scaled"),
+    ]
+    clicks = read_table(spark, tables_dir, "click_log")
+    rows = Pipeline(stages=stages).fit(clicks).transform(clicks)
+    return unpack(rows.select(CLICK_ID, vector_to_array(rows["scaled"]).alias("features")), names)
+
+
+_COMPOSED = ("dt_hour", "placement_rate", "placement_hour_mean", "placement_hour_distinct")
+COMPOSED_FEATURES_SQL = f"""
+WITH placements AS (
+        SELECT app, channel, {LABEL_COUNTS_SQL}, avg(hour(click_time)) AS placement_hour_mean,
+               count(DISTINCT hour(click_time)) AS placement_hour_distinct
+        FROM click_log GROUP BY ALL),
+     unscaled AS (
+        SELECT *, hour(click_time) AS dt_hour, ({WEIGHTED_RATE_SQL})::DOUBLE AS placement_rate
+        FROM click_log JOIN placements USING (app, channel) WHERE click_time IS NOT NULL AND n_labels > 0)
+SELECT click_id, {", ".join(_scaled_sql(name, "unscaled") for name in _COMPOSED)} FROM unscaled
+"""
+
+
 def feature_profile_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A summary of each feature per class, to see which ones tell installs from other clicks."""
-    return profile_by_label(featured_log(spark, tables_dir), FEATURES)
+    return profile_by_label(feature_rows(read_table(spark, tables_dir, "click_log")), FEATURES)
 
 
 FEATURE_PROFILE_BY_LABEL_SQL = f"""

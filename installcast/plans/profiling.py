@@ -64,9 +64,9 @@ WITH numbers AS ({NUMERIC_VALUES_SQL}),
         FROM numbers JOIN spans USING (column_name) GROUP BY ALL),
      bins AS (
         SELECT column_name, unnest(range(10))::INT AS bin,
-               lo::DOUBLE - if(lo = hi, 0.5, 0) AS low, greatest(hi - lo, 1)::DOUBLE AS span
+               10 * lo - if(lo = hi, 5, 0) AS tenths, greatest(hi - lo, 1) AS span
         FROM spans)
-SELECT column_name, bin, low + bin * span / 10 AS bin_low, low + (bin + 1) * span / 10 AS bin_high,
+SELECT column_name, bin, (tenths + bin * span) / 10 AS bin_low, (tenths + (bin + 1) * span) / 10 AS bin_high,
        coalesce(n, 0) AS n_values
 FROM bins LEFT JOIN filled USING (column_name, bin)
 """

@@ -49,6 +49,18 @@ FROM click_signals
 """
 
 
+def drop_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clicks whose four measurements are all neither null nor NaN."""
+    signals = read_table(spark, tables_dir, "click_signals").select(CLICK_ID, LABEL, *MEASUREMENTS)
+    return cleaning.keep_complete(signals, MEASUREMENTS)
+
+
+DROP_INVALID_SQL = """
+SELECT click_id, is_attributed, dwell_seconds, load_ms, scroll_px, sdk_level FROM click_signals
+WHERE NOT (isnan(dwell_seconds) OR isnan(load_ms) OR scroll_px IS NULL OR isnan(sdk_level))
+"""
+
+
 def assemble_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four measurements and the tap as one vector, for the clicks where all seven are valid."""
     return _signal_vectors(spark, tables_dir).drop(LABEL)

@@ -8,9 +8,10 @@ expressions. `read_inferred_csv` remains for files of any other shape.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from installcast.functions.sqltext import literal
+from installcast.functions.sqltext import literal, quote
 from installcast.sources.folders import has_child
 
 # How values must be written.
@@ -45,8 +46,14 @@ VERDICTS = ("empty", "header", "bad_width", "bad_code", "bad_time", "bad_label",
 
 
 def read_inferred_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """Any CSV files with a header. Their types are inferred, which costs one more pass over them."""
-    return spark.read.csv(path, sep=separator, header=True, inferSchema=True)
+    """Any CSV files with a header. Their types are inferred, which costs one more pass over them.
+
+    Times come as `timestamp_ntz` and mean UTC, like those of all other tables.
+    """
+    rows = spark.read.option("timeZone", "UTC").csv(path, sep=separator, header=True, inferSchema=True)
+    in_utc = "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ'1970-01-01')"
+    times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
+    return rows.withColumns({name: F.expr(in_utc.format(quote(name))) for name in times})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,4 +7,6 @@ resumes it, with nothing lost or counted twice. The matching `read_*` function r
 
 Handset clocks can be weeks off and late rows must count, so no job sets a watermark. State is kept in
 RocksDB, on disk, with a small fixed size per key.
+
+A `*_SQL` constant states in DuckDB's dialect what a job has stored once a whole table has streamed in.
 """

@@ -62,6 +62,13 @@ def read_hourly_clicks(spark: SparkSession, output: str) -> DataFrame:
     return _read("hourly_clicks", spark, output)
 
 
+HOURLY_CLICKS_SQL = """
+SELECT ip, app, date_trunc('hour', click_time) AS hour_start, count(*) AS n_rows,
+       count(DISTINCT click_id) AS n_clicks, count(DISTINCT click_id) FILTER (is_attributed = 1) AS n_positive
+FROM click_log WHERE ip IS NOT NULL AND app IS NOT NULL AND click_time IS NOT NULL GROUP BY ALL
+"""
+
+
 def start_origin_diversity(clicks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Per origin: its rows, and its exact numbers of distinct channels, devices and apps."""
     traced = clicks.where(all_present([IP]))
@@ -78,6 +85,13 @@ def read_origin_diversity(spark: SparkSession, output: str) -> DataFrame:
     return _read("origin_diversity", spark, output)
 
 
+ORIGIN_DIVERSITY_SQL = """
+SELECT ip, count(*) AS n_rows, count(DISTINCT channel) AS ip_channel_distinct,
+       count(DISTINCT device) AS ip_device_distinct, count(DISTINCT app) AS ip_app_distinct
+FROM click_log WHERE ip IS NOT NULL GROUP BY ip
+"""
+
+
 def start_hourly_metrics(
     scores: DataFrame, output: str, every: str | None = None, threshold: float = DEFAULT_THRESHOLD
 ) -> StreamingQuery:

@@ -61,7 +61,7 @@ class OnlineModel:
         if not (fitted := self._fitted.entries()):
             return None
         path = f"{self._models_path}/{max(fitted, key=int)}"
-        return LearnedRates(self._spark.read.parquet(f"{path}/rates")), LogisticModel.load(self._spark, path)
+        return LearnedRates.load(self._spark, path), LogisticModel.load(self._spark, path)
 
     def scores(self) -> DataFrame:
         """Every click's label, and its probability before that label was learned from."""

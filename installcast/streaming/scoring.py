@@ -6,6 +6,7 @@ The rates are the features that a click has on arrival; group statistics would n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from installcast.ml.feature_set import RATE_FEATURES
 from installcast.ml.features import LearnedRates
 from installcast.ml.logistic import LogisticModel
 from installcast.operators.metrics import DEFAULT_THRESHOLD
@@ -32,6 +33,8 @@ def start_scoring(
 
     Batches are scored as plain tables, so that a rate table of any size gets the join that suits it.
     """
+    if others := [name for name in model.weights if name not in RATE_FEATURES]:
+        raise ValueError(f"a stream can be scored from the rates alone, but the model also weighs {others}")
     table = _scores(clicks.sparkSession, output)
 
     def score(batch: DataFrame, batch_id: int) -> None:
