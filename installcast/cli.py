@@ -1,21 +1,20 @@
 """The command line: one subcommand per job, each reading paths and writing below an output folder."""
 
 import argparse
-import importlib
-import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from installcast import plans
 from installcast.jobs import deliveries, explore, export, ingest, labels, train
-from installcast.ml.features import LearnedRates
-from installcast.ml.logistic import DEFAULT_FIT, FitOptions, LogisticModel
+from installcast.ml.logistic import DEFAULT_FIT, FitOptions
+from installcast.ml.rate_model import RateModel
 from installcast.operators import metrics
-from installcast.operators.balancing import BALANCING_METHODS, EmptyClassError
+from installcast.operators.balancing import BALANCING_METHODS
 from installcast.operators.sampling import DEFAULT_SEED
+from installcast.plans.catalog import find_queries
+from installcast.schema import PREDICTION
 from installcast.session import build_session
 from installcast.sources.tables import write_table
 from installcast.streaming import counters, scoring, verdicts
@@ -43,43 +42,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("installcast").setLevel(logging.INFO)
     try:
         args.run(build_session(f"installcast {args.command}", args.master), args)
-    except EmptyClassError as error:
+    except (AnalysisException, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries by name: the public functions in `plans` that take a folder of tables."""
-    found = {}
-    for area in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(area.name), inspect.isfunction):
-            is_own = function.__module__ == area.name and not name.startswith("_")
-            if is_own and "tables_dir" in inspect.signature(function).parameters:
-                found[name] = function
-    return found
+def _read_clicks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return ingest.read_clicks(spark, args.input, args.output, args.format)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV exports into a typed table and set the bad lines aside."""
-    ingest.load_good_clicks(spark, args.input, args.output)
+    ingest.read_clicks(spark, args.input, args.output, "csv")
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Profile CSV exports."""
-    profile = explore.explore_files(spark, args.input, args.output)
+    """Profile a click log."""
+    profile = explore.explore_files(spark, args.input, args.output, args.format)
     profile.orderBy("section", "column_name", "item").show(profile.count(), truncate=False)
 
 
 def _rates(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the weighted rates of a Parquet log."""
-    export.export_rates(spark.read.parquet(args.input), args.output)
+    """Store the weighted rates of a click log."""
+    export.export_rates(_read_clicks(spark, args), args.output)
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the feature table of a Parquet log."""
+    """Store the feature table of a click log."""
     if args.balance == "none":
-        export.export_features(spark, args.input, args.output, args.on_null_ip)
+        export.export_features(spark, args.input, args.output, args.on_null_ip, args.format)
     else:
-        clicks = spark.read.parquet(args.input)
+        clicks = _read_clicks(spark, args)
         export.export_balanced_features(clicks, args.output, args.balance, args.seed, args.on_null_ip)
 
 
@@ -93,18 +85,18 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         on_null_ip=args.on_null_ip,
         store_features=args.store_features,
     )
-    job = train.train_on_files if args.format == "csv" else train.train_on_table
-    job(spark, args.input, args.output, options).orderBy("label").show()
+    train.train_on_files(spark, args.input, args.output, options, args.format).orderBy("label").show()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score a Parquet table of clicks with a stored model."""
-    train.score_table(spark, args.model, args.input, args.output, args.threshold)
+    """Score clicks with a stored model, and show how many of them could be scored."""
+    scores = train.score_clicks(_read_clicks(spark, args), args.model, args.output, args.threshold)
+    scores.groupBy("scored", PREDICTION).count().orderBy(PREDICTION).show()
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the metrics of a Parquet table of labels and probabilities."""
-    scores = metrics.outcomes(spark.read.parquet(args.input), args.by)
+    scores = metrics.score_counts(spark.read.parquet(args.input), args.by)
     report = write_table(metrics.label_report(scores, args.by, args.threshold), f"{args.output}/report")
     report.orderBy(*args.by, "label").show(_SHOWN_ROWS)
 
@@ -117,9 +109,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_labels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge verdicts into the stored click table, which the first run makes from the Parquet log."""
-    table = labels.LabelledClickTable(spark, args.output)
+    log = spark.read.parquet(args.input)
+    table = labels.LabelledClickTable(spark, args.output, log.schema.toDDL())
     if not table.exists():
-        table.store(spark.read.parquet(args.input))
+        table.store(log)
     table.merge(spark.read.parquet(args.reports))
 
 
@@ -155,9 +148,8 @@ def _stream_learn(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score arriving clicks with a stored model of the four rates."""
-    rates, model = LearnedRates.load(spark, args.model), LogisticModel.load(spark, args.model)
-    clicks = stream_table(spark, args.input, "new_clicks")
-    scoring.start_scoring(clicks, rates, model, args.output, args.every, args.threshold).awaitTermination()
+    clicks, model = stream_table(spark, args.input, "new_clicks"), RateModel.load(spark, args.model)
+    scoring.start_scoring(clicks, model, args.output, args.every, args.threshold).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -165,21 +157,25 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, input_format: str | None = None) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("input", help="the file or folder to read")
         sub.add_argument("output", help="the folder to write below")
+        if input_format:
+            sub.add_argument(
+                "--format", choices=ingest.INPUT_FORMATS, default=input_format, help="default: %(default)s"
+            )
         if name.startswith("stream-"):
             sub.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
         sub.set_defaults(run=run)
         return sub
 
     command("ingest", _ingest)
-    command("explore", _explore)
-    command("rates", _rates)
-    _add_feature_options(command("features", _features), balance="none")
-    _add_training_options(command("train", _train))
-    _add_scoring_options(command("score", _score))
+    command("explore", _explore, "csv")
+    command("rates", _rates, "parquet")
+    _add_feature_options(command("features", _features, "parquet"), balance="none")
+    _add_training_options(command("train", _train, "csv"))
+    _add_scoring_options(command("score", _score, "parquet"))
 
     evaluate = command("evaluate", _evaluate)
     evaluate.add_argument("--by", nargs="*", default=[], help="columns to report separately by")
@@ -214,7 +210,6 @@ def _add_feature_options(parser: argparse.ArgumentParser, balance: str) -> None:
 
 
 def _add_training_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--format", choices=["csv", "parquet"], default="csv", help="the format of the input")
     _add_feature_options(parser, balance="downsample")
     parser.add_argument("--max-iterations", type=int, default=DEFAULT_FIT.max_iterations)
     parser.add_argument("--penalty", type=float, default=DEFAULT_FIT.penalty, help="elastic-net strength")

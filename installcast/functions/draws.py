@@ -6,32 +6,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import literal, quote
+from installcast.functions.columns import named
 
 # The largest mean that `poisson` takes. Larger ones are reached by adding up several draws.
 MAX_POISSON_MEAN = 4.0
 
-# A uniform draw has 53 random bits, so it cannot hit an outcome that is less likely than this.
-_RESOLUTION = 2.0**-53
+# A draw uses this many random bits, so it cannot hit an outcome that is rarer than one in 2^53.
+_UNIFORM_BITS = 53
 
 
 def random_bits(columns: Sequence[str], seed: int) -> Column:
     """64 random bits that depend only on the seed and the values of the columns."""
     # Spark's hash skips nulls, so without the flags (null, 1) and (1, null) would draw alike.
-    parts = ", ".join(f"{quote(name)}, isnull({quote(name)})" for name in columns)
-    return F.expr(f"xxhash64(bigint({seed}), {parts})")
+    flagged = [part for column in map(named, columns) for part in (column, F.isnull(column))]
+    return F.xxhash64(F.lit(seed).cast("bigint"), *flagged)
 
 
 def poisson(bits: str, mean: float) -> Column:
     """A Poisson count from a column of random bits, by inverting the distribution function."""
     if not 0 <= mean <= MAX_POISSON_MEAN:
         raise ValueError(f"mean must lie from 0 to {MAX_POISSON_MEAN}, got {mean}")
-    uniform = f"shiftrightunsigned({quote(bits)}, 11) * {literal(_RESOLUTION)}"
-    branches = []
-    count, mass, cumulative = 0, math.exp(-mean), 0.0
-    while mass > _RESOLUTION:
-        cumulative += mass
-        branches.append(f"WHEN {uniform} < {literal(cumulative)} THEN {count}")
-        count += 1
-        mass *= mean / count
-    return F.expr(f"CASE {' '.join(branches)} ELSE {count} END")
+    uniform = F.shiftrightunsigned(bits, 64 - _UNIFORM_BITS)
+    bounds = [math.ceil(share * 2**_UNIFORM_BITS) for share in _poisson_distribution(mean)]
+    drawn = F.when(uniform < bounds[0], 0)
+    for count, bound in enumerate(bounds[1:], start=1):
+        drawn = drawn.when(uniform < bound, count)
+    return drawn.otherwise(len(bounds))
+
+
+def _poisson_distribution(mean: float) -> list[float]:
+    """The probabilities of a count of at most 0, 1, 2 and so on, as far as a draw can tell them apart."""
+    at_most, mass, total = [], math.exp(-mean), 0.0
+    while mass > 2.0**-_UNIFORM_BITS:
+        total += mass
+        at_most.append(total)
+        mass *= mean / len(at_most)
+    return at_most

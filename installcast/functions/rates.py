@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import quote
-
 # The number of labels from which a group's share of positives is trusted in full.
 SATURATION = 100_000
 
@@ -13,8 +11,8 @@ def confidence(n_labels: str = "n_labels", saturation: int = SATURATION) -> Colu
     """`min(1, ln(n) / ln(saturation))`: 0 for one label, 1 from `saturation` on, null for none."""
     if saturation <= 1:
         raise ValueError(f"saturation must be above 1, got {saturation}")
-    n = quote(n_labels)
-    return F.expr(f"CASE WHEN {n} > 0 THEN least(1d, ln({n}) / ln({saturation})) END")
+    # Without the condition a group without labels would get 1, since `least` ignores nulls.
+    return F.when(F.col(n_labels) > 0, F.least(F.lit(1.0), F.log(float(saturation), n_labels)))
 
 
 def weighted_rate(
@@ -24,9 +22,11 @@ def weighted_rate(
     return (F.try_divide(n_positive, n_labels) * confidence(n_labels, saturation)).cast("float")
 
 
+def count_positives(label: str) -> Column:
+    """The aggregate `n_positive`: the rows whose label is 1."""
+    return F.count_if(F.col(label) == 1).alias("n_positive")
+
+
 def label_counts(label: str) -> list[Column]:
     """The aggregates `n_labels` and `n_positive` that a weighted rate is made from."""
-    return [
-        F.expr(f"count({quote(label)}) AS n_labels"),
-        F.expr(f"count_if({quote(label)} = 1) AS n_positive"),
-    ]
+    return [F.count(label).alias("n_labels"), count_positives(label)]

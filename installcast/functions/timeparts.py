@@ -1,30 +1,40 @@
 """Calendar parts of a time. For `timestamp_ntz` columns no time zone has any effect."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import quote
-
 # Output column and the Spark function behind it. Weekdays run from Sunday = 1; weeks are ISO weeks.
 CALENDAR_PARTS = {
-    "dt_day": "dayofmonth",
-    "dt_hour": "hour",
-    "dt_minute": "minute",
-    "dt_second": "second",
-    "dt_dayofyear": "dayofyear",
-    "dt_dayofweek": "dayofweek",
-    "dt_weekofyear": "weekofyear",
+    "dt_day": F.dayofmonth,
+    "dt_hour": F.hour,
+    "dt_minute": F.minute,
+    "dt_second": F.second,
+    "dt_dayofyear": F.dayofyear,
+    "dt_dayofweek": F.dayofweek,
+    "dt_weekofyear": F.weekofyear,
 }
 
 
 def calendar_parts(time: str, *names: str) -> dict[str, Column]:
     """The named calendar parts of a time column, or all seven, ready for `withColumns`."""
-    return {name: F.expr(f"{CALENDAR_PARTS[name]}({quote(time)})") for name in names or CALENDAR_PARTS}
+    return {name: CALENDAR_PARTS[name](time) for name in names or CALENDAR_PARTS}
+
+
+def moment(time: datetime) -> Column:
+    """A time without a zone as a constant. `lit` would read it in the zone of the machine."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def in_utc(instant: Column) -> Column:
+    """A `timestamp` as the `timestamp_ntz` that a clock in UTC shows at that instant."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
 
 
 def date_of(time: str) -> Column:
     """The date on which a time falls."""
-    return F.expr(f"date({quote(time)})")
+    return F.col(time).cast("date")
 
 
 def hour_start(time: str) -> Column:
@@ -33,5 +43,4 @@ def hour_start(time: str) -> Column:
     `date_trunc` would pass through the session's zone and move times that fall into a
     daylight-saving gap.
     """
-    column = quote(time)
-    return F.expr(f"CAST(date({column}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({column}))")
+    return date_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -4,143 +4,126 @@ A delivery is the clicks received on one date. Each table records the deliveries
 Applying one again does nothing, and a job that was stopped simply starts over and skips them.
 """
 
-from datetime import date, timedelta
-from typing import Protocol
+from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import all_present
+from installcast.functions.columns import all_present
 from installcast.functions.timeparts import date_of
 from installcast.operators.group_stats import GroupStats, attach_group_stats
-from installcast.schema import CLICK_ID, CLICK_TIME, IP, RECEIVED_TIME
-from installcast.sources.folders import child_names
-from installcast.sources.tables import read_if_present, write_table
-from installcast.sources.versioned import Ledger, VersionedTable
+from installcast.schema import CLICK_DATE, CLICK_ID, CLICK_TIME, IP, RECEIVED_TIME
+from installcast.sources.scratch import stage
+from installcast.sources.versioned import KeyedTable, PartitionedTable
 
 
-class DeliveryTable(Protocol):
-    def apply(self, delivery: DataFrame, day: date) -> None: ...
+class DeliveryTable(ABC):
+    """A stored table that takes each delivery at most once. `COLUMNS` are all that it reads of a click."""
 
-    def read(self) -> DataFrame: ...
+    COLUMNS: tuple[str, ...]
 
+    def __init__(self, storage: KeyedTable | PartitionedTable):
+        self.storage = storage
 
-def apply_deliveries(table: DeliveryTable, clicks: DataFrame) -> DataFrame:
-    """Apply the deliveries in a log in date order, and return the table's rows.
+    def applied(self) -> list[date]:
+        """The finished deliveries, in the order in which they were applied."""
+        return [date.fromisoformat(change) for change in self.storage.changes.entries()]
 
-    Each delivery is a range of `received_time`, so a log that is laid out by arrival is read about once.
-    """
-    days = sorted(day for (day,) in clicks.select(date_of(RECEIVED_TIME)).distinct().collect())
-    for day in days:
-        start, end = (f"TIMESTAMP_NTZ'{edge}'" for edge in (day, day + timedelta(days=1)))
-        table.apply(clicks.where(f"{RECEIVED_TIME} >= {start} AND {RECEIVED_TIME} < {end}"), day)
+    def apply(self, delivery: DataFrame, day: date) -> None:
+        """Merge one delivery into the stored rows, unless that has been done."""
+        if day.isoformat() not in self.storage.changes:
+            self._merge(delivery, day)
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The rows after all finished deliveries."""
+
+    @abstractmethod
+    def _merge(self, delivery: DataFrame, day: date) -> None:
+        """Make the change to the storage, and name it after `day`."""
+
+
+def apply_deliveries(table: DeliveryTable, clicks: DataFrame) -> DataFrame:
+    """Apply the deliveries in a log that the table has not had yet, in date order, and return its rows."""
+    dated = clicks.select(*table.COLUMNS, date_of(RECEIVED_TIME).alias("delivery"))
+    # Sorting the log into deliveries first saves reading all of it for each of them.
+    pending = stage(dated.where(~F.col("delivery").isin(table.applied())), "deliveries", ["delivery"])
+    for (day,) in sorted(pending.select("delivery").distinct().collect()):
+        table.apply(pending.where(F.col("delivery") == day), day)
     return table.read()
 
 
-class HourStatsTable:
+class HourStatsTable(DeliveryTable):
     """Statistics of the hour of day per origin, app and system.
 
     A group's state is its count, its sums of hours and squared hours, and one bit for each hour seen.
     All are whole numbers that merge exactly, so no click is read twice and the order does not matter.
     """
 
-    KEYS = ("ip", "app", "os")
-    _STATE = (
+    KEYS = (IP, "app", "os")
+    COLUMNS = (*KEYS, CLICK_TIME)
+
+    _SCHEMA = (
         "ip bigint, app int, os int, n bigint, total bigint, squares bigint, hours int, last_delivery date"
     )
+    _COMBINE = {"n": F.sum, "total": F.sum, "squares": F.sum, "hours": F.bit_or, "last_delivery": F.max}
 
     def __init__(self, spark: SparkSession, output: str):
-        self._state = VersionedTable(spark, f"{output}/hour_stats", schema=self._STATE)
-
-    def applied(self) -> list[date]:
-        return [date.fromisoformat(change) for change in self._state.applied()]
-
-    def apply(self, delivery: DataFrame, day: date) -> None:
-        """Merge one delivery into the stored groups, unless that has been done."""
-        if day in self.applied():
-            return
-        hour = f"hour({CLICK_TIME})"
-        arrived = delivery.where(all_present([*self.KEYS, CLICK_TIME])).selectExpr(
-            *self.KEYS,
-            "1 AS n",
-            f"{hour} AS total",
-            f"{hour} * {hour} AS squares",
-            f"shiftleft(1, {hour}) AS hours",
-            f"DATE'{day}' AS last_delivery",
-        )
-        groups = self._state.read().unionByName(arrived).groupBy(*self.KEYS)
-        merged = groups.agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in ("n", "total", "squares")),
-            F.expr("bit_or(hours) AS hours"),
-            F.expr("max(last_delivery) AS last_delivery"),
-        )
-        self._state.replace(merged, change=day.isoformat())
+        super().__init__(KeyedTable(spark, f"{output}/hour_stats", self._SCHEMA, self.KEYS, self._COMBINE))
 
     def read(self) -> DataFrame:
         """Per group: the count, mean, sample variance and distinct count of its hours."""
-        return self._state.read().selectExpr(
+        n, total, squares = (F.col(name).cast("double") for name in ("n", "total", "squares"))
+        return self.storage.read().select(
             *self.KEYS,
-            "n AS hour_count",
-            "total / n AS hour_mean",
-            "if(n > 1, (double(n) * squares - double(total) * total) / n / (n - 1), 0d) AS hour_var",
-            "bigint(bit_count(hours)) AS hour_distinct",
+            F.col("n").alias("hour_count"),
+            (total / n).alias("hour_mean"),
+            F.zeroifnull(F.try_divide(n * squares - total * total, n * (n - 1))).alias("hour_var"),
+            F.bit_count("hours").cast("bigint").alias("hour_distinct"),
             "last_delivery",
         )
 
+    def _merge(self, delivery: DataFrame, day: date) -> None:
+        hour = F.hour(CLICK_TIME)
+        arrived = delivery.where(all_present(*self.COLUMNS)).select(
+            *self.KEYS,
+            F.lit(1).alias("n"),
+            hour.alias("total"),
+            (hour * hour).alias("squares"),
+            F.call_function("shiftleft", F.lit(1), hour).alias("hours"),
+            F.lit(day).alias("last_delivery"),
+        )
+        self.storage.upsert(arrived, change=day.isoformat())
+
 
-class DailyFeatureTable:
+class DailyFeatureTable(DeliveryTable):
     """Each click's count of clicks and of active hours of its origin that day, partitioned by `click_date`.
 
     Late clicks change the features of earlier dates, so a delivery rewrites each date that it touches,
-    and no other. Spark does not replace partitions atomically. They are therefore rebuilt from a slim
-    copy of the delivered clicks, never from themselves, and a rerun repairs an interrupted rewrite.
+    and no other. The table keeps each click's origin and hour for that purpose.
     """
 
-    _STATS = GroupStats("ip_day", "hour", (IP, "click_date"), ("count", "distinct"))
-    _CLICKS = "click_id bigint, ip bigint, hour int, delivery date, click_date date"
-    _FEATURES = (
-        "click_id bigint, ip_day_count bigint, ip_day_distinct bigint, refreshed_on date, click_date date"
+    COLUMNS = (CLICK_ID, IP, CLICK_TIME)
+
+    _STATS = GroupStats("ip_day", "hour", (IP, CLICK_DATE), ("count", "distinct"))
+    _SCHEMA = (
+        "click_id bigint, ip bigint, hour int, ip_day_count bigint, ip_day_distinct bigint, "
+        "refreshed_on date, click_date date"
     )
 
     def __init__(self, spark: SparkSession, output: str):
-        self._spark = spark
-        self._clicks_path = f"{output}/delivered_clicks"
-        self._features_path = f"{output}/daily_features"
-        self._ledger = Ledger(spark, f"{output}/finished_deliveries")
-
-    def applied(self) -> list[date]:
-        return [date.fromisoformat(entry) for entry in self._ledger.entries()]
-
-    def apply(self, delivery: DataFrame, day: date) -> None:
-        """Store one delivery and refresh the dates of its clicks, unless that has been done."""
-        finished = self.applied()
-        if day in finished:
-            return
-        slim = delivery.where(all_present([IP, CLICK_TIME])).selectExpr(
-            f"bigint({CLICK_ID}) AS {CLICK_ID}",
-            f"bigint({IP}) AS {IP}",
-            f"hour({CLICK_TIME}) AS hour",
-            f"date({CLICK_TIME}) AS click_date",
-        )
-        write_table(slim, self._delivery_path(day), partition_by=["click_date"])
-        if touched := child_names(self._spark, self._delivery_path(day), "click_date=*"):
-            self._refresh([name.removeprefix("click_date=") for name in touched], [*finished, day], day)
-        self._ledger.record(day.isoformat())
+        super().__init__(PartitionedTable(spark, f"{output}/daily_features", self._SCHEMA, CLICK_DATE))
 
     def read(self) -> DataFrame:
         """One row per click with an origin and a time. `refreshed_on` is the delivery that last wrote it."""
-        rows = read_if_present(self._spark, self._features_path, self._FEATURES)
-        return rows.select(CLICK_ID, "click_date", *self._STATS.outputs, "refreshed_on")
-
-    def _delivery_path(self, day: date) -> str:
-        return f"{self._clicks_path}/delivery={day}"
-
-    def _refresh(self, dates: list[str], deliveries: list[date], day: date) -> None:
-        reader = self._spark.read.schema(self._CLICKS).option("basePath", self._clicks_path)
-        delivered = reader.parquet(*map(self._delivery_path, deliveries))
-        clicks = delivered.where(F.col("click_date").isin([date.fromisoformat(name) for name in dates]))
-        features = attach_group_stats(clicks, [self._STATS], colocate_by=self._STATS.keys).selectExpr(
-            CLICK_ID, *self._STATS.outputs, f"DATE'{day}' AS refreshed_on", "click_date"
+        return self.storage.read().select(CLICK_ID, CLICK_DATE, *self._STATS.outputs, "refreshed_on")
+
+    def _merge(self, delivery: DataFrame, day: date) -> None:
+        arrived = delivery.where(all_present(IP, CLICK_TIME)).select(
+            CLICK_ID, IP, F.hour(CLICK_TIME).alias("hour"), date_of(CLICK_TIME).alias(CLICK_DATE)
         )
-        writer = features.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._features_path, mode="overwrite", partitionBy="click_date")
+        touched = [click_date for (click_date,) in arrived.select(CLICK_DATE).distinct().collect()]
+        stored = self.storage.read().where(F.col(CLICK_DATE).isin(touched)).select(*arrived.columns)
+        features = attach_group_stats(stored.unionByName(arrived), [self._STATS], self._STATS.keys)
+        self.storage.replace_partitions(features.withColumn("refreshed_on", F.lit(day)), day.isoformat())

@@ -1,12 +1,13 @@
-"""A first look at CSV exports: completeness, statistics, histograms, cardinalities and top values."""
+"""A first look at click files: completeness, statistics, histograms, cardinalities and top values."""
 
 import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import literal, one_row_each
-from installcast.jobs.ingest import load_good_clicks
+from installcast.concurrency import side_by_side
+from installcast.jobs.ingest import read_clicks
 from installcast.operators import profiling
 from installcast.schema import NUMERIC_COLUMNS
 from installcast.sources.tables import write_table
@@ -19,9 +20,9 @@ TOP_VALUES = {"app": 20, "device": 10}
 PREVIEW_ROWS = 5
 
 
-def explore_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Log a preview of the good rows of the CSV files, and write their profile to `<output>/profile`."""
-    clicks = load_good_clicks(spark, input_path, output)
+def explore_files(spark: SparkSession, input_path: str, output: str, input_format: str = "csv") -> DataFrame:
+    """Log the column types and first rows of the clicks, and write their profile to `<output>/profile`."""
+    clicks = read_clicks(spark, input_path, output, input_format)
     preview = "\n".join(", ".join(map(str, row)) for row in clicks.take(PREVIEW_ROWS))
     logger.info("columns and first rows:\n%s\n%s", ", ".join(map(" ".join, clicks.dtypes)), preview)
     return write_table(profile_clicks(clicks), f"{output}/profile")
@@ -29,23 +30,30 @@ def explore_files(spark: SparkSession, input_path: str, output: str) -> DataFram
 
 def profile_clicks(clicks: DataFrame) -> DataFrame:
     """The whole profile as one long table of `section`, `column_name`, `item` and `value`."""
+    described, histogram = side_by_side(
+        clicks.sparkSession,
+        lambda: profiling.describe(clicks, NUMERIC_COLUMNS),
+        lambda: profiling.histogram(clicks, NUMERIC_COLUMNS),
+    )
     statistics = {"count": "n_values", "mean": "mean", "std": "std", "min": "min_value", "max": "max_value"}
     statistics |= {name: name for name in profiling.QUARTILES}
     sections = {
         "info": _columns_as_items(profiling.completeness(clicks), rows="n_rows", non_null="n_non_null"),
-        "describe": _columns_as_items(profiling.describe(clicks, NUMERIC_COLUMNS), **statistics),
-        "histogram": _rows_as_items(profiling.histogram(clicks, NUMERIC_COLUMNS), "bin", "n_values"),
+        "describe": _columns_as_items(described, **statistics),
+        "histogram": _rows_as_items(histogram, "bin", "n_values"),
         "cardinality": _columns_as_items(profiling.cardinality(clicks, [*TOP_VALUES]), distinct="n_unique"),
         "top": _rows_as_items(profiling.most_frequent(clicks, TOP_VALUES), "value", "n_rows"),
     }
-    named = (items.selectExpr(f"{literal(name)} AS section", "*") for name, items in sections.items())
-    return functools.reduce(DataFrame.unionByName, named)
+    titled = (items.select(F.lit(name).alias("section"), "*") for name, items in sections.items())
+    return functools.reduce(DataFrame.unionByName, titled)
 
 
 def _columns_as_items(profile: DataFrame, **columns: str) -> DataFrame:
-    records = [{"item": literal(item), "value": f"double({column})"} for item, column in columns.items()]
-    return profile.selectExpr("column_name", one_row_each(records))
+    values = [F.col(column).cast("double").alias(item) for item, column in columns.items()]
+    return profile.unpivot("column_name", values, "item", "value")
 
 
 def _rows_as_items(profile: DataFrame, item: str, value: str) -> DataFrame:
-    return profile.selectExpr("column_name", f"string({item}) AS item", f"double({value}) AS value")
+    return profile.select(
+        "column_name", F.col(item).cast("string").alias("item"), F.col(value).cast("double").alias("value")
+    )

@@ -1,14 +1,17 @@
-"""Jobs that store features, rates and classes for others to use. A rerun replaces what they wrote."""
+"""Jobs that store features, rates, sketches and classes for others. A rerun replaces what they wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from installcast.functions.sqltext import quote
+from installcast.functions.columns import named
+from installcast.jobs.ingest import read_clicks
 from installcast.ml.feature_set import FEATURES
 from installcast.ml.features import build_features
 from installcast.operators.balancing import balance, name_classes
 from installcast.operators.rates import rate_table
 from installcast.operators.sampling import DEFAULT_SEED
+from installcast.operators.sketches import daily_reach_sketches
 from installcast.operators.vectors import pack, unpack
+from installcast.schema import CLICK_TIME, IP
 from installcast.sources.scratch import stage
 from installcast.sources.tables import write_table
 
@@ -21,9 +24,11 @@ def write_features(rows: DataFrame, output: str) -> DataFrame:
     return unpack(write_table(pack(rows, FEATURES), f"{output}/features"), FEATURES)
 
 
-def export_features(spark: SparkSession, input_path: str, output: str, on_null_ip: str = "skip") -> DataFrame:
-    """Store every usable click of a Parquet log with its features. `on_null_ip` is "skip" or "error"."""
-    _, rows = build_features(spark.read.parquet(input_path), on_null_ip)
+def export_features(
+    spark: SparkSession, input_path: str, output: str, on_null_ip: str = "skip", input_format: str = "parquet"
+) -> DataFrame:
+    """Store every usable click at `input_path` with its features. `on_null_ip` is "skip" or "error"."""
+    _, rows = build_features(read_clicks(spark, input_path, output, input_format), on_null_ip)
     return write_features(rows, output)
 
 
@@ -53,7 +58,12 @@ def export_rates(clicks: DataFrame, output: str) -> DataFrame:
     return write_table(rate_table(clicks), f"{output}/rates")
 
 
+def export_reach_sketches(clicks: DataFrame, output: str) -> DataFrame:
+    """Store a sketch of the origins of each app and date in `<output>/reach`, for `estimate_reach`."""
+    return write_table(daily_reach_sketches(clicks, "app", IP, CLICK_TIME), f"{output}/reach")
+
+
 def export_classes(clicks: DataFrame, output: str) -> DataFrame:
     """Store the positive and the negative clicks in a folder each, below `<output>/classes`."""
     stored = write_table(name_classes(clicks), f"{output}/classes", partition_by=["class_name"])
-    return stored.selectExpr("class_name", *map(quote, clicks.columns))
+    return stored.select("class_name", *map(named, clicks.columns))

@@ -8,14 +8,18 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import literal
 from installcast.schema import CLICK_COLUMNS
-from installcast.sources.click_csv import FIELDS, HEADER, parse_lines, read_lines
+from installcast.sources.click_csv import FIELDS, HEADER, parse_lines, read_inferred_csv, read_lines
+from installcast.sources.scratch import stage
 from installcast.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
+# CSV exports of the declared shape; any CSV files whose header names the click columns; a Parquet table.
+INPUT_FORMATS = ("csv", "inferred-csv", "parquet")
+
 PARTITION_COLUMN = "outcome"
 
 _TYPED_FIELDS = ", ".join(f"{field.name} {field.data_type}" for field in FIELDS)
@@ -35,12 +39,12 @@ class LoadedExports:
     @property
     def clicks(self) -> DataFrame:
         """The `file_name` and typed fields of every good line."""
-        return self.table.where(f"{PARTITION_COLUMN} = 'clicks'").select("file_name", *CLICK_COLUMNS)
+        return self.table.where(F.col(PARTITION_COLUMN) == "clicks").select("file_name", *CLICK_COLUMNS)
 
     @property
     def quarantine(self) -> DataFrame:
         """The `file_name`, raw `line` and `reason` of every bad line."""
-        return self.table.where(f"{PARTITION_COLUMN} = 'quarantine'").select("file_name", "line", "reason")
+        return self.table.where(F.col(PARTITION_COLUMN) == "quarantine").select("file_name", "line", "reason")
 
 
 def loaded_path(output: str) -> str:
@@ -49,14 +53,13 @@ def loaded_path(output: str) -> str:
 
 def sort_lines(lines: DataFrame) -> DataFrame:
     """The rows to store for a table or stream of lines. Headers and empty lines are skipped."""
-    parsed = parse_lines(lines.where(f"line NOT IN ('', {literal(HEADER)})"))
-    good = "verdict = 'good'"
-    return parsed.selectExpr(
+    is_good = F.col("verdict") == "good"
+    return parse_lines(lines.where(~F.col("line").isin("", HEADER))).select(
         "file_name",
-        *(f"if({good}, {name}, NULL) AS {name}" for name in CLICK_COLUMNS),
-        f"if({good}, NULL, line) AS line",
-        f"if({good}, NULL, verdict) AS reason",
-        f"if({good}, 'clicks', 'quarantine') AS {PARTITION_COLUMN}",
+        *(F.when(is_good, F.col(name)).alias(name) for name in CLICK_COLUMNS),
+        F.when(~is_good, F.col("line")).alias("line"),
+        F.when(~is_good, F.col("verdict")).alias("reason"),
+        F.when(is_good, "clicks").otherwise("quarantine").alias(PARTITION_COLUMN),
     )
 
 
@@ -66,9 +69,21 @@ def load_exports(spark: SparkSession, input_path: str, output: str) -> LoadedExp
     return LoadedExports(write_table(rows, loaded_path(output), partition_by=[PARTITION_COLUMN]))
 
 
-def load_good_clicks(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """`load_exports` for jobs that go on with the good rows; it logs how many lines were left out."""
+def read_clicks(spark: SparkSession, input_path: str, output: str, input_format: str) -> DataFrame:
+    """The clicks that a job is to work on, from any of the `INPUT_FORMATS`.
+
+    CSV exports are first loaded into `<output>/loaded`, and the number of bad lines is logged.
+    """
+    if input_format not in INPUT_FORMATS:
+        raise ValueError(f"unknown format {input_format!r}; choose from {list(INPUT_FORMATS)}")
+    if input_format == "parquet":
+        return spark.read.parquet(input_path)
+    if input_format == "inferred-csv":
+        # Jobs read their clicks several times, and Parquet is far cheaper to read than CSV.
+        return stage(read_inferred_csv(spark, input_path), "clicks")
     loaded = load_exports(spark, input_path, output)
-    n_bad = loaded.quarantine.count()
-    logger.log(logging.WARNING if n_bad else logging.INFO, "left out %d bad lines of %s", n_bad, input_path)
+    if reasons := dict(loaded.quarantine.groupBy("reason").count().collect()):
+        logger.warning("left out %d bad lines of %s: %s", sum(reasons.values()), input_path, reasons)
+        if loaded.clicks.isEmpty():
+            logger.warning("no line has the fields %s; other CSV files need the format inferred-csv", HEADER)
     return loaded.clicks.drop("file_name")

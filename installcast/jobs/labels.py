@@ -1,17 +1,16 @@
 """A stored click table whose labels are corrected by verdicts that arrive later."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import all_present
+from installcast.concurrency import side_by_side
+from installcast.functions.timeparts import date_of
 from installcast.operators.lookup import Lookup, attach
-from installcast.schema import CLICK_ID, LABEL
-from installcast.sources.versioned import VersionedTable
+from installcast.schema import CLICK_ID, LABEL, RECEIVED_TIME, REPORT_ID, REPORT_TIME
+from installcast.sources.tables import SCHEMAS
+from installcast.sources.versioned import KeyedTable, PartitionedTable
 
-
-def _precedence(time: str, report_id: str) -> str:
-    """SQL for a value that is greater for the report that wins. In a struct, null sorts lowest."""
-    return f"struct({time} AS time, {report_id} AS id)"
+_RECEIVED_DATE = "received_date"
 
 
 class LabelledClickTable:
@@ -19,47 +18,78 @@ class LabelledClickTable:
 
     Of a click's verdicts the latest wins, a null time being the oldest, and ties go to the larger
     `report_id`. Since the winner is stored with the click, reports can be merged in any order, in any
-    portions and any number of times. Each merge makes a new version of the table, and the previous
-    one stays readable until the new one is complete.
+    portions and any number of times.
+
+    The table is partitioned by the date of arrival. Verdicts concern recent clicks, so a merge
+    rewrites only a few dates, and their previous rows stay readable until all of them are complete.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._clicks = VersionedTable(spark, f"{output}/labelled_clicks")
-        self._unmatched = VersionedTable(spark, f"{output}/unmatched_reports", keys=["report_id"])
+    def __init__(self, spark: SparkSession, output: str, click_schema: str = SCHEMAS["click_log"]):
+        schema = f"{click_schema}, {REPORT_ID} bigint, {REPORT_TIME} timestamp_ntz, {_RECEIVED_DATE} date"
+        self.storage = PartitionedTable(spark, f"{output}/labelled_clicks", schema, _RECEIVED_DATE)
+        self._unmatched = KeyedTable(
+            spark, f"{output}/unmatched_reports", SCHEMAS["label_reports"], [REPORT_ID]
+        )
 
     def exists(self) -> bool:
-        return bool(self._clicks.applied())
+        return len(self.storage.changes) > 0
 
     def store(self, clicks: DataFrame) -> None:
-        """Start over from these clicks and their logged labels."""
-        unreported = ["bigint(NULL) AS report_id", "CAST(NULL AS TIMESTAMP_NTZ) AS report_time"]
-        self._clicks.replace(clicks.selectExpr("*", *unreported), change="store")
+        """Store clicks with their logged labels, in place of any that were received on the same dates."""
+        added = {REPORT_ID: F.lit(None), REPORT_TIME: F.lit(None), _RECEIVED_DATE: date_of(RECEIVED_TIME)}
+        self.storage.replace_partitions(clicks.withColumns(added), change="store")
 
     def merge(self, reports: DataFrame) -> None:
         """Apply the reports that hold a verdict, and set aside those among them that match no click."""
-        verdicts = reports.where(all_present([LABEL]))
-        self._clicks.replace(_relabel(self._clicks.read(), verdicts), change="merge")
-        # A click with any verdict now has a winner, so only such clicks need to be searched.
-        reported = self._clicks.read().where("report_id IS NOT NULL").selectExpr(CLICK_ID, "true AS known")
-        checked = attach(verdicts, Lookup.build(reported.distinct(), [CLICK_ID]))
-        self._unmatched.upsert(checked.where("known IS NULL").drop("known").distinct(), change="merge")
+        verdicts = reports.where(F.isnotnull(LABEL))
+        judged = attach(self.storage.read(), Lookup.build(_winners(verdicts), [CLICK_ID]))
+        reported = judged.where(F.isnotnull("winner")).groupBy(CLICK_ID)
+        stale_on = F.max(F.when(_winner_prevails(), F.col(_RECEIVED_DATE))).alias("stale_on")
+        found = Lookup.build(reported.agg(stale_on, F.lit(True).alias("is_stored")), [CLICK_ID])
+        side_by_side(
+            reports.sparkSession,
+            lambda: self._relabel(judged, found.table),
+            lambda: self._set_aside(attach(verdicts, found).where(F.isnull("is_stored"))),
+        )
 
     def read(self) -> DataFrame:
-        return self._clicks.read()
+        return self.storage.read().drop(_RECEIVED_DATE)
 
     def unmatched(self) -> DataFrame:
         """The verdicts that named no stored click when they were merged, each once."""
         return self._unmatched.read()
 
+    def _relabel(self, judged: DataFrame, found: DataFrame) -> None:
+        stale_dates = [day for (day,) in found.select("stale_on").dropna().distinct().collect()]
+        if not stale_dates:
+            return
+        winning = {
+            LABEL: F.col("winner.verdict"),
+            REPORT_ID: F.col(f"winner.report.{REPORT_ID}"),
+            REPORT_TIME: F.col(f"winner.report.{REPORT_TIME}"),
+        }
+        updates = {
+            name: F.when(_winner_prevails(), value).otherwise(F.col(name)) for name, value in winning.items()
+        }
+        stale = judged.where(F.col(_RECEIVED_DATE).isin(stale_dates))
+        self.storage.replace_partitions(stale.withColumns(updates).drop("winner"), change="merge")
+
+    def _set_aside(self, reports: DataFrame) -> None:
+        change = f"merge-{len(self._unmatched.changes) + 1}"
+        self._unmatched.upsert(reports.select(REPORT_ID, CLICK_ID, LABEL, REPORT_TIME), change)
+
+
+def _precedence() -> Column:
+    """A value that is greater for the report that wins. In a struct, null sorts lowest."""
+    return F.struct(REPORT_TIME, REPORT_ID)
+
+
+def _winners(verdicts: DataFrame) -> DataFrame:
+    """The `winner` among each click's verdicts."""
+    ranked = F.struct(_precedence().alias("report"), F.col(LABEL).alias("verdict"))
+    return verdicts.where(F.isnotnull(CLICK_ID)).groupBy(CLICK_ID).agg(F.max(ranked).alias("winner"))
+
 
-def _relabel(clicks: DataFrame, verdicts: DataFrame) -> DataFrame:
-    standing = _precedence("report_time", "report_id")
-    best = F.expr(f"max(struct({standing} AS report, {LABEL} AS verdict)) AS best")
-    winners = verdicts.where(all_present([CLICK_ID])).groupBy(CLICK_ID).agg(best)
-    prevails = f"best.report > {standing}"
-    updates = {
-        LABEL: F.expr(f"if({prevails}, best.verdict, {LABEL})"),
-        "report_id": F.expr(f"if({prevails}, best.report.id, report_id)"),
-        "report_time": F.expr(f"if({prevails}, best.report.time, report_time)"),
-    }
-    return attach(clicks, Lookup.build(winners, [CLICK_ID])).withColumns(updates).drop("best")
+def _winner_prevails() -> Column:
+    """Whether the winner among the new verdicts beats the report that a stored click has, if any."""
+    return F.col("winner.report") > _precedence()

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from installcast.concurrency import side_by_side
 from installcast.jobs.export import balanced_sample, write_features
-from installcast.jobs.ingest import load_good_clicks
+from installcast.jobs.ingest import read_clicks
 from installcast.ml.click_model import ClickModel
 from installcast.ml.feature_set import FEATURES
 from installcast.ml.features import build_features
 from installcast.ml.logistic import DEFAULT_FIT, FitOptions, fit_logistic
-from installcast.operators.metrics import DEFAULT_THRESHOLD, label_report, outcomes
+from installcast.operators.metrics import DEFAULT_THRESHOLD, label_report, score_counts
 from installcast.operators.sampling import DEFAULT_SEED
-from installcast.schema import CLICK_COLUMNS, CLICK_ID, CLICK_TIME, CODES, PROBABILITY
+from installcast.schema import CLICK_COLUMNS, CLICK_ID, CLICK_TIME, CODES, LABEL, PREDICTION, PROBABILITY
 from installcast.sources.tables import write_table
 
 
@@ -46,10 +46,11 @@ def train(clicks: DataFrame, output: str, options: TrainingOptions) -> DataFrame
         clicks = clicks.select(*CLICK_COLUMNS)
     if options.balancing:
         clicks = balanced_sample(clicks, options.balancing, options.seed)
-    features, rows = build_features(clicks, options.on_null_ip)
+    keep = clicks.columns if options.store_features else [LABEL]
+    features, rows = build_features(clicks, options.on_null_ip, keep)
     classifier = fit_logistic(rows, FEATURES, options.fit)
 
-    scores = outcomes(classifier.score(rows))
+    scores = score_counts(classifier.score(rows))
     writes = [
         lambda: write_table(label_report(scores, threshold=options.threshold), f"{output}/report"),
         lambda: ClickModel(features, classifier).save(model_path(output)),
@@ -60,14 +61,11 @@ def train(clicks: DataFrame, output: str, options: TrainingOptions) -> DataFrame
     return report
 
 
-def train_on_files(spark: SparkSession, input_path: str, output: str, options: TrainingOptions) -> DataFrame:
-    """`train` on the good lines of CSV exports."""
-    return train(load_good_clicks(spark, input_path, output), output, options)
-
-
-def train_on_table(spark: SparkSession, input_path: str, output: str, options: TrainingOptions) -> DataFrame:
-    """`train` on a Parquet log."""
-    return train(spark.read.parquet(input_path), output, options)
+def train_on_files(
+    spark: SparkSession, input_path: str, output: str, options: TrainingOptions, input_format: str = "csv"
+) -> DataFrame:
+    """`train` on the clicks at `input_path`; see `read_clicks` for the formats."""
+    return train(read_clicks(spark, input_path, output, input_format), output, options)
 
 
 def publish_model(clicks: DataFrame, output: str, options: FitOptions = DEFAULT_FIT) -> str:
@@ -76,10 +74,10 @@ def publish_model(clicks: DataFrame, output: str, options: FitOptions = DEFAULT_
     return model_path(output)
 
 
-def score_table(
-    spark: SparkSession, model: str, input_path: str, output: str, threshold: float = DEFAULT_THRESHOLD
+def score_clicks(
+    clicks: DataFrame, model: str, output: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Score a Parquet table of clicks with the stored `model` alone. Every click gets a row."""
-    clicks = spark.read.parquet(input_path).select(CLICK_ID, *CODES, CLICK_TIME)
-    scores = ClickModel.load(spark, model).score_all(clicks, threshold)
-    return write_table(scores.select(CLICK_ID, "scored", PROBABILITY, "prediction"), f"{output}/scores")
+    """Score clicks from the model stored at the path `model` alone. Every click gets a row."""
+    stored = ClickModel.load(clicks.sparkSession, model)
+    scores = stored.score_all(clicks.select(CLICK_ID, *CODES, CLICK_TIME), threshold)
+    return write_table(scores.select(CLICK_ID, "scored", PROBABILITY, PREDICTION), f"{output}/scores")

@@ -13,64 +13,25 @@ The clicks are shuffled once, by origin. All else is aggregated first and looked
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from installcast.concurrency import side_by_side
-from installcast.functions.sqltext import all_present, literal, one_row_each, quote
+from installcast.functions.columns import all_present, named, one_row_each
 from installcast.functions.timeparts import calendar_parts
-from installcast.ml.feature_set import (
-    CALENDAR_FEATURES,
-    FEATURES,
-    GROUP_STATS,
-    RATE_FEATURES,
-    STATISTIC_FEATURES,
-)
-from installcast.operators.cleaning import keep_complete, keep_valid
-from installcast.operators.group_stats import attach_group_stats
-from installcast.operators.lookup import attach, fits_broadcast
-from installcast.operators.rates import rate_lookups, rate_table
+from installcast.ml.blocks import with_calendar, with_group_features
+from installcast.ml.feature_set import CALENDAR_FEATURES, FEATURES, RATE_FEATURES, STATISTIC_FEATURES
+from installcast.ml.learned_rates import LearnedRates
+from installcast.operators.cleaning import keep_valid
 from installcast.operators.scaling import Range, apply_ranges, fit_ranges
 from installcast.operators.skew import HotKeys, find_hot_keys
-from installcast.schema import CATEGORIES, CLICK_COLUMNS, CLICK_TIME, CODES, IP, LABEL
-from installcast.sources.scratch import checkpoint, stage
-from installcast.sources.tables import parameter_table, write_table
-
-_HAS_TIME = all_present([CLICK_TIME])
-_HAS_RATES = all_present(RATE_FEATURES)
-_HAS_IP = all_present([IP])
-
-# What a click needs in order to get features, in the order of checking, by the name of its lack.
-_REQUIREMENTS = {
-    "no_time": _HAS_TIME,
-    "no_code": all_present(CATEGORIES),
-    "no_rate": _HAS_RATES,
-    "no_ip": _HAS_IP,
-}
+from installcast.schema import CATEGORIES, CLICK_TIME, IP, LABEL
+from installcast.sources.scratch import stage
+from installcast.sources.tables import parameter_table, write_parameters
 
 _RANGES_SCHEMA = "slot int, feature string, n_rows bigint, min_value double, max_value double"
 
 
-class LearnedRates:
-    """A stored or checkpointed table of the `rate` per `key_name` and `code`, ready to be looked up."""
-
-    def __init__(self, table: DataFrame):
-        self.table = table
-        self.lookups = rate_lookups(table)
-
-    @classmethod
-    def fit(cls, clicks: DataFrame) -> "LearnedRates":
-        return cls(checkpoint(rate_table(clicks).select("key_name", "code", "rate")))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LearnedRates":
-        """The rates in the folder `rates` below `path`."""
-        return cls(spark.read.parquet(f"{path}/rates"))
-
-    def attach_to(self, clicks: DataFrame) -> DataFrame:
-        """Append the four rates; a null or unknown code gets null."""
-        return attach(clicks, *self.lookups)
-
-
 @dataclass(frozen=True)
 class FeatureModel:
     """The rates and scaling ranges learned from a labelled log."""
@@ -83,19 +44,20 @@ class FeatureModel:
 
         Rates and ranges are the learned ones. Group statistics describe these clicks alone.
         """
-        measured = with_group_features(_usable(clicks, self.rates, on_null_ip), find_hot_keys(clicks, [IP]))
-        return _finish(measured, clicks.columns, self.ranges)
+        measured = _measure(clicks, self.rates, find_hot_keys(clicks, [IP]), on_null_ip)
+        return apply_ranges(_in_slot_order(measured, clicks.columns), self.ranges)
 
     def rejected(self, clicks: DataFrame) -> DataFrame:
         """The clicks that `transform` drops."""
-        usable = " AND ".join(_REQUIREMENTS.values())
-        return self.rates.attach_to(clicks).where(f"NOT ({usable})").drop(*RATE_FEATURES)
+        rated = self.rates.attach_to(clicks)
+        return rated.where(~all_present(CLICK_TIME, IP, *RATE_FEATURES)).drop(*RATE_FEATURES)
 
     def save(self, path: str) -> None:
         """Store the model in the folders `rates` and `ranges` below `path`."""
         records = [(FEATURES.index(name), name, *fitted) for name, fitted in self.ranges.items()]
-        write_table(self.rates.table, f"{path}/rates")
-        write_table(parameter_table(self.rates.table.sparkSession, records, _RANGES_SCHEMA), f"{path}/ranges")
+        ranges = parameter_table(self.rates.table.sparkSession, records, _RANGES_SCHEMA)
+        self.rates.save(path)
+        write_parameters(ranges, f"{path}/ranges")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
@@ -115,91 +77,83 @@ def fit_features(clicks: DataFrame, on_null_ip: str = "skip") -> FeatureModel:
     return FeatureModel(rates, calendar_ranges | fit_ranges(measured, STATISTIC_FEATURES))
 
 
-def build_features(clicks: DataFrame, on_null_ip: str = "skip") -> tuple[FeatureModel, DataFrame]:
+def build_features(
+    clicks: DataFrame, on_null_ip: str = "skip", keep: Sequence[str] | None = None
+) -> tuple[FeatureModel, DataFrame]:
     """`fit_features` and `transform` on the same clicks, computing the group statistics only once.
 
-    Every column of `clicks` goes through the shuffle, so select the ones that are needed.
+    `keep` names the input columns that the rows are to keep, by default all. Each of them goes
+    through the shuffle and is stored.
     """
     rates, calendar_ranges, measured = _learn_and_measure(clicks, on_null_ip)
-    staged = stage(measured, "unscaled-features")
-    model = FeatureModel(rates, calendar_ranges | fit_ranges(staged, STATISTIC_FEATURES))
-    return model, _finish(staged, clicks.columns, model.ranges)
+    unscaled = stage(_in_slot_order(measured, clicks.columns if keep is None else keep), "unscaled-features")
+    model = FeatureModel(rates, calendar_ranges | fit_ranges(unscaled, STATISTIC_FEATURES))
+    return model, apply_ranges(unscaled, model.ranges)
 
 
 def feature_rows(clicks: DataFrame, *carried: str) -> DataFrame:
-    """The rows of `build_features`, with no input columns but the codes, time, label and `carried`."""
-    _, rows = build_features(clicks.select(*carried, *CLICK_COLUMNS))
+    """The rows of `build_features`, with no input columns but `carried` and the label."""
+    _, rows = build_features(clicks, keep=[*carried, LABEL])
     return rows
 
 
-def calendar_block(clicks: DataFrame) -> DataFrame:
-    """The clicks that have a time, with its seven parts scaled over these clicks."""
-    parts = _with_calendar(clicks)
-    return apply_ranges(parts, fit_ranges(parts, CALENDAR_FEATURES))
-
-
-def rates_block(clicks: DataFrame) -> DataFrame:
-    """The clicks whose four codes all have a rate, with the rates learned from these clicks."""
-    return LearnedRates.fit(clicks).attach_to(clicks).where(_HAS_RATES)
-
-
-def statistics_block(clicks: DataFrame, on_incomplete: str = "skip") -> DataFrame:
-    """The clicks with all codes and a time, with the group statistics scaled over these clicks."""
-    complete = keep_complete(clicks, [*CODES, CLICK_TIME], on_incomplete)
-    measured = stage(with_group_features(complete), "unscaled-statistics")
-    return apply_ranges(measured, fit_ranges(measured, STATISTIC_FEATURES))
-
-
-def with_group_features(clicks: DataFrame, hot_origins: HotKeys | None = None) -> DataFrame:
-    """Append the 18 group statistics, unscaled, to every click."""
-    dated = clicks.withColumns(calendar_parts(CLICK_TIME, "dt_day", "dt_hour"))
-    measured = attach_group_stats(dated, GROUP_STATS, colocate_by=IP, hot=hot_origins)
-    return measured.selectExpr(*map(quote, clicks.columns), *STATISTIC_FEATURES)
-
-
 def audit_drops(clicks: DataFrame) -> DataFrame:
     """The clicks of each class that `build_features` keeps, and those it drops by their first reason."""
-    rated = LearnedRates.fit(clicks.where(_HAS_TIME)).attach_to(clicks)
-    reasons = " ".join(f"WHEN NOT {needed} THEN '{lack}'" for lack, needed in _REQUIREMENTS.items())
-    judged = rated.selectExpr(LABEL, f"CASE {reasons} ELSE 'kept' END AS fate")
-    records = [
-        {
-            "outcome": outcome,
-            "n_rows": f"count_if(fate = {outcome})",
-            "n_positive": f"count_if(fate = {outcome} AND {LABEL} = 1)",
-            "n_negative": f"count_if(fate = {outcome} AND {LABEL} = 0)",
-            "n_unlabelled": f"count_if(fate = {outcome} AND {LABEL} IS NULL)",
-        }
-        for outcome in map(literal, [*_REQUIREMENTS, "kept"])
-    ]
-    return judged.selectExpr(one_row_each(records))
-
-
-def _with_calendar(clicks: DataFrame) -> DataFrame:
-    return clicks.where(_HAS_TIME).withColumns(calendar_parts(CLICK_TIME))
-
-
-def _usable(clicks: DataFrame, rates: LearnedRates, on_null_ip: str) -> DataFrame:
-    rated = rates.attach_to(clicks.where(_HAS_TIME))
-    # A missing origin is an error only in a click that nothing else would drop.
-    traced = keep_valid(rated, f"{_HAS_IP} OR NOT {_HAS_RATES}", on_null_ip, "a click has a null ip")
-    usable = traced.where(_HAS_RATES)
-    # These rows are read several times, which is cheap only if the rates came without a shuffle.
-    return usable if all(map(fits_broadcast, rates.lookups)) else stage(usable, "rated-clicks")
+    rated = LearnedRates.fit(clicks.where(F.isnotnull(CLICK_TIME))).attach_to(clicks)
+    fate = (
+        F.when(F.isnull(CLICK_TIME), "no_time")
+        .when(~all_present(*CATEGORIES), "no_code")
+        .when(~all_present(*RATE_FEATURES), "no_rate")
+        .when(F.isnull(IP), "no_ip")
+        .otherwise("kept")
+    )
+    records = []
+    for outcome in ("no_time", "no_code", "no_rate", "no_ip", "kept"):
+        applies = F.col("fate") == outcome
+        records.append(
+            {
+                "outcome": outcome,
+                "n_rows": F.count_if(applies),
+                "n_positive": F.count_if(applies & (F.col(LABEL) == 1)),
+                "n_negative": F.count_if(applies & (F.col(LABEL) == 0)),
+                "n_unlabelled": F.count_if(applies & F.isnull(LABEL)),
+            }
+        )
+    return rated.withColumn("fate", fate).agg(one_row_each(records))
 
 
 def _learn_and_measure(
     clicks: DataFrame, on_null_ip: str
 ) -> tuple[LearnedRates, dict[str, Range], DataFrame]:
-    """The rates, the calendar ranges, and the usable clicks with their rates and unscaled statistics."""
+    """The rates and calendar ranges of the clicks, and the result of `_measure` under those rates."""
     rates, calendar_ranges, hot_origins = side_by_side(
         clicks.sparkSession,
-        lambda: LearnedRates.fit(clicks.where(_HAS_TIME)),
-        lambda: fit_ranges(_with_calendar(clicks), CALENDAR_FEATURES),
+        lambda: LearnedRates.fit(clicks.where(F.isnotnull(CLICK_TIME))),
+        lambda: fit_ranges(with_calendar(clicks), CALENDAR_FEATURES),
         lambda: find_hot_keys(clicks, [IP]),
     )
-    return rates, calendar_ranges, with_group_features(_usable(clicks, rates, on_null_ip), hot_origins)
+    has_rates = rates.covers_own_click() if rates.fit_broadcast else None
+    if has_rates is None:
+        return rates, calendar_ranges, _measure(clicks, rates, hot_origins, on_null_ip)
+    # Attached last, the rates stay out of the shuffle and the sorts.
+    measured = with_group_features(_usable(clicks, has_rates, on_null_ip), hot_origins)
+    return rates, calendar_ranges, rates.attach_to(measured)
+
+
+def _measure(clicks: DataFrame, rates: LearnedRates, hot_origins: HotKeys, on_null_ip: str) -> DataFrame:
+    """The clicks that can have features, with their rates and unscaled group statistics."""
+    usable = _usable(rates.attach_to(clicks), all_present(*RATE_FEATURES), on_null_ip)
+    if not rates.fit_broadcast:
+        usable = stage(usable, "rated-clicks")
+    return with_group_features(usable, hot_origins)
+
+
+def _usable(clicks: DataFrame, has_rates: Column, on_null_ip: str) -> DataFrame:
+    eligible = F.isnotnull(CLICK_TIME) & has_rates
+    # A missing origin is an error only in a click that nothing else would drop.
+    traced = keep_valid(clicks, F.isnotnull(IP) | ~eligible, on_null_ip, "a click has a null ip")
+    return traced.where(eligible)
 
 
-def _finish(measured: DataFrame, inputs: Sequence[str], ranges: Mapping[str, Range]) -> DataFrame:
-    return apply_ranges(_with_calendar(measured).selectExpr(*map(quote, inputs), *FEATURES), ranges)
+def _in_slot_order(measured: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    return measured.withColumns(calendar_parts(CLICK_TIME)).select(*map(named, inputs), *FEATURES)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import one_row_each, quote
+from installcast.functions.columns import one_row_each
 from installcast.operators.sampling import DEFAULT_SEED, mix, sample_with_replacement
 from installcast.schema import LABEL
 
@@ -24,8 +24,7 @@ class ClassSizes(NamedTuple):
 
 def require_both_classes(rows: DataFrame, label: str = LABEL) -> ClassSizes:
     """Count the rows of the two classes, and fail if either has none."""
-    column = quote(label)
-    sizes = ClassSizes(*rows.selectExpr(f"count_if({column} = 1)", f"count_if({column} = 0)").first())
+    sizes = ClassSizes(*rows.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first())
     if not all(sizes):
         raise EmptyClassError(
             f"both classes are needed, but {label} is 1 in {sizes.n_positive} rows "
@@ -36,27 +35,23 @@ def require_both_classes(rows: DataFrame, label: str = LABEL) -> ClassSizes:
 
 def class_shares(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows and share of each of the labels 0, 1 and null that occurs, and positives per negative."""
-    column = quote(label)
+    sizes = {value: F.count_if(F.col(label).eqNullSafe(value)) for value in (0, 1, None)}
+    ratio = F.try_divide(sizes[1], sizes[0])
     records = [
-        {
-            label: value,
-            "n_rows": f"count_if({column} <=> {value})",
-            "share": f"try_divide(count_if({column} <=> {value}), count(*))",
-            "class_ratio": f"try_divide(count_if({column} = 1), count_if({column} = 0))",
-        }
-        for value in ("0", "1", "int(NULL)")
+        {label: value, "n_rows": size, "share": F.try_divide(size, F.count("*")), "class_ratio": ratio}
+        for value, size in sizes.items()
     ]
-    return rows.selectExpr(one_row_each(records)).where("n_rows > 0")
+    return rows.agg(one_row_each(records)).where(F.col("n_rows") > 0)
 
 
 def of_class(rows: DataFrame, *values: int, label: str = LABEL) -> DataFrame:
     """The rows whose label is one of `values`."""
-    return rows.where(f"{quote(label)} IN ({', '.join(map(str, values))})")
+    return rows.where(F.col(label).isin(*values))
 
 
 def name_classes(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """The rows of either class, with the `class_name` "positive" or "negative"."""
-    name = F.expr(f"if({quote(label)} = 1, 'positive', 'negative')")
+    name = F.when(F.col(label) == 1, "positive").otherwise("negative")
     return of_class(rows, 0, 1, label=label).withColumn("class_name", name)
 
 

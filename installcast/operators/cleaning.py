@@ -2,40 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from installcast.functions.sqltext import literal, quote
+from installcast.functions.columns import all_of, is_number
 
 INVALID_POLICIES = ("skip", "error")
 
 
-def _can_be_nan(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.FloatType | T.DoubleType)
+def _can_be_nan(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, T.FloatType | T.DoubleType)
 
 
-def missing_as(field: T.StructField, value: float) -> str:
-    """SQL for a numeric column with `value` in place of null and NaN. The type stays."""
-    column = quote(field.name)
-    filler = f"CAST({literal(value)} AS {field.dataType.simpleString()})"
-    filled = f"coalesce({column}, {filler})"
-    return f"nanvl({filled}, {filler})" if _can_be_nan(field) else filled
+def nan_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace NaN by null in the given columns, so that aggregates skip it."""
+    floats = [name for name in columns if _can_be_nan(rows, name)]
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in floats})
 
 
 def fill_missing(rows: DataFrame, columns: Sequence[str], value: float = 0) -> DataFrame:
-    """Replace what is missing in the given numeric columns.
+    """Replace what is missing in the given numeric columns. Their types stay.
 
     The columns must be named, because filling a key would merge its nulls with a real code.
     """
-    fields = [rows.schema[name] for name in columns]
-    if others := [field.name for field in fields if not isinstance(field.dataType, T.NumericType)]:
+    if others := [name for name in columns if not isinstance(rows.schema[name].dataType, T.NumericType)]:
         raise TypeError(f"only numeric columns can be filled, not {others}")
-    return rows.withColumns({field.name: F.expr(missing_as(field, value)) for field in fields})
+    return rows.fillna(value, list(columns))
 
 
-def keep_valid(rows: DataFrame, valid: str, on_invalid: str, complaint: str) -> DataFrame:
-    """Keep the rows where the SQL condition `valid` holds.
+def keep_valid(rows: DataFrame, valid: Column, on_invalid: str, complaint: str) -> DataFrame:
+    """Keep the rows where `valid` holds.
 
     Other rows are dropped if `on_invalid` is "skip". If it is "error", the first of them fails the
     job with `complaint`.
@@ -44,12 +41,11 @@ def keep_valid(rows: DataFrame, valid: str, on_invalid: str, complaint: str) ->
         raise ValueError(f"unknown policy {on_invalid!r}; choose from {list(INVALID_POLICIES)}")
     if on_invalid == "skip":
         return rows.where(valid)
-    return rows.where(f"if({valid}, true, raise_error({literal(complaint)}))")
+    return rows.where(F.when(valid, True).otherwise(F.raise_error(complaint)))
 
 
 def keep_complete(rows: DataFrame, columns: Sequence[str], on_invalid: str = "skip") -> DataFrame:
     """Keep the rows in which none of the columns is missing; see `keep_valid` for `on_invalid`."""
-    tests = [f"{quote(name)} IS NOT NULL" for name in columns]
-    tests += [f"NOT isnan({quote(name)})" for name in columns if _can_be_nan(rows.schema[name])]
+    complete = all_of(is_number(name) if _can_be_nan(rows, name) else F.isnotnull(name) for name in columns)
     complaint = f"a row lacks a value in one of the columns {', '.join(columns)}"
-    return keep_valid(rows, " AND ".join(tests), on_invalid, complaint)
+    return keep_valid(rows, complete, on_invalid, complaint)

@@ -1,9 +1,9 @@
 """Checks of delivered CSV files, made on a table of their lines before anything is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import literal, one_row_each
+from installcast.functions.columns import one_row_each
 from installcast.sources.click_csv import (
     DECIMAL,
     FIELDS,
@@ -18,16 +18,20 @@ from installcast.sources.click_csv import (
 )
 
 # The types that a column can be given, narrowest first. Each number type includes those before it.
-_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(5)
-_TYPE_NAMES = "array('int', 'bigint', 'double', 'timestamp', 'string')"
+_TYPES = ("int", "bigint", "double", "timestamp", "string")
+_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_TYPES))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per `file_name`: its lines by verdict, and whether the one with the lowest `line_no` is the header."""
-    per_verdict = [F.expr(f"count_if(verdict = '{verdict}') AS n_{verdict}") for verdict in VERDICTS]
-    has_header = F.expr("min(line_no) <=> min(line_no) FILTER (WHERE verdict = 'header') AS has_header")
+    verdict = F.col("verdict")
+    first_header = F.min(F.when(verdict == "header", F.col("line_no")))
     files = parse_lines(lines).groupBy("file_name")
-    return files.agg(F.expr("count(*) AS n_lines"), *per_verdict, has_header)
+    return files.agg(
+        F.count("*").alias("n_lines"),
+        *(F.count_if(verdict == name).alias(f"n_{name}") for name in VERDICTS),
+        first_header.eqNullSafe(F.min("line_no")).alias("has_header"),
+    )
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -36,37 +40,31 @@ def infer_types(lines: DataFrame) -> DataFrame:
     Headers, empty fields and lines of the wrong width say nothing about types. A column without
     values is a string.
     """
-    is_data = f"n_fields = {len(FIELDS)} AND line <> {literal(HEADER)}"
-    kinds = split_fields(lines).selectExpr(
-        "file_name",
-        *(f"CASE WHEN {is_data} THEN {_narrowest_type(f'{f.name}_text')} END AS {f.name}" for f in FIELDS),
-    )
-    files = kinds.groupBy("file_name").agg(
-        *(
-            F.expr(f"struct(count({name}) AS n, min({name}) AS narrowest, max({name}) AS widest) AS {name}")
-            for name, *_ in FIELDS
-        )
-    )
+    is_data = (F.col("n_fields") == len(FIELDS)) & (F.col("line") != HEADER)
+    types = {field.name: F.when(is_data, _type_of_value(field.text)) for field in FIELDS}
     records = [
-        {
-            "column_name": literal(name),
-            "n_values": f"{name}.n",
-            "inferred_type": f"""
-                if({name}.widest <= {_DOUBLE} OR {name}.widest = {name}.narrowest,
-                   {_TYPE_NAMES}[{name}.widest], 'string')""",
-        }
-        for name, *_ in FIELDS
+        {"column_name": name, "n_values": F.count(name), "inferred_type": _common_type(name)}
+        for name in types
     ]
-    return files.selectExpr("file_name", one_row_each(records))
+    return split_fields(lines).withColumns(types).groupBy("file_name").agg(one_row_each(records))
+
+
+def _type_of_value(text: str) -> Column:
+    whole_number = (
+        F.when(F.isnotnull(F.col(text).try_cast("int")), _INT)
+        .when(F.isnotnull(F.col(text).try_cast("bigint")), _BIGINT)
+        .otherwise(_DOUBLE)
+    )
+    return (
+        F.when(written_as(text, INTEGER), whole_number)
+        .when(written_as(text, DECIMAL), _DOUBLE)
+        .when(F.isnotnull(strict_cast(text, TIME, "timestamp_ntz")), _TIMESTAMP)
+        .when(F.isnotnull(text), _STRING)
+    )
 
 
-def _narrowest_type(text: str) -> str:
-    return f"""
-        CASE WHEN {text} IS NULL THEN NULL
-             WHEN {written_as(text, INTEGER)} THEN
-                 CASE WHEN try_cast({text} AS int) IS NOT NULL THEN {_INT}
-                      WHEN try_cast({text} AS bigint) IS NOT NULL THEN {_BIGINT}
-                      ELSE {_DOUBLE} END
-             WHEN {written_as(text, DECIMAL)} THEN {_DOUBLE}
-             WHEN {strict_cast(text, TIME, "timestamp_ntz")} IS NOT NULL THEN {_TIMESTAMP}
-             ELSE {_STRING} END"""
+def _common_type(types: str) -> Column:
+    """An aggregate of the name of the type that includes all those in the column `types`."""
+    narrowest, widest = F.min(types), F.max(types)
+    compatible = (widest <= _DOUBLE) | (widest == narrowest)
+    return F.get(F.lit(list(_TYPES)), F.when(compatible, widest).otherwise(_STRING))

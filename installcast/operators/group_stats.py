@@ -13,24 +13,23 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from installcast.concurrency import side_by_side
-from installcast.functions.sqltext import all_present, one_row_each, quote, quote_all
-from installcast.operators.cleaning import fill_missing, missing_as
+from installcast.functions.columns import all_present, named, one_row_each
+from installcast.operators.cleaning import fill_missing
 from installcast.operators.lookup import Lookup, attach, require_new_columns, size_in_bytes
 from installcast.operators.skew import HotKeys, find_hot_keys
 from installcast.sources.scratch import checkpoint
 
-_DISTINCT = "count(DISTINCT {})"
 STATISTICS = {
-    "count": "count({})",
-    "sum": "sum({})",
-    "mean": "avg({})",
-    "var": "var_samp({})",
-    "distinct": _DISTINCT,
-    "nunique": _DISTINCT,
+    "count": F.count,
+    "sum": F.sum,
+    "mean": F.avg,
+    "var": F.var_samp,
+    "distinct": F.count_distinct,
+    "nunique": F.count_distinct,
 }
 
 
@@ -72,11 +71,8 @@ class GroupStats:
 
 def group_table(rows: DataFrame, spec: GroupStats) -> DataFrame:
     """One row per group without a null key: the keys and the statistics."""
-    aggregates = [
-        F.expr(f"{STATISTICS[statistic].format(quote(spec.column))} AS {quote(name)}")
-        for name, statistic in spec.outputs.items()
-    ]
-    groups = rows.where(all_present(spec.keys)).groupBy(*map(quote, spec.keys))
+    aggregates = [STATISTICS[statistic](spec.column).alias(name) for name, statistic in spec.outputs.items()]
+    groups = rows.where(all_present(*spec.keys)).groupBy(*spec.keys)
     return fill_missing(groups.agg(*aggregates), list(spec.outputs))
 
 
@@ -90,8 +86,10 @@ def attach_group_stats(
 
     Name a key with very many values in `colocate_by`. All groupings that include it then share one
     shuffle. Its hot values are looked for in `rows`, unless `hot` has them from a cheaper table.
+    `rows` are read several times, so store them first if they are costly to compute.
     """
-    require_new_columns(rows, [name for spec in specs for name in spec.outputs])
+    outputs = [name for spec in specs for name in spec.outputs]
+    require_new_columns(rows, outputs)
     shared = as_names(colocate_by)
     aggregated = [spec for spec in specs if not spec.is_mean_of_key]
     colocated = [spec for spec in aggregated if shared and set(shared) <= set(spec.keys)]
@@ -102,17 +100,18 @@ def attach_group_stats(
         lambda: _attach_colocated(rows, colocated, shared, hot) if colocated else rows,
         lambda: _group_lookups(rows, looked_up),
     )
-    result = attach(shuffled, *lookups)
+    measured = _with_key_means(attach(shuffled, *lookups), [spec for spec in specs if spec.is_mean_of_key])
 
-    outputs = []
+    guarded = []
     for spec in specs:
-        for name in spec.outputs:
-            if spec.is_mean_of_key:
-                value = f"nanvl(double({quote(spec.column)}), 0d)"
-            else:
-                value = missing_as(result.schema[name], 0)
-            outputs.append(f"CASE WHEN {all_present(spec.keys)} THEN {value} END AS {quote(name)}")
-    return result.selectExpr(*map(quote, rows.columns), *outputs)
+        has_keys = all_present(*spec.keys)
+        guarded += [F.when(has_keys, F.col(name)).alias(name) for name in spec.outputs]
+    return fill_missing(measured, outputs).select(*map(named, rows.columns), *guarded)
+
+
+def _with_key_means(rows: DataFrame, specs: Sequence[GroupStats]) -> DataFrame:
+    means = {name: F.col(spec.column).cast("double") for spec in specs for name in spec.outputs}
+    return rows.withColumns(means)
 
 
 def _attach_colocated(
@@ -123,35 +122,36 @@ def _attach_colocated(
     if not hot:
         return _attach_by_windows(rows, specs, shared)
     crowded, ordinary = hot.split(rows)
-    by_lookup = attach(crowded, *_group_lookups(crowded, specs))
-    return _attach_by_windows(ordinary, specs, shared).unionByName(by_lookup)
+    by_windows, by_lookup = side_by_side(
+        rows.sparkSession,
+        lambda: _attach_by_windows(ordinary, specs, shared),
+        lambda: attach(crowded, *_group_lookups(crowded, specs)),
+    )
+    return by_windows.unionByName(by_lookup)
 
 
 def _attach_by_windows(rows: DataFrame, specs: Sequence[GroupStats], shared: Sequence[str]) -> DataFrame:
     """A distinct count is the highest dense rank in the group, so no set of values is ever held."""
-    by_sort_order = defaultdict(list)
-    ranks = []
+    by_sort_order = defaultdict(dict)
     for spec in specs:
         keys = (*shared, *(key for key in spec.keys if key not in shared))
-        group, value = f"PARTITION BY {quote_all(keys)}", quote(spec.column)
+        group = Window.partitionBy(*keys)
         for name, statistic in spec.outputs.items():
-            if STATISTICS[statistic] == _DISTINCT:
-                rank = f"_rank_{len(ranks)}"
-                ranks.append(rank)
-                ranking = f"dense_rank() OVER ({group} ORDER BY {value}) AS {rank}"
-                by_sort_order[(*keys, spec.column)].append(ranking)
-                result = f"bigint(max({rank}) OVER ({group}) - max(int({value} IS NULL)) OVER ({group}))"
+            if STATISTICS[statistic] is F.count_distinct:
+                by_sort_order[(*keys, spec.column)][name] = F.dense_rank().over(group.orderBy(spec.column))
+                # Null takes a rank like any value, but is not counted.
+                has_null = F.bool_or(F.isnull(spec.column)).over(group)
+                by_sort_order[keys][name] = F.max(name).over(group) - has_null.cast("bigint")
             else:
-                result = f"{STATISTICS[statistic].format(value)} OVER ({group})"
-            by_sort_order[keys].append(f"{result} AS {quote(name)}")
+                by_sort_order[keys][name] = STATISTICS[statistic](spec.column).over(group)
 
     # In reverse order every sort order comes after those that extend it, and reuses their sort.
-    rows, sorted_by = rows.repartition(*map(quote, shared)), ()
+    rows, sorted_by = rows.repartition(*shared), ()
     for order in sorted(by_sort_order, reverse=True):
         if sorted_by[: len(order)] != order:
-            rows, sorted_by = rows.sortWithinPartitions(*map(quote, order)), order
-        rows = rows.selectExpr("*", *by_sort_order[order])
-    return rows.drop(*ranks)
+            rows, sorted_by = rows.sortWithinPartitions(*order), order
+        rows = rows.withColumns(by_sort_order[order])
+    return rows
 
 
 def _group_lookups(rows: DataFrame, specs: Sequence[GroupStats]) -> list[Lookup]:
@@ -163,27 +163,28 @@ def _group_lookups(rows: DataFrame, specs: Sequence[GroupStats]) -> list[Lookup]
 
 
 def _aggregate_together(rows: DataFrame, specs: Sequence[GroupStats]) -> list[Lookup]:
+    """Each row is repeated per spec, with that spec's value and keys, as grouping sets would do."""
     keys = list(dict.fromkeys(key for spec in specs for key in spec.keys))
     statistics = dict.fromkeys(statistic for spec in specs for statistic in spec.statistics)
     records = [
         {
-            "_spec": f"CASE WHEN {all_present(spec.keys)} THEN {number} END",
-            **{key: quote(key) if key in spec.keys else "NULL" for key in keys},
-            "_value": quote(spec.column),
+            "_spec": F.when(all_present(*spec.keys), number),
+            **{key: F.col(key) if key in spec.keys else None for key in keys},
+            "_value": F.col(spec.column),
         }
         for number, spec in enumerate(specs)
     ]
     groups = checkpoint(
-        rows.selectExpr(one_row_each(records))
-        .where("_spec IS NOT NULL")
-        .groupBy("_spec", *map(quote, keys))
-        .agg(*(F.expr(f"{STATISTICS[name].format('_value')} AS _{name}") for name in statistics))
+        rows.select(one_row_each(records))
+        .where(F.isnotnull("_spec"))
+        .groupBy("_spec", *keys)
+        .agg(*(STATISTICS[statistic]("_value").alias(f"_{statistic}") for statistic in statistics))
     )
     sizes = dict(groups.groupBy("_spec").agg(size_in_bytes(groups.schema)).collect())
 
     lookups = []
     for number, spec in enumerate(specs):
-        values = [f"_{statistic} AS {quote(name)}" for name, statistic in spec.outputs.items()]
-        table = groups.where(f"_spec = {number}").selectExpr(*map(quote, spec.keys), *values)
+        values = [F.col(f"_{statistic}").alias(name) for name, statistic in spec.outputs.items()]
+        table = groups.where(F.col("_spec") == number).select(*spec.keys, *values)
         lookups.append(Lookup(table, spec.keys, sizes.get(number, 0)))
     return lookups

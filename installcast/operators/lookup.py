@@ -1,4 +1,4 @@
-"""Many-to-one left joins that pick their strategy from the measured size of the lookup table."""
+"""Many-to-one joins that pick their strategy from the measured size of the lookup table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from installcast import settings
-from installcast.functions.sqltext import quote
 from installcast.operators.skew import HotKeys, find_hot_keys
 from installcast.sources.scratch import checkpoint
 
@@ -18,6 +17,9 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.Tim
 _ROW_OVERHEAD = 32
 _FIELD_WIDTH = 8
 
+# Lanes land in tasks by hash, so a hot key gets several per task to even out the load.
+_LANES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -37,39 +39,40 @@ class Lookup:
     def values(self) -> list[str]:
         return [name for name in self.table.columns if name not in self.keys]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= settings.broadcast_bytes(self.table.sparkSession)
+
 
 def size_in_bytes(schema: T.StructType) -> Column:
     """An aggregate of the memory that rows of this schema take in a hash table."""
-    widths = [f"{_ROW_OVERHEAD + _FIELD_WIDTH * len(schema)}L"]
+    width = F.lit(_ROW_OVERHEAD + _FIELD_WIDTH * len(schema))
     for field in schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
-            widths.append(f"coalesce(octet_length(string({quote(field.name)})), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
+            width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return F.zeroifnull(F.sum(width))
 
 
 def measure_bytes(table: DataFrame) -> int:
     return table.agg(size_in_bytes(table.schema)).first()[0]
 
 
-def fits_broadcast(lookup: Lookup) -> bool:
-    return lookup.n_bytes <= settings.broadcast_bytes(lookup.table.sparkSession)
-
-
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Append the values of each lookup to `rows`, which are neither lost nor multiplied.
+def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
+    """Append the values of each lookup to `rows`, which are never multiplied.
 
-    A null or unknown key gives nulls. A table within the broadcast limit is broadcast. A larger one
-    is joined by shuffle, with each hot key of `rows` spread over tasks in proportion to its size.
+    A row with a null or unknown key gets nulls, or is dropped if `how` is "inner". A table within
+    the broadcast limit is broadcast. A larger one is joined by shuffle, with each hot key of `rows`
+    spread over tasks in proportion to its size.
     """
     added = [name for lookup in lookups for name in lookup.values]
     require_new_columns(rows, added)
     joined = rows
     for lookup in lookups:
-        if fits_broadcast(lookup):
-            joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), "left")
+        if lookup.fits_broadcast:
+            joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
         else:
-            joined = _salted_join(joined, lookup, find_hot_keys(rows, lookup.keys))
-    return joined.selectExpr(*map(quote, [*rows.columns, *added]))
+            joined = _salted_join(joined, lookup, find_hot_keys(rows, lookup.keys), how)
+    return joined.select(rows["*"], *added)
 
 
 def require_new_columns(rows: DataFrame, names: Sequence[str]) -> None:
@@ -79,16 +82,14 @@ def require_new_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"output columns {taken} are already in use")
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, how: str) -> DataFrame:
     keys = list(lookup.keys)
     if not hot:
-        return rows.join(lookup.table, keys, "left")
+        return rows.join(lookup.table, keys, how)
     # Equal keys hash alike only if they have the same type.
-    table = lookup.table.withColumns(
-        {key: F.col(quote(key)).try_cast(rows.schema[key].dataType) for key in keys}
-    )
-    lanes = hot.lanes(4 * settings.shuffle_partitions(rows.sparkSession))
+    table = lookup.table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    lanes = hot.lanes(_LANES_PER_TASK * settings.shuffle_partitions(rows.sparkSession))
     # A row's lane comes from its partition: that parts even exact copies, and a retry repeats it.
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {lanes}) AS _lane")
-    replicated = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
-    return salted.join(replicated, [*keys, "_lane"], "left").drop("_lane")
+    salted = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
+    replicated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(replicated, [*keys, "_lane"], how).drop("_lane")

@@ -7,11 +7,11 @@ group is ever sorted by one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import all_present, literal, one_row_each, quote, quote_all
-from installcast.operators.ordering import SLICE, cut_points, running_totals, slice_by_value
+from installcast.functions.columns import is_number, one_row_each, sum_if
+from installcast.operators.ordering import SLICE, deal_slices, running_totals, slice_by_value
 from installcast.schema import CLICK_ID, LABEL, PROBABILITY
 
 DEFAULT_THRESHOLD = 0.5
@@ -20,230 +20,141 @@ DEFAULT_THRESHOLD = 0.5
 _LEAST_LIKELIHOOD = 1e-15
 
 
-def is_usable(label: str = LABEL, score: str = PROBABILITY) -> str:
-    """SQL that holds for the rows that can be evaluated. It is never null."""
-    return f"({quote(label)} IS NOT NULL AND {quote(score)} IS NOT NULL AND NOT isnan({quote(score)}))"
+def is_usable(label: str = LABEL, score: str = PROBABILITY) -> Column:
+    """Whether a row can be evaluated. The answer is never null."""
+    return F.isnotnull(label) & is_number(score)
 
 
-def outcomes(
+def score_counts(
     scored: DataFrame, by: Sequence[str] = (), label: str = LABEL, score: str = PROBABILITY
 ) -> DataFrame:
-    """Scored rows in the form that the metrics take: `by`, `score`, `n_positive` and `n_negative`.
-
-    A table that already counts the labels per score can be passed to them directly.
-    """
-    return scored.where(is_usable(label, score)).selectExpr(
-        *map(quote, by),
-        f"double({quote(score)}) AS score",
-        f"bigint({quote(label)} = 1) AS n_positive",
-        f"bigint({quote(label)} = 0) AS n_negative",
+    """`n_positive` and `n_negative` per group and distinct `score`: all that ranking metrics need."""
+    # Unusable rows are counted out. A filter would be pushed below the scoring and make Spark repeat it.
+    usable = is_usable(label, score)
+    counts = scored.groupBy(*by, F.col(score).cast("double").alias("score")).agg(
+        F.count_if(usable & (F.col(label) == 1)).alias("n_positive"),
+        F.count_if(usable & (F.col(label) == 0)).alias("n_negative"),
     )
+    return counts.where(F.col("n_positive") + F.col("n_negative") > 0)
 
 
-def _class_sums() -> list[Column]:
-    return [F.expr("sum(n_positive) AS n_positive"), F.expr("sum(n_negative) AS n_negative")]
-
-
-def _sliced_scores(counts: DataFrame, by: Sequence[str], cuts: Sequence[float] | None) -> DataFrame:
-    merged = counts.groupBy(*by, "score").agg(*_class_sums())
-    return slice_by_value(merged, "score", cut_points(counts, "score") if cuts is None else cuts)
-
-
-def summarize(
-    counts: DataFrame,
-    by: Sequence[str] = (),
-    threshold: float = DEFAULT_THRESHOLD,
-    cuts: Sequence[float] | None = None,
-) -> DataFrame:
-    """Per group of `outcomes`: class sizes, `tp`, `fp`, `tn`, `fn`, `accuracy`, `log_loss` and `auc`.
+def summarize(counts: DataFrame, by: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per group of `score_counts`: its sizes, `tp`, `fp`, `tn`, `fn`, `accuracy`, `log_loss` and `auc`.
 
     The area under the ROC curve is the share of positive-negative pairs that the positive wins, with
     ties counting half. Pairs are never formed: a positive beats the negatives below it in its own
-    slice of the scores, and all those in lower slices. Finding the slices reads `counts` once more;
-    pass `cuts` from `ordering.cut_points` if a cheaper table has similar scores.
+    slice of the scores, and all those in lower slices.
     """
-    so_far = f"PARTITION BY {quote_all([*by, SLICE])} ORDER BY score ROWS UNBOUNDED PRECEDING"
-    ranked = _sliced_scores(counts, by, cuts).selectExpr(
-        "*", f"sum(n_negative) OVER ({so_far}) - n_negative / 2 AS beaten"
-    )
-    alarm, floor = f"score > {literal(float(threshold))}", literal(_LEAST_LIKELIHOOD)
-    loss = f"-n_positive * ln(greatest(score, {floor})) - n_negative * ln(greatest(1 - score, {floor}))"
-    slices = ranked.groupBy(*by, SLICE).agg(
-        *_class_sums(),
-        F.expr(f"sum(if({alarm}, n_positive, 0)) AS tp"),
-        F.expr(f"sum(if({alarm}, n_negative, 0)) AS fp"),
-        F.expr(f"sum({loss}) AS loss"),
-        F.expr("sum(n_positive * beaten) AS wins_within"),
-    )
+    positives, negatives = F.col("n_positive"), F.col("n_negative")
     # A group has at most `settings.slice_count` slices, whatever its size.
-    wins_across = f"""
-        aggregate(
-            sort_array(collect_list(struct({SLICE}, n_positive, n_negative))),
-            struct(0d AS wins, 0d AS below),
-            (seen, part) -> struct(
-                seen.wins + part.n_positive * seen.below AS wins, seen.below + part.n_negative AS below)
-        ).wins AS wins_across"""
-    summed = [F.expr(f"sum({name}) AS {name}") for name in ("tp", "fp", "loss", "wins_within")]
-    groups = slices.groupBy(*by).agg(*_class_sums(), *summed, F.expr(wins_across))
-    return groups.selectExpr(
-        *map(quote, by),
-        "n_positive",
-        "n_negative",
-        "tp",
-        "fp",
-        "n_negative - fp AS tn",
-        "n_positive - tp AS fn",
-        "try_divide(tp + n_negative - fp, n_positive + n_negative) AS accuracy",
-        "try_divide(loss, n_positive + n_negative) AS log_loss",
-        "try_divide(wins_within + wins_across, double(n_positive) * n_negative) AS auc",
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, positives, negatives)))
+    groups = (
+        _slice_totals(counts, by, threshold)
+        .groupBy(*by)
+        .agg(
+            *_sums("n_positive", "n_negative", "tp", "fp", "loss"),
+            (F.sum("wins_within") + _wins_across(in_order)).alias("wins"),
+        )
+        .withColumns(
+            {"n_rows": positives + negatives, "tn": negatives - F.col("fp"), "fn": positives - F.col("tp")}
+        )
     )
-
-
-def summarize_segments(
-    scored: DataFrame, clicks: DataFrame, segment: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Rows, positives, accuracy and area under ROC per group and value of the column `segment` of `clicks`.
-
-    Scores of unknown clicks, or of clicks with a null segment, are left out. Repeats are merged on
-    both sides before the join, so a much-repeated click neither multiplies rows nor loads one task.
-    """
-    counts = outcomes(scored, [CLICK_ID, *by])
-    merged = counts.groupBy(CLICK_ID, *by, "score").agg(*_class_sums())
-    segments = clicks.where(all_present([segment])).groupBy(CLICK_ID).agg(F.max(segment).alias(segment))
-    summary = summarize(merged.join(segments, CLICK_ID), [*by, segment], cuts=cut_points(counts, "score"))
-    return summary.selectExpr(
-        *map(quote, [*by, segment]), "n_positive + n_negative AS n_rows", "n_positive", "accuracy", "auc"
+    return groups.select(
+        *by,
+        *("n_rows", "n_positive", "n_negative", "tp", "fp", "tn", "fn"),
+        F.try_divide(F.col("tp") + F.col("tn"), "n_rows").alias("accuracy"),
+        F.try_divide("loss", "n_rows").alias("log_loss"),
+        F.try_divide("wins", positives.cast("double") * negatives).alias("auc"),
     )
 
 
 def label_report(
     counts: DataFrame, by: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """One row per group of `outcomes` and label present, taking that label as the positive one."""
+    """One row per group of `score_counts` and label present, taking that label as the positive one."""
+
+    def side(label: int, own: str, correct: str, others: str, mistaken: str) -> dict[str, object]:
+        return {
+            "label": label,
+            "n_rows": F.col(own),
+            "n_correct": F.col(correct),
+            "precision": F.zeroifnull(F.try_divide(correct, F.col(correct) + F.col(mistaken))),
+            "recall": F.try_divide(correct, own),
+            "false_positive_rate": F.try_divide(mistaken, others),
+            "true_positive_rate": F.try_divide(correct, own),
+        }
+
     sides = [
-        {"label": "0", "n_rows": "n_negative", "n_correct": "tn", "n_false": "fn", "n_others": "n_positive"},
-        {"label": "1", "n_rows": "n_positive", "n_correct": "tp", "n_false": "fp", "n_others": "n_negative"},
+        side(0, own="n_negative", correct="tn", others="n_positive", mistaken="fn"),
+        side(1, own="n_positive", correct="tp", others="n_negative", mistaken="fp"),
     ]
-    per_label = summarize(counts, by, threshold).selectExpr("*", one_row_each(sides))
-    return per_label.where("n_rows > 0").selectExpr(
-        *map(quote, by),
-        "label",
-        "n_rows",
-        "n_correct",
-        "coalesce(try_divide(n_correct, n_correct + n_false), 0d) AS precision",
-        "n_correct / n_rows AS recall",
-        "try_divide(n_false, n_others) AS false_positive_rate",
-        "n_correct / n_rows AS true_positive_rate",
-        "accuracy",
-        "auc",
-    )
+    report = summarize(counts, by, threshold).select(*by, one_row_each(sides), "accuracy", "auc")
+    return report.where(F.col("n_rows") > 0)
 
 
 def roc_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One point per group of `outcomes` and distinct score, counting the rows that score at least that."""
-    running = running_totals(_sliced_scores(counts, by, None), by, "score", ["n_positive", "n_negative"])
-    tp = "n_positive_total - n_positive_running + n_positive"
-    fp = "n_negative_total - n_negative_running + n_negative"
-    return running.selectExpr(
-        *map(quote, by),
-        "score AS threshold",
-        f"{tp} AS tp",
-        f"{fp} AS fp",
-        f"try_divide({tp}, n_positive_total) AS true_positive_rate",
-        f"try_divide({fp}, n_negative_total) AS false_positive_rate",
+    """One point per group of `score_counts` and score, counting the rows that score at least that."""
+    running = running_totals(_sliced_scores(counts, by), by, "score", ["n_positive", "n_negative"])
+    tp = F.col("n_positive_total") - F.col("n_positive_running") + F.col("n_positive")
+    fp = F.col("n_negative_total") - F.col("n_negative_running") + F.col("n_negative")
+    return running.select(
+        *by,
+        F.col("score").alias("threshold"),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        F.try_divide(tp, "n_positive_total").alias("true_positive_rate"),
+        F.try_divide(fp, "n_negative_total").alias("false_positive_rate"),
     )
 
 
-def _all_bins(counts: DataFrame, by: Sequence[str], bin_of_score: str, n_bins: int) -> DataFrame:
-    """Class sizes and `score_sum` per group and `bin` from 0, with zeros for the empty bins."""
-    names = ("n_positive", "n_negative", "score_sum")
-    filled = counts.groupBy(*by, F.expr(f"int({bin_of_score}) AS bin")).agg(
-        *_class_sums(), F.expr("sum(score * (n_positive + n_negative)) AS score_sum")
-    )
-    by_bin = F.expr(f"map_from_entries(collect_list(struct(bin, struct({', '.join(names)})))) AS bins")
-    groups = filled.groupBy(*by).agg(by_bin)
-    every = groups.selectExpr("*", f"explode(sequence(0, {n_bins - 1})) AS bin")
-    return every.selectExpr(*map(quote, by), "bin", *(f"coalesce(bins[bin].{n}, 0) AS {n}" for n in names))
+def summarize_segments(
+    scored: DataFrame, clicks: DataFrame, segment: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """`summarize` for scored rows, per group and value of the column `segment` of `clicks`.
 
+    Scores of unknown clicks, or of clicks with a null segment, are left out. Repeats are merged on
+    both sides before the join, so a much-repeated click neither multiplies rows nor loads one task.
+    """
+    segments = clicks.where(F.isnotnull(segment)).groupBy(CLICK_ID).agg(F.max(segment).alias(segment))
+    return summarize(score_counts(scored, [CLICK_ID, *by]).join(segments, CLICK_ID), [*by, segment])
 
-def _edges_passed(comparison: str, n_bins: int) -> str:
-    """SQL for how many of the edges 1/n to (n-1)/n a score passes.
 
-    Multiplying alone can carry a score across an edge, so the nearest edge is compared directly.
-    """
-    nearest = f"rint(score * {n_bins})"
-    passed = f"{nearest} - if(score {comparison} {nearest} / {n_bins}, 0, 1)"
-    return f"least(greatest({passed}, 0), {n_bins - 1})"
-
-
-def sweep_thresholds(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion counts, precision and recall per group of `outcomes` at the thresholds 1% to 99%."""
-    group = f"PARTITION BY {quote_all(by)} ORDER BY bin" if by else "ORDER BY bin"
-    above = f"{group} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING"
-    below = f"{group} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    confusion = _all_bins(counts, by, _edges_passed(">", 100), 100).selectExpr(
-        *map(quote, by),
-        "bin AS threshold_pct",
-        f"sum(n_positive) OVER ({above}) AS tp",
-        f"sum(n_negative) OVER ({above}) AS fp",
-        f"sum(n_negative) OVER ({below}) AS tn",
-        f"sum(n_positive) OVER ({below}) AS fn",
-    )
-    return confusion.where("threshold_pct > 0").selectExpr(
-        "*", "coalesce(try_divide(tp, tp + fp), 0d) AS precision", "try_divide(tp, tp + fn) AS recall"
-    )
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
-def calibration(counts: DataFrame, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
-    """The mean score beside the observed share of positives, in equal bins from 0 to 1."""
-    n_rows = "n_positive + n_negative"
-    return _all_bins(counts, by, _edges_passed(">=", n_bins), n_bins).selectExpr(
-        *map(quote, by),
-        "bin",
-        f"{n_rows} AS n_rows",
-        f"try_divide(score_sum, {n_rows}) AS mean_probability",
-        f"try_divide(n_positive, {n_rows}) AS positive_share",
-    )
+def _sliced_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return slice_by_value(counts.groupBy(*by, "score").agg(*_sums("n_positive", "n_negative")), "score")
 
 
-def confusion_counts(
-    scored: DataFrame,
-    by: Sequence[str | Column] = (),
-    threshold: float = DEFAULT_THRESHOLD,
-    label: str = LABEL,
-    score: str = PROBABILITY,
-) -> DataFrame:
-    """`tp`, `fp`, `tn`, `fn`, `n_unusable` and `accuracy` of scored rows. Works on streams too."""
-    usable, alarm = is_usable(label, score), f"{quote(score)} > {literal(float(threshold))}"
-    cells = {"tp": (alarm, 1), "fp": (alarm, 0), "tn": (f"NOT {alarm}", 0), "fn": (f"NOT {alarm}", 1)}
-    counted = scored.groupBy(*by).agg(
-        *(
-            F.expr(f"count_if({usable} AND {predicted} AND {quote(label)} = {actual}) AS {name}")
-            for name, (predicted, actual) in cells.items()
-        ),
-        F.expr(f"count_if(NOT {usable}) AS n_unusable"),
+def _slice_totals(counts: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
+    score, positives, negatives = F.col("score"), F.col("n_positive"), F.col("n_negative")
+    so_far = Window.partitionBy(*by, SLICE).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        deal_slices(_sliced_scores(counts, by))
+        .withColumn("beaten", F.sum(negatives).over(so_far) - negatives / 2)
+        .groupBy(*by, SLICE)
+        .agg(
+            *_sums("n_positive", "n_negative"),
+            sum_if(score > threshold, "n_positive").alias("tp"),
+            sum_if(score > threshold, "n_negative").alias("fp"),
+            F.sum(positives * _surprise(score) + negatives * _surprise(1 - score)).alias("loss"),
+            F.sum(positives * F.col("beaten")).alias("wins_within"),
+        )
     )
-    return counted.selectExpr("*", "try_divide(tp + tn, tp + fp + tn + fn) AS accuracy")
 
 
-def compare_runs(
-    scored: DataFrame, run: str, item: str = CLICK_ID, threshold: float = DEFAULT_THRESHOLD
-) -> DataFrame:
-    """For each pair of runs, how often both, one or neither is right on the items that both scored.
+def _surprise(likelihood: Column) -> Column:
+    return -F.ln(F.greatest(likelihood, F.lit(_LEAST_LIKELIHOOD)))
 
-    A repeated score counts once. Each item is reduced to its pattern, with one entry per run, and
-    equal patterns are counted. Runs are paired only in that tally, never per item.
-    """
-    right = f"bool_and((score > {literal(float(threshold))}) = (n_positive = 1)) AS is_right"
-    verdicts = outcomes(scored, [item, run]).groupBy(item, run).agg(F.expr(right))
-    pattern = F.expr(f"sort_array(collect_list(struct({quote(run)} AS run, is_right))) AS pattern")
-    tally = verdicts.groupBy(item).agg(pattern).groupBy("pattern").agg(F.expr("count(*) AS n"))
-    firsts = tally.selectExpr("*", "posexplode(pattern) AS (place, a)")
-    pairs = firsts.selectExpr("n", "a", "explode(slice(pattern, place + 2, size(pattern))) AS b")
-    return pairs.groupBy(F.expr("a.run AS run_a"), F.expr("b.run AS run_b")).agg(
-        F.expr("sum(n) AS n_clicks"),
-        F.expr("sum(if(a.is_right AND b.is_right, n, 0)) AS both_right"),
-        F.expr("sum(if(a.is_right AND NOT b.is_right, n, 0)) AS only_a_right"),
-        F.expr("sum(if(NOT a.is_right AND b.is_right, n, 0)) AS only_b_right"),
-        F.expr("sum(if(NOT a.is_right AND NOT b.is_right, n, 0)) AS both_wrong"),
-    )
+
+def _wins_across(slices: Column) -> Column:
+    """The pairs of a positive and a negative in a lower slice, from an ordered array of slice totals."""
+
+    def tally(wins: Column, negatives_below: Column) -> Column:
+        return F.struct(wins.alias("wins"), negatives_below.alias("below"))
+
+    def add(seen: Column, part: Column) -> Column:
+        return tally(seen["wins"] + part["n_positive"] * seen["below"], seen["below"] + part["n_negative"])
+
+    return F.aggregate(slices, tally(F.lit(0.0), F.lit(0.0)), add)["wins"]

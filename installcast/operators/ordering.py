@@ -13,24 +13,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from installcast import settings
-from installcast.functions.sqltext import quote, quote_all
 from installcast.sources.scratch import checkpoint
 
 # The working column that numbers the slices from 0, in the order of their rows.
 SLICE = "_slice"
 
+# With this many probed values per slice, the sizes of the slices vary by about a fifth.
+_PROBES_PER_SLICE = 32
+
 
 def cut_points(rows: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into slices of about equal size. Any others would be as correct."""
-    n_slices = settings.slice_count(rows.sparkSession)
-    shares = [place / n_slices for place in range(1, n_slices)]
-    return rows.approxQuantile(quote(column), shares, 0.25 / n_slices)
+    """Values that cut a numeric column into slices of about equal size. Any others would be as correct.
+
+    They come from a probe whose size follows the number of slices, whatever the number of rows.
+    """
+    n_probes = _PROBES_PER_SLICE * settings.slice_count(rows.sparkSession)
+    probe = rows.select(column).sample(fraction=n_probes / max(rows.count(), n_probes), seed=0)
+    return sorted(float(value) for (value,) in probe.collect())[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
 
 
-def slice_by_value(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
-    """Add the slice of each row's value, which must be neither null nor NaN."""
+def slice_by_value(rows: DataFrame, column: str, cuts: Sequence[float] | None = None) -> DataFrame:
+    """Add the slice of each row's value, which must be neither null nor NaN.
+
+    Equal values share a slice, so they should have been merged. Without `cuts`, the rows are
+    computed once and cut evenly.
+    """
+    if cuts is None:
+        rows = checkpoint(rows)
+        cuts = cut_points(rows, column)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
+    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
+    return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
+
+
+def deal_slices(sliced: DataFrame) -> DataFrame:
+    """Shuffle rows so that each task gets as many whole slices as any other, which hashing would not."""
+    return sliced.repartitionById(settings.shuffle_partitions(sliced.sparkSession), SLICE)
 
 
 def running_totals(sliced: DataFrame, by: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
@@ -38,41 +56,43 @@ def running_totals(sliced: DataFrame, by: Sequence[str], order: str, weights: Se
 
     The rows come from `slice_by_value` on the column `order`, which is unique within a group.
     """
-    keys = [*by, SLICE]
-    group = f"PARTITION BY {quote_all(by)}" if by else ""
-    earlier = f"{group} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    within = f"PARTITION BY {quote_all(keys)} ORDER BY {quote(order)} ROWS UNBOUNDED PRECEDING"
-
     # Joining on a struct lets a null group match itself.
-    place = f"struct({quote_all(keys)}) AS _place"
-    totals = sliced.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
-    offsets = totals.selectExpr(
+    place = F.struct(*by, SLICE).alias("_place")
+    group = Window.partitionBy(*by)
+    earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in weights))
+    offsets = totals.select(
         place,
-        *(f"coalesce(sum({name}) OVER ({earlier}), 0) AS {name}_before" for name in weights),
-        *(f"sum({name}) OVER ({group}) AS {name}_total" for name in weights),
+        *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"{name}_before") for name in weights),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in weights),
     )
-    local = sliced.selectExpr("*", place, *(f"sum({w}) OVER ({within}) AS {w}_within" for w in weights))
-    return local.join(offsets, "_place").selectExpr(
-        *(quote(name) for name in sliced.columns if name != SLICE),
-        *(f"{name}_before + {name}_within AS {name}_running" for name in weights),
-        *(f"{name}_total" for name in weights),
+
+    # The window has the key of the join, so the rows are shuffled only once.
+    so_far = Window.partitionBy("_place").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"{name}_running": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in weights}
+    return (
+        sliced.select("*", place)
+        .join(offsets, "_place")
+        .withColumns(running)
+        .drop("_place", SLICE, *(f"{name}_before" for name in weights))
     )
 
 
 def number_sliced_rows(sliced: DataFrame, order: Sequence[str | Column], output: str) -> DataFrame:
-    """Number rows from 1 by their slice and then by `order`. Slices must be the same on every read."""
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    """Number rows from 1 by their slice and then by `order`."""
+    # The rows are counted first and numbered later, and must be in the same slices both times.
+    fixed = checkpoint(sliced)
+    sizes = dict(fixed.groupBy(SLICE).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    offsets = ", ".join(f"{offset}L" for offset in itertools.accumulate(in_order, initial=0))
+    offsets = F.lit(list(itertools.accumulate(in_order, initial=0))).cast("array<bigint>")
     place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return sliced.withColumn(output, F.expr(f"array({offsets})[{SLICE}]") + place).drop(SLICE)
+    return deal_slices(fixed).withColumn(output, F.get(offsets, SLICE) + place).drop(SLICE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], output: str) -> DataFrame:
     """Number all rows from 1 in the given order, which should have no ties."""
-    ranges = rows.repartitionByRange(settings.slice_count(rows.sparkSession), *order)
-    # Spark draws the range bounds anew for every job, so the slices are fixed by a checkpoint.
-    return number_sliced_rows(checkpoint(ranges.withColumn(SLICE, F.spark_partition_id())), order, output)
+    ranges = rows.repartitionByRange(*order)
+    return number_sliced_rows(ranges.withColumn(SLICE, F.spark_partition_id()), order, output)
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
@@ -81,4 +101,4 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str | Colu
     Spark applies the limit before the shuffle too, so each task passes on only `k` rows per group.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {k}")
+    return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -1,81 +1,67 @@
 """Exact profiles of a table's columns. Each result has its rows per `column_name`."""
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from installcast.functions.sqltext import literal, one_row_each, quote
-from installcast.operators.ordering import cut_points, running_totals, slice_by_value, top_per_group
-from installcast.sources.scratch import checkpoint
+from installcast.functions.columns import named, one_row_each
+from installcast.operators.cleaning import nan_as_null
+from installcast.operators.ordering import running_totals, slice_by_value, top_per_group
+from installcast.sources.tables import parameter_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-
-def per_column(rows: DataFrame, columns: Sequence[str], **templates: str) -> DataFrame:
-    """One row per column, from one pass: each SQL template with the column in place of `{0}`."""
-    records = [
-        {"column_name": literal(name), **{key: sql.format(quote(name)) for key, sql in templates.items()}}
-        for name in columns
-    ]
-    return rows.selectExpr(one_row_each(records))
+_BINS_SCHEMA = "column_name string, bin int, bin_low double, bin_high double"
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_rows` per column and non-null `value`, from one scan. The columns need a common type."""
-    values = rows.unpivot([], list(map(quote, columns)), "column_name", "value").where("value IS NOT NULL")
-    return values.groupBy("column_name", "value").agg(F.expr("count(*) AS n_rows"))
+    values = rows.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
+    return values.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
 
 
 def head(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first rows in a stated order; a distributed table has none of its own."""
-    return rows.orderBy(*map(quote, order)).limit(n)
+    return rows.orderBy(*order).limit(n)
 
 
 def completeness(rows: DataFrame) -> DataFrame:
     """Each column's place and type, and in how many of the rows it is filled."""
     records = [
         {
-            "column_name": literal(field.name),
-            "ordinal": str(ordinal),
-            "data_type": literal(field.dataType.simpleString()),
-            "n_rows": "count(*)",
-            "n_non_null": f"count({quote(field.name)})",
+            "column_name": field.name,
+            "ordinal": ordinal,
+            "data_type": field.dataType.simpleString(),
+            "n_rows": F.count("*"),
+            "n_non_null": F.count(named(field.name)),
         }
         for ordinal, field in enumerate(rows.schema)
     ]
-    return rows.selectExpr(one_row_each(records))
+    return rows.agg(one_row_each(records))
 
 
 def cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of different values of each column, with null as one of them if it occurs."""
-    has_null = "count({0}) < count(*)"
-    return per_column(rows, columns, n_unique=f"count(DISTINCT {{0}}) + int({has_null})", has_null=has_null)
+    records = []
+    for name in columns:
+        has_null = F.count(name) < F.count("*")
+        n_unique = F.count_distinct(name) + has_null.cast("int")
+        records.append({"column_name": name, "n_unique": n_unique, "has_null": has_null})
+    return rows.agg(one_row_each(records))
 
 
 def most_frequent(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """The given number of most frequent non-null values per column; ties go to the smaller value."""
     counts = value_counts(rows, list(limits))
     top = top_per_group(counts, ["column_name"], [F.desc("n_rows"), "value"], max(limits.values()))
-    wanted = " OR ".join(f"(column_name = {literal(name)} AND place <= {k})" for name, k in limits.items())
-    return top.where(wanted).select("column_name", "place", "value", "n_rows")
-
-
-def _is_whole(rows: DataFrame, name: str) -> bool:
-    return isinstance(rows.schema[name].dataType, T.IntegralType)
-
-
-def _numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns as integers or doubles, with null for NaN."""
-    return rows.selectExpr(
-        *(
-            quote(name) if _is_whole(rows, name) else f"nanvl(double({quote(name)}), NULL) AS {quote(name)}"
-            for name in columns
-        )
-    )
+    limit_of = F.create_map(*(F.lit(part) for pair in limits.items() for part in pair))
+    wanted = top.where(F.col("place") <= limit_of[F.col("column_name")])
+    return wanted.select("column_name", "place", "value", "n_rows")
 
 
 def quantiles(rows: DataFrame, columns: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
@@ -84,30 +70,35 @@ def quantiles(rows: DataFrame, columns: Sequence[str], shares: Mapping[str, floa
     Spark's `percentile` gathers all distinct values in one task. Here they stay spread, and a running
     count tells which of them stand at the wanted positions.
     """
-    counts = checkpoint(value_counts(_numbers(rows, columns), columns))
-    sliced = slice_by_value(counts, "value", cut_points(counts, "value"))
+    sliced = slice_by_value(value_counts(nan_as_null(rows, columns), columns), "value")
     running = running_totals(sliced, ["column_name"], "value", ["n_rows"])
-    picks = []
-    for name, share in shares.items():
-        position = f"{literal(float(share))} * (n_rows_total - 1)"
-        low = f"double(min(value) FILTER (WHERE n_rows_running > floor({position})))"
-        high = f"double(min(value) FILTER (WHERE n_rows_running > ceil({position})))"
-        between = f"{low} + ({high} - {low}) * max({position} - floor({position}))"
-        picks.append(F.expr(f"if({low} = {high}, {low}, {between}) AS {quote(name)}"))
+    picks = [_quantile(share).alias(name) for name, share in shares.items()]
     return running.groupBy("column_name").agg(*picks)
 
 
+def _quantile(share: float) -> Column:
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("n_rows_running") > place, F.col("value"))).cast("double")
+
+    position = (F.col("n_rows_total") - 1) * float(share)
+    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+    return F.when(low == high, low).otherwise(low + (high - low) * F.max(position - F.floor(position)))
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of numeric columns."""
-    moments = per_column(
-        _numbers(rows, columns),
-        columns,
-        n_values="count({0})",
-        mean="avg({0})",
-        std="stddev_samp({0})",
-        min_value="double(min({0}))",
-        max_value="double(max({0}))",
-    )
+    records = [
+        {
+            "column_name": name,
+            "n_values": F.count(name),
+            "mean": F.avg(name),
+            "std": F.stddev_samp(name),
+            "min_value": F.min(name).cast("double"),
+            "max_value": F.max(name).cast("double"),
+        }
+        for name in columns
+    ]
+    moments = nan_as_null(rows, columns).agg(one_row_each(records))
     summary = moments.join(quantiles(rows, columns, QUARTILES), "column_name", "left")
     return summary.select("column_name", "n_values", "mean", "std", "min_value", *QUARTILES, "max_value")
 
@@ -120,28 +111,24 @@ def histogram(rows: DataFrame, columns: Sequence[str], n_bins: int = 10) -> Data
     """
     if n_bins < 1:
         raise ValueError(f"a histogram needs at least one bin, got {n_bins}")
-    numbers = _numbers(rows, columns)
-    extremes = numbers.selectExpr(*(f"struct(min({c}), max({c}))" for c in map(quote, columns))).first()
-    records = []
-    for name, (low, high) in zip(columns, extremes, strict=True):
-        column, edges = quote(name), _bin_edges(name, low or 0, high or 0, n_bins)
-        starts = [math.ceil(edge) if _is_whole(rows, name) else _ceil_to_double(edge) for edge in edges]
-        at_least = [f"count_if({column} >= {literal(start)})" for start in starts[:-1]] + ["0"]
-        records += [
-            {
-                "column_name": literal(name),
-                "bin": str(place),
-                "bin_low": literal(float(edges[place])),
-                "bin_high": literal(float(edges[place + 1])),
-                "n_values": f"{at_least[place]} - {at_least[place + 1]}",
-                "has_values": str(low is not None),
-            }
-            for place in range(n_bins)
-        ]
-    return numbers.selectExpr(one_row_each(records)).where("has_values").drop("has_values")
-
-
-def _bin_edges(name: str, low: float, high: float, n_bins: int) -> list[Fraction]:
+    numbers = nan_as_null(rows, columns)
+    extremes = numbers.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
+    edges = {name: _bin_edges(name, *span, n_bins) for name, span in zip(columns, extremes, strict=True)}
+
+    binned = numbers.withColumns({name: _bin_of(rows.schema[name], edges[name]) for name in columns})
+    counts = value_counts(binned, columns).toDF("column_name", "bin", "n_values")
+    bins = [
+        (name, place, float(low), float(high))
+        for name in columns
+        for place, (low, high) in enumerate(itertools.pairwise(edges[name]))
+    ]
+    every_bin = parameter_table(rows.sparkSession, bins, _BINS_SCHEMA)
+    return every_bin.join(counts, ["column_name", "bin"], "left").fillna(0, ["n_values"])
+
+
+def _bin_edges(name: str, low: float | None, high: float | None, n_bins: int) -> list[Fraction]:
+    if low is None:
+        return []
     if math.isinf(low) or math.isinf(high):
         raise ValueError(f"{name} has infinite values, so it has no equal-width bins")
     margin = Fraction(1, 2) if low == high else 0
@@ -149,6 +136,15 @@ def _bin_edges(name: str, low: float, high: float, n_bins: int) -> list[Fraction
     return [start + (end - start) * place / n_bins for place in range(n_bins + 1)]
 
 
+def _bin_of(field: T.StructField, edges: Sequence[Fraction]) -> Column:
+    """The last bin whose lower edge a value reaches, with each edge rounded up to the column's type."""
+    round_up = math.ceil if isinstance(field.dataType, T.IntegralType) else _ceil_to_double
+    value, place_of_value = F.col(field.name), F.lit(None).cast("int")
+    for place, edge in enumerate(edges[:-1]):
+        place_of_value = F.when(value >= round_up(edge), place).otherwise(place_of_value)
+    return place_of_value
+
+
 def _ceil_to_double(edge: Fraction) -> float:
     nearest = float(edge)
     return nearest if nearest >= edge else math.nextafter(nearest, math.inf)

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from installcast.functions.columns import all_present
 from installcast.functions.rates import SATURATION, confidence, label_counts, weighted_rate
-from installcast.functions.sqltext import all_present, literal, quote
 from installcast.functions.timeparts import date_of
 from installcast.operators.group_stats import GroupStats, attach_group_stats
 from installcast.operators.lookup import Lookup, measure_bytes
-from installcast.schema import CATEGORIES, CLICK_TIME, LABEL
+from installcast.schema import CATEGORIES, CLICK_DATE, CLICK_TIME, LABEL
 
 
 def rate_column(key: str) -> str:
@@ -23,7 +23,7 @@ def rate_column(key: str) -> str:
 
 def codes_of(rows: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
     """One row per row and key column, with `key_name` and a non-null `code`."""
-    return rows.unpivot(list(carried), list(keys), "key_name", "code").where("code IS NOT NULL")
+    return rows.unpivot(list(carried), list(keys), "key_name", "code").where(F.isnotnull("code"))
 
 
 def with_rate(counts: DataFrame, saturation: int = SATURATION) -> DataFrame:
@@ -46,8 +46,7 @@ def rate_lookups(rates: DataFrame, keys: Sequence[str] = CATEGORIES) -> list[Loo
     n_bytes = measure_bytes(rates.select("code", "rate"))
     lookups = []
     for key in keys:
-        of_key = rates.where(f"key_name = {literal(key)}")
-        table = of_key.selectExpr(f"code AS {quote(key)}", f"rate AS {quote(rate_column(key))}")
+        table = rates.where(F.col("key_name") == key).select("code", "rate").toDF(key, rate_column(key))
         lookups.append(Lookup(table, (key,), n_bytes))
     return lookups
 
@@ -75,10 +74,10 @@ def prior_rates(rows: DataFrame, key: str, time: str = CLICK_TIME, label: str =
     The window runs over daily totals, of which a code has only as many as there are dates.
     """
     daily = (
-        rows.where(all_present([key, time]))
-        .groupBy(key, date_of(time).alias("click_date"))
-        .agg(F.expr("count(*) AS n_clicks"), *label_counts(label))
+        rows.where(all_present(key, time))
+        .groupBy(key, date_of(time).alias(CLICK_DATE))
+        .agg(F.count("*").alias("n_clicks"), *label_counts(label))
     )
-    earlier = Window.partitionBy(key).orderBy("click_date").rowsBetween(Window.unboundedPreceding, -1)
-    history = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("n_labels", "n_positive")}
+    earlier = Window.partitionBy(key).orderBy(CLICK_DATE).rowsBetween(Window.unboundedPreceding, -1)
+    history = {name: F.zeroifnull(F.sum(name).over(earlier)) for name in ("n_labels", "n_positive")}
     return daily.withColumns(history).withColumn("prior_rate", weighted_rate())

@@ -8,17 +8,20 @@ columns, that is the row's content and its number among its exact copies, which
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from installcast import settings
+from installcast.functions.columns import named
 from installcast.functions.draws import MAX_POISSON_MEAN, poisson, random_bits
-from installcast.functions.sqltext import quote, quote_all
 from installcast.operators.ordering import SLICE, number_sliced_rows
 from installcast.operators.skew import find_hot_keys
 
 DEFAULT_SEED = 42
 
+# The working column that holds each row's 64 random bits.
+_BITS = "_bits"
+
 # The most repeats of one row that a task makes in one step.
 _REPEATS_PER_STEP = 16_384
 
@@ -36,24 +39,20 @@ def sample_with_replacement(
     # Poisson counts add up, so a large mean is drawn in parts, which any task can take.
     n_parts = max(1, math.ceil(fraction / MAX_POISSON_MEAN))
     if n_parts > 1:
-        drawing = _repeat(drawing, f"{n_parts}L")
-    copies = F.explode(F.array_repeat(F.lit(True), poisson("_bits", fraction / n_parts)))
-    return drawing.withColumn("_copy", copies).drop("_bits", "_copy")
+        drawing = _repeat(drawing, F.lit(n_parts))
+    copies = F.explode(F.array_repeat(F.lit(True), poisson(_BITS, fraction / n_parts)))
+    return drawing.withColumn("_copy", copies).drop(_BITS, "_copy")
 
 
 def shuffle(
     rows: DataFrame, seed: int = DEFAULT_SEED, output: str = "row_position", unique_by: Sequence[str] = ()
 ) -> DataFrame:
     """Give each row its place, from 1, in a uniformly random order."""
-    n_slices = settings.slice_count(rows.sparkSession)
-    width = 2**63 // n_slices + 1
-    sliced = _with_random_bits(rows, seed, unique_by).selectExpr(
-        *map(quote, rows.columns),
-        "shiftrightunsigned(_bits, 1) AS _lot",
-        f"shiftrightunsigned(_bits, 1) DIV {width} AS {SLICE}",
-    )
-    numbered = number_sliced_rows(sliced, ["_lot", *map(quote, unique_by or rows.columns)], output)
-    return numbered.selectExpr(*map(quote, [output, *rows.columns]))
+    # Slices are ranges of the random bits, so their number has no effect on the order.
+    bit_range = (F.col(_BITS) / 2.0**64 + 0.5) * settings.slice_count(rows.sparkSession)
+    sliced = _with_random_bits(rows, seed, unique_by).withColumn(SLICE, bit_range.cast("int"))
+    numbered = number_sliced_rows(sliced, [_BITS, *map(named, unique_by or rows.columns)], output)
+    return numbered.select(output, *map(named, rows.columns))
 
 
 def mix(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -66,25 +65,30 @@ def mix(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def _with_random_bits(rows: DataFrame, seed: int, unique_by: Sequence[str]) -> DataFrame:
-    """Add `_bits`, which are independent from row to row, also between exact copies."""
-    hashed = rows.withColumn("_bits", random_bits(unique_by or rows.columns, seed))
+    """Add random bits that are independent from row to row, also between exact copies."""
+    hashed = rows.withColumn(_BITS, random_bits(unique_by or rows.columns, seed))
     if unique_by:
         return hashed
-    hot = find_hot_keys(hashed, ["_bits"])
+    content = [named(name) for name in rows.columns]
+    hot = find_hot_keys(hashed, [_BITS])
     crowded, ordinary = hot.split(hashed)
-    copy_number = f"row_number() OVER (PARTITION BY _bits ORDER BY {quote_all(rows.columns)})"
-    numbered = ordinary.withColumn("_bits", F.expr(f"xxhash64(_bits, bigint({copy_number}))"))
+    copy_number = F.row_number().over(Window.partitionBy(_BITS).orderBy(*content))
+    numbered = _redraw(ordinary, copy_number)
     if not hot:
         return numbered
     # A row with very many copies is counted instead of sorted, and its copies are made anew.
-    counted = crowded.groupBy(*map(quote, hashed.columns)).agg(F.expr("count(*) AS _copies"))
-    return numbered.unionByName(_repeat(counted, "_copies").drop("_copies"))
+    counted = crowded.groupBy(*content, _BITS).agg(F.count("*").alias("_copies"))
+    return numbered.unionByName(_repeat(counted, F.col("_copies")).drop("_copies"))
+
+
+def _repeat(rows: DataFrame, times: Column) -> DataFrame:
+    """Repeat each row, spread over all tasks, and give each repeat random bits of its own."""
+    steps = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(_REPEATS_PER_STEP))))
+    spread = steps.repartition(settings.shuffle_partitions(rows.sparkSession), _BITS, "_first")
+    last = F.least(F.col("_first") + (_REPEATS_PER_STEP - 1), times)
+    repeated = spread.withColumn("_number", F.explode(F.sequence("_first", last)))
+    return _redraw(repeated, F.col("_number")).drop("_first", "_number")
 
 
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row `times` times, spread over all tasks, hashing its number from 1 into `_bits`."""
-    steps = rows.selectExpr("*", f"explode(sequence(1L, {times}, {_REPEATS_PER_STEP}L)) AS _first")
-    spread = steps.repartition(settings.shuffle_partitions(rows.sparkSession), "_bits", "_first")
-    last = f"least(_first + {_REPEATS_PER_STEP - 1}, {times})"
-    repeated = spread.selectExpr("*", f"explode(sequence(_first, {last})) AS _number")
-    return repeated.withColumn("_bits", F.xxhash64("_bits", "_number")).drop("_first", "_number")
+def _redraw(rows: DataFrame, copy_number: Column) -> DataFrame:
+    return rows.withColumn(_BITS, F.xxhash64(_BITS, copy_number.cast("bigint")))

@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import literal, quote
+from installcast.functions.columns import is_number
+from installcast.operators.cleaning import nan_as_null
 
 
 class Range(NamedTuple):
@@ -15,34 +17,25 @@ class Range(NamedTuple):
     min_value: float | None
     max_value: float | None
 
+    def scale(self, value: Column) -> Column:
+        """`(x - min) / (max - min)` in double precision, or 0.5 if the column was constant."""
+        if self.min_value is None:
+            return F.lit(None).cast("double")
+        if self.min_value == self.max_value:
+            return F.when(is_number(value), 0.5).otherwise(value)
+        return (value - self.min_value) / (self.max_value - self.min_value)
+
 
 def fit_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     """Learn the range of each column in one pass, ignoring null and NaN."""
-    names = [quote(name) for name in columns]
-    values = rows.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in names))
-    extremes = values.selectExpr(*(f"struct(count({name}), min({name}), max({name}))" for name in names))
-    return {name: Range(*fitted) for name, fitted in zip(columns, extremes.first(), strict=True)}
+    extremes = [F.struct(F.count(column), F.min(column), F.max(column)) for column in map(F.col, columns)]
+    fitted = nan_as_null(rows, columns).agg(*extremes).first()
+    return {
+        name: Range(n_rows, float(low), float(high)) if n_rows else Range(0, None, None)
+        for name, (n_rows, low, high) in zip(columns, fitted, strict=True)
+    }
 
 
 def apply_ranges(rows: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:
-    """Replace each column by `(x - min) / (max - min)`, or by 0.5 if it was constant when fitted.
-
-    Values outside the fitted range are not clipped, and missing values stay missing.
-    """
-    if absent := [name for name in ranges if name not in rows.columns]:
-        raise ValueError(f"the rows lack the fitted columns {absent}")
-    return rows.selectExpr(
-        *(
-            f"{_scaled(name, ranges[name])} AS {quote(name)}" if name in ranges else quote(name)
-            for name in rows.columns
-        )
-    )
-
-
-def _scaled(name: str, fitted: Range) -> str:
-    value = f"double({quote(name)})"
-    if fitted.min_value is None:
-        return "double(NULL)"
-    if fitted.min_value == fitted.max_value:
-        return f"if({value} IS NULL OR isnan({value}), {value}, 0.5d)"
-    return f"({value} - {literal(fitted.min_value)}) / {literal(fitted.max_value - fitted.min_value)}"
+    """Scale each column by its range. Values outside it are not clipped, and missing ones stay missing."""
+    return rows.withColumns({name: fitted.scale(F.col(name)) for name, fitted in ranges.items()})

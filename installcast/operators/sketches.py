@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from installcast.functions.sqltext import all_present, literal, one_row_each, quote, quote_all
+from installcast.functions.columns import all_present, one_row_each
 from installcast.functions.timeparts import date_of
-from installcast.operators.metrics import outcomes
-from installcast.operators.profiling import QUARTILES, per_column
+from installcast.operators.metrics import is_usable
+from installcast.operators.profiling import QUARTILES
+from installcast.schema import CLICK_DATE, LABEL, PROBABILITY
 
 # HyperLogLog with 2^14 registers: a standard error of 0.8% in 8 KB.
 _HLL_LOG_REGISTERS = 14
@@ -16,54 +18,41 @@ _HLL_LOG_REGISTERS = 14
 # The KLL sketch's size parameter: ranks are off by less than 0.04% with 99% confidence.
 _KLL_SIZE = 8192
 
-# The frequent-items sketch is off by less than 3.5 rows per row and counter.
+# The frequent-items sketch is off by less than this many times the rows per counter.
 _FREQUENT_ITEMS_ERROR = 3.5
 
 _MERGE_LANES = 1024
 
 
-def _by_lane(rows: DataFrame) -> GroupedData:
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows so that their sketches are merged in two steps, and no task gets one from every other."""
-    return rows.selectExpr("*", f"pmod(spark_partition_id(), {_MERGE_LANES}) AS _lane").groupBy("_lane")
+    return rows.withColumn("_lane", F.pmod(F.spark_partition_id(), _MERGE_LANES)).groupBy(*keys, "_lane")
 
 
 def estimate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact count and estimated quartiles of integer columns. Each quartile is a value that occurs."""
-    names = [quote(name) for name in columns]
-    sketched = "struct(count({0}) AS n, kll_sketch_agg_bigint({0}, {1}) AS sketch) AS {0}"
-    merged = "struct(coalesce(sum({0}.n), 0) AS n, kll_merge_agg_bigint({0}.sketch, {1}) AS sketch) AS {0}"
-    lanes = _by_lane(rows).agg(*(F.expr(sketched.format(name, _KLL_SIZE)) for name in names))
-    whole = lanes.selectExpr(*(merged.format(name, _KLL_SIZE) for name in names))
-    quartiles = {
-        name: f"CASE WHEN {{0}}.n > 0 THEN kll_sketch_get_quantile_bigint({{0}}.sketch, {share}d) END"
+    lanes = _by_lane(rows).agg(*(F.kll_sketch_agg_bigint(name, _KLL_SIZE).alias(name) for name in columns))
+    records = [{"column_name": name, "sketch": F.kll_merge_agg_bigint(name, _KLL_SIZE)} for name in columns]
+    n_values = F.kll_sketch_get_n_bigint("sketch")
+    quartiles = [
+        F.when(n_values > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))).alias(name)
         for name, share in QUARTILES.items()
-    }
-    return per_column(whole, columns, n_values="{0}.n", **quartiles)
+    ]
+    return lanes.agg(one_row_each(records)).select("column_name", n_values.alias("n_values"), *quartiles)
 
 
 def estimate_group_counts(rows: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per named `key_set`: the exact rows without a null key, and about how many groups they form."""
-    lanes = _by_lane(rows).agg(
-        *(
-            F.expr(f"""
-                struct(
-                    count_if({all_present(keys)}) AS n,
-                    hll_sketch_agg(
-                        CASE WHEN {all_present(keys)} THEN xxhash64({quote_all(keys)}) END,
-                        {_HLL_LOG_REGISTERS}) AS sketch
-                ) AS set_{number}""")
-            for number, keys in enumerate(key_sets.values())
-        )
-    )
-    records = [
-        {
-            "key_set": literal(name),
-            "n_rows": f"coalesce(sum(set_{number}.n), 0)",
-            "approx_groups": f"hll_sketch_estimate(hll_union_agg(set_{number}.sketch))",
-        }
-        for number, name in enumerate(key_sets)
-    ]
-    return lanes.selectExpr(one_row_each(records))
+    per_lane, records = [], []
+    for number, (name, keys) in enumerate(key_sets.items()):
+        complete, n_rows, sketch = all_present(*keys), f"n_rows_{number}", f"sketch_{number}"
+        per_lane += [
+            F.count_if(complete).alias(n_rows),
+            F.hll_sketch_agg(F.when(complete, F.xxhash64(*keys)), _HLL_LOG_REGISTERS).alias(sketch),
+        ]
+        n_groups = F.hll_sketch_estimate(F.hll_union_agg(sketch))
+        records.append({"key_set": name, "n_rows": F.zeroifnull(F.sum(n_rows)), "approx_groups": n_groups})
+    return _by_lane(rows).agg(*per_lane).agg(one_row_each(records))
 
 
 def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -75,62 +64,75 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     if not 0.0001 <= min_share <= 1:
         raise ValueError(f"min_share must lie from 0.0001 to 1, got {min_share}")
     error = min_share / 4
-    n_counters, n_candidates = int(_FREQUENT_ITEMS_ERROR / error), int(2 / min_share)
-    sketches = [
-        F.expr(f"approx_top_k_accumulate({quote(column)}, {n_counters}) AS sketch"),
-        F.expr("count(*) AS n"),
+    n_counters, n_candidates = F.lit(int(_FREQUENT_ITEMS_ERROR / error)), F.lit(int(2 / min_share))
+    summary = [
+        F.call_function("approx_top_k_accumulate", column, n_counters).alias("sketch"),
+        F.count("*").alias("n_rows"),
     ]
-    values = rows.where(all_present([column]))
+    values = rows.where(F.isnotnull(column))
     # Spark cannot combine no sketches at all, so an empty one is always among them.
-    lanes = _by_lane(values).agg(*sketches).drop("_lane").unionByName(values.where("false").agg(*sketches))
-    whole = lanes.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {n_candidates}) AS top",
-        "sum(n) AS n_total",
+    lanes = _by_lane(values).agg(*summary).drop("_lane").unionByName(values.limit(0).agg(*summary))
+    combined = F.call_function("approx_top_k_combine", "sketch", n_counters)
+    whole = lanes.agg(
+        F.call_function("approx_top_k_estimate", combined, n_candidates).alias("top"),
+        F.sum("n_rows").alias("n_total"),
     )
-    candidates = whole.selectExpr(f"inline(top) AS ({quote(column)}, approx_rows)", "n_total")
-    return candidates.where(f"approx_rows >= {literal(min_share - error)} * n_total")
+    candidates = whole.select(F.inline("top").alias(column, "approx_rows"), "n_total")
+    return candidates.where(F.col("approx_rows") >= (min_share - error) * F.col("n_total"))
 
 
 def daily_reach_sketches(rows: DataFrame, key: str, counted: str, time: str) -> DataFrame:
-    """Per `key` and `click_date`: `n_clicks` and a combinable `sketch` of the distinct `counted` values."""
-    days = rows.where(all_present([key, counted, time])).groupBy(key, date_of(time).alias("click_date"))
-    sketch = F.hll_sketch_agg(counted, _HLL_LOG_REGISTERS).alias("sketch")
-    return days.agg(F.expr("count(*) AS n_clicks"), sketch)
+    """Per `key` and date: `n_clicks` and a combinable `sketch` of the distinct `counted` values."""
+    days = rows.where(all_present(key, counted, time)).groupBy(key, date_of(time).alias(CLICK_DATE))
+    sketch = F.hll_sketch_agg(counted, _HLL_LOG_REGISTERS)
+    return days.agg(F.count("*").alias("n_clicks"), sketch.alias("sketch"))
 
 
 def estimate_reach(sketches: DataFrame, key: str) -> DataFrame:
     """From `daily_reach_sketches`: the distinct values of each date, and of all dates up to it."""
-    to_date = f"PARTITION BY {quote(key)} ORDER BY click_date ROWS UNBOUNDED PRECEDING"
-    return sketches.selectExpr(
-        "* EXCEPT (sketch)",
-        "hll_sketch_estimate(sketch) AS reach",
-        f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({to_date})) AS reach_to_date",
-    )
+    to_date = Window.partitionBy(key).orderBy(CLICK_DATE).rowsBetween(Window.unboundedPreceding, 0)
+    estimates = {
+        "reach": F.hll_sketch_estimate("sketch"),
+        "reach_to_date": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(to_date)),
+    }
+    return sketches.withColumns(estimates).drop("sketch")
 
 
 def estimate_auc(scored: DataFrame, by: Sequence[str] = (), n_points: int = 1000) -> DataFrame:
     """The area under ROC per group of scored rows, from a curve of `n_points`, in one pass.
 
     Each class is stood in for by half the points, placed at its evenly spaced quantiles. That moves
-    neither class's distribution function by more than 1.25 / `n_points`, so the area is off by at
-    most twice that, however rare a class is and however many scores tie.
+    neither class's distribution function by more than 1 / `n_points` and the sketch's 0.04%, so the
+    area is off by at most twice that, however rare a class is and however many scores tie.
     """
     if n_points < 2:
         raise ValueError(f"a curve needs at least two points, got {n_points}")
-    per_class = n_points // 2
-    shares = ", ".join(f"{(place + 0.5) / per_class!r}d" for place in range(per_class))
-    points = f"percentile_approx(if({{0}} > 0, score, NULL), array({shares}), {4 * n_points})"
-    curves = outcomes(scored, by).groupBy(*by).agg(
-        F.expr("sum(n_positive) AS n_positive"),
-        F.expr("sum(n_negative) AS n_negative"),
-        F.expr(f"{points.format('n_positive')} AS positives"),
-        F.expr(f"{points.format('n_negative')} AS negatives"),
-    )
-    beaten = "(size(filter(negatives, n -> n < p)) + size(filter(negatives, n -> n <= p))) / 2"
-    area = f"aggregate(positives, 0d, (wins, p) -> wins + {beaten}) / {per_class**2}"
-    return curves.selectExpr(
-        *map(quote, by),
-        "n_positive",
-        "n_negative",
-        f"CASE WHEN n_positive > 0 AND n_negative > 0 THEN {area} END AS approx_auc",
+    per_class, classes = n_points // 2, {"positive": 1, "negative": 0}
+    shares = F.lit((np.arange(per_class) + 0.5) / per_class)
+    scores = {name: F.when(F.col(LABEL) == label, F.col(PROBABILITY)) for name, label in classes.items()}
+    sizes = {f"n_{name}": F.kll_sketch_get_n_double(name) for name in classes}
+    points = {
+        name: F.when(F.col(f"n_{name}") > 0, F.kll_sketch_get_quantile_double(name, shares))
+        for name in classes
+    }
+    return (
+        _by_lane(scored.where(is_usable()), *by)
+        .agg(*(F.kll_sketch_agg_double(scores[name], _KLL_SIZE).alias(name) for name in classes))
+        .groupBy(*by)
+        .agg(*(F.kll_merge_agg_double(name, _KLL_SIZE).alias(name) for name in classes))
+        .withColumns(sizes)
+        .withColumns(points)
+        .select(*by, *sizes, (_wins("positive", "negative") / per_class**2).alias("approx_auc"))
     )
+
+
+def _wins(positives: str, negatives: str) -> Column:
+    """How often a point of one array lies above a point of the other, with ties counting half."""
+
+    def beaten(score: Column) -> Column:
+        below = F.size(F.filter(negatives, lambda other: other < score))
+        not_above = F.size(F.filter(negatives, lambda other: other <= score))
+        return (below + not_above) / 2
+
+    wins = F.aggregate(positives, F.lit(0.0), lambda total, score: total + beaten(score))
+    return F.when(F.isnotnull(negatives), wins)

@@ -4,11 +4,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from installcast import settings
-from installcast.functions.sqltext import quote_all
 
 # How often the smallest key that can be hot appears in the probe. That sizes it to about 7%.
 _PROBE_HITS = 200
@@ -16,31 +15,31 @@ _PROBE_HITS = 200
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table: their hashes and their shares of the rows, largest first.
+    """The hot values of the columns `keys`: their hashes and their shares of the rows, largest first.
 
     Hashes serve for keys of any type and width, null included. A key that shares its hash with a
     hot one is merely treated as hot too.
     """
 
-    key_hash: str
+    keys: tuple[str, ...]
     shares: Mapping[int, float]
 
     def __bool__(self) -> bool:
         return bool(self.shares)
 
-    @property
-    def condition(self) -> str:
-        """SQL that holds for the rows with a hot key."""
-        return f"{self.key_hash} IN ({', '.join(f'{key}L' for key in self.shares)})" if self else "false"
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.shares))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and all others."""
-        return rows.where(self.condition), rows.where(f"NOT ({self.condition})")
+        is_hot = self.is_hot()
+        return rows.where(is_hot), rows.where(~is_hot)
 
-    def lanes(self, n_tasks: int) -> str:
-        """SQL for the number of tasks, out of `n_tasks`, that a row's key should be spread over."""
-        pairs = ", ".join(f"{key}L, {math.ceil(share * n_tasks)}" for key, share in self.shares.items())
-        return f"if({self.condition}, map({pairs})[{self.key_hash}], 1)" if self else "1"
+    def lanes(self, n_tasks: int) -> Column:
+        """The number of tasks, out of `n_tasks`, that a row's key should be spread over."""
+        pairs = [(key, math.ceil(share * n_tasks)) for key, share in self.shares.items()]
+        by_key = F.create_map(*(F.lit(part) for pair in pairs for part in pair))
+        return F.when(self.is_hot(), by_key.cast("map<bigint, int>")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -51,11 +50,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     spark = rows.sparkSession
     min_rows, n_slices = settings.hot_key_rows(spark), settings.slice_count(spark)
-    fraction = min(1.0, _PROBE_HITS / min_rows)
-    key_hash = f"xxhash64({quote_all(keys)})"
-    probe = rows.selectExpr(f"{key_hash} AS key").sample(fraction=fraction, seed=0)
-    counts = probe.rollup("key").count().where(f"count >= {min(min_rows, _PROBE_HITS)}")
+    probe = rows.sample(fraction=min(1.0, _PROBE_HITS / min_rows), seed=0)
+    hits = probe.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    frequent = hits.where(F.col("count") >= min(min_rows, _PROBE_HITS))
+    sizes = dict(frequent.orderBy(F.desc("count")).take(n_slices + 1))
     # The roll-up's grand total comes with a null key, which no hash is.
-    sizes = dict(counts.orderBy(F.desc("count")).take(n_slices + 1))
     total = sizes.pop(None, 0)
-    return HotKeys(key_hash, {key: n / total for key, n in sizes.items() if n * n_slices >= total})
+    return HotKeys(tuple(keys), {key: n / total for key, n in sizes.items() if n * n_slices >= total})

@@ -5,35 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from installcast.functions.rates import label_counts, weighted_rate
-from installcast.functions.sqltext import all_present, literal, one_row_each
+from installcast.functions.columns import all_present, one_row_each, sum_if
+from installcast.functions.rates import count_positives, label_counts, weighted_rate
 from installcast.functions.timeparts import date_of, hour_start
 from installcast.operators.lookup import Lookup, attach
 from installcast.operators.ordering import number_rows, top_per_group
-from installcast.schema import CLICK_TIME, LABEL
+from installcast.schema import CLICK_DATE, CLICK_TIME, HOUR_START, IP, LABEL
 
 
 def rank_apps(clicks: DataFrame) -> DataFrame:
     """All apps that have labels, ranked by weighted rate; ties go to the smaller app."""
     apps = (
-        clicks.where("app IS NOT NULL")
+        clicks.where(F.isnotnull("app"))
         .groupBy("app")
         .agg(
-            F.expr("count(*) AS n_clicks"),
+            F.count("*").alias("n_clicks"),
             *label_counts(LABEL),
-            F.expr("count(DISTINCT channel) AS n_channels"),
+            F.count_distinct("channel").alias("n_channels"),
         )
-        .where("n_labels > 0")
+        .where(F.col("n_labels") > 0)
         .withColumn("rate", weighted_rate())
     )
-    ranked = number_rows(apps, [F.desc("rate"), "app"], "place")
-    return ranked.selectExpr("app", "int(place) AS place", "* EXCEPT (app, place)")
+    return number_rows(apps, [F.desc("rate"), "app"], "place").select(
+        "app", F.col("place").cast("int"), "n_clicks", "n_labels", "n_positive", "n_channels", "rate"
+    )
 
 
 def best_channels(clicks: DataFrame, k: int) -> DataFrame:
     """Each app's `k` channels with the highest weighted rate; ties go to the smaller channel."""
-    pairs = clicks.where(all_present(["app", "channel", LABEL])).groupBy("app", "channel")
-    rated = pairs.agg(*label_counts(LABEL)).withColumn("rate", weighted_rate())
+    placements = clicks.where(all_present("app", "channel", LABEL)).groupBy("app", "channel")
+    rated = placements.agg(*label_counts(LABEL)).withColumn("rate", weighted_rate())
     best = top_per_group(rated, ["app"], [F.desc("rate"), "channel"], k)
     return best.select("app", "place", "channel", "n_labels", "n_positive", "rate")
 
@@ -44,17 +45,17 @@ def origin_profiles(clicks: DataFrame) -> DataFrame:
     Spark counts distinct values by shuffling on the origin together with the value, after dropping
     repeats in each task, so a busy origin is spread out.
     """
-    origins = clicks.where("ip IS NOT NULL").groupBy("ip")
+    origins = clicks.where(F.isnotnull(IP)).groupBy(IP)
     return origins.agg(
-        F.expr("count(*) AS n_clicks"),
-        F.expr(f"count_if({LABEL} = 1) AS n_positive"),
-        F.expr("count(DISTINCT app) AS n_apps"),
-        F.expr("count(DISTINCT device) AS n_devices"),
-        F.expr("count(DISTINCT os) AS n_os"),
-        F.expr("count(DISTINCT channel) AS n_channels"),
-        F.expr("count(DISTINCT device, os) AS n_handsets"),
-        F.expr("min(click_time) AS first_click"),
-        F.expr("max(click_time) AS last_click"),
+        F.count("*").alias("n_clicks"),
+        count_positives(LABEL),
+        F.count_distinct("app").alias("n_apps"),
+        F.count_distinct("device").alias("n_devices"),
+        F.count_distinct("os").alias("n_os"),
+        F.count_distinct("channel").alias("n_channels"),
+        F.count_distinct("device", "os").alias("n_handsets"),
+        F.min(CLICK_TIME).alias("first_click"),
+        F.max(CLICK_TIME).alias("last_click"),
     )
 
 
@@ -63,15 +64,15 @@ def suspect_origins(clicks: DataFrame, k: int) -> DataFrame:
 
     The costly distinct counts are taken in a second pass, for the listed origins alone.
     """
-    keys = ["click_date", "ip"]
-    dated = clicks.where(all_present(["ip", CLICK_TIME])).withColumn("click_date", date_of(CLICK_TIME))
-    days = dated.groupBy(*keys).agg(F.expr("count(*) AS n_clicks"), F.expr(f"max({LABEL}) AS best"))
-    busiest = top_per_group(days.where("best = 0"), ["click_date"], [F.desc("n_clicks"), "ip"], k)
-    listed = attach(dated, Lookup.build(busiest.drop("best"), keys)).where("place IS NOT NULL")
-    return listed.groupBy("click_date", "place", "ip", "n_clicks").agg(
-        F.expr("count(DISTINCT hour(click_time)) AS n_hours"),
-        F.expr("count(DISTINCT app) AS n_apps"),
-        F.expr("count(DISTINCT device) AS n_devices"),
+    dated = clicks.where(all_present(IP, CLICK_TIME)).withColumn(CLICK_DATE, date_of(CLICK_TIME))
+    days = dated.groupBy(CLICK_DATE, IP).agg(F.count("*").alias("n_clicks"), F.max(LABEL).alias("best"))
+    fruitless = days.where(F.col("best") == 0).drop("best")
+    busiest = top_per_group(fruitless, [CLICK_DATE], [F.desc("n_clicks"), IP], k)
+    listed = attach(dated, Lookup.build(busiest, [CLICK_DATE, IP]), how="inner")
+    return listed.groupBy(CLICK_DATE, "place", IP, "n_clicks").agg(
+        F.count_distinct(F.hour(CLICK_TIME)).alias("n_hours"),
+        F.count_distinct("app").alias("n_apps"),
+        F.count_distinct("device").alias("n_devices"),
     )
 
 
@@ -81,24 +82,22 @@ def channel_quality(clicks: DataFrame) -> DataFrame:
     Clicks are counted per channel and origin before any join, which leaves a busy origin one row per
     channel.
     """
-    traced = clicks.where(all_present(["channel", "ip"]))
-    sources = traced.groupBy("channel", "ip").agg(
-        F.expr("count(*) AS n"), F.expr(f"count_if({LABEL} = 1) AS n_positive")
-    )
-    installers = clicks.where(f"{LABEL} = 1").selectExpr("ip", "true AS installs").distinct()
+    traced = clicks.where(all_present("channel", IP))
+    sources = traced.groupBy("channel", IP).agg(F.count("*").alias("n"), count_positives(LABEL))
+    installers = clicks.where(F.col(LABEL) == 1).groupBy(IP).agg(F.count("*").alias("n_installs"))
     channels = (
-        sources.join(installers, "ip", "left")
+        sources.join(installers, IP, "left")
         .groupBy("channel")
         .agg(
-            F.expr("sum(n) AS n_clicks"),
-            F.expr("sum(n_positive) AS n_positive"),
-            F.expr("count(*) AS n_ips"),
-            F.expr("min(struct(-n, ip)).ip AS top_ip"),
-            F.expr("max(n) / sum(n) AS top_ip_share"),
-            F.expr("sum(if(installs, 0, n)) / sum(n) AS no_install_share"),
+            F.sum("n").alias("n_clicks"),
+            F.sum("n_positive").alias("n_positive"),
+            F.count("*").alias("n_ips"),
+            F.min(F.struct(-F.col("n"), IP))[IP].alias("top_ip"),
+            (F.max("n") / F.sum("n")).alias("top_ip_share"),
+            (sum_if(F.isnull("n_installs"), "n") / F.sum("n")).alias("no_install_share"),
         )
     )
-    apps = traced.groupBy("channel").agg(F.expr("count(DISTINCT app) AS n_apps"))
+    apps = traced.groupBy("channel").agg(F.count_distinct("app").alias("n_apps"))
     return channels.join(apps, "channel").select(
         "channel", "n_clicks", "n_positive", "n_ips", "n_apps", "top_ip", "top_ip_share", "no_install_share"
     )
@@ -106,11 +105,12 @@ def channel_quality(clicks: DataFrame) -> DataFrame:
 
 def hourly_traffic(clicks: DataFrame, key: str) -> DataFrame:
     """Clicks, distinct origins and share of installs per `key` and hour of the click time."""
-    hours = clicks.where(all_present([key, CLICK_TIME])).withColumn("hour_start", hour_start(CLICK_TIME))
-    counted = hours.groupBy(key, "hour_start").agg(
-        F.expr("count(*) AS n_clicks"), F.expr("count(DISTINCT ip) AS n_ips"), *label_counts(LABEL)
+    return (
+        clicks.where(all_present(key, CLICK_TIME))
+        .groupBy(key, hour_start(CLICK_TIME).alias(HOUR_START))
+        .agg(F.count("*").alias("n_clicks"), F.count_distinct(IP).alias("n_ips"), *label_counts(LABEL))
+        .withColumn("positive_share", F.try_divide("n_positive", "n_labels"))
     )
-    return counted.selectExpr("*", "try_divide(n_positive, n_labels) AS positive_share")
 
 
 def code_coverage(log: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -118,26 +118,26 @@ def code_coverage(log: DataFrame, new: DataFrame, columns: Sequence[str]) -> Dat
 
     Both tables go into one aggregation by code, which needs no join.
     """
-    marked = new.selectExpr(*columns, "true AS is_new").unionByName(
-        log.where(all_present([LABEL])).selectExpr(*columns, "false AS is_new")
-    )
+    labelled = log.where(F.isnotnull(LABEL)).select(*columns, F.lit(False).alias("is_new"))
     codes = (
-        marked.unpivot("is_new", list(columns), "name", "code")
-        .groupBy("name", "code")
-        .agg(F.expr("count_if(is_new) AS n"), F.expr("bool_and(is_new) AS unseen"))
-        .where("n > 0")
+        labelled.unionByName(new.select(*columns, F.lit(True).alias("is_new")))
+        .unpivot("is_new", list(columns), "key_name", "code")
+        .groupBy("key_name", "code")
+        .agg(F.count_if("is_new").alias("n"), F.bool_and("is_new").alias("only_new"))
+        .where(F.col("n") > 0)
     )
+    is_code, is_unseen = F.isnotnull("code"), F.isnotnull("code") & F.col("only_new")
     records = []
-    for name in map(literal, columns):
-        rows_where = f"coalesce(sum(n) FILTER (WHERE name = {name} AND {{}}), 0)"
+    for name in columns:
+        in_column = F.col("key_name") == name
         records.append(
             {
                 "column_name": name,
-                "n_rows": rows_where.format("true"),
-                "n_null": rows_where.format("code IS NULL"),
-                "n_unseen_rows": rows_where.format("code IS NOT NULL AND unseen"),
-                "n_codes": f"count(code) FILTER (WHERE name = {name})",
-                "n_unseen_codes": f"count(code) FILTER (WHERE name = {name} AND unseen)",
+                "n_rows": sum_if(in_column, "n"),
+                "n_null": sum_if(in_column & ~is_code, "n"),
+                "n_unseen_rows": sum_if(in_column & is_unseen, "n"),
+                "n_codes": F.count_if(in_column & is_code),
+                "n_unseen_codes": F.count_if(in_column & is_unseen),
             }
         )
-    return codes.selectExpr(one_row_each(records))
+    return codes.agg(one_row_each(records))

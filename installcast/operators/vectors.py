@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from installcast.functions.sqltext import quote, quote_all
+from installcast.functions.columns import all_of, is_number
 from installcast.operators.cleaning import keep_valid
 
 
@@ -25,35 +26,35 @@ def assemble(
     """
     if not columns:
         raise ValueError("a vector needs at least one input column")
-    slots, tests, source = [], [], rows
+    slots, right_lengths = [], []
     for name in columns:
-        data_type, column = rows.schema[name].dataType, quote(name)
-        if isinstance(data_type, T.NumericType | T.BooleanType):
-            slots.append(f"double({column})")
+        if isinstance(rows.schema[name].dataType, T.NumericType | T.BooleanType):
+            slots.append(F.col(name).cast("double"))
             continue
-        if not isinstance(data_type, T.ArrayType | VectorUDT):
-            raise TypeError(f"{name} is of type {data_type.simpleString()}, which no vector can hold")
+        elements = _as_array(rows.schema[name])
         if name not in (widths or {}):
             raise ValueError(f"give the length of {name} in widths")
-        if isinstance(data_type, VectorUDT):
-            source = source.withColumn(f"_{name}_array", vector_to_array(rows[column]))
-            column = quote(f"_{name}_array")
-        tests.append(f"size({column}) = {widths[name]}")
-        slots += [f"double(get({column}, {place}))" for place in range(widths[name])]
+        right_lengths.append(F.size(elements) == widths[name])
+        slots += [F.get(elements, place).cast("double") for place in range(widths[name])]
 
-    tests += [f"{slot} IS NOT NULL AND NOT isnan({slot})" for slot in slots]
+    valid = all_of([*right_lengths, *map(is_number, slots)])
     complaint = f"a row has a null, a NaN or a wrong length in one of the columns {', '.join(columns)}"
-    valid = keep_valid(source, " AND ".join(tests), on_invalid, complaint)
-    return valid.selectExpr(*map(quote, rows.columns), f"array({', '.join(slots)}) AS {quote(output)}")
+    return keep_valid(rows, valid, on_invalid, complaint).withColumn(output, F.array(*slots))
+
+
+def _as_array(field: T.StructField) -> Column:
+    if isinstance(field.dataType, VectorUDT):
+        return vector_to_array(F.col(field.name))
+    if isinstance(field.dataType, T.ArrayType):
+        return F.col(field.name)
+    raise TypeError(f"{field.name} is of type {field.dataType.simpleString()}, which no vector can hold")
 
 
 def pack(rows: DataFrame, columns: Sequence[str], vector: str = "features") -> DataFrame:
     """Replace numeric columns by one array of their values."""
-    slots = ", ".join(f"double({quote(name)})" for name in columns)
-    return rows.selectExpr(f"* EXCEPT ({quote_all(columns)})", f"array({slots}) AS {quote(vector)}")
+    return rows.withColumn(vector, F.array(*(F.col(name).cast("double") for name in columns))).drop(*columns)
 
 
 def unpack(rows: DataFrame, columns: Sequence[str], vector: str = "features") -> DataFrame:
     """Replace an array by one column per slot: the inverse of `pack`."""
-    slots = [f"{quote(vector)}[{place}] AS {quote(name)}" for place, name in enumerate(columns)]
-    return rows.selectExpr(f"* EXCEPT ({quote(vector)})", *slots)
+    return rows.withColumns({name: F.get(vector, place) for place, name in enumerate(columns)}).drop(vector)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from installcast.functions.timeparts import calendar_parts
+from installcast.jobs.export import export_reach_sketches
 from installcast.ml.feature_set import GROUP_STATS
 from installcast.operators import sketches
-from installcast.schema import CATEGORIES, CLICK_TIME, IP, NUMERIC_COLUMNS
-from installcast.sources.scratch import stage
+from installcast.schema import CATEGORIES, CLICK_TIME, IP, NUMERIC_COLUMNS, RUN_NAME
+from installcast.sources.scratch import scratch_path
 from installcast.sources.tables import read_table
 
 # An origin is heavy if it sends at least this share of all clicks.
@@ -28,8 +29,8 @@ def approx_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_app_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About how many origins each app reached on each day and up to it, from stored daily sketches."""
-    daily = sketches.daily_reach_sketches(read_table(spark, tables_dir, "click_log"), "app", IP, CLICK_TIME)
-    reach = sketches.estimate_reach(stage(daily, "reach-sketches"), "app")
+    daily = export_reach_sketches(read_table(spark, tables_dir, "click_log"), scratch_path(spark, "sketches"))
+    reach = sketches.estimate_reach(daily, "app")
     return reach.withColumnsRenamed({"reach": "approx_ips", "reach_to_date": "approx_ips_to_date"})
 
 
@@ -40,5 +41,5 @@ def approx_heavy_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each run's area under ROC to within 0.0025, from a curve of a thousand points."""
-    return sketches.estimate_auc(read_table(spark, tables_dir, "click_scores"), ["run_name"])
+    """Each run's area under ROC to within 0.003, from a curve of a thousand points."""
+    return sketches.estimate_auc(read_table(spark, tables_dir, "click_scores"), [RUN_NAME])

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from installcast.operators import metrics
+from installcast.operators import decisions, metrics
+from installcast.schema import RUN_NAME
 from installcast.sources.tables import read_table
 
-RUN = "run_name"
-
 USABLE_SCORES_SQL = """
 SELECT click_id, run_name, is_attributed AS label, probability, (probability > 0.5)::INT AS prediction
 FROM click_scores WHERE is_attributed IS NOT NULL AND NOT isnan(probability)
@@ -24,13 +23,13 @@ def _auc_sql(scores: str, keys: str) -> str:
         GROUP BY ALL"""
 
 
-def _run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.outcomes(read_table(spark, tables_dir, "click_scores"), [RUN])
+def _run_score_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.score_counts(read_table(spark, tables_dir, "click_scores"), [RUN_NAME])
 
 
 def metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's precision, recall and error rates per label, its accuracy and its exact area under ROC."""
-    return metrics.label_report(_run_outcomes(spark, tables_dir), [RUN])
+    return metrics.label_report(_run_score_counts(spark, tables_dir), [RUN_NAME])
 
 
 METRIC_REPORT_SQL = f"""
@@ -50,7 +49,7 @@ GROUP BY run_name, side, auc
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's confusion counts and accuracy, and the rows that the other reports leave out."""
-    return metrics.confusion_counts(read_table(spark, tables_dir, "click_scores"), [RUN])
+    return decisions.confusion_counts(read_table(spark, tables_dir, "click_scores"), [RUN_NAME])
 
 
 def confusion_counts_sql(groups: str) -> str:
@@ -72,7 +71,7 @@ CONFUSION_MATRIX_SQL = confusion_counts_sql("run_name")
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's complete ROC curve, with one point per distinct score."""
-    return metrics.roc_points(_run_outcomes(spark, tables_dir), [RUN])
+    return metrics.roc_points(_run_score_counts(spark, tables_dir), [RUN_NAME])
 
 
 ROC_CURVE_SQL = f"""
@@ -87,7 +86,7 @@ WINDOW whole AS (PARTITION BY run_name), higher AS (PARTITION BY run_name ORDER
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's confusion counts, precision and recall at the thresholds 1% to 99%."""
-    return metrics.sweep_thresholds(_run_outcomes(spark, tables_dir), [RUN])
+    return decisions.sweep_thresholds(read_table(spark, tables_dir, "click_scores"), [RUN_NAME])
 
 
 THRESHOLD_SWEEP_SQL = f"""
@@ -103,7 +102,7 @@ GROUP BY run_name, threshold_pct
 
 def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's mean score beside the observed share of installs in ten bins, which shows its bias."""
-    return metrics.calibration(_run_outcomes(spark, tables_dir), [RUN])
+    return decisions.calibration(read_table(spark, tables_dir, "click_scores"), [RUN_NAME])
 
 
 SCORE_CALIBRATION_SQL = f"""
@@ -121,7 +120,8 @@ GROUP BY ALL
 def metrics_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's accuracy and area under ROC on every channel, to find where it fails."""
     scores, clicks = (read_table(spark, tables_dir, name) for name in ("click_scores", "click_log"))
-    return metrics.summarize_segments(scores, clicks, "channel", [RUN])
+    summary = metrics.summarize_segments(scores, clicks, "channel", [RUN_NAME])
+    return summary.select(RUN_NAME, "channel", "n_rows", "n_positive", "accuracy", "auc")
 
 
 METRICS_BY_CHANNEL_SQL = f"""
@@ -137,7 +137,7 @@ GROUP BY ALL
 
 def run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of runs, which of them is right on the clicks that both scored."""
-    return metrics.compare_runs(read_table(spark, tables_dir, "click_scores"), RUN)
+    return decisions.compare_runs(read_table(spark, tables_dir, "click_scores"), RUN_NAME)
 
 
 RUN_COMPARISON_SQL = f"""

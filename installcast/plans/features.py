@@ -4,20 +4,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from installcast.functions.timeparts import calendar_parts
 from installcast.jobs.export import export_balanced_features, export_features
-from installcast.ml.experiments import profile_by_label
+from installcast.ml.blocks import calendar_block, statistics_block, with_group_features
+from installcast.ml.diagnostics import compare_features, profile_by_label
 from installcast.ml.feature_set import CALENDAR_FEATURES, FEATURES, RATE_FEATURES, STATISTIC_FEATURES
-from installcast.ml.features import (
-    audit_drops,
-    calendar_block,
-    feature_rows,
-    fit_features,
-    read_ranges,
-    statistics_block,
-    with_group_features,
-)
+from installcast.ml.features import audit_drops, build_features, feature_rows, fit_features, read_ranges
 from installcast.ml.stages import CalendarParts, GroupStatistics, WeightedRate
 from installcast.operators.group_stats import GroupStats, attach_group_stats
 from installcast.operators.vectors import unpack
@@ -119,7 +113,7 @@ FROM click_log
 def group_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every click with the 18 group statistics, unscaled."""
     clicks = read_table(spark, tables_dir, "click_log")
-    return with_group_features(clicks).selectExpr(CLICK_ID, *STATISTIC_FEATURES)
+    return with_group_features(clicks).select(CLICK_ID, *STATISTIC_FEATURES)
 
 
 GROUP_FEATURES_SQL = f"""
@@ -144,7 +138,7 @@ SELECT click_id, {SCALED_STATISTICS_SQL} FROM measured
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored feature table: every usable click with its label and 29 features."""
     stored = export_features(spark, table_path(tables_dir, "click_log"), scratch_path(spark, "features"))
-    return stored.selectExpr(CLICK_ID, LABEL, *FEATURES)
+    return stored.select(CLICK_ID, LABEL, *FEATURES)
 
 
 FEATURE_TABLE_SQL = f"""
@@ -156,7 +150,7 @@ def balanced_feature_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The downsampled log with features that describe the sample; nulls where a row cannot have them."""
     clicks = read_table(spark, tables_dir, "click_log")
     sample = export_balanced_features(clicks, scratch_path(spark, "training-set"))
-    return sample.selectExpr(CLICK_ID, LABEL, *FEATURES)
+    return sample.select(CLICK_ID, LABEL, *FEATURES)
 
 
 def fitted_feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +173,7 @@ def new_click_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The features of the unlabelled clicks, with the rates and ranges learned from the log."""
     model = fit_features(read_table(spark, tables_dir, "click_log"))
     rows = model.transform(read_table(spark, tables_dir, "new_clicks"))
-    return rows.selectExpr(CLICK_ID, *(f"double({name}) AS {name}" for name in FEATURES))
+    return rows.select(CLICK_ID, *(F.col(name).cast("double") for name in FEATURES))
 
 
 NEW_CLICK_FEATURES_SQL = f"""
@@ -194,6 +188,7 @@ def composed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of one's own choosing, from this library's stages nested with MLlib's under one fit.
 
     They describe a placement, that is an app on a channel: its rate and its hours of activity.
+    MLlib's scaler fails if no click has all of them.
     """
     placement = ["app", "channel"]
     rate = WeightedRate(inputCol=LABEL, groupByCols=placement, outputCol="placement_rate")
@@ -238,6 +233,24 @@ GROUP BY ALL
 """
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature of the unlabelled clicks has moved from the log, as a check before scoring."""
+    model, training = build_features(read_table(spark, tables_dir, "click_log"), keep=[])
+    return compare_features(training, model.transform(read_table(spark, tables_dir, "new_clicks")), FEATURES)
+
+
+FEATURE_DRIFT_SQL = f"""
+SELECT feature, avg(x) FILTER (NOT is_new) AS training_mean,
+       stddev_samp(x) FILTER (NOT is_new) AS training_std, avg(x) FILTER (is_new) AS new_mean,
+       avg((x < 0 OR x > 1)::INT) FILTER (is_new) AS share_outside,
+       (new_mean - training_mean) / nullif(training_std, 0) AS shift
+FROM (SELECT *, false AS is_new FROM ({FEATURE_TABLE_SQL})
+      UNION ALL BY NAME SELECT *, true AS is_new FROM ({NEW_CLICK_FEATURES_SQL}))
+UNPIVOT (x FOR feature IN ({", ".join(FEATURES)}))
+GROUP BY feature
+"""
+
+
 def feature_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clicks of each class that get no features, by reason, beside those that do."""
     return audit_drops(read_table(spark, tables_dir, "click_log"))

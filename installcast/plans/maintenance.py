@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from installcast.jobs.deliveries import DailyFeatureTable, HourStatsTable, apply_deliveries
 from installcast.jobs.labels import LabelledClickTable
+from installcast.schema import REPORT_TIME
 from installcast.sources.scratch import scratch_path
 from installcast.sources.tables import read_table
 
@@ -37,12 +38,16 @@ WINDOW ip_day AS (PARTITION BY ip, click_date)
 """
 
 
-def label_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored log after merging the later verdicts, so that retraining sees current labels."""
+def _merged_labels(spark: SparkSession, tables_dir: str) -> LabelledClickTable:
     table = LabelledClickTable(spark, scratch_path(spark, "labels"))
     table.store(read_table(spark, tables_dir, "click_log"))
     table.merge(read_table(spark, tables_dir, "label_reports"))
-    return table.read().drop("report_time")
+    return table
+
+
+def label_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log after merging the later verdicts, so that retraining sees current labels."""
+    return _merged_labels(spark, tables_dir).read().drop(REPORT_TIME)
 
 
 LABEL_UPSERT_SQL = """
@@ -53,3 +58,13 @@ LEFT JOIN (SELECT * FROM label_reports WHERE is_attributed IS NOT NULL
                PARTITION BY click_id ORDER BY report_time DESC NULLS LAST, report_id DESC) = 1) w
   ON w.click_id = c.click_id
 """
+
+
+def unmatched_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdicts that the merge sets aside because they name no logged click, each once."""
+    return _merged_labels(spark, tables_dir).unmatched()
+
+
+UNMATCHED_REPORTS_SQL = """
+SELECT DISTINCT * FROM label_reports ANTI JOIN click_log USING (click_id) WHERE is_attributed IS NOT NULL
+"""

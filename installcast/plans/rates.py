@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from installcast.jobs.export import export_rates
-from installcast.ml.experiments import rate_baselines
+from installcast.ml.blocks import rates_block
+from installcast.ml.diagnostics import rate_baselines
 from installcast.ml.feature_set import RATE_FEATURES
-from installcast.ml.features import rates_block
 from installcast.operators.rates import attach_group_rate, prior_rates
 from installcast.operators.traffic import best_channels, rank_apps
 from installcast.schema import CATEGORIES, CLICK_ID, LABEL

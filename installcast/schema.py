@@ -4,11 +4,21 @@ CLICK_ID = "click_id"
 CLICK_TIME = "click_time"
 RECEIVED_TIME = "received_time"
 
+# The date and the whole hour on which a time falls, in tables that are grouped by them.
+CLICK_DATE = "click_date"
+HOUR_START = "hour_start"
+
 # 1 if the click led to an install, 0 if it did not, null if that is unknown.
 LABEL = "is_attributed"
 
-# A model's score for label 1.
+# A later verdict on a click's label.
+REPORT_ID = "report_id"
+REPORT_TIME = "report_time"
+
+# A model's score for label 1, the label that it predicts, and the run that a stored score is from.
 PROBABILITY = "probability"
+PREDICTION = "prediction"
+RUN_NAME = "run_name"
 
 # The origin of a click. Origins are many and very unevenly busy.
 IP = "ip"

@@ -7,12 +7,13 @@ expressions. `read_inferred_csv` remains for files of any other shape.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from installcast.functions.sqltext import literal, quote
-from installcast.sources.folders import has_child
+from installcast.functions.columns import named
+from installcast.functions.timeparts import in_utc
+from installcast.sources.folders import count_matches
 
 # How values must be written.
 INTEGER = r"-?[0-9]+"
@@ -29,6 +30,11 @@ class CsvField(NamedTuple):
     pattern: str
     fault: str
 
+    @property
+    def text(self) -> str:
+        """The column in which `split_fields` leaves the field's text."""
+        return f"{self.name}_text"
+
 
 FIELDS = (
     CsvField("ip", "bigint", INTEGER, "bad_code"),
@@ -51,9 +57,8 @@ def read_inferred_csv(spark: SparkSession, path: str, separator: str = ",") -> D
     Times come as `timestamp_ntz` and mean UTC, like those of all other tables.
     """
     rows = spark.read.option("timeZone", "UTC").csv(path, sep=separator, header=True, inferSchema=True)
-    in_utc = "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ'1970-01-01')"
     times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
-    return rows.withColumns({name: F.expr(in_utc.format(quote(name))) for name in times})
+    return rows.withColumns({name: in_utc(named(name)) for name in times})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,44 +67,47 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     `path` is a file or a folder of files. Exports too large for one file may instead come in
     parts, each in a folder `file_name=<name>`.
     """
-    return load_lines(spark.read, path, in_parts=has_child(spark, path, "file_name=*"))
+    return load_lines(spark.read, path, in_parts=count_matches(spark, f"{path}/file_name=*") > 0)
 
 
 def load_lines(reader: DataFrameReader | DataStreamReader, path: str, in_parts: bool) -> DataFrame:
     """`read_lines` through a given batch or stream reader."""
     if in_parts:
-        return reader.schema("line string, file_name string").text(path).select("file_name", "line")
-    return reader.schema("line string").text(path).selectExpr(f"{_OWN_NAME} AS file_name", "line")
+        lines = reader.schema("line string, file_name string").text(path)
+        # A folder name cannot tell the empty name from null.
+        name = F.coalesce("file_name", F.lit(""))
+    else:
+        lines = reader.schema("line string").text(path)
+        name = _decode_uri(F.col("_metadata.file_name"))
+    return lines.select(name.alias("file_name"), "line")
 
 
-# Spark reports names as they stand in a URI, where a plus is not a space.
-_OWN_NAME = (
-    "if(contains(_metadata.file_name, '%'),"
-    " url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
-)
+def _decode_uri(name: Column) -> Column:
+    """In a URI a plus stands for itself, whereas `url_decode` would make it a space."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add `n_fields` and the text of each declared field, unquoted, and null if it is empty."""
-    texts = []
-    for place, field in enumerate(FIELDS):
-        raw = f"get(_fields, {place})"
-        texts.append(f"""
-            CASE WHEN {raw} IN ('', '""') THEN NULL
-                 WHEN {raw} LIKE '"%"' THEN substring({raw}, 2, length({raw}) - 2)
-                 ELSE {raw} END AS {field.name}_text""")
-    split = lines.selectExpr("*", "split(line, ',', -1) AS _fields")
-    return split.selectExpr("* EXCEPT (_fields)", "size(_fields) AS n_fields", *texts)
+    texts = {field.text: _unquote(F.get("_fields", place)) for place, field in enumerate(FIELDS)}
+    split = lines.withColumn("_fields", F.split("line", ","))
+    return split.withColumns({"n_fields": F.size("_fields"), **texts}).drop("_fields")
+
+
+def _unquote(raw: Column) -> Column:
+    inner = F.substring(raw, 2, F.length(raw) - 2)
+    return F.when(raw.isin("", '""'), None).when(raw.like('"%"'), inner).otherwise(raw)
 
 
-def written_as(text: str, pattern: str) -> str:
-    """A condition that holds where the whole of the SQL expression `text` matches a pattern."""
-    return f"{text} RLIKE " + literal(rf"\A{pattern}\z")
+def written_as(text: str, pattern: str) -> Column:
+    """Whether the whole value of the column `text` matches a pattern."""
+    return F.col(text).rlike(rf"\A{pattern}\z")
 
 
-def strict_cast(text: str, pattern: str, data_type: str) -> str:
-    """The value of `text` if it is written as `pattern` and fits the type, else null."""
-    return f"CASE WHEN {written_as(text, pattern)} THEN try_cast({text} AS {data_type}) END"
+def strict_cast(text: str, pattern: str, data_type: str) -> Column:
+    """The value of the column `text` if it is written as `pattern` and fits the type, else null."""
+    return F.when(written_as(text, pattern), F.col(text).try_cast(data_type))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -108,13 +116,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Store or aggregate the result before filtering on it. Spark would push the filter below the
     parsing and repeat the split for every test in it.
     """
-    values = [f"{strict_cast(f'{f.name}_text', f.pattern, f.data_type)} AS {f.name}" for f in FIELDS]
-    faults = [f"WHEN {f.name}_text IS NOT NULL AND {f.name} IS NULL THEN '{f.fault}'" for f in FIELDS]
-    verdict = f"""
-        CASE WHEN line = '' THEN 'empty'
-             WHEN line = {literal(HEADER)} THEN 'header'
-             WHEN n_fields <> {len(FIELDS)} THEN 'bad_width'
-             {" ".join(faults)}
-             ELSE 'good' END AS verdict"""
-    working = ", ".join(["n_fields", *(f"{field.name}_text" for field in FIELDS)])
-    return split_fields(lines).selectExpr("*", *values).selectExpr(f"* EXCEPT ({working})", verdict)
+    values = {field.name: strict_cast(field.text, field.pattern, field.data_type) for field in FIELDS}
+    verdict = (
+        F.when(F.col("line") == "", "empty")
+        .when(F.col("line") == HEADER, "header")
+        .when(F.col("n_fields") != len(FIELDS), "bad_width")
+    )
+    for field in FIELDS:
+        verdict = verdict.when(F.isnotnull(field.text) & F.isnull(field.name), field.fault)
+    return (
+        split_fields(lines)
+        .withColumns(values)
+        .withColumn("verdict", verdict.otherwise("good"))
+        .drop("n_fields", *(field.text for field in FIELDS))
+    )

@@ -10,16 +10,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
-    filesystem, location = _locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in filesystem.globStatus(location) or ())
+def _glob(spark: SparkSession, pattern: str):
+    filesystem, location = _locate(spark, pattern)
+    return filesystem.globStatus(location) or ()
 
 
-def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether any name in a folder matches a glob pattern."""
-    filesystem, location = _locate(spark, f"{folder}/{pattern}")
-    return bool(filesystem.globStatus(location))
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths of the files and folders that match a glob pattern, sorted."""
+    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
+    return len(_glob(spark, pattern))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -7,6 +7,7 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a scratch table. Suits large tables that are read a few columns at a time."""
-    return write_table(rows, scratch_path(rows.sparkSession, purpose))
+    return write_table(rows, scratch_path(rows.sparkSession, purpose), partition_by)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from installcast.sources.folders import has_child
+from installcast.sources.folders import count_matches, matching_paths
 
 _CLICK = "click_id bigint, ip bigint, app int, device int, os int, channel int, click_time timestamp_ntz"
 
@@ -38,15 +38,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at `path`, or no rows if nothing has been written there yet."""
-    if not has_child(spark, path, "*"):
+    if not count_matches(spark, f"{path}/*"):
         return parameter_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def read_partitions(spark: SparkSession, path: str, schema: str, column: str, values: Iterable) -> DataFrame:
+    """The partitions of a Parquet table that have the given values, without listing the others' files."""
+    wanted = {f"{column}={value}" for value in values}
+    present = matching_paths(spark, f"{path}/{column}=*")
+    folders = [folder for folder in present if folder.rpartition("/")[2] in wanted]
+    return spark.read.schema(schema).parquet(*folders) if folders else parameter_table(spark, [], schema)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` and return what is now stored there."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -58,3 +66,8 @@ def parameter_table(spark: SparkSession, records: Iterable[Sequence], schema: st
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def write_parameters(parameters: DataFrame, path: str) -> None:
+    """Store a `parameter_table` as a single file."""
+    write_table(parameters.coalesce(1), path)

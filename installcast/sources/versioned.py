@@ -1,145 +1,166 @@
 """Parquet tables that a job can update, be stopped at any moment, and resume.
 
-Each change is written to a folder of its own and counts only once it is entered in a ledger, so
-readers never see half of one. A table has one writer at a time. Nothing is ever deleted: folders
-older than the last full version can be left to the storage's retention rules.
+Each change is written to a numbered folder of its own and counts only once it is entered in a ledger,
+so readers never see half of one. A change costs what it touches rather than the size of the table.
+
+A table has one writer at a time. Finished folders are never deleted, since a reader may still be at
+them; `superseded` lists those that a retention job can remove.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
 from urllib import parse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from installcast.sources.folders import count_matches, create_marker, matching_paths
+from installcast.sources.tables import parameter_table, write_table
 
-from installcast.functions.sqltext import quote
-from installcast.sources.folders import child_names, create_marker
-from installcast.sources.tables import parameter_table
+_VERSION = "_version"
 
-_FULL, _DELTA = "full", "delta"
+# Numbers in file names are padded to this width, so that they sort as text.
+_DIGITS = 10
 
 
 class Ledger:
-    """A durable set of names, kept as empty files, that records which steps are finished."""
+    """The names of finished steps, in order. Each is an empty file, which either exists or does not."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
+    def __len__(self) -> int:
+        return count_matches(self._spark, f"{self._folder}/*.done")
+
+    def __contains__(self, entry: str) -> bool:
+        return count_matches(self._spark, self._marker("?" * _DIGITS, entry)) > 0
+
     def entries(self) -> list[str]:
-        names = child_names(self._spark, self._folder, "*.done")
-        return [parse.unquote(name.removesuffix(".done")) for name in names]
+        markers = (path.rpartition("/")[2] for path in matching_paths(self._spark, f"{self._folder}/*.done"))
+        return [parse.unquote(name[_DIGITS + 1 :].removesuffix(".done")) for name in markers]
 
     def record(self, entry: str) -> None:
-        create_marker(self._spark, f"{self._folder}/{parse.quote(entry, safe='')}.done")
+        create_marker(self._spark, self._marker(f"{len(self) + 1:0{_DIGITS}}", entry))
 
+    def _marker(self, number: str, entry: str) -> str:
+        return f"{self._folder}/{number}-{parse.quote(entry, safe='')}.done"
 
-class BatchTable:
-    """A table that grows by numbered batches, each at most once."""
+
+class _VersionedTable:
+    """A table of a declared schema whose changes are numbered from 1."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.path = path
+        self.changes = Ledger(spark, f"{path}/_ledger")
         self._spark = spark
-        self._schema = f"{schema}, batch_id bigint"
-        self._ledger = Ledger(spark, f"{path}/_ledger")
+        self._schema = schema
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless one with this number has been added."""
-        if str(batch_id) not in self._ledger.entries():
-            rows.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
-            self._ledger.record(str(batch_id))
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_VERSION}={version:0{_DIGITS}}"
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches, with their `batch_id`."""
-        folders = [f"{self.path}/batch_id={entry}" for entry in self._ledger.entries()]
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self._schema}, {_VERSION} bigint"
         if not folders:
-            return parameter_table(self._spark, [], self._schema)
-        return self._spark.read.load(folders, "parquet", self._schema, basePath=self.path)
+            return parameter_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _commit(self, rows: DataFrame, change: str, partition_by: Sequence[str] = ()) -> None:
+        declared = rows.to(StructType.fromDDL(self._schema))
+        write_table(declared, self._folder(len(self.changes) + 1), partition_by)
+        self.changes.record(change)
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    change: str
 
+class KeyedTable(_VersionedTable):
+    """A table with one row per key, into which changes are merged.
 
-class VersionedTable:
-    """A table that is changed in named, all-or-nothing steps.
+    `combine` gives the aggregate that merges the values of a column, such as `F.sum`. Any other
+    column takes its value from the latest change.
 
-    `keys` identify a row and are needed only by `upsert`. After `max_deltas` upserts in a row the
-    next one writes the whole table, which bounds the number of folders that a read merges. A table
-    with a declared `schema` can be read before its first change, and is then empty.
+    Every second change is folded together with the one before it, every fourth with the three before
+    it, and so on. So after n changes a row has been rewritten at most log2(n) times, and a read
+    merges at most as many folders and one more.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str] = (),
-        schema: str | None = None,
-        max_deltas: int = 16,
+        schema: str,
+        keys: Sequence[str],
+        combine: Mapping[str, Callable[[str], Column]] | None = None,
     ):
-        self._spark = spark
-        self._path = path
+        super().__init__(spark, path, schema)
         self._keys = tuple(keys)
-        self._schema = schema
-        self._max_deltas = max_deltas
-        self._ledger = Ledger(spark, f"{path}/_ledger")
+        self._combine = combine or {}
 
-    def applied(self) -> list[str]:
-        """The names of the changes made so far, oldest first."""
-        return [version.change for version in self._versions()]
+    def upsert(self, rows: DataFrame, change: str) -> None:
+        """Insert the new keys of `rows` and update the stored ones, unless this change has been made."""
+        if change in self.changes:
+            return
+        version = len(self.changes) + 1
+        kept = self._folders_at(version)
+        stored = self._scan([folder for folder in self._folders_at(version - 1) if folder not in kept])
+        self._commit(self._merge(stored.unionByName(rows.withColumn(_VERSION, F.lit(version)))), change)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_versions()
-        if not live and self._schema:
-            return parameter_table(self._spark, [], self._schema)
-        if not live:
-            raise FileNotFoundError(f"no version of the table {self._path} has been completed")
-        rows = self._scan(live)
-        return rows.drop("_version") if len(live) == 1 else self._newest(rows)
-
-    def replace(self, rows: DataFrame, change: str) -> None:
-        """Make `rows` the whole table. They may be derived from the current rows."""
-        self._commit(rows, _FULL, change)
+        folders = self._folders_at(len(self.changes))
+        rows = self._scan(folders)
+        return self._merge(rows) if len(folders) > 1 else rows.drop(_VERSION)
+
+    def superseded(self) -> list[str]:
+        """The folders that the current rows no longer need."""
+        latest = len(self.changes)
+        needed = self._folders_at(latest)
+        return [folder for folder in map(self._folder, range(1, latest)) if folder not in needed]
+
+    def _folders_at(self, version: int) -> list[str]:
+        """The folders that hold the changes up to `version`: for 7, those of 7, of 5-6 and of 1-4."""
+        folders = []
+        while version:
+            folders.append(self._folder(version))
+            version &= version - 1
+        return folders
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        columns = [name for name in rows.columns if name != _VERSION]
+        merged = [
+            (self._combine[name](name) if name in self._combine else F.max_by(name, _VERSION)).alias(name)
+            for name in columns
+            if name not in self._keys
+        ]
+        return rows.groupBy(*self._keys).agg(*merged).select(*columns)
+
+
+class PartitionedTable(_VersionedTable):
+    """A table whose partitions are replaced several at a time, all or none.
+
+    Spark's own dynamic overwrite deletes a partition before it moves the new one in. A table that is
+    updated from its own rows would lose them if the job stopped in between.
+    """
 
-    def upsert(self, rows: DataFrame, change: str) -> None:
-        """Insert or overwrite rows by key, writing only those rows. Each key may come once."""
-        if not self._keys:
-            raise ValueError("upsert needs a table with keys")
-        live = self._live_versions()
-        if not live:
-            self._commit(rows, _FULL, change)
-        elif len(live) <= self._max_deltas:
-            self._commit(rows, _DELTA, change)
-        else:
-            newer = rows.withColumn("_version", F.lit(live[-1].number + 1))
-            self._commit(self._newest(self._scan(live).unionByName(newer)), _FULL, change)
-
-    def _versions(self) -> list[_Version]:
-        fields = (entry.split("-", 2) for entry in self._ledger.entries())
-        return sorted(_Version(int(number), kind, change) for number, kind, change in fields)
-
-    def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        base = max((version.number for version in versions if version.kind == _FULL), default=0)
-        return [version for version in versions if version.number >= base]
-
-    def _folder(self, number: int) -> str:
-        return f"{self._path}/_version={number}"
-
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        folders = [self._folder(version.number) for version in versions]
-        return self._spark.read.load(folders, "parquet", self._schema, basePath=self._path)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "_version"]
-        values = [quote(name) for name in columns if name not in self._keys]
-        newest = [F.expr(f"max_by({value}, _version) AS {value}") for value in values]
-        return rows.groupBy(*self._keys).agg(F.max("_version"), *newest).selectExpr(*map(quote, columns))
-
-    def _commit(self, rows: DataFrame, kind: str, change: str) -> None:
-        number = max((version.number + 1 for version in self._versions()), default=0)
-        rows.write.parquet(self._folder(number), mode="overwrite")
-        self._ledger.record(f"{number:010d}-{kind}-{change}")
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+        super().__init__(spark, path, schema)
+        self._partition_by = partition_by
+
+    def replace_partitions(self, rows: DataFrame, change: str) -> None:
+        """Replace the partitions that occur in `rows`, which may be derived from the current rows."""
+        self._commit(rows, change, [self._partition_by])
+
+    def read(self) -> DataFrame:
+        """The current rows. A filter on the partition column skips the files of other partitions."""
+        return self._scan([folders[-1] for folders in self._histories()]).drop(_VERSION)
+
+    def superseded(self) -> list[str]:
+        """The folders that the current rows no longer need."""
+        return sorted(folder for folders in self._histories() for folder in folders[:-1])
+
+    def _histories(self) -> list[list[str]]:
+        """The finished folders of each partition, oldest first."""
+        latest, histories = len(self.changes), {}
+        for folder in matching_paths(self._spark, f"{self.path}/{_VERSION}=*/{self._partition_by}=*"):
+            *_, version, partition = folder.split("/")
+            if int(version.removeprefix(f"{_VERSION}=")) <= latest:
+                histories.setdefault(partition, []).append(folder)
+        return list(histories.values())

@@ -5,8 +5,8 @@ checkpoint, and returns the running query. Without `every` the query handles wha
 ends; with an interval such as "5 minutes" it keeps running. Starting it again on the same folder
 resumes it, with nothing lost or counted twice. The matching `read_*` function returns the result.
 
-Handset clocks can be weeks off and late rows must count, so no job sets a watermark. State is kept in
-RocksDB, on disk, with a small fixed size per key.
+Handset clocks can be weeks off and late rows must count, so no job sets a watermark. What a job has
+to remember is kept on disk, in RocksDB or in Parquet, with a bounded size per key.
 
 A `*_SQL` constant states in DuckDB's dialect what a job has stored once a whole table has streamed in.
 """

@@ -1,65 +1,68 @@
 """Running counts over streams of clicks and scores, each kept in a stored table.
 
-Streams cannot count distinct values directly. A distinct count is therefore a sum of first sightings:
-state holds one small entry per value, and never a set that grows with a busy key.
+A batch writes only the keys that it changes. Rows are combined within each task before they are
+shuffled, so a busy key loads no single task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from installcast.functions.sqltext import all_present
+from installcast.functions.columns import all_present
 from installcast.functions.timeparts import hour_start
-from installcast.operators.metrics import DEFAULT_THRESHOLD, confusion_counts
-from installcast.operators.rates import codes_of, rate_table
-from installcast.schema import CLICK_ID, CLICK_TIME, IP, LABEL
-from installcast.sources.versioned import VersionedTable
+from installcast.operators.decisions import confusion_counts
+from installcast.operators.metrics import DEFAULT_THRESHOLD
+from installcast.operators.rates import rate_table
+from installcast.schema import CLICK_ID, CLICK_TIME, HOUR_START, IP, LABEL, RUN_NAME
+from installcast.sources.versioned import KeyedTable
 from installcast.streaming.runtime import first_sightings, start_upserting
 
-# The folder of each table below the output, and the columns that identify its rows.
-_KEYS = {
-    "rates": ("key_name", "code"),
-    "hourly_clicks": ("ip", "app", "hour_start"),
-    "origin_diversity": ("ip",),
-    "hourly_metrics": ("run_name", "hour_start"),
-}
+# The codes whose variety per origin is counted, by the name of that count.
+_VARIETIES = {"ip_channel_distinct": "channel", "ip_device_distinct": "device", "ip_app_distinct": "app"}
 
-_VARIED_CODES = ("channel", "device", "app")
+# Codes that differ only in this many low bits share a block, which bounds a set at 4096 codes.
+_BLOCK_BITS = 12
 
 
-def _start(name: str, totals: DataFrame, output: str, every: str | None) -> StreamingQuery:
-    return start_upserting(totals, f"{output}/{name}", _KEYS[name], every)
-
-
-def _read(name: str, spark: SparkSession, output: str) -> DataFrame:
-    return VersionedTable(spark, f"{output}/{name}", _KEYS[name]).read()
+def _rates_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = "key_name string, code int, n_labels bigint, n_positive bigint, rate float"
+    return KeyedTable(spark, f"{output}/rates", schema, ["key_name", "code"])
 
 
 def start_rates(clicks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the weighted rate of every app, device, system and channel current."""
-    return _start("rates", rate_table(clicks).drop("confidence"), output, every)
+    rates = rate_table(clicks).drop("confidence")
+    return start_upserting(rates, _rates_table(clicks.sparkSession, output), every)
 
 
 def read_rates(spark: SparkSession, output: str) -> DataFrame:
-    return _read("rates", spark, output)
+    return _rates_table(spark, output).read()
+
+
+def _hourly_clicks_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = "ip bigint, app int, hour_start timestamp_ntz, n_rows bigint, n_clicks bigint, n_positive bigint"
+    sums = dict.fromkeys(["n_rows", "n_clicks", "n_positive"], F.sum)
+    return KeyedTable(spark, f"{output}/hourly_clicks", schema, [IP, "app", HOUR_START], sums)
 
 
 def start_hourly_clicks(clicks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Per origin, app and hour of the click: all rows, and the distinct clicks and installs among them."""
-    keys = _KEYS["hourly_clicks"]
-    timed = clicks.where(all_present([IP, "app", CLICK_TIME]))
-    rows = timed.withColumn("hour_start", hour_start(CLICK_TIME)).select(*keys, CLICK_ID, LABEL)
-    tallies = rows.select(*keys).unionByName(first_sightings(rows), allowMissingColumns=True)
-    totals = tallies.groupBy(*keys).agg(
-        F.expr(f"count_if({CLICK_ID} IS NULL) AS n_rows"),
-        F.expr(f"count({CLICK_ID}) AS n_clicks"),
-        F.expr(f"count_if({LABEL} = 1) AS n_positive"),
+    """Per origin, app and hour of the click: all rows, and the distinct clicks and installs among them.
+
+    The stream remembers only the click ids that it has seen. Every row adds to the stored number of
+    rows, and the first sighting of a click adds to the clicks and installs.
+    """
+    keys = [IP, "app", HOUR_START]
+    timed = clicks.where(all_present(IP, "app", CLICK_TIME)).withColumn(HOUR_START, hour_start(CLICK_TIME))
+    every_row = timed.select(*keys, F.lit(1).alias("n_rows"))
+    new_clicks = first_sightings(timed.select(*keys, CLICK_ID, LABEL), CLICK_ID).select(
+        *keys, F.lit(1).alias("n_clicks"), (F.col(LABEL) == 1).cast("int").alias("n_positive")
     )
-    return _start("hourly_clicks", totals, output, every)
+    increments = every_row.unionByName(new_clicks, allowMissingColumns=True).fillna(0)
+    return start_upserting(increments, _hourly_clicks_table(clicks.sparkSession, output), every)
 
 
 def read_hourly_clicks(spark: SparkSession, output: str) -> DataFrame:
-    return _read("hourly_clicks", spark, output)
+    return _hourly_clicks_table(spark, output).read()
 
 
 HOURLY_CLICKS_SQL = """
@@ -69,20 +72,32 @@ FROM click_log WHERE ip IS NOT NULL AND app IS NOT NULL AND click_time IS NOT NU
 """
 
 
+def _diversity_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = "ip bigint, block int, n_rows bigint, " + ", ".join(f"{name} int" for name in _VARIETIES)
+    return KeyedTable(spark, f"{output}/origin_diversity", schema, [IP, "block"])
+
+
 def start_origin_diversity(clicks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Per origin: its rows, and its exact numbers of distinct channels, devices and apps."""
-    traced = clicks.where(all_present([IP]))
-    new_codes = first_sightings(codes_of(traced, _VARIED_CODES, IP))
-    tallies = traced.select(IP).unionByName(new_codes, allowMissingColumns=True)
-    totals = tallies.groupBy(IP).agg(
-        F.expr("count_if(key_name IS NULL) AS n_rows"),
-        *(F.expr(f"count_if(key_name = '{name}') AS ip_{name}_distinct") for name in _VARIED_CODES),
+    """Per origin: its rows, and its exact numbers of distinct channels, devices and apps.
+
+    The stream remembers the codes that each origin has used, in blocks of neighbouring codes so that
+    no set grows without bound. Most origins need one block, and so one stored row.
+    """
+    codes = clicks.where(F.isnotnull(IP)).unpivot(IP, list(_VARIETIES.values()), "key_name", "code")
+    block = F.zeroifnull(F.shiftright("code", _BLOCK_BITS)).alias("block")
+    blocks = codes.groupBy(IP, block).agg(
+        F.count_if(F.col("key_name") == "app").alias("n_rows"),
+        *(
+            F.size(F.collect_set(F.when(F.col("key_name") == key, F.col("code")))).alias(name)
+            for name, key in _VARIETIES.items()
+        ),
     )
-    return _start("origin_diversity", totals, output, every)
+    return start_upserting(blocks, _diversity_table(clicks.sparkSession, output), every)
 
 
 def read_origin_diversity(spark: SparkSession, output: str) -> DataFrame:
-    return _read("origin_diversity", spark, output)
+    blocks = _diversity_table(spark, output).read()
+    return blocks.groupBy(IP).agg(*(F.sum(name).alias(name) for name in ["n_rows", *_VARIETIES]))
 
 
 ORIGIN_DIVERSITY_SQL = """
@@ -92,14 +107,22 @@ FROM click_log WHERE ip IS NOT NULL GROUP BY ip
 """
 
 
+def _hourly_metrics_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = (
+        "run_name string, hour_start timestamp_ntz, "
+        "tp bigint, fp bigint, tn bigint, fn bigint, n_unusable bigint, accuracy double"
+    )
+    return KeyedTable(spark, f"{output}/hourly_metrics", schema, [RUN_NAME, HOUR_START])
+
+
 def start_hourly_metrics(
     scores: DataFrame, output: str, every: str | None = None, threshold: float = DEFAULT_THRESHOLD
 ) -> StreamingQuery:
     """Per model run and hour of scoring: the confusion counts and the accuracy."""
-    hourly = scores.withColumn("hour_start", hour_start("scored_time"))
-    totals = confusion_counts(hourly, _KEYS["hourly_metrics"], threshold)
-    return _start("hourly_metrics", totals, output, every)
+    hourly = scores.withColumn(HOUR_START, hour_start("scored_time"))
+    totals = confusion_counts(hourly, [RUN_NAME, HOUR_START], threshold)
+    return start_upserting(totals, _hourly_metrics_table(scores.sparkSession, output), every)
 
 
 def read_hourly_metrics(spark: SparkSession, output: str) -> DataFrame:
-    return _read("hourly_metrics", spark, output)
+    return _hourly_metrics_table(spark, output).read()

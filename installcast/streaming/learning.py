@@ -8,94 +8,105 @@ that fitting needs. Only those counts are kept. After every batch the model is t
 the whole history would give, at a cost that follows the combinations rather than the clicks.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from installcast.functions.sqltext import all_present
+from installcast.concurrency import side_by_side
+from installcast.functions.columns import all_present, sum_if
 from installcast.ml.feature_set import RATE_FEATURES
-from installcast.ml.features import LearnedRates
-from installcast.ml.logistic import DEFAULT_FIT, FitOptions, LogisticModel, fit_logistic
+from installcast.ml.learned_rates import LearnedRates
+from installcast.ml.logistic import DEFAULT_FIT, FitOptions, fit_logistic
+from installcast.ml.rate_model import RateModel
 from installcast.operators.balancing import EmptyClassError, of_class
-from installcast.operators.metrics import outcomes, summarize
+from installcast.operators.metrics import score_counts, summarize
 from installcast.operators.rates import codes_of, with_rate
 from installcast.schema import CATEGORIES, CLICK_ID, LABEL, PROBABILITY
-from installcast.sources.tables import write_table
-from installcast.sources.versioned import BatchTable, Ledger, VersionedTable
-from installcast.streaming.runtime import start_per_batch
+from installcast.sources.scratch import checkpoint
+from installcast.sources.tables import read_if_present
+from installcast.sources.versioned import KeyedTable, Ledger
+from installcast.streaming.runtime import start_per_batch, write_batch
+
+logger = logging.getLogger(__name__)
 
-_SCORES_SCHEMA = "click_id bigint, is_attributed int, probability double"
+_SCORES_SCHEMA = "click_id bigint, is_attributed int, probability double, batch_id bigint"
 _COUNTS_SCHEMA = "app int, device int, os int, channel int, is_attributed int, n bigint"
 
 
 class OnlineModel:
     """The stored scores, counts and models of one stream.
 
-    Each of the three steps of a batch is committed on its own and skipped if it has been, so a batch
-    can be stopped anywhere and given again.
+    A batch is finished once its model is published. Until then each of its steps can be repeated
+    without harm, so the job can be stopped anywhere.
     """
 
     def __init__(self, spark: SparkSession, output: str, options: FitOptions = DEFAULT_FIT):
         self._spark = spark
         self._options = options
+        self._scores_path = f"{output}/batch_scores"
         self._models_path = f"{output}/models"
-        self._scores = BatchTable(spark, f"{output}/batch_scores", _SCORES_SCHEMA)
-        self._counts = VersionedTable(spark, f"{output}/label_counts", schema=_COUNTS_SCHEMA)
-        self._fitted = Ledger(spark, f"{self._models_path}/_ledger")
+        self._published = Ledger(spark, f"{self._models_path}/_ledger")
+        self._counts = KeyedTable(
+            spark, f"{output}/label_counts", _COUNTS_SCHEMA, [*CATEGORIES, LABEL], {"n": F.sum}
+        )
 
     def start(self, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_per_batch(clicks, self.process, self._models_path, every)
+        """Run `process` on each batch of a stream."""
+        needed = clicks.select(CLICK_ID, *CATEGORIES, LABEL)
+        return start_per_batch(needed, self.process, self._models_path, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Score a batch, add its labels to the counts, and refit."""
-        self._scores.append(self._score(batch), batch_id)
-        if str(batch_id) not in self._counts.applied():
-            arrived = of_class(batch, 0, 1).selectExpr(*CATEGORIES, LABEL, "1L AS n")
-            groups = self._counts.read().unionByName(arrived).groupBy(*CATEGORIES, LABEL)
-            self._counts.replace(groups.agg(F.expr("sum(n) AS n")), change=str(batch_id))
-        if str(batch_id) not in self._fitted.entries():
-            self._refit(batch_id)
-
-    def current(self) -> tuple[LearnedRates, LogisticModel] | None:
-        """The newest rates and weights, as `start_scoring` takes them; None until both classes have come."""
-        if not (fitted := self._fitted.entries()):
-            return None
-        path = f"{self._models_path}/{max(fitted, key=int)}"
-        return LearnedRates.load(self._spark, path), LogisticModel.load(self._spark, path)
+        """Score a batch with the current model, add its labels to the counts, and publish a new model."""
+        if str(batch_id) in self._published:
+            return
+        labelled = of_class(batch, 0, 1).select(*CATEGORIES, LABEL, F.lit(1).alias("n"))
+        side_by_side(
+            self._spark,
+            lambda: write_batch(self._score(batch), self._scores_path, batch_id),
+            lambda: self._counts.upsert(labelled, change=str(batch_id)),
+        )
+        try:
+            model = _fit_on_counts(checkpoint(self._counts.read()), self._options)
+        except EmptyClassError as error:
+            logger.warning("no model after batch %d: %s", batch_id, error)
+            return
+        model.save(f"{self._models_path}/{batch_id}")
+        self._published.record(str(batch_id))
+
+    def current(self) -> RateModel | None:
+        """The newest model; None until both classes have come."""
+        published = self._published.entries()
+        return RateModel.load(self._spark, f"{self._models_path}/{published[-1]}") if published else None
 
     def scores(self) -> DataFrame:
-        """Every click's label, and its probability before that label was learned from."""
-        return self._scores.read()
+        """Every click's `batch_id`, its label, and its probability before that label was learned from."""
+        return read_if_present(self._spark, self._scores_path, _SCORES_SCHEMA)
 
     def progress(self) -> DataFrame:
         """Per batch: its rows, those that had both a score and a label, and how good those scores were."""
         scores = self.scores()
-        batches = scores.groupBy("batch_id").agg(F.expr("count(*) AS n_rows"))
-        quality = summarize(outcomes(scores, ["batch_id"]), ["batch_id"])
-        return batches.join(quality, "batch_id", "left").selectExpr(
+        quality = summarize(score_counts(scores, ["batch_id"]), ["batch_id"])
+        batches = scores.groupBy("batch_id").count().join(quality, "batch_id", "left")
+        return batches.select(
             "batch_id",
-            "n_rows",
-            "coalesce(n_positive + n_negative, 0) AS n_evaluated",
-            "coalesce(n_positive, 0) AS n_positive",
+            F.col("count").alias("n_rows"),
+            F.zeroifnull("n_rows").alias("n_evaluated"),
+            F.zeroifnull("n_positive").alias("n_positive"),
             "log_loss",
             "auc",
         )
 
     def _score(self, batch: DataFrame) -> DataFrame:
-        if (current := self.current()) is None:
-            return batch.selectExpr(CLICK_ID, LABEL, f"double(NULL) AS {PROBABILITY}")
-        rates, model = current
-        return model.score(rates.attach_to(batch)).select(CLICK_ID, LABEL, PROBABILITY)
-
-    def _refit(self, batch_id: int) -> None:
-        path, counts = f"{self._models_path}/{batch_id}", self._counts.read()
-        per_code = codes_of(counts, CATEGORIES, LABEL, "n").groupBy("key_name", "code")
-        labels = per_code.agg(F.expr("sum(n) AS n_labels"), F.expr(f"sum(n * {LABEL}) AS n_positive"))
-        rates = LearnedRates(write_table(with_rate(labels), f"{path}/rates"))
-        examples = rates.attach_to(counts).where(all_present(RATE_FEATURES))
-        try:
-            model = fit_logistic(examples, RATE_FEATURES, self._options, weight="n")
-        except EmptyClassError:
-            return
-        model.save(self._spark, path)
-        self._fitted.record(str(batch_id))
+        model = self.current()
+        scored = model.score(batch) if model else batch.withColumn(PROBABILITY, F.lit(None).cast("double"))
+        return scored.select(CLICK_ID, LABEL, PROBABILITY)
+
+
+def _fit_on_counts(counts: DataFrame, options: FitOptions) -> RateModel:
+    per_code = codes_of(counts, CATEGORIES, LABEL, "n").groupBy("key_name", "code")
+    labels = per_code.agg(F.sum("n").alias("n_labels"), sum_if(F.col(LABEL) == 1, "n").alias("n_positive"))
+    rates = LearnedRates(checkpoint(with_rate(labels)))
+    examples = checkpoint(rates.attach_to(counts).where(all_present(*RATE_FEATURES)).drop(*CATEGORIES))
+    return RateModel(rates, fit_logistic(examples, RATE_FEATURES, options, weight="n"))

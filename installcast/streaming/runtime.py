@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from installcast.sources.tables import SCHEMAS
-from installcast.sources.versioned import VersionedTable
+from installcast.sources.tables import SCHEMAS, write_table
+from installcast.sources.versioned import KeyedTable
 
 # A backlog is worked off in batches of this much input, so a failure never repeats more than that.
 DEFAULT_BATCH_BYTES = 64 * 1024**3
@@ -34,8 +34,8 @@ def stream_table(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first appears.
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, in the batch in which it first appears. Rows with one key must be copies.
 
     Streaming deduplication shuffles every row as it is. So repeats are first dropped within each
     task, or a much-repeated row would swamp the one task that holds its state.
@@ -46,7 +46,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
             groups = pa.Table.from_batches([chunk]).group_by(chunk.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates()
+    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates([key])
 
 
 def start_appending(
@@ -57,17 +57,18 @@ def start_appending(
     return _start(stream.sparkSession, writer, path, every)
 
 
-def start_upserting(totals: DataFrame, path: str, keys: Sequence[str], every: str | None) -> StreamingQuery:
-    """Keep the result of a streaming aggregation in a `VersionedTable`, writing only the changed keys.
+def start_upserting(changes: DataFrame, table: KeyedTable, every: str | None) -> StreamingQuery:
+    """Merge each batch of a stream into a table exactly once."""
 
-    Rows carry whole totals rather than increments, so a batch that is repeated after a stop writes
-    the same values again and does no harm.
-    """
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        VersionedTable(changed.sparkSession, path, keys).upsert(changed, change=f"batch-{batch_id}")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        change = f"batch-{batch_id}"
+        if change in table.changes:
+            # A batch that is given again must still be computed, for Spark to commit its state.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(batch, change)
 
-    return start_per_batch(totals, store, path, every)
+    return start_per_batch(changes, store, table.path, every)
 
 
 def start_per_batch(
@@ -78,6 +79,11 @@ def start_per_batch(
     return _start(stream.sparkSession, writer, path, every)
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store rows as the partition `batch_id` of a table, so that a repeated batch replaces itself."""
+    write_table(rows, f"{path}/batch_id={batch_id}")
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings as it starts, so the session need not keep these.

@@ -6,25 +6,18 @@ The rates are the features that a click has on arrival; group statistics would n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from installcast.ml.feature_set import RATE_FEATURES
-from installcast.ml.features import LearnedRates
-from installcast.ml.logistic import LogisticModel
+from installcast.ml.rate_model import RateModel
 from installcast.operators.metrics import DEFAULT_THRESHOLD
-from installcast.schema import CLICK_ID, PROBABILITY
-from installcast.sources.versioned import BatchTable
-from installcast.streaming.runtime import start_per_batch
+from installcast.schema import CLICK_ID, PREDICTION, PROBABILITY
+from installcast.sources.tables import read_if_present
+from installcast.streaming.runtime import start_per_batch, write_batch
 
 _SCORES_SCHEMA = "click_id bigint, probability double, prediction int"
 
 
-def _scores(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/scores", _SCORES_SCHEMA)
-
-
 def start_scoring(
     clicks: DataFrame,
-    rates: LearnedRates,
-    model: LogisticModel,
+    model: RateModel,
     output: str,
     every: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
@@ -33,16 +26,13 @@ def start_scoring(
 
     Batches are scored as plain tables, so that a rate table of any size gets the join that suits it.
     """
-    if others := [name for name in model.weights if name not in RATE_FEATURES]:
-        raise ValueError(f"a stream can be scored from the rates alone, but the model also weighs {others}")
-    table = _scores(clicks.sparkSession, output)
+    path = f"{output}/scores"
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scored = model.score(rates.attach_to(batch), threshold)
-        table.append(scored.select(CLICK_ID, PROBABILITY, "prediction"), batch_id)
+        write_batch(model.score(batch, threshold).select(CLICK_ID, PROBABILITY, PREDICTION), path, batch_id)
 
-    return start_per_batch(clicks, score, table.path, every)
+    return start_per_batch(clicks, score, path, every)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
-    return _scores(spark, output).read().drop("batch_id")
+    return read_if_present(spark, f"{output}/scores", _SCORES_SCHEMA).drop("batch_id")

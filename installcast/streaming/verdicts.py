@@ -1,15 +1,36 @@
-"""Pairing a stream of clicks with a stream of attribution verdicts."""
+"""Pairing a stream of clicks with a stream of attribution verdicts.
+
+Either side may come first, and by any margin, so nothing that has arrived can be forgotten. A
+stream-stream join would keep all of it on the executors' disks for ever. Here it is kept in a Parquet
+table by day instead. A verdict is made soon after its click, so a batch reads only the days next to
+its own rows, and the rest of the history costs nothing but storage.
+"""
+
+import math
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from installcast.functions.sqltext import all_present
-from installcast.schema import CLICK_ID, CLICK_TIME, LABEL
-from installcast.sources.tables import read_if_present
-from installcast.streaming.runtime import first_sightings, start_appending
+from installcast.concurrency import side_by_side
+from installcast.functions.columns import all_present
+from installcast.functions.timeparts import date_of
+from installcast.operators.lookup import Lookup, attach
+from installcast.schema import CLICK_ID, CLICK_TIME, LABEL, REPORT_ID, REPORT_TIME
+from installcast.sources.tables import read_if_present, read_partitions
+from installcast.streaming.runtime import start_per_batch, write_batch
 
 DEFAULT_WINDOW_HOURS = 24
 
+_CLICK_COLUMNS = (CLICK_ID, "app", "channel", CLICK_TIME)
+_PAIR_COLUMNS = (REPORT_ID, *_CLICK_COLUMNS, REPORT_TIME, "verdict")
+
+_SCHEMAS = {
+    "clicks": "click_id bigint, app int, channel int, click_time timestamp_ntz, batch_id bigint",
+    "reports": "report_id bigint, click_id bigint, report_time timestamp_ntz, verdict int, batch_id bigint",
+}
 _PAIRS_SCHEMA = (
     "report_id bigint, click_id bigint, app int, channel int, "
     "click_time timestamp_ntz, report_time timestamp_ntz, verdict int"
@@ -25,20 +46,22 @@ def start_matching(
 ) -> StreamingQuery:
     """Append a row for each verdict made from the time of its click to `window_hours` after it.
 
-    Either side may come first, and by any margin. Both lose their redeliveries before the join, so a
-    report meets its click exactly once.
+    A pair is written by the batch in which the later of its two sides first arrives, so redeliveries
+    of either side add nothing.
     """
-    timed = clicks.where(all_present([CLICK_TIME])).select(CLICK_ID, "app", "channel", CLICK_TIME)
-    verdicts = reports.where(all_present([CLICK_ID, LABEL, "report_time"])).selectExpr(
-        "report_id", CLICK_ID, "report_time", f"{LABEL} AS verdict"
+    timed = clicks.where(F.isnotnull(CLICK_TIME)).select(*_CLICK_COLUMNS)
+    verdicts = reports.where(all_present(CLICK_ID, LABEL, REPORT_TIME)).select(
+        REPORT_ID, CLICK_ID, REPORT_TIME, F.col(LABEL).alias("verdict")
+    )
+    arrivals = _with_side_and_day(timed, "clicks", CLICK_TIME).unionByName(
+        _with_side_and_day(verdicts, "reports", REPORT_TIME), allowMissingColumns=True
     )
-    in_window = f"report_time BETWEEN {CLICK_TIME} AND {CLICK_TIME} + make_dt_interval(0, {window_hours})"
-    pairs = first_sightings(timed).join(first_sightings(verdicts), CLICK_ID).where(in_window)
-    return start_appending(pairs, f"{output}/matches", every)
+    match = partial(_match_batch, output=output, window_hours=window_hours)
+    return start_per_batch(arrivals, match, f"{output}/matches", every)
 
 
 def read_matches(spark: SparkSession, output: str) -> DataFrame:
-    return read_if_present(spark, f"{output}/matches", _PAIRS_SCHEMA)
+    return read_if_present(spark, f"{output}/matches", _PAIRS_SCHEMA).drop("batch_id")
 
 
 MATCHES_SQL = """
@@ -46,3 +69,51 @@ SELECT DISTINCT report_id, click_id, app, channel, click_time, report_time, r.is
 FROM click_log JOIN label_reports r USING (click_id)
 WHERE r.is_attributed IS NOT NULL AND report_time BETWEEN click_time AND click_time + INTERVAL 24 HOURS
 """
+
+
+def _with_side_and_day(rows: DataFrame, side: str, time: str) -> DataFrame:
+    return rows.withColumns({"side": F.lit(side), "day": F.unix_date(date_of(time))})
+
+
+def _match_batch(batch: DataFrame, batch_id: int, output: str, window_hours: int) -> None:
+    clicks, reports = _store_and_recall(batch, batch_id, f"{output}/arrivals", math.ceil(window_hours / 24))
+    in_this_batch = F.col("batch_id") == batch_id
+
+    # Narrowing the stored clicks to those that this batch can pair keeps the joins as small as the batch.
+    awaited = _keep_ids(clicks.where(in_this_batch), reports).select(CLICK_ID)
+    concerned = _keep_ids(clicks, awaited.union(reports.where(in_this_batch).select(CLICK_ID)))
+    first_seen = concerned.groupBy(*_CLICK_COLUMNS).agg(F.min("batch_id").alias("click_batch_id"))
+
+    deadline = F.col(CLICK_TIME) + F.make_dt_interval(hours=F.lit(window_hours))
+    pairs = (
+        attach(reports, Lookup.build(first_seen, [CLICK_ID]), how="inner")
+        .where(F.col(REPORT_TIME).between(F.col(CLICK_TIME), deadline))
+        .groupBy(*_PAIR_COLUMNS)
+        .agg(F.min(F.greatest("batch_id", "click_batch_id")).alias("batch_id"))
+    )
+    write_batch(pairs.where(in_this_batch).drop("batch_id"), f"{output}/matches", batch_id)
+
+
+def _store_and_recall(batch: DataFrame, batch_id: int, path: str, reach: int) -> tuple[DataFrame, DataFrame]:
+    """Store a batch, and return the stored clicks and reports of its days and of `reach` days around.
+
+    A batch that is repeated after a stop is stored twice, which is no worse than a redelivery.
+    """
+    spark, numbered = batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    touched, _ = side_by_side(
+        spark,
+        lambda: batch.select("side", "day").distinct().collect(),
+        lambda: numbered.write.partitionBy("side", "day").parquet(path, mode="append"),
+    )
+    days = {side: {row.day for row in touched if row.side == side} for side in _SCHEMAS}
+
+    def recall(side: str, partner_days: Iterable[int], direction: int) -> DataFrame:
+        near = {day + direction * step for day in partner_days for step in range(reach + 1)}
+        return read_partitions(spark, f"{path}/side={side}", _SCHEMAS[side], "day", days[side] | near)
+
+    return recall("clicks", days["reports"], direction=-1), recall("reports", days["clicks"], direction=1)
+
+
+def _keep_ids(clicks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The clicks whose id occurs in `wanted`."""
+    return attach(clicks, Lookup.build(wanted.select(CLICK_ID).distinct(), [CLICK_ID]), how="inner")

@@ -3,24 +3,41 @@
 import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
+from types import ModuleType
 
 import pytest
 
 from installcast.sources.versioned import Ledger
+from installcast.streaming.runtime import write_batch
 
 
 @contextmanager
-def stopped_at_commit(number: int = 0, after_recording: bool = False) -> Iterator[None]:
-    """Expect the enclosed job to be stopped at its ledger entry `number`, counted from 0."""
+def stopped_at_commit(
+    number: int = 0, after_recording: bool = False, entry: str | None = None
+) -> Iterator[None]:
+    """Expect the enclosed job to be stopped at its ledger entry `number`, from 0, or at a named `entry`."""
     record, counter = Ledger.record, itertools.count()
 
-    def record_or_stop(ledger: Ledger, entry: str) -> None:
-        is_last = next(counter) == number
+    def record_or_stop(ledger: Ledger, name: str) -> None:
+        is_last = name == entry if entry else next(counter) == number
         if after_recording or not is_last:
-            record(ledger, entry)
+            record(ledger, name)
         if is_last:
             raise InterruptedError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Ledger, "record", record_or_stop)
         yield
+
+
+@contextmanager
+def stopped_after_writing_batch(job: ModuleType) -> Iterator[None]:
+    """Expect a stream of the module `job` to be stopped with a batch written that Spark will give again."""
+
+    def write_and_stop(*arguments) -> None:
+        write_batch(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(job, "write_batch", write_and_stop)
+        yield

@@ -5,17 +5,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from installcast.jobs.export import export_features, export_rates
+from installcast.ml.blocks import rates_block, statistics_block, with_group_features
 from installcast.ml.feature_set import FEATURES, RATE_FEATURES
-from installcast.ml.features import (
-    FeatureModel,
-    LearnedRates,
-    build_features,
-    fit_features,
-    rates_block,
-    statistics_block,
-    with_group_features,
-)
-from installcast.operators.vectors import unpack
+from installcast.ml.features import FeatureModel, build_features, feature_rows, fit_features
+from installcast.ml.learned_rates import LearnedRates
+from installcast.operators.vectors import pack, unpack
 from installcast.plans import features as queries
 from installcast.sources.tables import read_table, table_path
 from tests.comparison import assert_same_rows, run_sql
@@ -57,6 +51,16 @@ def test_the_features_are_the_same_when_nothing_may_be_broadcast(spark, odd_tabl
     assert_same_rows(queries.feature_table(spark, odd_tables), run_sql(queries.FEATURE_TABLE_SQL, odd_tables))
 
 
+@pytest.mark.parametrize("n_unrated", [0, 3, 1500])
+def test_clicks_whose_code_has_no_label_get_no_features_however_many_such_codes_there_are(table, n_unrated):
+    time = datetime(2017, 11, 30)
+    unlabelled = [(100 + n, 1, 10, 1000 + n, 5, 100, time, None) for n in range(n_unrated)]
+    clicks = table(CLICKS, [*SEVEN_CLICKS, (8, 2, 10, 1, 5, 100, time, None), *unlabelled])
+    rows = unpack(pack(feature_rows(clicks, "click_id"), FEATURES), FEATURES)
+    assert sorted(row.click_id for row in rows.collect()) == list(range(1, 9))
+    assert_same_rows(rows, run_sql(queries.FEATURE_TABLE_SQL, click_log=clicks.toArrow()))
+
+
 def test_the_export_replaces_its_output_with_the_inputs_and_one_vector(spark, odd_tables, tmp_path):
     spark.range(5).write.parquet(f"{tmp_path}/features")
     export_features(spark, table_path(odd_tables, "click_log"), str(tmp_path))

@@ -1,12 +1,13 @@
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from installcast.functions.columns import is_number, named, one_row_each, sum_if
 from installcast.functions.draws import poisson, random_bits
 from installcast.functions.rates import confidence, weighted_rate
-from installcast.functions.sqltext import literal, quote
-from installcast.functions.timeparts import calendar_parts, hour_start
+from installcast.functions.timeparts import calendar_parts, hour_start, in_utc, moment
 
 
 def test_calendar_parts_at_the_edges_of_days_weeks_and_years(table):
@@ -61,7 +62,24 @@ def test_random_bits_tell_apart_where_a_null_stands(table):
     assert rows.select(random_bits(["a", "b"], seed=0)).distinct().count() == 2
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "", 0.1 + 0.2, -1e-300, math.inf, -(2**63)])
-def test_literals_and_names_survive_quoting(spark, value):
+def test_constant_and_converted_times_do_not_pass_through_the_session_zone(spark):
+    skipped = datetime(2024, 3, 10, 2, 30, 0, 5)
+    micros = (skipped - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    times = spark.range(1).select(moment(skipped), in_utc(F.timestamp_micros(F.lit(micros))))
+    assert tuple(times.first()) == (skipped, skipped)
+
+
+def test_a_name_may_hold_dots_and_backticks(spark):
     name = "odd `name`.x"
-    assert spark.range(1).selectExpr(f"{literal(value)} AS {quote(name)}").first().asDict() == {name: value}
+    assert spark.range(1).toDF(name).select(named(name)).first().asDict() == {name: 0}
+
+
+def test_only_null_and_nan_are_not_numbers(table):
+    rows = table("x double", [(0.0,), (-math.inf,), (math.nan,), (None,)])
+    assert [row[0] for row in rows.select(is_number("x")).collect()] == [True, True, False, False]
+
+
+def test_a_report_of_aggregates_has_all_its_rows_even_for_an_empty_table(table):
+    records = [{"above": limit, "total": sum_if(F.col("x") > limit, "x")} for limit in (0, 2)]
+    assert table("x int", [(1,), (5,), (None,)]).agg(one_row_each(records)).collect() == [(0, 6), (2, 5)]
+    assert table("x int").agg(one_row_each(records)).collect() == [(0, 0), (2, 0)]

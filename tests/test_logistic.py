@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from installcast.ml.logistic import CONVERGED_FIT, LogisticModel, fit_logistic
 from installcast.operators.balancing import EmptyClassError
-from installcast.operators.metrics import label_report, outcomes
+from installcast.operators.metrics import label_report, score_counts
 from installcast.plans.signals import SIGNAL_SLOTS, VALID_SIGNALS_SQL, logreg_converged
 from installcast.sources.tables import SCHEMAS
 from tests.brute_force import best_margins
@@ -42,7 +42,7 @@ def test_scores_and_report_agree_with_mllibs_own(examples):
         assert ours.probability == pytest.approx(theirs.probability[1])
         assert ours.prediction == theirs.prediction
 
-    report = label_report(outcomes(scored)).toPandas()
+    report = label_report(score_counts(scored)).toPandas()
     assert list(report.label) == summary.labels
     assert list(report.precision) == pytest.approx(summary.precisionByLabel)
     assert list(report.recall) == pytest.approx(summary.recallByLabel)

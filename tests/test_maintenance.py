@@ -5,7 +5,7 @@ import pytest
 from installcast.jobs.deliveries import DailyFeatureTable, HourStatsTable, apply_deliveries
 from installcast.jobs.labels import LabelledClickTable
 from installcast.plans.maintenance import DAILY_FEATURE_REFRESH_SQL, GROUP_STATS_UPSERT_SQL, LABEL_UPSERT_SQL
-from installcast.sources.tables import read_table
+from installcast.sources.tables import SCHEMAS, read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.interruptions import stopped_at_commit
 
@@ -36,10 +36,10 @@ def test_a_late_click_rewrites_its_own_date_and_no_other(spark, table, tmp_path)
     schema, stored = "click_id int, ip int, click_time timestamp_ntz", DailyFeatureTable(spark, str(tmp_path))
     first, second, third = (date(2025, 1, day) for day in (1, 2, 3))
     stored.apply(table(schema, [(1, 7, datetime(2025, 1, 1, 9)), (2, 7, datetime(2025, 1, 2, 9))]), second)
-    untouched = set((tmp_path / "daily_features" / f"click_date={second}").iterdir())
+    untouched = set(tmp_path.rglob(f"click_date={second}/*"))
     stored.apply(table(schema, [(3, 7, datetime(2025, 1, 1, 10))]), third)
 
-    assert set((tmp_path / "daily_features" / f"click_date={second}").iterdir()) == untouched
+    assert untouched and set(tmp_path.rglob(f"click_date={second}/*")) == untouched
     expected = [(1, first, 2, 2, third), (2, second, 1, 1, second), (3, first, 2, 2, third)]
     assert sorted(stored.read().collect()) == expected
 
@@ -56,9 +56,20 @@ def test_verdicts_merge_in_any_order_and_any_number_of_times(spark, odd_tables,
     assert_same_rows(stored.unmatched(), run_sql(unmatched, odd_tables))
 
 
+def test_a_merge_rewrites_only_the_dates_on_which_a_verdict_prevails(spark, table, odd_tables, tmp_path):
+    stored, clicks = LabelledClickTable(spark, str(tmp_path)), read_table(spark, odd_tables, "click_log")
+    stored.store(clicks)
+    dates, click = set(tmp_path.rglob("received_date=*")), clicks.first()
+    for _ in range(2):
+        stored.merge(table(SCHEMAS["label_reports"], [(1, click.click_id, 1, None)]))
+    rewritten = [folder.name for folder in set(tmp_path.rglob("received_date=*")) - dates]
+    assert len(dates) > 1 and rewritten == [f"received_date={click.received_time.date()}"]
+    assert stored.read().count() == clicks.count()
+
+
 def test_a_stopped_merge_leaves_the_previous_labels_readable(spark, odd_tables, tmp_path):
     stored, clicks = LabelledClickTable(spark, str(tmp_path)), read_table(spark, odd_tables, "click_log")
     stored.store(clicks)
-    with stopped_at_commit():
+    with stopped_at_commit(entry="merge"):
         stored.merge(read_table(spark, odd_tables, "label_reports"))
     assert_same_rows(stored.read().select(*clicks.columns), clicks)

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from installcast.operators.metrics import label_report, outcomes, roc_points, summarize, sweep_thresholds
+from installcast.operators.decisions import sweep_thresholds
+from installcast.operators.metrics import label_report, roc_points, score_counts, summarize
 from tests.brute_force import pairwise_auc
 
 SCORED = "is_attributed int, probability double"
@@ -27,7 +28,7 @@ def test_the_area_is_exact_with_and_without_ties(table, decimals):
     scores = rng.uniform(0.06, 0.94, 1500).round(decimals)
     labels = (rng.random(1500) < scores**2).astype(int)
     scored = table(SCORED, zip(labels.tolist(), scores.tolist(), strict=True))
-    summary = summarize(outcomes(scored)).first()
+    summary = summarize(score_counts(scored)).first()
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol="is_attributed", numBins=0
     )
@@ -43,18 +44,18 @@ def test_trillions_of_rows_do_not_overflow_the_area(table):
 
 def test_one_class_has_no_area_and_unusable_rows_do_not_count(table):
     scored = table(SCORED, [(1, 0.5), (1, 0.2), (0, None), (0, math.nan), (None, 0.9)])
-    (row,) = label_report(outcomes(scored)).collect()
+    (row,) = label_report(score_counts(scored)).collect()
     assert tuple(row) == (1, 2, 0, 0.0, 0.0, None, 0.0, 0.0, None)
-    assert label_report(outcomes(scored), threshold=0.4).first().n_correct == 1
+    assert label_report(score_counts(scored), threshold=0.4).first().n_correct == 1
 
 
 def test_no_rows_give_no_report_and_no_curve(table):
-    nothing = outcomes(table(SCORED))
+    nothing = score_counts(table(SCORED))
     assert label_report(nothing).count() == roc_points(nothing).count() == 0
 
 
 def test_a_score_on_a_threshold_is_not_above_it(table):
     edges = [percent / 100 for percent in range(101)]
     scored = table(SCORED, [(0, edge) for edge in edges] + [(1, math.nextafter(edge, 2)) for edge in edges])
-    sweep = sweep_thresholds(outcomes(scored)).select("threshold_pct", "tp", "fp")
+    sweep = sweep_thresholds(scored).select("threshold_pct", "tp", "fp")
     assert sorted(sweep.collect()) == [(percent, 101 - percent, 100 - percent) for percent in range(1, 100)]

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from installcast.ml.logistic import LogisticModel
+from installcast.operators.metrics import score_counts
 from installcast.operators.sampling import sample_with_replacement
 from installcast.plans import evaluation, features, profiling, rates, sampling, traffic
 from installcast.sources.tables import read_table
@@ -45,6 +47,17 @@ def test_rows_with_an_id_are_sampled_without_a_shuffle(spark, small_tables, plan
     assert "Exchange" not in plan_of(sample_with_replacement(clicks, 0.1, unique_by=["click_id"]))
 
 
+def test_evaluating_a_model_computes_each_score_once(spark, small_tables, plan_of):
+    scored = LogisticModel(0.0, {"load_ms": 0.1}).score(read_table(spark, small_tables, "click_signals"))
+    assert plan_of(score_counts(scored)).count("EXP(") == 1
+
+
+def test_a_curve_shuffles_its_points_once_even_without_a_broadcast(spark, small_tables, configure, plan_of):
+    configure(ROUTES["hot-unbroadcast"])
+    above_join, _, below_join = plan_of(evaluation.roc_curve(spark, small_tables)).partition("SortMergeJoin")
+    assert "Exchange" not in above_join and below_join.count("Exchange hashpartitioning(_place") == 2
+
+
 @pytest.mark.parametrize("query", [rates.top_channels_per_app, profiling.top_values])
 def test_top_lists_are_cut_before_their_shuffle(spark, small_tables, plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_tables)))

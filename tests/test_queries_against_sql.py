@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from installcast.cli import find_queries
+from installcast.plans.catalog import find_queries
 from tests.comparison import assert_same_rows, run_sql
 from tests.conftest import ROUTES
 

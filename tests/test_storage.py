@@ -5,13 +5,21 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from installcast.sources.scratch import CHECKPOINT_DIR, scratch_path, shared_root, stage
-from installcast.sources.versioned import BatchTable, Ledger, VersionedTable
+from installcast.sources.tables import read_partitions, write_table
+from installcast.sources.versioned import KeyedTable, Ledger, PartitionedTable
+from tests.interruptions import stopped_at_commit
 
 PAIRS = "k int, v string"
 
 
+def folders_of(rows: DataFrame) -> set[Path]:
+    return {Path(urlparse(name).path).parent for name in rows.inputFiles()}
+
+
 def session_like(master: str, configured: dict[str, str]) -> SimpleNamespace:
     """Just enough of a session, on any master, to ask for its shared folder."""
     chosen = []
@@ -33,44 +41,64 @@ def test_staged_tables_lie_below_the_shared_folder(spark):
     assert scratch_path(spark, "numbers") != scratch_path(spark, "numbers")
 
 
-def test_a_ledger_keeps_any_name(spark, tmp_path):
-    ledger = Ledger(spark, f"{tmp_path}/ledger")
+def test_chosen_partitions_are_read_without_the_others(spark, table, tmp_path):
+    write_table(table(PAIRS, [(-1, "a"), (1, "b"), (11, "c")]), str(tmp_path), partition_by=["k"])
+    chosen = read_partitions(spark, str(tmp_path), "v string", "k", [-1, 1, 5])
+    assert sorted(chosen.collect()) == [("a",), ("b",)] and len(folders_of(chosen)) == 2
+    assert read_partitions(spark, f"{tmp_path}/absent", "v string", "k", [1]).collect() == []
+
+
+def test_a_ledger_keeps_any_names_in_order(spark, tmp_path):
+    ledger, names = Ledger(spark, f"{tmp_path}/ledger"), ["z", "a/b: 100%", "batch-1", "[*]"]
     assert ledger.entries() == []
-    ledger.record("a/b: 100%")
-    assert Ledger(spark, f"{tmp_path}/ledger").entries() == ["a/b: 100%"]
+    for name in names:
+        ledger.record(name)
+    reopened = Ledger(spark, f"{tmp_path}/ledger")
+    assert reopened.entries() == names and len(reopened) == 4
+    assert all(name in reopened for name in names)
+    assert not any(name in reopened for name in ("1", "*", "batch"))
 
 
 def test_upserts_keep_the_newest_row_per_key_and_are_folded_together(spark, table, tmp_path):
-    stored, expected = VersionedTable(spark, str(tmp_path), keys=["k"], max_deltas=2), {}
+    stored, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["k"]), {}
+    assert stored.read().collect() == []
     changes = [{1: "a", 2: "a"}, {2: None, None: "b"}, {}, {1: "d"}, {None: "e", 3: "e"}]
     for number, change in enumerate(changes):
         stored.upsert(table(PAIRS, change.items()), f"step-{number}")
         expected |= change
         assert Counter(stored.read().collect()) == Counter(expected.items())
-    assert stored.applied() == [f"step-{number}" for number in range(5)]
-    assert len({Path(name).parent for name in stored.read().inputFiles()}) == 2
+    assert stored.changes.entries() == [f"step-{number}" for number in range(5)]
+    assert len(folders_of(stored.read())) == 2
+    assert set(map(Path, stored.superseded())) == set(tmp_path.glob("_version=*")) - folders_of(stored.read())
+
+
+def test_increments_are_added_once_and_rewritten_only_a_few_times(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "k int, n bigint", ["k"], {"n": F.sum})
+    for number in [*range(1, 8), 3]:
+        stored.upsert(table("k int, n int", [(0, 1), (0, 1), (number, number)]), f"step-{number}")
+    assert dict(stored.read().collect()) == {0: 14, **{number: number for number in range(1, 8)}}
+    times_written = spark.read.parquet(str(tmp_path)).where("k > 0").groupBy("k").count()
+    assert dict(times_written.collect()) == {1: 3, 2: 2, 3: 2, 4: 1, 5: 2, 6: 1, 7: 1}
 
 
 def test_a_failed_change_leaves_the_previous_version(spark, table, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path))
-    stored.replace(table(PAIRS, [(1, "old")]), "first")
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["k"])
+    stored.upsert(table(PAIRS, [(1, "old")]), "first")
     with pytest.raises(SparkRuntimeException, match="stopped"):
-        stored.replace(stored.read().selectExpr("k", "string(raise_error('stopped')) AS v"), "second")
-    assert (stored.applied(), stored.read().collect()) == (["first"], [(1, "old")])
-    stored.replace(table(PAIRS, [(1, "new")]), "second")
+        stored.upsert(stored.read().selectExpr("k", "string(raise_error('stopped')) AS v"), "second")
+    assert (stored.changes.entries(), stored.read().collect()) == (["first"], [(1, "old")])
+    stored.upsert(table(PAIRS, [(1, "new")]), "second")
     assert stored.read().collect() == [(1, "new")]
 
 
-def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(spark, tmp_path):
-    assert VersionedTable(spark, str(tmp_path), schema=PAIRS).read().collect() == []
-    with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, str(tmp_path)).read()
-
-
-def test_a_batch_is_appended_once_and_only_when_finished(spark, table, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), PAIRS)
-    table(PAIRS, [(9, "unfinished")]).write.parquet(f"{tmp_path}/batch_id=0")
+def test_partitions_are_replaced_all_or_none_and_others_stay(spark, table, tmp_path):
+    stored = PartitionedTable(spark, str(tmp_path), PAIRS, partition_by="v")
     assert stored.read().collect() == []
-    for value in ("first", "again"):
-        stored.append(table(PAIRS, [(1, value)]), batch_id=0)
-    assert stored.read().collect() == [(1, "first", 0)]
+    stored.replace_partitions(table(PAIRS, [(1, "a"), (2, "b 100%"), (3, None)]), "first")
+    with stopped_at_commit():
+        stored.replace_partitions(table(PAIRS, [(8, "a"), (9, "unfinished")]), "second")
+    assert sorted(stored.read().collect()) == [(1, "a"), (2, "b 100%"), (3, None)]
+
+    stored.replace_partitions(stored.read().where("k > 1").selectExpr("k * 10 AS k", "v"), "second")
+    assert sorted(stored.read().collect()) == [(1, "a"), (20, "b 100%"), (30, None)]
+    assert sorted(row.k for row in spark.read.parquet(*stored.superseded()).collect()) == [2, 3]

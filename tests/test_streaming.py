@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch result, however the rows are split and wherever the job stops."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -7,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from installcast.jobs.ingest import LoadedExports, load_exports
+from installcast.ml.blocks import rates_block
 from installcast.ml.feature_set import RATE_FEATURES
-from installcast.ml.features import LearnedRates, rates_block
+from installcast.ml.learned_rates import LearnedRates
 from installcast.ml.logistic import CONVERGED_FIT, LogisticModel, fit_logistic
+from installcast.ml.rate_model import RateModel
 from installcast.plans.evaluation import confusion_counts_sql
 from installcast.plans.rates import RATE_TABLES_SQL
 from installcast.sources.click_csv import HEADER
@@ -19,8 +22,8 @@ from installcast.streaming.ingest import start_loading
 from installcast.streaming.learning import OnlineModel
 from installcast.streaming.runtime import stream_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.interruptions import stopped_at_commit
-from tests.odd_tables import ODD_LINES
+from tests.interruptions import stopped_after_writing_batch, stopped_at_commit
+from tests.odd_tables import ODD_LINES, arrow_table
 
 COUNTERS = {
     "rates": (
@@ -81,31 +84,54 @@ def test_counts_survive_stops_before_and_after_storing(spark, odd_tables, tmp_pa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_verdicts_meet_their_clicks_whichever_comes_first(spark, odd_tables, tmp_path):
+def test_verdicts_meet_their_clicks_whichever_comes_first(spark, odd_tables, tmp_path, route):
     clicks, reports = (Landing(spark, odd_tables, name, tmp_path) for name in ("click_log", "label_reports"))
-    for thirds in ([0], [1, 2]):
+
+    def match(*thirds: int) -> None:
         clicks.receive(*thirds)
         reports.receive(*thirds)
         verdicts.start_matching(clicks.stream, reports.stream, f"{tmp_path}/out").awaitTermination()
+
+    with stopped_after_writing_batch(verdicts):
+        match(0)
+    match(1, 2)
     matches = verdicts.read_matches(spark, f"{tmp_path}/out")
     assert_same_rows(matches, run_sql(verdicts.MATCHES_SQL, odd_tables))
 
 
+def test_a_lone_row_finds_its_partner_across_midnight_and_a_redelivery_does_not(spark, tmp_path):
+    evening, day = datetime(2024, 12, 31, 23), timedelta(days=1)
+    click = ("click_log", (1, 7, 10, 1, 5, None, evening, 0, evening))
+    early, late = (("label_reports", (number, 1, 1, evening + day)) for number in (20, 21))
+    streams = []
+    for name in ("click_log", "label_reports"):
+        (tmp_path / name).mkdir()
+        streams.append(stream_table(spark, str(tmp_path / name), name))
+
+    steps = [(early, []), (click, [20]), (late, [20, 21]), (click, [20, 21]), (early, [20, 21])]
+    for step, ((name, row), matched) in enumerate(steps):
+        pq.write_table(arrow_table(name, [row]), tmp_path / name / f"{step}.parquet")
+        verdicts.start_matching(*streams, f"{tmp_path}/out").awaitTermination()
+        pairs = verdicts.read_matches(spark, f"{tmp_path}/out").collect()
+        assert sorted(pair.report_id for pair in pairs) == matched
+
+
 def test_each_click_is_scored_once(spark, odd_tables, tmp_path):
     rates = LearnedRates.fit(read_table(spark, odd_tables, "click_log"))
-    model = LogisticModel(-1.0, dict.fromkeys(RATE_FEATURES, 4.0))
+    model = RateModel(rates, LogisticModel(-1.0, dict.fromkeys(RATE_FEATURES, 4.0)))
     landing, output = Landing(spark, odd_tables, "new_clicks", tmp_path), f"{tmp_path}/out"
+    assert scoring.read_scores(spark, output).collect() == []
     landing.receive(0)
-    with stopped_at_commit(after_recording=True):
-        scoring.start_scoring(landing.stream, rates, model, output).awaitTermination()
+    with stopped_after_writing_batch(scoring):
+        scoring.start_scoring(landing.stream, model, output).awaitTermination()
     landing.receive(1, 2)
-    scoring.start_scoring(landing.stream, rates, model, output).awaitTermination()
+    scoring.start_scoring(landing.stream, model, output).awaitTermination()
 
-    at_once = model.score(rates.attach_to(read_table(spark, odd_tables, "new_clicks")))
+    at_once = model.classifier.score(rates.attach_to(read_table(spark, odd_tables, "new_clicks")))
     streamed = scoring.read_scores(spark, output)
     assert_same_rows(streamed, at_once.select("click_id", "probability", "prediction"))
     with pytest.raises(ValueError, match="rates alone"):
-        scoring.start_scoring(landing.stream, rates, LogisticModel(0.0, {"app_count": 1.0}), output)
+        RateModel(rates, LogisticModel(0.0, {"app_count": 1.0}))
 
 
 @pytest.mark.parametrize("in_parts", [False, True])
@@ -139,19 +165,21 @@ def test_the_online_model_scores_before_learning_and_ends_at_the_batch_fit(spark
     online = OnlineModel(spark, f"{tmp_path}/out", CONVERGED_FIT)
     landing.receive(0, 1)
     online.start(landing.stream).awaitTermination()
-    rates, model = online.current()
+    model = online.current()
     landing.receive(2)
-    with stopped_at_commit(1, after_recording=True):
-        online.start(landing.stream).awaitTermination()
+    # The first stop comes after the counts are stored, the second after the model is published.
+    for _ in range(2):
+        with stopped_at_commit(after_recording=True):
+            online.start(landing.stream).awaitTermination()
     online.start(landing.stream).awaitTermination()
 
-    unseen = model.score(rates.attach_to(spark.read.parquet(f"{landing.folder}/2.parquet")))
+    unseen = model.score(spark.read.parquet(f"{landing.folder}/2.parquet"))
     scores = online.scores().where("batch_id = 1").drop("batch_id")
     assert_same_rows(scores, unseen.select(*scores.columns))
 
     log = read_table(spark, odd_tables, "click_log")
     at_once = fit_logistic(rates_block(log), RATE_FEATURES, CONVERGED_FIT)
-    assert online.current()[1].weights == pytest.approx(at_once.weights, rel=1e-4)
+    assert online.current().classifier.weights == pytest.approx(at_once.weights, rel=1e-4)
     first, second = sorted(online.progress().collect())
     assert first.n_rows + second.n_rows == log.count()
     assert (first.n_evaluated, first.auc) == (0, None) and second.auc > 0.7

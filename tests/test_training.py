@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from installcast.jobs.train import TrainingOptions, score_table, train_on_table
+from installcast.jobs.train import TrainingOptions, score_clicks, train_on_files
 from installcast.ml.experiments import score_holdout, search_penalties
 from installcast.ml.feature_set import FEATURE_BLOCKS, FEATURES
 from installcast.ml.logistic import FitOptions, LogisticModel
@@ -83,13 +83,14 @@ def test_upsampled_training_has_classes_of_like_size(spark, medium_tables, examp
 
 def test_report_and_new_scores_follow_from_the_stored_model(spark, odd_tables, tmp_path):
     log, new = (table_path(odd_tables, name) for name in ("click_log", "new_clicks"))
-    train_on_table(spark, log, str(tmp_path), TrainingOptions(balancing=None, threshold=0.3))
+    train_on_files(spark, log, str(tmp_path), TrainingOptions(balancing=None, threshold=0.3), "parquet")
     model, rows = LogisticModel.load(spark, f"{tmp_path}/model"), labelled_features(odd_tables)
     _, one = sorted(spark.read.parquet(f"{tmp_path}/report").collect())
     assert one.n_correct == ((probabilities(model, rows) > 0.3) & (rows.is_attributed == 1)).sum()
     assert one.auc == pytest.approx(pairwise_auc(rows.is_attributed, probabilities(model, rows)))
 
-    scores = score_table(spark, f"{tmp_path}/model", new, str(tmp_path)).toPandas().sort_values("click_id")
+    stored = score_clicks(spark.read.parquet(new), f"{tmp_path}/model", str(tmp_path))
+    scores = stored.toPandas().sort_values("click_id")
     served = run_sql(f"FROM ({NEW_CLICK_FEATURES_SQL}) ORDER BY click_id", odd_tables).to_pandas()
     assert len(scores) == spark.read.parquet(new).count()
     assert list(scores.click_id[scores.scored]) == list(served.click_id)
