@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from installcast.ml.logistic import CONVERGED_FIT, fit_logistic
+from installcast.ml.logistic import fit_to_convergence
 from installcast.operators import cleaning
 from installcast.operators.group_stats import GroupStats, group_table
 from installcast.operators.scaling import apply_ranges, fit_ranges
@@ -102,5 +102,5 @@ GROUP BY channel
 def logreg_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each click's probability of an install under the maximum-likelihood model of its signal vector."""
     slots = unpack(_signal_vectors(spark, tables_dir), SIGNAL_SLOTS)
-    model = fit_logistic(slots, SIGNAL_SLOTS, CONVERGED_FIT)
+    model = fit_to_convergence(slots, SIGNAL_SLOTS)
     return model.score(slots).select(CLICK_ID, LABEL, PROBABILITY)

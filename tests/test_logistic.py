@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from installcast.ml.logistic import CONVERGED_FIT, LogisticModel, fit_logistic
+from installcast.ml.logistic import CONVERGED_FIT, LogisticModel, fit_logistic, fit_to_convergence
 from installcast.operators.balancing import EmptyClassError
 from installcast.operators.metrics import label_report, score_counts
 from installcast.plans.signals import SIGNAL_SLOTS, VALID_SIGNALS_SQL, logreg_converged
@@ -31,7 +31,24 @@ def test_the_converged_fit_finds_the_maximum_likelihood(spark, request, tables):
     known = found.is_attributed.notna()
     slots, labels = signals[list(SIGNAL_SLOTS)][known], found.is_attributed[known]
     margins = best_margins(slots.to_numpy(), labels.to_numpy())
-    np.testing.assert_allclose(found.probability[known], 1 / (1 + np.exp(-margins)), atol=1e-6)
+    np.testing.assert_allclose(found.probability[known], 1 / (1 + np.exp(-margins)), atol=1e-11)
+
+
+def test_constant_and_redundant_features_change_no_converged_probability(examples):
+    rows = examples.selectExpr("*", "0.1d AS constant", "a - 3 * b AS redundant")
+    plain, padded = (
+        fit_to_convergence(rows, features).score(rows).toPandas().probability
+        for features in (["a", "b"], ["constant", "a", "redundant", "b"])
+    )
+    np.testing.assert_allclose(padded, plain, atol=1e-6)
+    only_constant = fit_to_convergence(rows, ["constant"]).score(rows).toPandas()
+    np.testing.assert_allclose(only_constant.probability, only_constant.is_attributed.mean())
+
+
+def test_classes_that_can_be_separated_end_up_separated(table):
+    rows = table("x double, is_attributed int", [(0.0, 0), (1.0, 0), (2.0, 1), (50.0, 1)])
+    scored = fit_to_convergence(rows, ["x"]).score(rows).collect()
+    assert [row.probability for row in scored] == pytest.approx([0, 0, 1, 1], abs=1e-6)
 
 
 def test_scores_and_report_agree_with_mllibs_own(examples):
