@@ -18,6 +18,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of one or more conditions holds."""
+    return functools.reduce(operator.or_, conditions)
+
+
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null."""
     return all_of(map(F.isnotnull, names))

@@ -22,8 +22,8 @@ def random_bits(columns: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), *flagged)
 
 
-def poisson(bits: str, mean: float) -> Column:
-    """A Poisson count from a column of random bits, by inverting the distribution function."""
+def poisson(bits: Column | str, mean: float) -> Column:
+    """A Poisson count from 64 random bits, by inverting the distribution function."""
     if not 0 <= mean <= MAX_POISSON_MEAN:
         raise ValueError(f"mean must lie from 0 to {MAX_POISSON_MEAN}, got {mean}")
     uniform = F.shiftrightunsigned(bits, 64 - _UNIFORM_BITS)

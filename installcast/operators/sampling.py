@@ -2,7 +2,8 @@
 
 Spark's own sampler draws by position, so its result changes with the file layout and the size of the
 cluster. Here each row draws from a hash of what identifies it. If the caller names no identifying
-columns, that is the row's content and its number among its exact copies, which costs one shuffle.
+columns, that is the row's content and its number among its exact copies. Numbering the copies costs
+one shuffle: of the rows, or for a small sample of their hashes alone.
 """
 
 import math
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from installcast import settings
-from installcast.functions.columns import named
+from installcast.functions.columns import any_of, named
 from installcast.functions.draws import MAX_POISSON_MEAN, poisson, random_bits
+from installcast.operators.lookup import Lookup, attach
 from installcast.operators.ordering import SLICE, number_sliced_rows
 from installcast.operators.skew import find_hot_keys
 
@@ -25,6 +27,12 @@ _BITS = "_bits"
 # The most repeats of one row that a task makes in one step.
 _REPEATS_PER_STEP = 16_384
 
+# Up to this fraction it pays to rule out the rows that will not be drawn before numbering any copies.
+_SMALL_FRACTION = 0.05
+
+# Most rows have no more copies than this.
+_FEW_COPIES = 3
+
 
 def sample_with_replacement(
     rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED, unique_by: Sequence[str] = ()
@@ -35,7 +43,11 @@ def sample_with_replacement(
     """
     if not 0 <= fraction < math.inf:
         raise ValueError(f"fraction must be finite and not negative, got {fraction}")
-    drawing = _with_random_bits(rows, seed, unique_by)
+    if fraction <= _SMALL_FRACTION and not unique_by:
+        hashed = rows.withColumn(_BITS, random_bits(rows.columns, seed))
+        drawing = _part_copies_by_counting(_candidates(hashed, fraction))
+    else:
+        drawing = _with_random_bits(rows, seed, unique_by)
     # Poisson counts add up, so a large mean is drawn in parts, which any task can take.
     n_parts = max(1, math.ceil(fraction / MAX_POISSON_MEAN))
     if n_parts > 1:
@@ -69,16 +81,46 @@ def _with_random_bits(rows: DataFrame, seed: int, unique_by: Sequence[str]) -> D
     hashed = rows.withColumn(_BITS, random_bits(unique_by or rows.columns, seed))
     if unique_by:
         return hashed
-    content = [named(name) for name in rows.columns]
     hot = find_hot_keys(hashed, [_BITS])
+    if not hot:
+        return _part_copies_by_sorting(hashed)
     crowded, ordinary = hot.split(hashed)
+    return _part_copies_by_sorting(ordinary).unionByName(_part_copies_by_counting(crowded))
+
+
+def _part_copies_by_sorting(hashed: DataFrame) -> DataFrame:
+    """Give each copy of a row bits of its own. All copies of one row pass through one task."""
+    content = [named(name) for name in hashed.columns if name != _BITS]
     copy_number = F.row_number().over(Window.partitionBy(_BITS).orderBy(*content))
-    numbered = _redraw(ordinary, copy_number)
-    if not hot:
-        return numbered
-    # A row with very many copies is counted instead of sorted, and its copies are made anew.
-    counted = crowded.groupBy(*content, _BITS).agg(F.count("*").alias("_copies"))
-    return numbered.unionByName(_repeat(counted, F.col("_copies")).drop("_copies"))
+    return hashed.withColumn(_BITS, _bits_of_copy(copy_number))
+
+
+def _part_copies_by_counting(hashed: DataFrame) -> DataFrame:
+    """The same for any number of copies, at the cost of a second shuffle: they are counted and made anew."""
+    counted = hashed.groupBy(*map(named, hashed.columns)).agg(F.count("*").alias("_copies"))
+    return _repeat(counted, F.col("_copies")).drop("_copies")
+
+
+def _candidates(hashed: DataFrame, fraction: float) -> DataFrame:
+    """All copies of every row of which any copy will be drawn, and not many other rows.
+
+    A row can tell by itself what its first few copies draw. Only the rows with more copies than that
+    are looked up, and only if one of those further copies may be drawn.
+    """
+
+    def is_drawn(copy_number: Column) -> Column:
+        return poisson(_bits_of_copy(copy_number), fraction) > 0
+
+    n_copies = F.col("_copies")
+    later_copy_drawn = (
+        F.when(n_copies <= _FEW_COPIES, False)
+        .when(n_copies > _REPEATS_PER_STEP, True)
+        .otherwise(F.exists(F.sequence(F.lit(_FEW_COPIES + 1), n_copies), is_drawn))
+    )
+    repeated = hashed.groupBy(_BITS).agg(F.count("*").alias("_copies")).where(later_copy_drawn)
+    early_copy_drawn = any_of(is_drawn(F.lit(number)) for number in range(1, _FEW_COPIES + 1))
+    marked = attach(hashed, Lookup.build(repeated, [_BITS]))
+    return marked.where(early_copy_drawn | F.isnotnull(n_copies)).drop("_copies")
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:
@@ -87,8 +129,8 @@ def _repeat(rows: DataFrame, times: Column) -> DataFrame:
     spread = steps.repartition(settings.shuffle_partitions(rows.sparkSession), _BITS, "_first")
     last = F.least(F.col("_first") + (_REPEATS_PER_STEP - 1), times)
     repeated = spread.withColumn("_number", F.explode(F.sequence("_first", last)))
-    return _redraw(repeated, F.col("_number")).drop("_first", "_number")
+    return repeated.withColumn(_BITS, _bits_of_copy(F.col("_number"))).drop("_first", "_number")
 
 
-def _redraw(rows: DataFrame, copy_number: Column) -> DataFrame:
-    return rows.withColumn(_BITS, F.xxhash64(_BITS, copy_number.cast("bigint")))
+def _bits_of_copy(number: Column) -> Column:
+    return F.xxhash64(_BITS, number.cast("bigint"))

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from installcast.operators import sampling
 from installcast.operators.balancing import EmptyClassError, balance
 from installcast.operators.sampling import sample_with_replacement, shuffle
 from installcast.plans import sampling as queries
@@ -28,6 +29,17 @@ def test_draws_depend_on_neither_layout_nor_route(spark, odd_tables, configure,
     assert_same_rows(draw(clicks.repartition(7)), first)
 
 
+def test_a_small_sample_is_the_same_with_and_without_ruling_rows_out_first(spark, route, monkeypatch):
+    # One row comes 20,000 times, 200 rows from 1 to 399 times, and 10,000 rows twice.
+    rows = spark.range(80_000).selectExpr(
+        "CASE WHEN id < 40000 THEN floor(sqrt(id)) WHEN id < 60000 THEN id DIV 2 END AS x"
+    )
+    sample = sample_with_replacement(rows, 0.01).toArrow()
+    assert is_near(sample.num_rows, 800)
+    monkeypatch.setattr(sampling, "_SMALL_FRACTION", 0.0)
+    assert_same_rows(sample, sample_with_replacement(rows, 0.01))
+
+
 def test_another_seed_draws_other_rows(spark):
     first, second = (sample_with_replacement(spark.range(200), 1.0, seed).collect() for seed in (1, 2))
     assert sorted(first) != sorted(second)
