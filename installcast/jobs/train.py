@@ -16,7 +16,7 @@ from installcast.ml.features import build_features
 from installcast.ml.logistic import DEFAULT_FIT, FitOptions, fit_logistic
 from installcast.operators.metrics import DEFAULT_THRESHOLD, label_report, score_counts
 from installcast.operators.sampling import DEFAULT_SEED
-from installcast.schema import CLICK_COLUMNS, CLICK_ID, CLICK_TIME, CODES, LABEL, PREDICTION, PROBABILITY
+from installcast.schema import CLICK_ID, CLICK_TIME, CODES, LABEL, PREDICTION, PROBABILITY
 from installcast.sources.tables import write_table
 
 
@@ -42,8 +42,6 @@ def train(clicks: DataFrame, output: str, options: TrainingOptions) -> DataFrame
     The report is measured on the training rows, whose rates contain their own labels, so it flatters
     the model. `experiments.score_holdout` shows what to expect of new clicks.
     """
-    if not options.store_features:
-        clicks = clicks.select(*CLICK_COLUMNS)
     if options.balancing:
         clicks = balanced_sample(clicks, options.balancing, options.seed)
     keep = clicks.columns if options.store_features else [LABEL]

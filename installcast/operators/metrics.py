@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from installcast.functions.columns import is_number, one_row_each, sum_if
-from installcast.operators.ordering import SLICE, deal_slices, running_totals, slice_by_value
+from installcast.operators.ordering import SLICE, deal_by_value, running_totals, slice_by_value
 from installcast.schema import CLICK_ID, LABEL, PROBABILITY
 
 DEFAULT_THRESHOLD = 0.5
@@ -94,7 +94,8 @@ def label_report(
 
 def roc_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One point per group of `score_counts` and score, counting the rows that score at least that."""
-    running = running_totals(_sliced_scores(counts, by), by, "score", ["n_positive", "n_negative"])
+    sliced = slice_by_value(_merge_ties(counts, by), "score")
+    running = running_totals(sliced, by, "score", ["n_positive", "n_negative"])
     tp = F.col("n_positive_total") - F.col("n_positive_running") + F.col("n_positive")
     fp = F.col("n_negative_total") - F.col("n_negative_running") + F.col("n_negative")
     return running.select(
@@ -123,15 +124,15 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _sliced_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return slice_by_value(counts.groupBy(*by, "score").agg(*_sums("n_positive", "n_negative")), "score")
+def _merge_ties(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*by, "score").agg(*_sums("n_positive", "n_negative"))
 
 
 def _slice_totals(counts: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     score, positives, negatives = F.col("score"), F.col("n_positive"), F.col("n_negative")
     so_far = Window.partitionBy(*by, SLICE).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        deal_slices(_sliced_scores(counts, by))
+        deal_by_value(_merge_ties(counts, by), "score")
         .withColumn("beaten", F.sum(negatives).over(so_far) - negatives / 2)
         .groupBy(*by, SLICE)
         .agg(

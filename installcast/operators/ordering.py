@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from installcast import settings
-from installcast.sources.scratch import checkpoint
+from installcast.sources.scratch import checkpoint, stage
 
 # The working column that numbers the slices from 0, in the order of their rows.
 SLICE = "_slice"
@@ -21,14 +21,18 @@ SLICE = "_slice"
 # With this many probed values per slice, the sizes of the slices vary by about a fifth.
 _PROBES_PER_SLICE = 32
 
+# Sorting fewer rows than this takes less time than starting a task.
+_FEWEST_ROWS_PER_TASK = 20_000
 
-def cut_points(rows: DataFrame, column: str) -> list[float]:
+
+def cut_points(rows: DataFrame, column: str, n_rows: int | None = None) -> list[float]:
     """Values that cut a numeric column into slices of about equal size. Any others would be as correct.
 
     They come from a probe whose size follows the number of slices, whatever the number of rows.
     """
+    n_rows = rows.count() if n_rows is None else n_rows
     n_probes = _PROBES_PER_SLICE * settings.slice_count(rows.sparkSession)
-    probe = rows.select(column).sample(fraction=n_probes / max(rows.count(), n_probes), seed=0)
+    probe = rows.select(column).sample(fraction=n_probes / max(n_rows, n_probes), seed=0)
     return sorted(float(value) for (value,) in probe.collect())[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
 
 
@@ -42,13 +46,21 @@ def slice_by_value(rows: DataFrame, column: str, cuts: Sequence[float] | None =
         rows = checkpoint(rows)
         cuts = cut_points(rows, column)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
-    return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
+    return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
+
+
+def deal_by_value(rows: DataFrame, column: str) -> DataFrame:
+    """`slice_by_value` with even cuts, shuffled so that a window per slice needs no shuffle of its own."""
+    fixed = checkpoint(rows)
+    n_rows = fixed.count()
+    return _deal(slice_by_value(fixed, column, cut_points(fixed, column, n_rows)), n_rows)
 
 
-def deal_slices(sliced: DataFrame) -> DataFrame:
-    """Shuffle rows so that each task gets as many whole slices as any other, which hashing would not."""
-    return sliced.repartitionById(settings.shuffle_partitions(sliced.sparkSession), SLICE)
+def _deal(sliced: DataFrame, n_rows: int) -> DataFrame:
+    """Give each task as many whole slices as any other, which hashing them would not."""
+    worthwhile = max(n_rows // _FEWEST_ROWS_PER_TASK, settings.MIN_SLICES)
+    n_tasks = min(worthwhile, settings.shuffle_partitions(sliced.sparkSession))
+    return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).repartitionById(n_tasks, SLICE)
 
 
 def running_totals(sliced: DataFrame, by: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
@@ -81,12 +93,12 @@ def running_totals(sliced: DataFrame, by: Sequence[str], order: str, weights: Se
 def number_sliced_rows(sliced: DataFrame, order: Sequence[str | Column], output: str) -> DataFrame:
     """Number rows from 1 by their slice and then by `order`."""
     # The rows are counted first and numbered later, and must be in the same slices both times.
-    fixed = checkpoint(sliced)
+    fixed = stage(sliced, "slices")
     sizes = dict(fixed.groupBy(SLICE).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     offsets = F.lit(list(itertools.accumulate(in_order, initial=0))).cast("array<bigint>")
     place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return deal_slices(fixed).withColumn(output, F.get(offsets, SLICE) + place).drop(SLICE)
+    return _deal(fixed, sum(sizes.values())).withColumn(output, F.get(offsets, SLICE) + place).drop(SLICE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], output: str) -> DataFrame:

@@ -1,12 +1,15 @@
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import MinMaxScaler, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from installcast.ml.feature_set import FEATURES
+from installcast.ml.feature_set import FEATURE_BLOCKS, FEATURES, GROUP_STATS
 from installcast.ml.stages import CalendarParts, ClickFeaturizer, GroupStatistics, WeightedRate
+from installcast.operators.rates import rate_column
 from installcast.operators.vectors import unpack
-from installcast.plans.features import GROUP_STATS_SQL, NEW_CLICK_FEATURES_SQL
+from installcast.plans.features import FEATURE_TABLE_SQL, GROUP_STATS_SQL, NEW_CLICK_FEATURES_SQL
 from installcast.plans.rates import RATE_BY_IP_APP_SQL
+from installcast.schema import CATEGORIES, CLICK_ID, CLICK_TIME, LABEL
 from installcast.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 
@@ -37,6 +40,28 @@ def test_a_fitted_featurizer_is_saved_with_what_it_learned(spark, odd_tables, tm
     assert_same_rows(slots, run_sql(NEW_CLICK_FEATURES_SQL, odd_tables))
 
 
+def test_all_29_features_can_be_composed_one_stage_at_a_time(spark, odd_tables):
+    statistics = [
+        GroupStatistics(inputCol=s.column, groupByCols=s.keys, prefix=s.prefix, statistics=s.statistics)
+        for s in GROUP_STATS
+    ]
+    blocks = {
+        "calendar": [CalendarParts(inputCol=CLICK_TIME)],
+        "rates": [WeightedRate(inputCol=LABEL, groupByCols=k, outputCol=rate_column(k)) for k in CATEGORIES],
+        "statistics": [SQLTransformer(statement="SELECT * FROM __THIS__ WHERE ip IS NOT NULL"), *statistics],
+    }
+    stages = []
+    for name, columns in FEATURE_BLOCKS.items():
+        stages += [*blocks[name], VectorAssembler(inputCols=columns, outputCol=name, handleInvalid="skip")]
+    stages += [MinMaxScaler(inputCol=name, outputCol=f"scaled_{name}") for name in ("calendar", "statistics")]
+    stages += [VectorAssembler(inputCols=["scaled_calendar", "rates", "scaled_statistics"], outputCol="all")]
+
+    clicks = read_table(spark, odd_tables, "click_log")
+    rows = Pipeline(stages=stages).fit(clicks).transform(clicks)
+    slots = unpack(rows.select(CLICK_ID, LABEL, vector_to_array(rows["all"]).alias("features")), FEATURES)
+    assert_same_rows(slots, run_sql(FEATURE_TABLE_SQL, odd_tables))
+
+
 def test_stages_name_their_outputs_and_refuse_unknown_statistics():
     stage = GroupStatistics(inputCol="x", groupByCols="key", prefix="x", statistics=["nunique", "var"])
     assert stage.getOutputCols() == ["x_nunique", "x_var"]
