@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("installcast").setLevel(logging.INFO)
     try:
         args.run(build_session(f"installcast {args.command}", args.master), args)
-    except (AnalysisException, ValueError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

@@ -4,6 +4,7 @@ A delivery is the clicks received on one date. Each table records the deliveries
 Applying one again does nothing, and a job that was stopped simply starts over and skips them.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import date
 
@@ -17,6 +18,8 @@ from installcast.schema import CLICK_DATE, CLICK_ID, CLICK_TIME, IP, RECEIVED_TI
 from installcast.sources.scratch import stage
 from installcast.sources.versioned import KeyedTable, PartitionedTable
 
+logger = logging.getLogger(__name__)
+
 
 class DeliveryTable(ABC):
     """A stored table that takes each delivery at most once. `COLUMNS` are all that it reads of a click."""
@@ -34,6 +37,7 @@ class DeliveryTable(ABC):
         """Merge one delivery into the stored rows, unless that has been done."""
         if day.isoformat() not in self.storage.changes:
             self._merge(delivery, day)
+            logger.info("applied the delivery of %s to %s", day, self.storage.path)
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """A stored click table whose labels are corrected by verdicts that arrive later."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from installcast.schema import CLICK_ID, LABEL, RECEIVED_TIME, REPORT_ID, REPORT
 from installcast.sources.tables import SCHEMAS
 from installcast.sources.versioned import KeyedTable, PartitionedTable
 
+logger = logging.getLogger(__name__)
+
 _RECEIVED_DATE = "received_date"
 
 
@@ -61,6 +65,7 @@ class LabelledClickTable:
 
     def _relabel(self, judged: DataFrame, found: DataFrame) -> None:
         stale_dates = [day for (day,) in found.select("stale_on").dropna().distinct().collect()]
+        logger.info("verdicts prevail on %d dates of %s", len(stale_dates), self.storage.path)
         if not stale_dates:
             return
         winning = {

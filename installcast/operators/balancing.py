@@ -1,5 +1,6 @@
 """Counting, splitting and balancing the two label classes. Other labels belong to neither class."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from installcast.functions.columns import one_row_each
 from installcast.operators.sampling import DEFAULT_SEED, mix, sample_with_replacement
 from installcast.schema import LABEL
 
+logger = logging.getLogger(__name__)
+
 BALANCING_METHODS = ("downsample", "upsample")
 
 
@@ -72,6 +75,7 @@ def balance(
     if method not in BALANCING_METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {list(BALANCING_METHODS)}")
     n_positive, n_negative = require_both_classes(rows, label)
+    logger.info("balancing %d positive and %d negative rows: %s", n_positive, n_negative, method)
     positives, negatives = of_class(rows, 1, label=label), of_class(rows, 0, label=label)
     if method == "downsample":
         negatives = sample_with_replacement(negatives, n_positive / n_negative, seed, unique_by)

@@ -46,7 +46,8 @@ def slice_by_value(rows: DataFrame, column: str, cuts: Sequence[float] | None =
         rows = checkpoint(rows)
         cuts = cut_points(rows, column)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
+    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
+    return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
 
 
 def deal_by_value(rows: DataFrame, column: str) -> DataFrame:
@@ -60,7 +61,7 @@ def _deal(sliced: DataFrame, n_rows: int) -> DataFrame:
     """Give each task as many whole slices as any other, which hashing them would not."""
     worthwhile = max(n_rows // _FEWEST_ROWS_PER_TASK, settings.MIN_SLICES)
     n_tasks = min(worthwhile, settings.shuffle_partitions(sliced.sparkSession))
-    return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).repartitionById(n_tasks, SLICE)
+    return sliced.repartitionById(n_tasks, SLICE)
 
 
 def running_totals(sliced: DataFrame, by: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:

@@ -25,6 +25,15 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
+def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether everything in the folder `path`, if there is one, has a name that matches a glob pattern."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return True
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return len(filesystem.listStatus(location, matching)) == len(filesystem.listStatus(location))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it exists."""
     filesystem, location = _locate(spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from installcast.sources.folders import count_matches, matching_paths
+from installcast.sources.folders import count_matches, holds_only, matching_paths
 
 _CLICK = "click_id bigint, ip bigint, app int, device int, os int, channel int, click_time timestamp_ntz"
 
@@ -26,6 +26,9 @@ SCHEMAS = {
     "model_weights": "model_name string, slot int, weight double",
 }
 
+# What Spark writes into the folder of a table: data files, partitions, markers and work in progress.
+_TABLE_CONTENT = "{part-*,*=*,_*,.spark-*}"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir}/{name}.parquet"
@@ -52,7 +55,9 @@ def read_partitions(spark: SparkSession, path: str, schema: str, column: str, va
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at `path` and return what is now stored there."""
+    """Replace the Parquet table at `path` and return what is now stored there. Other files are refused."""
+    if not holds_only(rows.sparkSession, path, _TABLE_CONTENT):
+        raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

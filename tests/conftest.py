@@ -33,8 +33,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # Tests run many short jobs, which the optimizing compiler would only slow down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # One session runs thousands of short jobs, each with generated code of its own.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             # Results must not depend on the zone, so tests use one that has daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -41,6 +41,18 @@ def test_staged_tables_lie_below_the_shared_folder(spark):
     assert scratch_path(spark, "numbers") != scratch_path(spark, "numbers")
 
 
+@pytest.mark.parametrize("other", ["report", "report/notes.txt"])
+def test_a_table_replaces_a_table_and_nothing_else(spark, table, tmp_path, other):
+    write_table(table(PAIRS, [(1, "old")]), f"{tmp_path}/scores", partition_by=["v"])
+    assert write_table(table(PAIRS, [(2, "new")]), f"{tmp_path}/scores").collect() == [(2, "new")]
+
+    (tmp_path / other).parent.mkdir(exist_ok=True)
+    (tmp_path / other).write_text("kept")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        write_table(spark.range(1), f"{tmp_path}/report")
+    assert (tmp_path / other).read_text() == "kept"
+
+
 def test_chosen_partitions_are_read_without_the_others(spark, table, tmp_path):
     write_table(table(PAIRS, [(-1, "a"), (1, "b"), (11, "c")]), str(tmp_path), partition_by=["k"])
     chosen = read_partitions(spark, str(tmp_path), "v string", "k", [-1, 1, 5])
