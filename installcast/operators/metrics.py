@@ -25,21 +25,25 @@ def is_usable(label: str = LABEL, score: str = PROBABILITY) -> Column:
     return F.isnotnull(label) & is_number(score)
 
 
-def score_counts(
+def outcomes(
     scored: DataFrame, by: Sequence[str] = (), label: str = LABEL, score: str = PROBABILITY
 ) -> DataFrame:
-    """`n_positive` and `n_negative` per group and distinct `score`: all that ranking metrics need."""
-    # Unusable rows are counted out. A filter would be pushed below the scoring and make Spark repeat it.
+    """Scored rows in the form that the metrics take: `by`, `score`, `n_positive` and `n_negative`.
+
+    A table that already counts the labels per score can be passed to them directly.
+    """
+    # Unusable rows count as 0. A filter would be pushed below the scoring and make Spark repeat it.
     usable = is_usable(label, score)
-    counts = scored.groupBy(*by, F.col(score).cast("double").alias("score")).agg(
-        F.count_if(usable & (F.col(label) == 1)).alias("n_positive"),
-        F.count_if(usable & (F.col(label) == 0)).alias("n_negative"),
+    return scored.select(
+        *by,
+        F.col(score).cast("double").alias("score"),
+        (usable & (F.col(label) == 1)).cast("int").alias("n_positive"),
+        (usable & (F.col(label) == 0)).cast("int").alias("n_negative"),
     )
-    return counts.where(F.col("n_positive") + F.col("n_negative") > 0)
 
 
 def summarize(counts: DataFrame, by: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per group of `score_counts`: its sizes, `tp`, `fp`, `tn`, `fn`, `accuracy`, `log_loss` and `auc`.
+    """Per group of `outcomes`: its sizes, `tp`, `fp`, `tn`, `fn`, `accuracy`, `log_loss` and `auc`.
 
     The area under the ROC curve is the share of positive-negative pairs that the positive wins, with
     ties counting half. Pairs are never formed: a positive beats the negatives below it in its own
@@ -71,7 +75,7 @@ def summarize(counts: DataFrame, by: Sequence[str] = (), threshold: float = DEFA
 def label_report(
     counts: DataFrame, by: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """One row per group of `score_counts` and label present, taking that label as the positive one."""
+    """One row per group of `outcomes` and label present, taking that label as the positive one."""
 
     def side(label: int, own: str, correct: str, others: str, mistaken: str) -> dict[str, object]:
         return {
@@ -93,7 +97,7 @@ def label_report(
 
 
 def roc_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One point per group of `score_counts` and score, counting the rows that score at least that."""
+    """One point per group of `outcomes` and score, counting the rows that score at least that."""
     sliced = slice_by_value(_merge_ties(counts, by), "score")
     running = running_totals(sliced, by, "score", ["n_positive", "n_negative"])
     tp = F.col("n_positive_total") - F.col("n_positive_running") + F.col("n_positive")
@@ -117,7 +121,8 @@ def summarize_segments(
     both sides before the join, so a much-repeated click neither multiplies rows nor loads one task.
     """
     segments = clicks.where(F.isnotnull(segment)).groupBy(CLICK_ID).agg(F.max(segment).alias(segment))
-    return summarize(score_counts(scored, [CLICK_ID, *by]).join(segments, CLICK_ID), [*by, segment])
+    per_click = _merge_ties(outcomes(scored, [CLICK_ID, *by]), [CLICK_ID, *by])
+    return summarize(per_click.join(segments, CLICK_ID), [*by, segment])
 
 
 def _sums(*names: str) -> list[Column]:
@@ -125,12 +130,13 @@ def _sums(*names: str) -> list[Column]:
 
 
 def _merge_ties(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by, "score").agg(*_sums("n_positive", "n_negative"))
+    merged = counts.groupBy(*by, "score").agg(*_sums("n_positive", "n_negative"))
+    return merged.where(F.col("n_positive") + F.col("n_negative") > 0)
 
 
 def _slice_totals(counts: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     score, positives, negatives = F.col("score"), F.col("n_positive"), F.col("n_negative")
-    so_far = Window.partitionBy(*by, SLICE).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(SLICE, *by).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
     return (
         deal_by_value(_merge_ties(counts, by), "score")
         .withColumn("beaten", F.sum(negatives).over(so_far) - negatives / 2)

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from installcast import settings
-from installcast.sources.scratch import checkpoint, stage
+from installcast.sources.scratch import stage
 
 # The working column that numbers the slices from 0, in the order of their rows.
 SLICE = "_slice"
 
-# With this many probed values per slice, the sizes of the slices vary by about a fifth.
-_PROBES_PER_SLICE = 32
+# With this many probed values per slice, the sizes of the slices vary by about a tenth.
+_PROBES_PER_SLICE = 100
 
 # Sorting fewer rows than this takes less time than starting a task.
 _FEWEST_ROWS_PER_TASK = 20_000
@@ -33,7 +33,8 @@ def cut_points(rows: DataFrame, column: str, n_rows: int | None = None) -> list[
     n_rows = rows.count() if n_rows is None else n_rows
     n_probes = _PROBES_PER_SLICE * settings.slice_count(rows.sparkSession)
     probe = rows.select(column).sample(fraction=n_probes / max(n_rows, n_probes), seed=0)
-    return sorted(float(value) for (value,) in probe.collect())[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
+    values = sorted(probe.toArrow()[0].to_pylist())
+    return [float(value) for value in values[_PROBES_PER_SLICE::_PROBES_PER_SLICE]]
 
 
 def slice_by_value(rows: DataFrame, column: str, cuts: Sequence[float] | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def slice_by_value(rows: DataFrame, column: str, cuts: Sequence[float] | None =
     computed once and cut evenly.
     """
     if cuts is None:
-        rows = checkpoint(rows)
+        rows = stage(rows, "values")
         cuts = cut_points(rows, column)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
@@ -52,7 +53,7 @@ def slice_by_value(rows: DataFrame, column: str, cuts: Sequence[float] | None =
 
 def deal_by_value(rows: DataFrame, column: str) -> DataFrame:
     """`slice_by_value` with even cuts, shuffled so that a window per slice needs no shuffle of its own."""
-    fixed = checkpoint(rows)
+    fixed = stage(rows, "values")
     n_rows = fixed.count()
     return _deal(slice_by_value(fixed, column, cut_points(fixed, column, n_rows)), n_rows)
 

@@ -23,13 +23,13 @@ def _auc_sql(scores: str, keys: str) -> str:
         GROUP BY ALL"""
 
 
-def _run_score_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.score_counts(read_table(spark, tables_dir, "click_scores"), [RUN_NAME])
+def _run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.outcomes(read_table(spark, tables_dir, "click_scores"), [RUN_NAME])
 
 
 def metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's precision, recall and error rates per label, its accuracy and its exact area under ROC."""
-    return metrics.label_report(_run_score_counts(spark, tables_dir), [RUN_NAME])
+    return metrics.label_report(_run_outcomes(spark, tables_dir), [RUN_NAME])
 
 
 METRIC_REPORT_SQL = f"""
@@ -71,7 +71,7 @@ CONFUSION_MATRIX_SQL = confusion_counts_sql("run_name")
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's complete ROC curve, with one point per distinct score."""
-    return metrics.roc_points(_run_score_counts(spark, tables_dir), [RUN_NAME])
+    return metrics.roc_points(_run_outcomes(spark, tables_dir), [RUN_NAME])
 
 
 ROC_CURVE_SQL = f"""

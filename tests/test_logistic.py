@@ -3,13 +3,13 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from installcast.ml.logistic import CONVERGED_FIT, LogisticModel, fit_logistic, fit_to_convergence
+from installcast.ml.logistic import CONVERGED_FIT, LogisticModel, fit_logistic, fit_to_convergence, score_each
 from installcast.operators.balancing import EmptyClassError
-from installcast.operators.metrics import label_report, score_counts
+from installcast.operators.metrics import label_report, outcomes
 from installcast.plans.signals import SIGNAL_SLOTS, VALID_SIGNALS_SQL, logreg_converged
 from installcast.sources.tables import SCHEMAS
 from tests.brute_force import best_margins
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,7 @@ def test_scores_and_report_agree_with_mllibs_own(examples):
         assert ours.probability == pytest.approx(theirs.probability[1])
         assert ours.prediction == theirs.prediction
 
-    report = label_report(score_counts(scored)).toPandas()
+    report = label_report(outcomes(scored)).toPandas()
     assert list(report.label) == summary.labels
     assert list(report.precision) == pytest.approx(summary.precisionByLabel)
     assert list(report.recall) == pytest.approx(summary.recallByLabel)
@@ -80,6 +80,14 @@ def test_only_a_probability_above_the_threshold_predicts_an_install(table):
     assert model.score(rows, threshold=0.4).first().prediction == 1
 
 
+def test_models_of_different_features_score_together_as_they_do_alone(examples):
+    models = [LogisticModel(0.5, {"a": 1.5, "b": -2.0}), LogisticModel(-1.0, {"b": 0.25})]
+    together = score_each(examples, models)
+    for number, model in enumerate(models):
+        alone = model.score(examples).drop("prediction")
+        assert_same_rows(together.where(f"model = {number}").drop("model"), alone)
+
+
 def test_a_model_survives_storing(spark, tmp_path):
     model = LogisticModel(-0.1, {"z": 1 / 3, "a": -2e-300}, n_rows=5)
     model.save(spark, str(tmp_path))

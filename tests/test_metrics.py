@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from installcast.operators.decisions import sweep_thresholds
-from installcast.operators.metrics import label_report, roc_points, score_counts, summarize
+from installcast.operators.metrics import label_report, outcomes, roc_points, summarize
 from tests.brute_force import pairwise_auc
 
 SCORED = "is_attributed int, probability double"
@@ -28,7 +28,7 @@ def test_the_area_is_exact_with_and_without_ties(table, decimals):
     scores = rng.uniform(0.06, 0.94, 1500).round(decimals)
     labels = (rng.random(1500) < scores**2).astype(int)
     scored = table(SCORED, zip(labels.tolist(), scores.tolist(), strict=True))
-    summary = summarize(score_counts(scored)).first()
+    summary = summarize(outcomes(scored)).first()
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol="is_attributed", numBins=0
     )
@@ -44,13 +44,13 @@ def test_trillions_of_rows_do_not_overflow_the_area(table):
 
 def test_one_class_has_no_area_and_unusable_rows_do_not_count(table):
     scored = table(SCORED, [(1, 0.5), (1, 0.2), (0, None), (0, math.nan), (None, 0.9)])
-    (row,) = label_report(score_counts(scored)).collect()
+    (row,) = label_report(outcomes(scored)).collect()
     assert tuple(row) == (1, 2, 0, 0.0, 0.0, None, 0.0, 0.0, None)
-    assert label_report(score_counts(scored), threshold=0.4).first().n_correct == 1
+    assert label_report(outcomes(scored), threshold=0.4).first().n_correct == 1
 
 
 def test_no_rows_give_no_report_and_no_curve(table):
-    nothing = score_counts(table(SCORED))
+    nothing = outcomes(table(SCORED))
     assert label_report(nothing).count() == roc_points(nothing).count() == 0
 
 

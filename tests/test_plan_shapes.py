@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from installcast.ml.logistic import LogisticModel
-from installcast.operators.metrics import score_counts
+from installcast.operators.metrics import outcomes
 from installcast.operators.sampling import sample_with_replacement
 from installcast.plans import evaluation, features, profiling, rates, sampling, traffic
 from installcast.sources.tables import read_table
@@ -49,7 +49,7 @@ def test_rows_with_an_id_are_sampled_without_a_shuffle(spark, small_tables, plan
 
 def test_evaluating_a_model_computes_each_score_once(spark, small_tables, plan_of):
     scored = LogisticModel(0.0, {"load_ms": 0.1}).score(read_table(spark, small_tables, "click_signals"))
-    assert plan_of(score_counts(scored)).count("EXP(") == 1
+    assert plan_of(outcomes(scored)).count("EXP(") == 1
 
 
 def test_a_curve_shuffles_its_points_once_even_without_a_broadcast(spark, small_tables, configure, plan_of):
