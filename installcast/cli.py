@@ -108,11 +108,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge_labels(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge verdicts into the stored click table, which the first run makes from the Parquet log."""
+    """Add the new days of a Parquet log to the stored click table, and merge verdicts into it."""
     log = spark.read.parquet(args.input)
     table = labels.LabelledClickTable(spark, args.output, log.schema.toDDL())
-    if not table.exists():
-        table.store(log)
+    table.store(log)
     table.merge(spark.read.parquet(args.reports))
 
 

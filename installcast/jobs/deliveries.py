@@ -127,7 +127,7 @@ class DailyFeatureTable(DeliveryTable):
         arrived = delivery.where(all_present(IP, CLICK_TIME)).select(
             CLICK_ID, IP, F.hour(CLICK_TIME).alias("hour"), date_of(CLICK_TIME).alias(CLICK_DATE)
         )
-        touched = [click_date for (click_date,) in arrived.select(CLICK_DATE).distinct().collect()]
-        stored = self.storage.read().where(F.col(CLICK_DATE).isin(touched)).select(*arrived.columns)
+        touched = arrived.select(CLICK_DATE).distinct().collect()
+        stored = self.storage.read({str(click_date) for (click_date,) in touched}).select(*arrived.columns)
         features = attach_group_stats(stored.unionByName(arrived), [self._STATS], self._STATS.keys)
         self.storage.replace_partitions(features.withColumn("refreshed_on", F.lit(day)), day.isoformat())

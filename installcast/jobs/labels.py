@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from installcast.concurrency import side_by_side
 from installcast.functions.timeparts import date_of
 from installcast.operators.lookup import Lookup, attach
 from installcast.schema import CLICK_ID, LABEL, RECEIVED_TIME, REPORT_ID, REPORT_TIME
@@ -15,6 +14,8 @@ from installcast.sources.versioned import KeyedTable, PartitionedTable
 logger = logging.getLogger(__name__)
 
 _RECEIVED_DATE = "received_date"
+_REPORT_COLUMNS = (REPORT_ID, CLICK_ID, LABEL, REPORT_TIME)
+_SET_ASIDE_SCHEMA = f"{SCHEMAS['label_reports']}, is_open boolean"
 
 
 class LabelledClickTable:
@@ -31,40 +32,33 @@ class LabelledClickTable:
     def __init__(self, spark: SparkSession, output: str, click_schema: str = SCHEMAS["click_log"]):
         schema = f"{click_schema}, {REPORT_ID} bigint, {REPORT_TIME} timestamp_ntz, {_RECEIVED_DATE} date"
         self.storage = PartitionedTable(spark, f"{output}/labelled_clicks", schema, _RECEIVED_DATE)
-        self._unmatched = KeyedTable(
-            spark, f"{output}/unmatched_reports", SCHEMAS["label_reports"], [REPORT_ID]
-        )
-
-    def exists(self) -> bool:
-        return len(self.storage.changes) > 0
+        self._aside = KeyedTable(spark, f"{output}/unmatched_reports", _SET_ASIDE_SCHEMA, [REPORT_ID])
 
     def store(self, clicks: DataFrame) -> None:
-        """Store clicks with their logged labels, in place of any that were received on the same dates."""
+        """Add the clicks of the dates of arrival that the table lacks, with their logged labels."""
         added = {REPORT_ID: F.lit(None), REPORT_TIME: F.lit(None), _RECEIVED_DATE: date_of(RECEIVED_TIME)}
-        self.storage.replace_partitions(clicks.withColumns(added), change="store")
+        is_stored = F.col(_RECEIVED_DATE).cast("string").isin(self.storage.partitions())
+        self.storage.replace_partitions(clicks.withColumns(added).where(~is_stored), change="store")
 
     def merge(self, reports: DataFrame) -> None:
-        """Apply the reports that hold a verdict, and set aside those among them that match no click."""
-        verdicts = reports.where(F.isnotnull(LABEL))
+        """Apply the reports that hold a verdict. Those that match no click are kept for later merges."""
+        arrived = reports.where(F.isnotnull(LABEL)).select(*_REPORT_COLUMNS, F.lit(False).alias("is_open"))
+        verdicts = arrived.unionByName(self._aside.read().where("is_open"))
         judged = attach(self.storage.read(), Lookup.build(_winners(verdicts), [CLICK_ID]))
-        reported = judged.where(F.isnotnull("winner")).groupBy(CLICK_ID)
-        stale_on = F.max(F.when(_winner_prevails(), F.col(_RECEIVED_DATE))).alias("stale_on")
-        found = Lookup.build(reported.agg(stale_on, F.lit(True).alias("is_stored")), [CLICK_ID])
-        side_by_side(
-            reports.sparkSession,
-            lambda: self._relabel(judged, found.table),
-            lambda: self._set_aside(attach(verdicts, found).where(F.isnull("is_stored"))),
-        )
+        found = Lookup.build(_reported_clicks(judged), [CLICK_ID])
+        # In this order a stop cannot close a report whose verdict has not been applied.
+        self._relabel(judged, found)
+        self._set_aside(verdicts, found)
 
     def read(self) -> DataFrame:
         return self.storage.read().drop(_RECEIVED_DATE)
 
     def unmatched(self) -> DataFrame:
-        """The verdicts that named no stored click when they were merged, each once."""
-        return self._unmatched.read()
+        """The verdicts that named no stored click at the last merge, each once."""
+        return self._aside.read().where("is_open").select(*_REPORT_COLUMNS)
 
-    def _relabel(self, judged: DataFrame, found: DataFrame) -> None:
-        stale_dates = [day for (day,) in found.select("stale_on").dropna().distinct().collect()]
+    def _relabel(self, judged: DataFrame, found: Lookup) -> None:
+        stale_dates = [day for (day,) in found.table.select("stale_on").dropna().distinct().collect()]
         logger.info("verdicts prevail on %d dates of %s", len(stale_dates), self.storage.path)
         if not stale_dates:
             return
@@ -79,9 +73,11 @@ class LabelledClickTable:
         stale = judged.where(F.col(_RECEIVED_DATE).isin(stale_dates))
         self.storage.replace_partitions(stale.withColumns(updates).drop("winner"), change="merge")
 
-    def _set_aside(self, reports: DataFrame) -> None:
-        change = f"merge-{len(self._unmatched.changes) + 1}"
-        self._unmatched.upsert(reports.select(REPORT_ID, CLICK_ID, LABEL, REPORT_TIME), change)
+    def _set_aside(self, verdicts: DataFrame, found: Lookup) -> None:
+        is_unmatched = F.isnull("is_stored")
+        changed = attach(verdicts, found).where(F.col("is_open") != is_unmatched)
+        change = f"merge-{len(self._aside.changes) + 1}"
+        self._aside.upsert(changed.select(*_REPORT_COLUMNS, is_unmatched.alias("is_open")), change)
 
 
 def _precedence() -> Column:
@@ -98,3 +94,10 @@ def _winners(verdicts: DataFrame) -> DataFrame:
 def _winner_prevails() -> Column:
     """Whether the winner among the new verdicts beats the report that a stored click has, if any."""
     return F.col("winner.report") > _precedence()
+
+
+def _reported_clicks(judged: DataFrame) -> DataFrame:
+    """Each stored click that has a winner, and the date that it is `stale_on` if the winner prevails."""
+    stale_on = F.max(F.when(_winner_prevails(), F.col(_RECEIVED_DATE)))
+    reported = judged.where(F.isnotnull("winner")).groupBy(CLICK_ID)
+    return reported.agg(stale_on.alias("stale_on"), F.lit(True).alias("is_stored"))

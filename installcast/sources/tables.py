@@ -26,8 +26,8 @@ SCHEMAS = {
     "model_weights": "model_name string, slot int, weight double",
 }
 
-# What Spark writes into the folder of a table: data files, partitions, markers and work in progress.
-_TABLE_CONTENT = "{part-*,*=*,_*,.spark-*}"
+# What Spark writes into the folder of a table: data, partitions, markers, checksums and unfinished work.
+_TABLE_CONTENT = "{part-*,*=*,_*,.*.crc,.spark-*}"
 
 
 def table_path(tables_dir: str, name: str) -> str:

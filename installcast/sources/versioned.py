@@ -7,7 +7,7 @@ A table has one writer at a time. Finished folders are never deleted, since a re
 them; `superseded` lists those that a retention job can remove.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from urllib import parse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -148,19 +148,25 @@ class PartitionedTable(_VersionedTable):
         """Replace the partitions that occur in `rows`, which may be derived from the current rows."""
         self._commit(rows, change, [self._partition_by])
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on the partition column skips the files of other partitions."""
-        return self._scan([folders[-1] for folders in self._histories()]).drop(_VERSION)
+    def read(self, partitions: Container[str] | None = None) -> DataFrame:
+        """The current rows of some of the `partitions`, or of all."""
+        histories = self._histories()
+        chosen = [value for value in histories if partitions is None or value in partitions]
+        return self._scan([histories[value][-1] for value in chosen]).drop(_VERSION)
+
+    def partitions(self) -> list[str]:
+        """The stored values of the partition column, as they are written in folder names."""
+        return sorted(self._histories())
 
     def superseded(self) -> list[str]:
         """The folders that the current rows no longer need."""
-        return sorted(folder for folders in self._histories() for folder in folders[:-1])
+        return sorted(folder for folders in self._histories().values() for folder in folders[:-1])
 
-    def _histories(self) -> list[list[str]]:
+    def _histories(self) -> dict[str, list[str]]:
         """The finished folders of each partition, oldest first."""
         latest, histories = len(self.changes), {}
         for folder in matching_paths(self._spark, f"{self.path}/{_VERSION}=*/{self._partition_by}=*"):
-            *_, version, partition = folder.split("/")
-            if int(version.removeprefix(f"{_VERSION}=")) <= latest:
+            version, partition = (name.partition("=")[2] for name in folder.split("/")[-2:])
+            if int(version) <= latest:
                 histories.setdefault(partition, []).append(folder)
-        return list(histories.values())
+        return histories

@@ -4,7 +4,12 @@ import pytest
 
 from installcast.jobs.deliveries import DailyFeatureTable, HourStatsTable, apply_deliveries
 from installcast.jobs.labels import LabelledClickTable
-from installcast.plans.maintenance import DAILY_FEATURE_REFRESH_SQL, GROUP_STATS_UPSERT_SQL, LABEL_UPSERT_SQL
+from installcast.plans.maintenance import (
+    DAILY_FEATURE_REFRESH_SQL,
+    GROUP_STATS_UPSERT_SQL,
+    LABEL_UPSERT_SQL,
+    UNMATCHED_REPORTS_SQL,
+)
 from installcast.sources.tables import SCHEMAS, read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.interruptions import stopped_at_commit
@@ -50,10 +55,25 @@ def test_verdicts_merge_in_any_order_and_any_number_of_times(spark, odd_tables,
     for portion in ("report_id > -100", "report_id < 100"):
         stored.merge(reports.where(portion))
     assert_same_rows(stored.read().drop("report_time"), run_sql(LABEL_UPSERT_SQL, odd_tables))
-    unmatched = """
-        SELECT DISTINCT * FROM label_reports ANTI JOIN click_log USING (click_id)
-        WHERE is_attributed IS NOT NULL"""
-    assert_same_rows(stored.unmatched(), run_sql(unmatched, odd_tables))
+    assert_same_rows(stored.unmatched(), run_sql(UNMATCHED_REPORTS_SQL, odd_tables))
+
+
+def test_a_verdict_that_comes_before_its_click_is_applied_once_the_click_is_stored(
+    spark, odd_tables, tmp_path
+):
+    stored = LabelledClickTable(spark, str(tmp_path))
+    clicks, reports = (read_table(spark, odd_tables, name) for name in ("click_log", "label_reports"))
+    still_unmatched = run_sql(UNMATCHED_REPORTS_SQL, odd_tables)
+    stored.store(clicks.where("received_time < TIMESTAMP_NTZ'2025-01-04'"))
+    stored.merge(reports)
+    assert stored.unmatched().count() > still_unmatched.num_rows
+
+    stored.store(clicks)
+    with stopped_at_commit(entry="merge"):
+        stored.merge(reports.limit(0))
+    stored.merge(reports.limit(0))
+    assert_same_rows(stored.read().drop("report_time"), run_sql(LABEL_UPSERT_SQL, odd_tables))
+    assert_same_rows(stored.unmatched(), still_unmatched)
 
 
 def test_a_merge_rewrites_only_the_dates_on_which_a_verdict_prevails(spark, table, odd_tables, tmp_path):
