@@ -44,10 +44,10 @@ class LabelledClickTable:
         """Apply the reports that hold a verdict. Those that match no click are kept for later merges."""
         arrived = reports.where(F.isnotnull(LABEL)).select(*_REPORT_COLUMNS, F.lit(False).alias("is_open"))
         verdicts = arrived.unionByName(self._aside.read().where("is_open"))
-        judged = attach(self.storage.read(), Lookup.build(_winners(verdicts), [CLICK_ID]))
-        found = Lookup.build(_reported_clicks(judged), [CLICK_ID])
+        winners = Lookup.build(_winners(verdicts), [CLICK_ID])
+        found = Lookup.build(_reported_clicks(self.storage.read(), winners), [CLICK_ID])
         # In this order a stop cannot close a report whose verdict has not been applied.
-        self._relabel(judged, found)
+        self._relabel(winners, found)
         self._set_aside(verdicts, found)
 
     def read(self) -> DataFrame:
@@ -57,8 +57,8 @@ class LabelledClickTable:
         """The verdicts that named no stored click at the last merge, each once."""
         return self._aside.read().where("is_open").select(*_REPORT_COLUMNS)
 
-    def _relabel(self, judged: DataFrame, found: Lookup) -> None:
-        stale_dates = [day for (day,) in found.table.select("stale_on").dropna().distinct().collect()]
+    def _relabel(self, winners: Lookup, found: Lookup) -> None:
+        stale_dates = {str(day) for (day,) in found.table.select("stale_on").dropna().distinct().collect()}
         logger.info("verdicts prevail on %d dates of %s", len(stale_dates), self.storage.path)
         if not stale_dates:
             return
@@ -70,7 +70,7 @@ class LabelledClickTable:
         updates = {
             name: F.when(_winner_prevails(), value).otherwise(F.col(name)) for name, value in winning.items()
         }
-        stale = judged.where(F.col(_RECEIVED_DATE).isin(stale_dates))
+        stale = attach(self.storage.read(stale_dates), winners)
         self.storage.replace_partitions(stale.withColumns(updates).drop("winner"), change="merge")
 
     def _set_aside(self, verdicts: DataFrame, found: Lookup) -> None:
@@ -96,8 +96,10 @@ def _winner_prevails() -> Column:
     return F.col("winner.report") > _precedence()
 
 
-def _reported_clicks(judged: DataFrame) -> DataFrame:
+def _reported_clicks(clicks: DataFrame, winners: Lookup) -> DataFrame:
     """Each stored click that has a winner, and the date that it is `stale_on` if the winner prevails."""
+    # Where ids rise over time, this range lets Parquet skip the clicks from before the reported ones.
+    lowest, highest = winners.table.agg(F.min(CLICK_ID), F.max(CLICK_ID)).first()
+    reported = attach(clicks.where(F.col(CLICK_ID).between(lowest, highest)), winners, how="inner")
     stale_on = F.max(F.when(_winner_prevails(), F.col(_RECEIVED_DATE)))
-    reported = judged.where(F.isnotnull("winner")).groupBy(CLICK_ID)
-    return reported.agg(stale_on.alias("stale_on"), F.lit(True).alias("is_stored"))
+    return reported.groupBy(CLICK_ID).agg(stale_on.alias("stale_on"), F.lit(True).alias("is_stored"))

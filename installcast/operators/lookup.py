@@ -83,13 +83,14 @@ def require_new_columns(rows: DataFrame, names: Sequence[str]) -> None:
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, how: str) -> DataFrame:
+    """The hints keep Spark from broadcasting the table after all, on an estimate that is too low."""
     keys = list(lookup.keys)
     if not hot:
-        return rows.join(lookup.table, keys, how)
+        return rows.join(lookup.table.hint("merge"), keys, how)
     # Equal keys hash alike only if they have the same type.
     table = lookup.table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     lanes = hot.lanes(_LANES_PER_TASK * settings.shuffle_partitions(rows.sparkSession))
     # A row's lane comes from its partition: that parts even exact copies, and a retry repeats it.
     salted = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
     replicated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(replicated, [*keys, "_lane"], how).drop("_lane")
+    return salted.join(replicated.hint("merge"), [*keys, "_lane"], how).drop("_lane")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from installcast import settings
 from installcast.ml.logistic import LogisticModel
 from installcast.operators.metrics import outcomes
 from installcast.operators.sampling import sample_with_replacement
@@ -42,6 +43,11 @@ def test_rates_are_broadcast_only_within_the_limit(spark, small_tables, configur
     assert "Broadcast" not in plan_of(rates.rate_block(spark, small_tables))
 
 
+def test_sparks_own_estimate_does_not_overrule_the_measured_size(spark, small_tables, configure, plan_of):
+    configure({settings.BROADCAST_BYTES: "0"})
+    assert "Broadcast" not in plan_of(rates.rate_block(spark, small_tables))
+
+
 def test_rows_with_an_id_are_sampled_without_a_shuffle(spark, small_tables, plan_of):
     clicks = read_table(spark, small_tables, "new_clicks")
     assert "Exchange" not in plan_of(sample_with_replacement(clicks, 0.1, unique_by=["click_id"]))
