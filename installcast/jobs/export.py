@@ -6,7 +6,7 @@ from installcast.functions.columns import named
 from installcast.jobs.ingest import read_clicks
 from installcast.ml.feature_set import FEATURES
 from installcast.ml.features import build_features
-from installcast.operators.balancing import balance, name_classes
+from installcast.operators.balancing import balance, name_classes, of_class
 from installcast.operators.rates import rate_table
 from installcast.operators.sampling import DEFAULT_SEED
 from installcast.operators.sketches import daily_reach_sketches
@@ -34,7 +34,11 @@ def export_features(
 
 def balanced_sample(clicks: DataFrame, method: str, seed: int) -> DataFrame:
     """The balanced clicks, drawn once, since building features reads them several times."""
-    return stage(balance(clicks, method, seed, mixed=False), "balanced-clicks")
+    sample = balance(clicks, method, seed, mixed=False)
+    if method == "upsample":
+        # The negatives stay as they are and make up nearly all of the log, so they are not copied.
+        return stage(of_class(sample, 1), "drawn-clicks").unionByName(of_class(clicks, 0))
+    return stage(sample, "balanced-clicks")
 
 
 def export_balanced_features(

@@ -86,7 +86,7 @@ def running_totals(sliced: DataFrame, by: Sequence[str], order: str, weights: Se
     running = {f"{name}_running": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in weights}
     return (
         sliced.select("*", place)
-        .join(offsets, "_place")
+        .join(offsets.hint("merge"), "_place")
         .withColumns(running)
         .drop("_place", SLICE, *(f"{name}_before" for name in weights))
     )

@@ -65,15 +65,13 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
         raise ValueError(f"min_share must lie from 0.0001 to 1, got {min_share}")
     error = min_share / 4
     n_counters, n_candidates = F.lit(int(_FREQUENT_ITEMS_ERROR / error)), F.lit(int(2 / min_share))
-    summary = [
+    lanes = _by_lane(rows.where(F.isnotnull(column))).agg(
         F.call_function("approx_top_k_accumulate", column, n_counters).alias("sketch"),
         F.count("*").alias("n_rows"),
-    ]
-    values = rows.where(F.isnotnull(column))
-    # Spark cannot combine no sketches at all, so an empty one is always among them.
-    lanes = _by_lane(values).agg(*summary).drop("_lane").unionByName(values.limit(0).agg(*summary))
+    )
     combined = F.call_function("approx_top_k_combine", "sketch", n_counters)
-    whole = lanes.agg(
+    # Without a grouping key, Spark would fail to combine the sketches of a partition that has none.
+    whole = lanes.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_estimate", combined, n_candidates).alias("top"),
         F.sum("n_rows").alias("n_total"),
     )

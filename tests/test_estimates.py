@@ -76,6 +76,14 @@ def test_heavy_values_among_far_more_values_than_counters(spark):
     assert found == pytest.approx({-1: 2000, -3: 299_103}, abs=500)
 
 
+def test_sketches_are_merged_across_partitions_that_have_none(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(0, 3, 1, 8).selectExpr("7L AS x")
+    assert heavy_hitters(rows, "x", 0.01).collect() == [(7, 3, 3)]
+    assert estimate_quartiles(rows, ["x"]).collect() == [("x", 3, 7, 7, 7)]
+    assert estimate_group_counts(rows, {"x": ["x"]}).collect() == [("x", 3, 1)]
+
+
 def test_area_under_roc(spark, tables):
     expected = dict(exactly(f"SELECT run_name, auc FROM ({METRIC_REPORT_SQL})", tables))
     found = {row.run_name: row.approx_auc for row in estimates.approx_auc(spark, tables).collect()}
