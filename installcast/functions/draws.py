@@ -24,21 +24,29 @@ def random_bits(columns: Sequence[str], seed: int) -> Column:
 
 def poisson(bits: Column | str, mean: float) -> Column:
     """A Poisson count from 64 random bits, by inverting the distribution function."""
-    if not 0 <= mean <= MAX_POISSON_MEAN:
-        raise ValueError(f"mean must lie from 0 to {MAX_POISSON_MEAN}, got {mean}")
-    uniform = F.shiftrightunsigned(bits, 64 - _UNIFORM_BITS)
-    bounds = [math.ceil(share * 2**_UNIFORM_BITS) for share in _poisson_distribution(mean)]
+    uniform, bounds = _uniform(bits), _poisson_bounds(mean)
     drawn = F.when(uniform < bounds[0], 0)
     for count, bound in enumerate(bounds[1:], start=1):
         drawn = drawn.when(uniform < bound, count)
     return drawn.otherwise(len(bounds))
 
 
-def _poisson_distribution(mean: float) -> list[float]:
-    """The probabilities of a count of at most 0, 1, 2 and so on, as far as a draw can tell them apart."""
-    at_most, mass, total = [], math.exp(-mean), 0.0
+def poisson_is_positive(bits: Column | str, mean: float) -> Column:
+    """Whether `poisson` gives more than 0 for these bits, told by a single comparison."""
+    return _uniform(bits) >= _poisson_bounds(mean)[0]
+
+
+def _uniform(bits: Column | str) -> Column:
+    return F.shiftrightunsigned(bits, 64 - _UNIFORM_BITS)
+
+
+def _poisson_bounds(mean: float) -> list[int]:
+    """The uniform values below which the count is at most 0, 1, 2 and so on, as far as they differ."""
+    if not 0 <= mean <= MAX_POISSON_MEAN:
+        raise ValueError(f"mean must lie from 0 to {MAX_POISSON_MEAN}, got {mean}")
+    bounds, mass, total = [], math.exp(-mean), 0.0
     while mass > 2.0**-_UNIFORM_BITS:
         total += mass
-        at_most.append(total)
-        mass *= mean / len(at_most)
-    return at_most
+        bounds.append(math.ceil(total * 2**_UNIFORM_BITS))
+        mass *= mean / len(bounds)
+    return bounds

@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from installcast.concurrency import side_by_side
@@ -95,18 +95,19 @@ def attach_group_stats(
     colocated = [spec for spec in aggregated if shared and set(shared) <= set(spec.keys)]
     looked_up = [spec for spec in aggregated if spec not in colocated]
 
-    shuffled, lookups = side_by_side(
+    shuffled, lookups, results = side_by_side(
         rows.sparkSession,
         lambda: _attach_colocated(rows, colocated, shared, hot) if colocated else rows,
         lambda: _group_lookups(rows, looked_up),
+        lambda: [result for spec in specs for result in _null_without_keys(spec)],
     )
     measured = _with_key_means(attach(shuffled, *lookups), [spec for spec in specs if spec.is_mean_of_key])
+    return fill_missing(measured, outputs).select(*map(named, rows.columns), *results)
 
-    guarded = []
-    for spec in specs:
-        has_keys = all_present(*spec.keys)
-        guarded += [F.when(has_keys, F.col(name)).alias(name) for name in spec.outputs]
-    return fill_missing(measured, outputs).select(*map(named, rows.columns), *guarded)
+
+def _null_without_keys(spec: GroupStats) -> list[Column]:
+    has_keys = all_present(*spec.keys)
+    return [F.when(has_keys, F.col(name)).alias(name) for name in spec.outputs]
 
 
 def _with_key_means(rows: DataFrame, specs: Sequence[GroupStats]) -> DataFrame:

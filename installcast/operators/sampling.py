@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from installcast import settings
 from installcast.functions.columns import any_of, named
-from installcast.functions.draws import MAX_POISSON_MEAN, poisson, random_bits
+from installcast.functions.draws import MAX_POISSON_MEAN, poisson, poisson_is_positive, random_bits
 from installcast.operators.lookup import Lookup, attach
 from installcast.operators.ordering import SLICE, number_sliced_rows
 from installcast.operators.skew import find_hot_keys
@@ -109,7 +109,7 @@ def _candidates(hashed: DataFrame, fraction: float) -> DataFrame:
     """
 
     def is_drawn(copy_number: Column) -> Column:
-        return poisson(_bits_of_copy(copy_number), fraction) > 0
+        return poisson_is_positive(_bits_of_copy(copy_number), fraction)
 
     n_copies = F.col("_copies")
     later_copy_drawn = (
