@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on whatever file system a path names."""
 
+import contextlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,10 +35,16 @@ def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
     return len(filesystem.listStatus(location, matching)) == len(filesystem.listStatus(location))
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and fail if it exists."""
+    filesystem, location = _locate(spark, path)
+    with contextlib.closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it exists."""
-    filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+    create_file(spark, path, b"")
 
 
 def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
