@@ -19,6 +19,8 @@ from installcast.llm.exact_dedup import group_copies, normalized
 from installcast.llm.examples import ExampleTokenizer
 from installcast.llm.language import LanguageModel
 from installcast.llm.licenses import LicenseScanner
+from installcast.llm.lines import LineDeduplicator
+from installcast.llm.near_duplicates import JaccardJoin
 from installcast.llm.quality import QualityRules
 from installcast.llm.sharding import assign_shards
 from installcast.llm.tasks import on_texts
@@ -41,6 +43,21 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return QualityRules().assess(read_documents(spark, tables_dir).select("doc_id", "text")).drop("text")
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group, where links join documents that share 75% of their five-word shingles."""
+    return JaccardJoin().components(read_documents(spark, tables_dir))
+
+
+def near_duplicate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`near_duplicate_groups` with the number of documents that each one links with."""
+    return JaccardJoin().components(read_documents(spark, tables_dir), count_links=True)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text without the lines that are within one word of an earlier line of the corpus."""
+    return LineDeduplicator().remove(read_documents(spark, tables_dir))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the given documents lies in sequences of 2,048 tokens, with a checksum of its ids."""
     limits = packing.Limits()
