@@ -20,7 +20,7 @@ from installcast.llm.argument_checks import all_faults, fault_if, violations
 from installcast.llm.documents import or_empty
 from installcast.operators.lookup import Lookup, attach
 from installcast.operators.ordering import number_rows
-from installcast.sources.scratch import checkpoint, stage
+from installcast.sources.scratch import stage
 
 CALL = "tool_call"
 RESULT = "tool_result"
@@ -193,7 +193,7 @@ def _order_calls(calls: DataFrame) -> DataFrame:
     levels = []
     for depth in itertools.count():
         totals = [F.max(name).alias(name) for name in ("turn", "anchor", "needs_unknown")]
-        state = checkpoint(_union(tallies).groupBy(*_KEY).agg(*totals, F.sum("open").alias("open")))
+        state = stage(_union(tallies).groupBy(*_KEY).agg(*totals, F.sum("open").alias("open")), "tool-order")
         ready, waiting = state.where(F.col("open") == 0), state.where(F.col("open") > 0)
         levels.append(ready.withColumn("depth", F.lit(depth)))
         if ready.isEmpty() or waiting.isEmpty():

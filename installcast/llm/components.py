@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from installcast.operators.lookup import Lookup, attach
-from installcast.sources.scratch import checkpoint
+from installcast.sources.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = checkpoint(downward.where(F.col("node") != F.col("root")).distinct())
+    edges = stage(downward.where(F.col("node") != F.col("root")).distinct(), "edges")
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = stage(_small_star(stage(_large_star(edges), "edges")), "edges")
     return edges
 
 

@@ -31,7 +31,7 @@ from installcast.llm.repeats import TAG, repeated_keys
 from installcast.llm.signature_tree import similar_pairs
 from installcast.llm.tasks import map_texts
 from installcast.operators.lookup import Lookup, attach
-from installcast.sources.scratch import checkpoint, stage
+from installcast.sources.scratch import stage
 
 # Looking up the lower half of all hashes finds enough unshared shingles to clear an ordinary document.
 _PROBED_BELOW = 1 << 63
@@ -157,8 +157,9 @@ class JaccardJoin:
             F.bit_xor(F.xxhash64("doc_id", "indexed")).alias("fingerprint"),
             ((F.count("*") > 1) & F.max("indexed")).alias("is_met"),
         )
-        chosen = holders.where("is_met").groupBy("first", "fingerprint").agg(F.min("shingle").alias("shingle"))
-        return checkpoint(attach(prefixes, Lookup.build(chosen.drop("fingerprint"), ["shingle"]), how="inner"))
+        alike = holders.where("is_met").groupBy("first", "fingerprint")
+        chosen = Lookup.build(alike.agg(F.min("shingle").alias("shingle")).drop("fingerprint"), ["shingle"])
+        return stage(attach(prefixes, chosen, how="inner"), "meeting-points")
 
     def _links(self, suspects: DataFrame, count_links: bool) -> DataFrame:
         """The rows of `_traverse` for all cells that must be looked at."""
@@ -182,7 +183,7 @@ class JaccardJoin:
         load = F.greatest(F.count("*") / self.tile_documents, F.sum("size") / self.tile_shingles)
         families = members.groupBy("family").agg(F.least(F.ceil(load), F.count("*")).alias("n_tiles"))
         home = F.struct("family", F.pmod(F.xxhash64("doc_id"), "n_tiles").alias("tile"))
-        return checkpoint(attach(members, Lookup.build(families, ["family"])).withColumn("home", home))
+        return stage(attach(members, Lookup.build(families, ["family"])).withColumn("home", home), "homes")
 
     def _cells(self, points: DataFrame, homes: DataFrame) -> DataFrame:
         """For each document, its `home` and every `target` tile that may hold a link not yet implied."""
@@ -232,7 +233,7 @@ class JaccardJoin:
             "shingles",
         )
         schema = "doc_id bigint, root bigint, partners bigint"
-        return checkpoint(rows.groupBy("cell").applyInArrow(traverse, schema))
+        return stage(rows.groupBy("cell").applyInArrow(traverse, schema), "links")
 
     def _reaches(self, part: Column, whole: Column) -> Column:
         return 100 * part >= self.min_percent * whole
