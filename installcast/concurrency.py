@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,10 +10,11 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
-    """The results of the actions, in order. They keep the caller's job group, pool and tags.
+    """The results of the actions, in order. They keep the caller's job group, pool, tags and scratch scope.
 
     If one fails, its error is raised once all have ended, so nothing is left writing.
     """
     with ThreadPoolExecutor(at_once or len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [action.result() for action in running]

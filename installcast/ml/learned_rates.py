@@ -7,7 +7,7 @@ from installcast.functions.columns import all_of, all_present
 from installcast.operators.lookup import attach
 from installcast.operators.rates import rate_lookups, rate_table
 from installcast.schema import CATEGORIES
-from installcast.sources.scratch import checkpoint
+from installcast.sources.scratch import stage
 from installcast.sources.tables import write_table
 
 # The most codes that are spelled out in a condition.
@@ -15,7 +15,7 @@ _MAX_LISTED_CODES = 1000
 
 
 class LearnedRates:
-    """A stored or checkpointed table of the `rate` per `key_name` and `code`, ready to be looked up."""
+    """A stored table of the `rate` per `key_name` and `code`, ready to be looked up."""
 
     def __init__(self, table: DataFrame):
         self.table = table
@@ -23,7 +23,7 @@ class LearnedRates:
 
     @classmethod
     def fit(cls, clicks: DataFrame) -> "LearnedRates":
-        return cls(checkpoint(rate_table(clicks).select("key_name", "code", "rate")))
+        return cls(stage(rate_table(clicks).select("key_name", "code", "rate"), "rates"))
 
     def save(self, path: str) -> None:
         """Store the rates in the folder `rates` below `path`."""

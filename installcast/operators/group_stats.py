@@ -21,7 +21,7 @@ from installcast.functions.columns import all_present, named, one_row_each
 from installcast.operators.cleaning import fill_missing
 from installcast.operators.lookup import Lookup, attach, require_new_columns, size_in_bytes
 from installcast.operators.skew import HotKeys, find_hot_keys
-from installcast.sources.scratch import checkpoint
+from installcast.sources.scratch import stage_measured
 
 STATISTICS = {
     "count": F.count,
@@ -175,17 +175,21 @@ def _aggregate_together(rows: DataFrame, specs: Sequence[GroupStats]) -> list[Lo
         }
         for number, spec in enumerate(specs)
     ]
-    groups = checkpoint(
-        rows.select(one_row_each(records))
-        .where(F.isnotnull("_spec"))
-        .groupBy("_spec", *keys)
-        .agg(*(STATISTICS[statistic]("_value").alias(f"_{statistic}") for statistic in statistics))
-    )
-    sizes = dict(groups.groupBy("_spec").agg(size_in_bytes(groups.schema)).collect())
+
+    def aggregate(statistic: str) -> Column:
+        """Only the specs that ask for it feed an aggregate; the sum of another's values might overflow."""
+        function = STATISTICS[statistic]
+        asking = [at for at, spec in enumerate(specs) if function in map(STATISTICS.get, spec.statistics)]
+        return function(F.when(F.col("_spec").isin(asking), F.col("_value"))).alias(f"_{statistic}")
+
+    repeated = rows.select(one_row_each(records)).where(F.isnotnull("_spec"))
+    groups = repeated.groupBy("_spec", *keys).agg(*map(aggregate, statistics))
+    per_spec = (size_in_bytes(groups.schema, F.col("_spec") == number) for number in range(len(specs)))
+    groups, sizes = stage_measured(groups, "groups", *per_spec)
 
     lookups = []
     for number, spec in enumerate(specs):
         values = [F.col(f"_{statistic}").alias(name) for name, statistic in spec.outputs.items()]
         table = groups.where(F.col("_spec") == number).select(*spec.keys, *values)
-        lookups.append(Lookup(table, spec.keys, sizes.get(number, 0)))
+        lookups.append(Lookup(table, spec.keys, sizes[number]))
     return lookups

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from installcast import settings
 from installcast.operators.skew import HotKeys, find_hot_keys
-from installcast.sources.scratch import checkpoint
+from installcast.sources.scratch import stage_measured
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -32,8 +32,8 @@ class Lookup:
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute `table` once and measure it."""
-        computed = checkpoint(table)
-        return cls(computed, tuple(keys), measure_bytes(computed))
+        computed, [n_bytes] = stage_measured(table, "lookup", size_in_bytes(table.schema))
+        return cls(computed, tuple(keys), n_bytes)
 
     @property
     def values(self) -> list[str]:
@@ -44,13 +44,13 @@ class Lookup:
         return self.n_bytes <= settings.broadcast_bytes(self.table.sparkSession)
 
 
-def size_in_bytes(schema: T.StructType) -> Column:
-    """An aggregate of the memory that rows of this schema take in a hash table."""
+def size_in_bytes(schema: T.StructType, counts: Column | None = None) -> Column:
+    """An aggregate of the memory that rows of this schema, or those that `counts`, take in a hash table."""
     width = F.lit(_ROW_OVERHEAD + _FIELD_WIDTH * len(schema))
     for field in schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
             width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return F.zeroifnull(F.sum(width))
+    return F.zeroifnull(F.sum(width if counts is None else F.when(counts, width)))
 
 
 def measure_bytes(table: DataFrame) -> int:

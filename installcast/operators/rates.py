@@ -42,7 +42,7 @@ def rate_table(
 
 
 def rate_lookups(rates: DataFrame, keys: Sequence[str] = CATEGORIES) -> list[Lookup]:
-    """A stored or checkpointed rate table as one lookup per key, for `lookup.attach`."""
+    """A stored rate table as one lookup per key, for `lookup.attach`."""
     n_bytes = measure_bytes(rates.select("code", "rate"))
     lookups = []
     for key in keys:

@@ -2,6 +2,7 @@
 
 import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -47,10 +48,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
     create_file(spark, path, b"")
 
 
-def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name inside `parent`. It is removed when the application ends."""
+def _create_folder(spark: SparkSession, parent: str, prefix: str):
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
+    return path, filesystem, location
+
+
+def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name inside `parent`. It is removed when the application ends."""
+    path, filesystem, location = _create_folder(spark, parent, prefix)
     filesystem.deleteOnExit(location)
     return path
+
+
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a new name inside `parent`, and remove it after the enclosed work."""
+    path, filesystem, location = _create_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)

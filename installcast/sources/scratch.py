@@ -1,52 +1,76 @@
 """Intermediate results on shared storage, where they outlive any executor.
 
-Everything goes below the folder that the session names in `spark.checkpoint.dir`.
+Everything goes into one folder of the library's own below the one that the session names in
+`spark.checkpoint.dir`. That folder is removed when the application ends, and parts of it sooner.
 """
 
 import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from installcast.sources.folders import create_transient_folder
+from installcast.sources.folders import create_transient_folder, temporary_folder
 from installcast.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results. Only a local session may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    root = spark.conf.get(CHECKPOINT_DIR, None) or in_use
-    if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="installcast-")
-    if in_use is None:
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    return tempfile.gettempdir()
 
 
 @functools.lru_cache(maxsize=16)
-def _session_folder(spark: SparkSession, root: str) -> str:
+def _own_folder(spark: SparkSession, root: str) -> str:
     return create_transient_folder(spark, root, "installcast")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
+def lasting_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, shared_root(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark, shared_root(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Like `lasting_path`, but inside a `scratch_scope` it lasts only until that ends."""
+    scope = _scope.get()
+    return f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else lasting_path(spark, purpose)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. Suits aggregates, which are read back whole."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of the enclosed work at its end. No DataFrame on them may outlive it."""
+    with temporary_folder(spark, _own_folder(spark, shared_root(spark)), "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once into a scratch table. Suits large tables that are read a few columns at a time."""
+    """Compute rows once into a scratch table, which also cuts their lineage."""
     return write_table(rows, scratch_path(rows.sparkSession, purpose), partition_by)
+
+
+def stage_measured(rows: DataFrame, purpose: str, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`stage` the rows, and take aggregates of them while they are written.
+
+    They are taken in the job's last stage, where Spark counts each task once however often it is run.
+    """
+    observation, names = Observation(), [f"value_{number}" for number in range(len(aggregates))]
+    measures = (aggregate.alias(name) for aggregate, name in zip(aggregates, names, strict=True))
+    staged = stage(rows.observe(observation, *measures), purpose)
+    values = observation.get
+    return staged, [values[name] for name in names]

@@ -24,7 +24,7 @@ from installcast.operators.balancing import EmptyClassError, of_class
 from installcast.operators.metrics import outcomes, summarize
 from installcast.operators.rates import codes_of, with_rate
 from installcast.schema import CATEGORIES, CLICK_ID, LABEL, PROBABILITY
-from installcast.sources.scratch import checkpoint
+from installcast.sources.scratch import stage
 from installcast.sources.tables import read_if_present
 from installcast.sources.versioned import KeyedTable, Ledger
 from installcast.streaming.runtime import start_per_batch, write_batch
@@ -68,7 +68,7 @@ class OnlineModel:
             lambda: self._counts.upsert(labelled, change=str(batch_id)),
         )
         try:
-            model = _fit_on_counts(checkpoint(self._counts.read()), self._options)
+            model = _fit_on_counts(stage(self._counts.read(), "label-counts"), self._options)
         except EmptyClassError as error:
             logger.warning("no model after batch %d: %s", batch_id, error)
             return
@@ -107,6 +107,7 @@ class OnlineModel:
 def _fit_on_counts(counts: DataFrame, options: FitOptions) -> RateModel:
     per_code = codes_of(counts, CATEGORIES, LABEL, "n").groupBy("key_name", "code")
     labels = per_code.agg(F.sum("n").alias("n_labels"), sum_if(F.col(LABEL) == 1, "n").alias("n_positive"))
-    rates = LearnedRates(checkpoint(with_rate(labels)))
-    examples = checkpoint(rates.attach_to(counts).where(all_present(*RATE_FEATURES)).drop(*CATEGORIES))
+    rates = LearnedRates(stage(with_rate(labels), "rates"))
+    rated = rates.attach_to(counts).where(all_present(*RATE_FEATURES))
+    examples = stage(rated.drop(*CATEGORIES), "examples")
     return RateModel(rates, fit_logistic(examples, RATE_FEATURES, options, weight="n"))

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from installcast.sources.scratch import scratch_scope
 from installcast.sources.tables import SCHEMAS, write_table
 from installcast.sources.versioned import KeyedTable
 
@@ -74,8 +75,16 @@ def start_upserting(changes: DataFrame, table: KeyedTable, every: str | None) ->
 def start_per_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], path: str, every: str | None
 ) -> StreamingQuery:
-    """Call `handle` with each batch and its number; after a stop it may get the last one again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    """Call `handle` with each batch and its number; after a stop it may get the last one again.
+
+    The intermediate results of a batch are removed when it ends.
+    """
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_release)
     return _start(stream.sparkSession, writer, path, every)
 
 

@@ -8,7 +8,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from installcast.sources.scratch import CHECKPOINT_DIR, scratch_path, shared_root, stage
+from installcast.concurrency import side_by_side
+from installcast.sources.scratch import (
+    CHECKPOINT_DIR,
+    scratch_path,
+    scratch_scope,
+    shared_root,
+    stage,
+    stage_measured,
+)
 from installcast.sources.tables import read_partitions, write_table
 from installcast.sources.versioned import KeyedTable, Ledger, PartitionedTable
 from tests.interruptions import stopped_at_commit
@@ -22,14 +30,13 @@ def folders_of(rows: DataFrame) -> set[Path]:
 
 def session_like(master: str, configured: dict[str, str]) -> SimpleNamespace:
     """Just enough of a session, on any master, to ask for its shared folder."""
-    chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    return SimpleNamespace(sparkContext=context, conf=configured, chosen=chosen)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf=configured)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     session = session_like("yarn", {CHECKPOINT_DIR: "hdfs:///shared"})
-    assert [shared_root(session)] == session.chosen == ["hdfs:///shared"]
+    assert shared_root(session) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_root(session_like("yarn", {}))
 
@@ -41,6 +48,21 @@ def test_staged_tables_lie_below_the_shared_folder(spark):
     assert scratch_path(spark, "numbers") != scratch_path(spark, "numbers")
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    lasting = folders_of(stage(spark.range(3), "numbers"))
+    with scratch_scope(spark):
+        [in_thread] = side_by_side(spark, lambda: stage(spark.range(3), "numbers"))
+        scoped = folders_of(in_thread) | folders_of(stage(spark.range(3), "numbers"))
+        assert len(scoped) == 2 and all(folder.exists() for folder in scoped)
+    assert {folder for folder in lasting | scoped if folder.exists()} == lasting
+
+
+@pytest.mark.parametrize("n_rows", [0, 5])
+def test_rows_are_measured_while_they_are_staged(spark, n_rows):
+    staged, values = stage_measured(spark.range(n_rows).distinct(), "numbers", F.count("*"), F.min("id"))
+    assert staged.count() == n_rows and values == [n_rows, 0 if n_rows else None]
+
+
 @pytest.mark.parametrize("other", ["report", "report/notes.txt"])
 def test_a_table_replaces_a_table_and_nothing_else(spark, table, tmp_path, other):
     write_table(table(PAIRS, [(1, "old")]), f"{tmp_path}/scores", partition_by=["v"])
