@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from installcast.llm.documents import or_empty
 from installcast.sources.folders import create_file
-from installcast.sources.scratch import scratch_path
+from installcast.sources.scratch import lasting_path
 
 # Working arrays take up to thirty times their text, so this sets the memory of a Python worker.
 RUN_BYTES = 2 * 1024 * 1024
@@ -86,6 +86,6 @@ def ship_package(context: SparkContext) -> None:
                 elif entry.name.endswith(".py"):
                     modules.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
     spark = SparkSession.active()
-    path = scratch_path(spark, "library") + ".zip"
+    path = lasting_path(spark, "library") + ".zip"
     create_file(spark, path, archive.getvalue())
     context.addPyFile(path)
