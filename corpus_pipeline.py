@@ -12,7 +12,8 @@ from installcast.llm.language import LanguageModel
 from installcast.llm.near_duplicates import JaccardJoin
 from installcast.llm.quality import QualityRules
 from installcast.llm.queries import packing_plan
-from installcast.sources.scratch import stage
+from installcast.sources.scratch import scratch_path, scratch_scope
+from installcast.sources.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to shared storage and read by the next."""
     docs = read_documents(spark, sf_dir)
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        output = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(function(spark, docs, sf_dir), output)
     return docs
