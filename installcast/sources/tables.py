@@ -47,10 +47,9 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_partitions(spark: SparkSession, path: str, schema: str, column: str, values: Iterable) -> DataFrame:
-    """The partitions of a Parquet table that have the given values, without listing the others' files."""
-    wanted = {f"{column}={value}" for value in values}
-    present = matching_paths(spark, f"{path}/{column}=*")
-    folders = [folder for folder in present if folder.rpartition("/")[2] in wanted]
+    """The partitions of a Parquet table that have the given numbers, without listing the others' files."""
+    wanted = ",".join(map(str, values))
+    folders = matching_paths(spark, f"{path}/{column}={{{wanted}}}") if wanted else []
     return spark.read.schema(schema).parquet(*folders) if folders else parameter_table(spark, [], schema)
 
 

@@ -4,18 +4,22 @@ A batch writes only the keys that it changes. Rows are combined within each task
 shuffled, so a busy key loads no single task.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from installcast.concurrency import side_by_side
 from installcast.functions.columns import all_present
-from installcast.functions.timeparts import hour_start
+from installcast.functions.timeparts import date_of, hour_start
 from installcast.operators.decisions import confusion_counts
 from installcast.operators.metrics import DEFAULT_THRESHOLD
 from installcast.operators.rates import rate_table
 from installcast.schema import CLICK_ID, CLICK_TIME, HOUR_START, IP, LABEL, RUN_NAME
+from installcast.sources.tables import read_partitions
 from installcast.sources.versioned import KeyedTable
-from installcast.streaming.runtime import first_sightings, start_upserting
+from installcast.streaming.runtime import stage_batch, start_per_batch, start_upserting
 
 # The codes whose variety per origin is counted, by the name of that count.
 _VARIETIES = {"ip_channel_distinct": "channel", "ip_device_distinct": "device", "ip_app_distinct": "app"}
@@ -48,17 +52,38 @@ def _hourly_clicks_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_hourly_clicks(clicks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Per origin, app and hour of the click: all rows, and the distinct clicks and installs among them.
 
-    The stream remembers only the click ids that it has seen. Every row adds to the stored number of
-    rows, and the first sighting of a click adds to the clicks and installs.
+    Executors keep no state. The ids that have come are stored by hour in `<output>/seen_clicks`, and since
+    copies of a click share their hour, a batch reads only the hours that it touches.
     """
-    keys = [IP, "app", HOUR_START]
-    timed = clicks.where(all_present(IP, "app", CLICK_TIME)).withColumn(HOUR_START, hour_start(CLICK_TIME))
-    every_row = timed.select(*keys, F.lit(1).alias("n_rows"))
-    new_clicks = first_sightings(timed.select(*keys, CLICK_ID, LABEL), CLICK_ID).select(
-        *keys, F.lit(1).alias("n_clicks"), (F.col(LABEL) == 1).cast("int").alias("n_positive")
+    timed = clicks.where(all_present(IP, "app", CLICK_TIME))
+    needed = timed.select(CLICK_ID, IP, "app", hour_start(CLICK_TIME).alias(HOUR_START), LABEL)
+    table = _hourly_clicks_table(clicks.sparkSession, output)
+    count = partial(_count_hourly_clicks, table=table, seen_path=f"{output}/seen_clicks")
+    return start_per_batch(needed, count, table.path, every)
+
+
+def _count_hourly_clicks(batch: DataFrame, batch_id: int, table: KeyedTable, seen_path: str) -> None:
+    """A batch that is repeated after a stop stores its ids twice, but looks only at those of earlier ones."""
+    hour = F.unix_date(date_of(HOUR_START)).cast("bigint") * 24 + F.hour(HOUR_START)
+    per_click = batch.groupBy(*batch.columns).agg(F.count("*").alias("n_rows")).withColumn("hour", hour)
+    clicks, is_near, [hours] = stage_batch(per_click, F.collect_set("hour"))
+
+    stored = read_partitions(batch.sparkSession, seen_path, "click_id bigint, batch_id bigint", "hour", hours)
+    earlier = stored.where(is_near & (F.col("batch_id") < batch_id))
+    seen = earlier.select(CLICK_ID, F.lit(True).alias("is_seen")).distinct()
+    is_new = F.isnull("is_seen")
+    increments = clicks.join(seen.hint("merge"), CLICK_ID, "left").select(
+        *(IP, "app", HOUR_START, "n_rows"),
+        is_new.cast("int").alias("n_clicks"),
+        (is_new & F.col(LABEL).eqNullSafe(1)).cast("int").alias("n_positive"),
+    )
+    ids = clicks.select("hour", CLICK_ID, F.lit(batch_id).cast("bigint").alias("batch_id"))
+    in_order = ids.hint("rebalance", "hour").sortWithinPartitions("hour", CLICK_ID)
+    side_by_side(
+        batch.sparkSession,
+        lambda: in_order.write.partitionBy("hour").parquet(seen_path, mode="append"),
+        lambda: table.upsert(increments, f"batch-{batch_id}"),
     )
-    increments = every_row.unionByName(new_clicks, allowMissingColumns=True).fillna(0)
-    return start_upserting(increments, _hourly_clicks_table(clicks.sparkSession, output), every)
 
 
 def read_hourly_clicks(spark: SparkSession, output: str) -> DataFrame:

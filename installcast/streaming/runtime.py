@@ -1,18 +1,26 @@
-"""What the streaming jobs share: file sources, restartable sinks and deduplication."""
+"""What the streaming jobs share: file sources, restartable sinks and narrow reads of stored rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from installcast.sources.scratch import scratch_scope
+from installcast.functions.columns import any_of
+from installcast.schema import CLICK_ID
+from installcast.sources.scratch import scratch_scope, stage_measured
 from installcast.sources.tables import SCHEMAS, write_table
 from installcast.sources.versioned import KeyedTable
 
 # A backlog is worked off in batches of this much input, so a failure never repeats more than that.
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
+# By default Spark ignores files a week older than the newest, and a moved file keeps its age.
+_ANY_FILE_AGE = "36500d"
+
+# Into how many ranges the ids of a batch are cut, so that a few stragglers do not widen the others' range.
+_ID_RANGES = 16
+
 # Used unless the session says otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +32,8 @@ _STATE_STORE = {
 
 
 def file_stream(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    """A reader that takes every file once, however old. For that, Spark remembers all their names."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
 
 
 def stream_table(
@@ -35,19 +44,17 @@ def stream_table(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def first_sightings(stream: DataFrame, key: str) -> DataFrame:
-    """One row per `key`, in the batch in which it first appears. Rows with one key must be copies.
+def stage_batch(batch: DataFrame, *aggregates: Column) -> tuple[DataFrame, Column, list]:
+    """Read a batch once. Returns its rows, a condition that all its click ids meet, and the aggregates.
 
-    Streaming deduplication shuffles every row as it is. So repeats are first dropped within each
-    task, or a much-repeated row would swamp the one task that holds its state.
+    The condition is a few ranges, by which Parquet skips the other pages of files that are sorted by id.
     """
-
-    def drop_repeats(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            groups = pa.Table.from_batches([chunk]).group_by(chunk.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates([key])
+    extremes = F.min(CLICK_ID), F.max(CLICK_ID)
+    rows, [lowest, highest, *values] = stage_measured(batch, "batch", *extremes, *aggregates)
+    if lowest is None:
+        return rows, F.lit(False), values
+    ranges = rows.groupBy(F.width_bucket(CLICK_ID, F.lit(lowest), F.lit(highest), _ID_RANGES)).agg(*extremes)
+    return rows, any_of(F.col(CLICK_ID).between(low, high) for _, low, high in ranges.collect()), values
 
 
 def start_appending(

@@ -2,8 +2,8 @@
 
 Either side may come first, and by any margin, so nothing that has arrived can be forgotten. A
 stream-stream join would keep all of it on the executors' disks for ever. Here it is kept in a Parquet
-table by day instead. A verdict is made soon after its click, so a batch reads only the days next to
-its own rows, and the rest of the history costs nothing but storage.
+table by day instead, sorted by click id. A verdict is made soon after its click, so a batch reads only
+the days next to its own rows, and of those only the pages near its own ids.
 """
 
 import math
@@ -19,8 +19,9 @@ from installcast.functions.columns import all_present
 from installcast.functions.timeparts import date_of
 from installcast.operators.lookup import Lookup, attach
 from installcast.schema import CLICK_ID, CLICK_TIME, LABEL, REPORT_ID, REPORT_TIME
+from installcast.sources.scratch import stage
 from installcast.sources.tables import read_if_present, read_partitions
-from installcast.streaming.runtime import start_per_batch, write_batch
+from installcast.streaming.runtime import stage_batch, start_per_batch, write_batch
 
 DEFAULT_WINDOW_HOURS = 24
 
@@ -77,11 +78,8 @@ def _with_side_and_day(rows: DataFrame, side: str, time: str) -> DataFrame:
 
 def _match_batch(batch: DataFrame, batch_id: int, output: str, window_hours: int) -> None:
     clicks, reports = _store_and_recall(batch, batch_id, f"{output}/arrivals", math.ceil(window_hours / 24))
-    in_this_batch = F.col("batch_id") == batch_id
-
-    # Narrowing the stored clicks to those that this batch can pair keeps the joins as small as the batch.
-    awaited = _keep_ids(clicks.where(in_this_batch), reports).select(CLICK_ID)
-    concerned = _keep_ids(clicks, awaited.union(reports.where(in_this_batch).select(CLICK_ID)))
+    reports = stage(reports, "concerned-reports")
+    concerned = attach(clicks, _ids_of(reports), how="inner")
     first_seen = concerned.groupBy(*_CLICK_COLUMNS).agg(F.min("batch_id").alias("click_batch_id"))
 
     deadline = F.col(CLICK_TIME) + F.make_dt_interval(hours=F.lit(window_hours))
@@ -91,29 +89,33 @@ def _match_batch(batch: DataFrame, batch_id: int, output: str, window_hours: int
         .groupBy(*_PAIR_COLUMNS)
         .agg(F.min(F.greatest("batch_id", "click_batch_id")).alias("batch_id"))
     )
-    write_batch(pairs.where(in_this_batch).drop("batch_id"), f"{output}/matches", batch_id)
+    write_batch(pairs.where(F.col("batch_id") == batch_id).drop("batch_id"), f"{output}/matches", batch_id)
 
 
 def _store_and_recall(batch: DataFrame, batch_id: int, path: str, reach: int) -> tuple[DataFrame, DataFrame]:
-    """Store a batch, and return the stored clicks and reports of its days and of `reach` days around.
+    """Store a batch. Returns the stored clicks near its ids and the reports on them, within `reach` days.
 
     A batch that is repeated after a stop is stored twice, which is no worse than a redelivery.
     """
     spark, numbered = batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    touched, _ = side_by_side(
+    days_of_sides = (F.collect_set(F.when(F.col("side") == side, F.col("day"))) for side in _SCHEMAS)
+    arrived, is_near, touched = stage_batch(numbered, *days_of_sides)
+    days = dict(zip(_SCHEMAS, map(set, touched), strict=True))
+    in_order = arrived.sortWithinPartitions("side", "day", CLICK_ID)
+    ids, _ = side_by_side(
         spark,
-        lambda: batch.select("side", "day").distinct().collect(),
-        lambda: numbered.write.partitionBy("side", "day").parquet(path, mode="append"),
+        lambda: _ids_of(arrived),
+        lambda: in_order.write.partitionBy("side", "day").parquet(path, mode="append"),
     )
-    days = {side: {row.day for row in touched if row.side == side} for side in _SCHEMAS}
 
     def recall(side: str, partner_days: Iterable[int], direction: int) -> DataFrame:
         near = {day + direction * step for day in partner_days for step in range(reach + 1)}
-        return read_partitions(spark, f"{path}/side={side}", _SCHEMAS[side], "day", days[side] | near)
+        stored = read_partitions(spark, f"{path}/side={side}", _SCHEMAS[side], "day", days[side] | near)
+        return stored.where(is_near)
 
-    return recall("clicks", days["reports"], direction=-1), recall("reports", days["clicks"], direction=1)
+    reports = attach(recall("reports", days["clicks"], direction=1), ids, how="inner")
+    return recall("clicks", days["reports"], direction=-1), reports
 
 
-def _keep_ids(clicks: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The clicks whose id occurs in `wanted`."""
-    return attach(clicks, Lookup.build(wanted.select(CLICK_ID).distinct(), [CLICK_ID]), how="inner")
+def _ids_of(rows: DataFrame) -> Lookup:
+    return Lookup.build(rows.select(CLICK_ID).distinct(), [CLICK_ID])

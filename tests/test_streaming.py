@@ -1,11 +1,15 @@
 """Streaming jobs end with the batch result, however the rows are split and wherever the job stops."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from installcast.jobs.ingest import LoadedExports, load_exports
 from installcast.ml.blocks import rates_block
@@ -16,6 +20,7 @@ from installcast.ml.rate_model import RateModel
 from installcast.plans.evaluation import confusion_counts_sql
 from installcast.plans.rates import RATE_TABLES_SQL
 from installcast.sources.click_csv import HEADER
+from installcast.sources.scratch import lasting_path
 from installcast.sources.tables import read_table, table_path
 from installcast.streaming import counters, scoring, verdicts
 from installcast.streaming.ingest import start_loading
@@ -53,8 +58,32 @@ COUNTERS = {
 }
 
 
+def backdate(file: Path, days: int) -> None:
+    then = time.time() - timedelta(days=days).total_seconds()
+    os.utime(file, (then, then))
+
+
+def record_results(monkeypatch, module, name: str) -> list:
+    """A list that collects what a function of a module returns from now on."""
+    function, results = getattr(module, name), []
+
+    def recording(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet reader decodes for a query, after skipping what it can."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 class Landing:
-    """A folder into which the thirds of a table arrive."""
+    """A folder into which the thirds of a table arrive, each dated 30 days before the one ahead of it."""
 
     def __init__(self, spark, tables: str, name: str, parent: Path):
         self._rows = pq.read_table(table_path(tables, name))
@@ -66,6 +95,7 @@ class Landing:
         places = np.array_split(np.arange(self._rows.num_rows), 3)
         for third in thirds:
             pq.write_table(self._rows.take(places[third]), self.folder / f"{third}.parquet")
+            backdate(self.folder / f"{third}.parquet", days=30 * third)
 
 
 @pytest.mark.parametrize("counter", COUNTERS)
@@ -84,6 +114,58 @@ def test_counts_survive_stops_before_and_after_storing(spark, odd_tables, tmp_pa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_hourly_counts_keep_no_state_and_read_only_the_hours_of_a_batch(spark, tmp_path, monkeypatch):
+    times = [datetime(2025, 1, 1, hour) for hour in range(6)]
+    clicks = [(number, 7, 10, 1, 5, 100, at, 1, at) for number, at in enumerate(times)]
+    recalled = record_results(monkeypatch, counters, "read_partitions")
+    (tmp_path / "in").mkdir()
+    stream = stream_table(spark, f"{tmp_path}/in", "click_log")
+    for step, rows in enumerate([clicks, [clicks[2]]]):
+        pq.write_table(arrow_table("click_log", rows), tmp_path / f"in/{step}.parquet")
+        job = counters.start_hourly_clicks(stream, f"{tmp_path}/out")
+        job.awaitTermination()
+
+    assert job.lastProgress.stateOperators == [] and job.lastProgress.numInputRows == 1
+    assert [row.click_id for row in recalled[-1].collect()] == [2]
+    counts = sorted(counters.read_hourly_clicks(spark, f"{tmp_path}/out").collect())
+    assert counts == [(7, 10, at, 1 + (at == times[2]), 1, 1) for at in times]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_stored_day(spark, tmp_path, monkeypatch):
+    noon, n_clicks = datetime(2025, 1, 1, 12), 400_000
+    day = arrow_table("click_log", [(0, 7, 10, 1, 5, 100, noon, 0, noon)]).take(np.zeros(n_clicks, int))
+    arrivals = {
+        "click_log": day.set_column(0, "click_id", pa.array(np.random.default_rng(0).permutation(n_clicks))),
+        "label_reports": arrow_table("label_reports", [(1, 5, 1, noon), (2, n_clicks - 5, 0, noon)]),
+    }
+    recalled = record_results(monkeypatch, verdicts, "_store_and_recall")
+    for name in arrivals:
+        (tmp_path / name).mkdir()
+    streams = [stream_table(spark, str(tmp_path / name), name) for name in arrivals]
+    for name, rows in arrivals.items():
+        pq.write_table(rows, tmp_path / name / "rows.parquet")
+        verdicts.start_matching(*streams, f"{tmp_path}/out").awaitTermination()
+
+    pairs = verdicts.read_matches(spark, f"{tmp_path}/out").collect()
+    assert sorted(pair.click_id for pair in pairs) == [5, n_clicks - 5]
+    assert rows_scanned(recalled[-1][0]) <= n_clicks / 10
+
+
+def test_scratch_space_does_not_grow_with_the_batches(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(20):
+        click = (number // 2, 7, 10, 1, 5, 100, datetime(2025, 1, 1), 0, datetime(2025, 1, 1))
+        pq.write_table(arrow_table("click_log", [click]), tmp_path / f"in/{number}.parquet")
+    scratch = Path(lasting_path(spark, "unused")).parent
+    before = set(scratch.iterdir())
+    stream = stream_table(spark, f"{tmp_path}/in", "click_log", batch_bytes=1)
+    job = counters.start_hourly_clicks(stream, f"{tmp_path}/out")
+    job.awaitTermination()
+    assert job.lastProgress.batchId == 19 and set(scratch.iterdir()) == before
+    [counts] = counters.read_hourly_clicks(spark, f"{tmp_path}/out").collect()
+    assert (counts.n_rows, counts.n_clicks) == (20, 10)
+
+
 def test_verdicts_meet_their_clicks_whichever_comes_first(spark, odd_tables, tmp_path, route):
     clicks, reports = (Landing(spark, odd_tables, name, tmp_path) for name in ("click_log", "label_reports"))
 
@@ -139,19 +221,20 @@ def test_each_file_is_loaded_once_by_a_running_and_a_restarted_job(spark, tmp_pa
     landing, output = tmp_path / "landing", f"{tmp_path}/out"
     landing.mkdir()
 
-    def deliver(name: str) -> None:
+    def deliver(name: str, age_in_days: int = 0) -> None:
         # The lines are made up, and most are corrupted on purpose.
         draft = tmp_path / "draft"
         draft.write_text("\n".join([HEADER, *(line for line, _ in ODD_LINES)]), encoding="utf-8")
         target = landing / f"file_name={name}" / "part-0" if in_parts else landing / name
         target.parent.mkdir(exist_ok=True)
+        backdate(draft, age_in_days)
         draft.rename(target)
 
     running = start_loading(spark, str(landing), output, every="100 milliseconds", in_parts=in_parts)
     deliver("first one.csv")
     running.processAllAvailable()
     running.stop()
-    deliver("second.csv")
+    deliver("second.csv", age_in_days=30)
     for _ in range(2):
         start_loading(spark, str(landing), output, in_parts=in_parts).awaitTermination()
 
