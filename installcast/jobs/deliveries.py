@@ -2,6 +2,7 @@
 
 A delivery is the clicks received on one date. Each table records the deliveries that it has finished.
 Applying one again does nothing, and a job that was stopped simply starts over and skips them.
+A delivery that has more rows than when it was applied is reported, since those rows will never count.
 """
 
 import logging
@@ -11,32 +12,49 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from installcast.concurrency import side_by_side
 from installcast.functions.columns import all_present
 from installcast.functions.timeparts import date_of
 from installcast.operators.group_stats import GroupStats, attach_group_stats
+from installcast.operators.lookup import Lookup, attach, size_in_bytes
 from installcast.schema import CLICK_DATE, CLICK_ID, CLICK_TIME, IP, RECEIVED_TIME
-from installcast.sources.scratch import stage
-from installcast.sources.versioned import KeyedTable, PartitionedTable
+from installcast.sources.scratch import scratch_scope, stage, stage_measured
+from installcast.sources.versioned import KeyedTable, Ledger, PartitionedTable
 
 logger = logging.getLogger(__name__)
 
+GROWTH_POLICIES = ("error", "warn")
+
+
+class GrownDeliveryError(ValueError):
+    """A log has rows of a date whose delivery was applied without them."""
+
 
 class DeliveryTable(ABC):
     """A stored table that takes each delivery at most once. `COLUMNS` are all that it reads of a click."""
 
     COLUMNS: tuple[str, ...]
 
-    def __init__(self, storage: KeyedTable | PartitionedTable):
+    def __init__(self, spark: SparkSession, storage: KeyedTable | PartitionedTable):
         self.storage = storage
+        self._sizes = Ledger(spark, f"{storage.path}/_delivery_sizes")
 
     def applied(self) -> list[date]:
         """The finished deliveries, in the order in which they were applied."""
         return [date.fromisoformat(change) for change in self.storage.changes.entries()]
 
-    def apply(self, delivery: DataFrame, day: date) -> None:
-        """Merge one delivery into the stored rows, unless that has been done."""
+    def applied_sizes(self) -> dict[date, int]:
+        """The number of rows that each finished delivery had. Of several attempts, the last one finished."""
+        attempts = (entry.split("_") for entry in self._sizes.entries())
+        sizes = {date.fromisoformat(day): int(n_rows) for day, n_rows in attempts}
+        return {day: sizes[day] for day in self.applied() if day in sizes}
+
+    def apply(self, delivery: DataFrame, day: date, n_rows: int | None = None) -> None:
+        """Merge one delivery into the stored rows, unless that has been done. `n_rows` saves counting it."""
         if day.isoformat() not in self.storage.changes:
-            self._merge(delivery, day)
+            self._sizes.record(f"{day}_{delivery.count() if n_rows is None else n_rows}")
+            with scratch_scope(delivery.sparkSession):
+                self._merge(delivery, day)
             logger.info("applied the delivery of %s to %s", day, self.storage.path)
 
     @abstractmethod
@@ -48,13 +66,32 @@ class DeliveryTable(ABC):
         """Make the change to the storage, and name it after `day`."""
 
 
-def apply_deliveries(table: DeliveryTable, clicks: DataFrame) -> DataFrame:
-    """Apply the deliveries in a log that the table has not had yet, in date order, and return its rows."""
+def apply_deliveries(table: DeliveryTable, clicks: DataFrame, on_growth: str = "error") -> DataFrame:
+    """Apply the deliveries in a log that the table has not had yet, in date order, and return its rows.
+
+    If an earlier delivery has grown since, that is then raised as a `GrownDeliveryError`, or only logged
+    if `on_growth` is "warn".
+    """
+    if on_growth not in GROWTH_POLICIES:
+        raise ValueError(f"unknown policy {on_growth!r}; choose from {list(GROWTH_POLICIES)}")
     dated = clicks.select(*table.COLUMNS, date_of(RECEIVED_TIME).alias("delivery"))
-    # Sorting the log into deliveries first saves reading all of it for each of them.
-    pending = stage(dated.where(~F.col("delivery").isin(table.applied())), "deliveries", ["delivery"])
-    for (day,) in sorted(pending.select("delivery").distinct().collect()):
-        table.apply(pending.where(F.col("delivery") == day), day)
+    applied = table.applied()
+    with scratch_scope(clicks.sparkSession):
+        # Sorting the log into deliveries first saves reading all of it for each of them.
+        sizes, pending = side_by_side(
+            clicks.sparkSession,
+            lambda: dict(dated.groupBy("delivery").count().collect()),
+            lambda: stage(dated.where(~F.col("delivery").isin(applied)), "deliveries", ["delivery"]),
+        )
+        for day in sorted(sizes.keys() - applied):
+            table.apply(pending.where(F.col("delivery") == day), day, sizes[day])
+
+    before = table.applied_sizes()
+    if grown := [f"{day} from {n} to {sizes[day]}" for day, n in before.items() if sizes.get(day, 0) > n]:
+        complaint = f"rows are left out of deliveries that grew after they were applied: {', '.join(grown)}"
+        if on_growth == "error":
+            raise GrownDeliveryError(complaint)
+        logger.warning(complaint)
     return table.read()
 
 
@@ -74,7 +111,8 @@ class HourStatsTable(DeliveryTable):
     _COMBINE = {"n": F.sum, "total": F.sum, "squares": F.sum, "hours": F.bit_or, "last_delivery": F.max}
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(KeyedTable(spark, f"{output}/hour_stats", self._SCHEMA, self.KEYS, self._COMBINE))
+        storage = KeyedTable(spark, f"{output}/hour_stats", self._SCHEMA, self.KEYS, self._COMBINE)
+        super().__init__(spark, storage)
 
     def read(self) -> DataFrame:
         """Per group: the count, mean, sample variance and distinct count of its hours."""
@@ -105,7 +143,8 @@ class DailyFeatureTable(DeliveryTable):
     """Each click's count of clicks and of active hours of its origin that day, partitioned by `click_date`.
 
     Late clicks change the features of earlier dates, so a delivery rewrites each date that it touches,
-    and no other. The table keeps each click's origin and hour for that purpose.
+    and no other. The table keeps each click's origin and hour for that purpose. Only the origins with a
+    late click are recomputed; the other rows of those dates are copied without a shuffle.
     """
 
     COLUMNS = (CLICK_ID, IP, CLICK_TIME)
@@ -117,7 +156,7 @@ class DailyFeatureTable(DeliveryTable):
     )
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(PartitionedTable(spark, f"{output}/daily_features", self._SCHEMA, CLICK_DATE))
+        super().__init__(spark, PartitionedTable(spark, f"{output}/daily_features", self._SCHEMA, CLICK_DATE))
 
     def read(self) -> DataFrame:
         """One row per click with an origin and a time. `refreshed_on` is the delivery that last wrote it."""
@@ -127,7 +166,15 @@ class DailyFeatureTable(DeliveryTable):
         arrived = delivery.where(all_present(IP, CLICK_TIME)).select(
             CLICK_ID, IP, F.hour(CLICK_TIME).alias("hour"), date_of(CLICK_TIME).alias(CLICK_DATE)
         )
-        touched = arrived.select(CLICK_DATE).distinct().collect()
-        stored = self.storage.read({str(click_date) for (click_date,) in touched}).select(*arrived.columns)
-        features = attach_group_stats(stored.unionByName(arrived), [self._STATS], self._STATS.keys)
+        partition, is_touched = F.col(CLICK_DATE).cast("string"), F.lit(True).alias("is_touched")
+        late = arrived.where(partition.isin(self.storage.partitions())).select(*self._STATS.keys, is_touched)
+        measures = size_in_bytes(late.schema), F.collect_set(partition)
+        groups, [n_bytes, dates] = stage_measured(late.distinct(), "late-groups", *measures)
+        stored, touched = self.storage.read(dates), Lookup(groups, self._STATS.keys, n_bytes)
+        # Telling the touched groups by a shuffle would cost as much as recomputing all of them.
+        marked = attach(stored, touched) if touched.fits_broadcast else stored.select("*", is_touched)
+
+        changing = marked.where("is_touched").select(*arrived.columns).unionByName(arrived)
+        recomputed = attach_group_stats(changing, [self._STATS], self._STATS.keys)
+        features = recomputed.unionByName(marked.where(F.isnull("is_touched")).select(*recomputed.columns))
         self.storage.replace_partitions(features.withColumn("refreshed_on", F.lit(day)), day.isoformat())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from installcast.functions.timeparts import date_of
 from installcast.operators.lookup import Lookup, attach
 from installcast.schema import CLICK_ID, LABEL, RECEIVED_TIME, REPORT_ID, REPORT_TIME
+from installcast.sources.scratch import scratch_scope
 from installcast.sources.tables import SCHEMAS
 from installcast.sources.versioned import KeyedTable, PartitionedTable
 
@@ -35,20 +36,30 @@ class LabelledClickTable:
         self._aside = KeyedTable(spark, f"{output}/unmatched_reports", _SET_ASIDE_SCHEMA, [REPORT_ID])
 
     def store(self, clicks: DataFrame) -> None:
-        """Add the clicks of the dates of arrival that the table lacks, with their logged labels."""
+        """Add the clicks that the table lacks, with their logged labels. Stored verdicts stay.
+
+        `clicks` may be the whole log or any part of it. A click ends up with as many copies as it has had in
+        any one call, and a stored date is rewritten only if `clicks` differ from it.
+        """
         added = {REPORT_ID: F.lit(None), REPORT_TIME: F.lit(None), _RECEIVED_DATE: date_of(RECEIVED_TIME)}
-        is_stored = F.col(_RECEIVED_DATE).cast("string").isin(self.storage.partitions())
-        self.storage.replace_partitions(clicks.withColumns(added).where(~is_stored), change="store")
+        offered, day = clicks.withColumns(added), F.col(_RECEIVED_DATE).cast("string")
+        stored_dates = self.storage.partitions()
+        rows = offered.where(~day.isin(stored_dates))
+        with scratch_scope(clicks.sparkSession):
+            if stored_dates and (dates := self._differing_dates(offered.where(day.isin(stored_dates)))):
+                rows = rows.unionByName(_completed(self.storage.read(dates), offered.where(day.isin(dates))))
+            self.storage.replace_partitions(rows, change="store")
 
     def merge(self, reports: DataFrame) -> None:
         """Apply the reports that hold a verdict. Those that match no click are kept for later merges."""
         arrived = reports.where(F.isnotnull(LABEL)).select(*_REPORT_COLUMNS, F.lit(False).alias("is_open"))
         verdicts = arrived.unionByName(self._aside.read().where("is_open"))
-        winners = Lookup.build(_winners(verdicts), [CLICK_ID])
-        found = Lookup.build(_reported_clicks(self.storage.read(), winners), [CLICK_ID])
-        # In this order a stop cannot close a report whose verdict has not been applied.
-        self._relabel(winners, found)
-        self._set_aside(verdicts, found)
+        with scratch_scope(reports.sparkSession):
+            winners = Lookup.build(_winners(verdicts), [CLICK_ID])
+            found = Lookup.build(_reported_clicks(self.storage.read(), winners), [CLICK_ID])
+            # In this order a stop cannot close a report whose verdict has not been applied.
+            self._relabel(winners, found)
+            self._set_aside(verdicts, found)
 
     def read(self) -> DataFrame:
         return self.storage.read().drop(_RECEIVED_DATE)
@@ -57,21 +68,17 @@ class LabelledClickTable:
         """The verdicts that named no stored click at the last merge, each once."""
         return self._aside.read().where("is_open").select(*_REPORT_COLUMNS)
 
+    def _differing_dates(self, offered: DataFrame) -> list[str]:
+        given = _fingerprints(offered)
+        stored = _fingerprints(self.storage.read(given))
+        return [day for day in given if given[day] != stored[day]]
+
     def _relabel(self, winners: Lookup, found: Lookup) -> None:
         stale_dates = {str(day) for (day,) in found.table.select("stale_on").dropna().distinct().collect()}
         logger.info("verdicts prevail on %d dates of %s", len(stale_dates), self.storage.path)
-        if not stale_dates:
-            return
-        winning = {
-            LABEL: F.col("winner.verdict"),
-            REPORT_ID: F.col(f"winner.report.{REPORT_ID}"),
-            REPORT_TIME: F.col(f"winner.report.{REPORT_TIME}"),
-        }
-        updates = {
-            name: F.when(_winner_prevails(), value).otherwise(F.col(name)) for name, value in winning.items()
-        }
-        stale = attach(self.storage.read(stale_dates), winners)
-        self.storage.replace_partitions(stale.withColumns(updates).drop("winner"), change="merge")
+        if stale_dates:
+            relabelled = _with_winning_label(attach(self.storage.read(stale_dates), winners))
+            self.storage.replace_partitions(relabelled, change="merge")
 
     def _set_aside(self, verdicts: DataFrame, found: Lookup) -> None:
         is_unmatched = F.isnull("is_stored")
@@ -80,15 +87,45 @@ class LabelledClickTable:
         self._aside.upsert(changed.select(*_REPORT_COLUMNS, is_unmatched.alias("is_open")), change)
 
 
+def _fingerprints(clicks: DataFrame) -> dict[str, list]:
+    """Per date of arrival: the number of rows and a checksum of their ids."""
+    totals = clicks.groupBy(_RECEIVED_DATE).agg(F.count("*"), F.try_sum(F.hash(CLICK_ID)))
+    return {str(day): fingerprint for day, *fingerprint in totals.collect()}
+
+
+def _completed(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The copies of each click from the side that has more of them, with the stored verdict if it has one."""
+    sides = stored.withColumn("lacking", F.lit(-1)).unionByName(offered.withColumn("lacking", F.lit(1)))
+    per_click = sides.groupBy(CLICK_ID).agg(F.sum("lacking").alias("lacking"), _winner())
+    grown = Lookup.build(per_click.where(F.col("lacking") > 0), [CLICK_ID])
+    unchanged = attach(stored, grown).where(F.isnull("lacking")).drop("winner")
+    return unchanged.unionByName(_with_winning_label(attach(offered, grown, how="inner"))).drop("lacking")
+
+
 def _precedence() -> Column:
     """A value that is greater for the report that wins. In a struct, null sorts lowest."""
     return F.struct(REPORT_TIME, REPORT_ID)
 
 
+def _winner() -> Column:
+    """The aggregate `winner`: the report that takes precedence, and its verdict."""
+    return F.max(F.struct(_precedence().alias("report"), F.col(LABEL).alias("verdict"))).alias("winner")
+
+
 def _winners(verdicts: DataFrame) -> DataFrame:
-    """The `winner` among each click's verdicts."""
-    ranked = F.struct(_precedence().alias("report"), F.col(LABEL).alias("verdict"))
-    return verdicts.where(F.isnotnull(CLICK_ID)).groupBy(CLICK_ID).agg(F.max(ranked).alias("winner"))
+    return verdicts.where(F.isnotnull(CLICK_ID)).groupBy(CLICK_ID).agg(_winner())
+
+
+def _with_winning_label(clicks: DataFrame) -> DataFrame:
+    """Clicks that have been given a `winner`, with its verdict and report wherever that prevails."""
+    winning = {
+        LABEL: F.col("winner.verdict"),
+        REPORT_ID: F.col(f"winner.report.{REPORT_ID}"),
+        REPORT_TIME: F.col(f"winner.report.{REPORT_TIME}"),
+    }
+    prevails = _winner_prevails()
+    updates = {name: F.when(prevails, value).otherwise(F.col(name)) for name, value in winning.items()}
+    return clicks.withColumns(updates).drop("winner")
 
 
 def _winner_prevails() -> Column:

@@ -65,9 +65,8 @@ class _VersionedTable:
             return parameter_table(self._spark, [], schema)
         return self._spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, change: str, partition_by: Sequence[str] = ()) -> None:
-        declared = rows.to(StructType.fromDDL(self._schema))
-        write_table(declared, self._folder(len(self.changes) + 1), partition_by)
+    def _commit(self, rows: DataFrame, change: str, version: int, partition_by: Sequence[str] = ()) -> None:
+        write_table(rows.to(StructType.fromDDL(self._schema)), self._folder(version), partition_by)
         self.changes.record(change)
 
 
@@ -101,7 +100,8 @@ class KeyedTable(_VersionedTable):
         version = len(self.changes) + 1
         kept = self._folders_at(version)
         stored = self._scan([folder for folder in self._folders_at(version - 1) if folder not in kept])
-        self._commit(self._merge(stored.unionByName(rows.withColumn(_VERSION, F.lit(version)))), change)
+        merged = self._merge(stored.unionByName(rows.withColumn(_VERSION, F.lit(version))))
+        self._commit(merged, change, version)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -146,7 +146,7 @@ class PartitionedTable(_VersionedTable):
 
     def replace_partitions(self, rows: DataFrame, change: str) -> None:
         """Replace the partitions that occur in `rows`, which may be derived from the current rows."""
-        self._commit(rows, change, [self._partition_by])
+        self._commit(rows, change, len(self.changes) + 1, [self._partition_by])
 
     def read(self, partitions: Container[str] | None = None) -> DataFrame:
         """The current rows of some of the `partitions`, or of all."""

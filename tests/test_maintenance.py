@@ -2,7 +2,12 @@ from datetime import date, datetime
 
 import pytest
 
-from installcast.jobs.deliveries import DailyFeatureTable, HourStatsTable, apply_deliveries
+from installcast.jobs.deliveries import (
+    DailyFeatureTable,
+    GrownDeliveryError,
+    HourStatsTable,
+    apply_deliveries,
+)
 from installcast.jobs.labels import LabelledClickTable
 from installcast.plans.maintenance import (
     DAILY_FEATURE_REFRESH_SQL,
@@ -20,7 +25,7 @@ DELIVERY_TABLES = {HourStatsTable: GROUP_STATS_UPSERT_SQL, DailyFeatureTable: DA
 @pytest.mark.parametrize("kind", DELIVERY_TABLES)
 def test_a_stopped_job_resumes_and_a_rerun_changes_nothing(spark, odd_tables, tmp_path, kind):
     clicks, expected = read_table(spark, odd_tables, "click_log"), run_sql(DELIVERY_TABLES[kind], odd_tables)
-    with stopped_at_commit(2):
+    with stopped_at_commit(entry="2025-01-04"):
         apply_deliveries(kind(spark, str(tmp_path)), clicks)
     assert kind(spark, str(tmp_path)).applied() == [date(2025, 1, 2), date(2025, 1, 3)]
 
@@ -37,7 +42,17 @@ def test_a_delivery_without_usable_clicks_is_still_recorded(spark, odd_tables, t
     assert (stored.applied(), stored.read().count()) == ([date(2025, 1, 1)], 0)
 
 
-def test_a_late_click_rewrites_its_own_date_and_no_other(spark, table, tmp_path):
+def test_a_grown_delivery_is_reported_and_later_ones_still_apply(spark, odd_tables, tmp_path, caplog):
+    clicks, stored = read_table(spark, odd_tables, "click_log"), HourStatsTable(spark, str(tmp_path))
+    apply_deliveries(stored, clicks.where("received_time < TIMESTAMP_NTZ'2025-01-03' AND click_id < 600"))
+    with pytest.raises(GrownDeliveryError, match=r": 2025-01-02 from \d+ to \d+$"):
+        apply_deliveries(stored, clicks)
+    assert len(stored.applied()) == 4
+    apply_deliveries(stored, clicks, on_growth="warn")
+    assert "2025-01-02 from" in caplog.text
+
+
+def test_a_late_click_rewrites_its_own_date_and_no_other(spark, table, tmp_path, route):
     schema, stored = "click_id int, ip int, click_time timestamp_ntz", DailyFeatureTable(spark, str(tmp_path))
     first, second, third = (date(2025, 1, day) for day in (1, 2, 3))
     stored.apply(table(schema, [(1, 7, datetime(2025, 1, 1, 9)), (2, 7, datetime(2025, 1, 2, 9))]), second)
@@ -76,6 +91,21 @@ def test_a_verdict_that_comes_before_its_click_is_applied_once_the_click_is_stor
     assert_same_rows(stored.unmatched(), still_unmatched)
 
 
+def test_the_rest_of_a_stored_day_is_added_and_earlier_verdicts_stay(spark, odd_tables, tmp_path, route):
+    stored = LabelledClickTable(spark, str(tmp_path))
+    clicks, reports = (read_table(spark, odd_tables, name) for name in ("click_log", "label_reports"))
+    stored.store(clicks.where("click_id < 600").distinct())
+    stored.merge(reports)
+    stored.store(clicks.where("click_id > 900"))
+    stored.store(clicks)
+    stored.merge(reports.limit(0))
+    assert_same_rows(stored.read().drop("report_time"), run_sql(LABEL_UPSERT_SQL, odd_tables))
+
+    dates = set(tmp_path.rglob("received_date=*"))
+    stored.store(clicks)
+    assert set(tmp_path.rglob("received_date=*")) == dates
+
+
 def test_a_merge_rewrites_only_the_dates_on_which_a_verdict_prevails(spark, table, odd_tables, tmp_path):
     stored, clicks = LabelledClickTable(spark, str(tmp_path)), read_table(spark, odd_tables, "click_log")
     stored.store(clicks)
