@@ -76,10 +76,7 @@ def balance(
         raise ValueError(f"unknown method {method!r}; choose from {list(BALANCING_METHODS)}")
     n_positive, n_negative = require_both_classes(rows, label)
     logger.info("balancing %d positive and %d negative rows: %s", n_positive, n_negative, method)
-    positives, negatives = of_class(rows, 1, label=label), of_class(rows, 0, label=label)
-    if method == "downsample":
-        negatives = sample_with_replacement(negatives, n_positive / n_negative, seed, unique_by)
-    else:
-        positives = sample_with_replacement(positives, n_negative / n_positive, seed, unique_by)
-    balanced = positives.unionByName(negatives)
+    kept, fraction = (1, n_positive / n_negative) if method == "downsample" else (0, n_negative / n_positive)
+    labelled = of_class(rows, 0, 1, label=label)
+    balanced = sample_with_replacement(labelled, fraction, seed, unique_by, exempt=F.col(label) == kept)
     return mix(balanced, seed) if mixed else balanced

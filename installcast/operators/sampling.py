@@ -35,25 +35,33 @@ _FEW_COPIES = 3
 
 
 def sample_with_replacement(
-    rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED, unique_by: Sequence[str] = ()
+    rows: DataFrame,
+    fraction: float,
+    seed: int = DEFAULT_SEED,
+    unique_by: Sequence[str] = (),
+    exempt: Column | None = None,
 ) -> DataFrame:
     """Draw each row independently Poisson(`fraction`) times. The fraction has no upper limit.
 
-    `unique_by` names columns that no two rows agree in, if there are any.
+    `unique_by` names columns that no two rows agree in, if there are any. Rows that meet `exempt`, which is
+    never null, are kept once instead; a small sample takes them along in the same scan.
     """
     if not 0 <= fraction < math.inf:
         raise ValueError(f"fraction must be finite and not negative, got {fraction}")
     if fraction <= _SMALL_FRACTION and not unique_by:
+        exempt = F.lit(False) if exempt is None else exempt
         hashed = rows.withColumn(_BITS, random_bits(rows.columns, seed))
-        drawing = _part_copies_by_counting(_candidates(hashed, fraction))
-    else:
-        drawing = _with_random_bits(rows, seed, unique_by)
+        drawing = _part_copies_by_counting(_candidates(hashed, fraction, exempt))
+        return _emit(drawing, F.when(exempt, 1).otherwise(poisson(_BITS, fraction)))
+    if exempt is not None:
+        drawn = sample_with_replacement(rows.where(~exempt), fraction, seed, unique_by)
+        return rows.where(exempt).unionByName(drawn)
+    drawing = _with_random_bits(rows, seed, unique_by)
     # Poisson counts add up, so a large mean is drawn in parts, which any task can take.
     n_parts = max(1, math.ceil(fraction / MAX_POISSON_MEAN))
     if n_parts > 1:
         drawing = _repeat(drawing, F.lit(n_parts))
-    copies = F.explode(F.array_repeat(F.lit(True), poisson(_BITS, fraction / n_parts)))
-    return drawing.withColumn("_copy", copies).drop(_BITS, "_copy")
+    return _emit(drawing, poisson(_BITS, fraction / n_parts))
 
 
 def shuffle(
@@ -76,6 +84,10 @@ def mix(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return dealt.sortWithinPartitions(F.rand(seed))
 
 
+def _emit(drawing: DataFrame, times: Column) -> DataFrame:
+    return drawing.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times))).drop(_BITS, "_copy")
+
+
 def _with_random_bits(rows: DataFrame, seed: int, unique_by: Sequence[str]) -> DataFrame:
     """Add random bits that are independent from row to row, also between exact copies."""
     hashed = rows.withColumn(_BITS, random_bits(unique_by or rows.columns, seed))
@@ -101,8 +113,8 @@ def _part_copies_by_counting(hashed: DataFrame) -> DataFrame:
     return _repeat(counted, F.col("_copies")).drop("_copies")
 
 
-def _candidates(hashed: DataFrame, fraction: float) -> DataFrame:
-    """All copies of every row of which any copy will be drawn, and not many other rows.
+def _candidates(hashed: DataFrame, fraction: float, exempt: Column) -> DataFrame:
+    """The exempt rows, all copies of every row of which any copy will be drawn, and not many others.
 
     A row can tell by itself what its first few copies draw. Only the rows with more copies than that
     are looked up, and only if one of those further copies may be drawn.
@@ -120,7 +132,7 @@ def _candidates(hashed: DataFrame, fraction: float) -> DataFrame:
     repeated = hashed.groupBy(_BITS).agg(F.count("*").alias("_copies")).where(later_copy_drawn)
     early_copy_drawn = any_of(is_drawn(F.lit(number)) for number in range(1, _FEW_COPIES + 1))
     marked = attach(hashed, Lookup.build(repeated, [_BITS]))
-    return marked.where(early_copy_drawn | F.isnotnull(n_copies)).drop("_copies")
+    return marked.where(exempt | early_copy_drawn | F.isnotnull(n_copies)).drop("_copies")
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:
