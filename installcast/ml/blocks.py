@@ -9,10 +9,9 @@ from installcast.ml.feature_set import CALENDAR_FEATURES, GROUP_STATS, RATE_FEAT
 from installcast.ml.learned_rates import LearnedRates
 from installcast.operators.cleaning import keep_complete
 from installcast.operators.group_stats import attach_group_stats
-from installcast.operators.scaling import apply_ranges, fit_ranges
+from installcast.operators.scaling import apply_ranges, fit_ranges, stage_with_ranges
 from installcast.operators.skew import HotKeys
 from installcast.schema import CLICK_TIME, CODES, IP
-from installcast.sources.scratch import stage
 
 
 def with_calendar(clicks: DataFrame) -> DataFrame:
@@ -44,5 +43,4 @@ def statistics_block(clicks: DataFrame, on_incomplete: str = "skip") -> DataFram
     `on_incomplete` is "skip" to drop the other clicks, or "error" to fail on the first.
     """
     complete = keep_complete(clicks, [*CODES, CLICK_TIME], on_incomplete)
-    measured = stage(with_group_features(complete), "unscaled-statistics")
-    return apply_ranges(measured, fit_ranges(measured, STATISTIC_FEATURES))
+    return apply_ranges(*stage_with_ranges(with_group_features(complete), STATISTIC_FEATURES))

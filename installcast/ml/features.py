@@ -7,7 +7,8 @@ The three blocks describe ever fewer rows:
 3. Clicks without an origin or one of the four rates are dropped. Group statistics are computed and
    scaled over the rest.
 
-The clicks are shuffled once, by origin. All else is aggregated first and looked up.
+The clicks are scanned three times, or five with a hot origin, and shuffled once, by origin. All else is
+aggregated first and looked up.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from installcast.concurrency import side_by_side
 from installcast.functions.columns import all_present, named, one_row_each
 from installcast.functions.timeparts import calendar_parts
-from installcast.ml.blocks import with_calendar, with_group_features
-from installcast.ml.feature_set import CALENDAR_FEATURES, FEATURES, RATE_FEATURES, STATISTIC_FEATURES
+from installcast.ml.blocks import with_group_features
+from installcast.ml.feature_set import FEATURES, RATE_FEATURES, STATISTIC_FEATURES
+from installcast.ml.first_pass import first_pass
 from installcast.ml.learned_rates import LearnedRates
 from installcast.operators.cleaning import keep_valid
-from installcast.operators.scaling import Range, apply_ranges, fit_ranges
+from installcast.operators.scaling import Range, apply_ranges, fit_ranges, stage_with_ranges
 from installcast.operators.skew import HotKeys, find_hot_keys
 from installcast.schema import CATEGORIES, CLICK_TIME, IP, LABEL
+from installcast.sources.published import published, publishing
 from installcast.sources.scratch import stage
 from installcast.sources.tables import parameter_table, write_parameters
 
@@ -47,28 +50,39 @@ class FeatureModel:
         measured = _measure(clicks, self.rates, find_hot_keys(clicks, [IP]), on_null_ip)
         return apply_ranges(_in_slot_order(measured, clicks.columns), self.ranges)
 
+    def accepted(self, clicks: DataFrame) -> DataFrame:
+        """The clicks that `transform` keeps, as they are."""
+        return self.rates.attach_to(clicks).where(_can_have_features()).drop(*RATE_FEATURES)
+
     def rejected(self, clicks: DataFrame) -> DataFrame:
         """The clicks that `transform` drops."""
-        rated = self.rates.attach_to(clicks)
-        return rated.where(~all_present(CLICK_TIME, IP, *RATE_FEATURES)).drop(*RATE_FEATURES)
+        return self.rates.attach_to(clicks).where(~_can_have_features()).drop(*RATE_FEATURES)
 
     def save(self, path: str) -> None:
-        """Store the model in the folders `rates` and `ranges` below `path`."""
+        """Publish the model below `path`. An earlier one serves until this one is complete."""
+        with publishing(self.rates.table.sparkSession, path) as folder:
+            self.write(folder)
+
+    def write(self, folder: str) -> None:
+        """Write the tables `rates` and `ranges` into a folder that nothing reads yet."""
+        spark = self.rates.table.sparkSession
         records = [(FEATURES.index(name), name, *fitted) for name, fitted in self.ranges.items()]
-        ranges = parameter_table(self.rates.table.sparkSession, records, _RANGES_SCHEMA)
-        self.rates.save(path)
-        write_parameters(ranges, f"{path}/ranges")
+        ranges = parameter_table(spark, records, _RANGES_SCHEMA)
+        side_by_side(
+            spark, lambda: self.rates.save(folder), lambda: write_parameters(ranges, f"{folder}/ranges")
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
-        stored = read_ranges(spark, path).collect()
+        folder = published(spark, path)
+        stored = read_ranges(spark, folder).collect()
         ranges = {row.feature: Range(row.n_rows, row.min_value, row.max_value) for row in stored}
-        return cls(LearnedRates.load(spark, path), ranges)
+        return cls(LearnedRates.load(spark, folder), ranges)
 
 
 def read_ranges(spark: SparkSession, path: str) -> DataFrame:
     """The range of each scaled slot of a stored model."""
-    return spark.read.schema(_RANGES_SCHEMA).parquet(f"{path}/ranges")
+    return spark.read.schema(_RANGES_SCHEMA).parquet(f"{published(spark, path)}/ranges")
 
 
 def fit_features(clicks: DataFrame, on_null_ip: str = "skip") -> FeatureModel:
@@ -86,8 +100,9 @@ def build_features(
     through the shuffle and is stored.
     """
     rates, calendar_ranges, measured = _learn_and_measure(clicks, on_null_ip)
-    unscaled = stage(_in_slot_order(measured, clicks.columns if keep is None else keep), "unscaled-features")
-    model = FeatureModel(rates, calendar_ranges | fit_ranges(unscaled, STATISTIC_FEATURES))
+    in_order = _in_slot_order(measured, clicks.columns if keep is None else keep)
+    unscaled, statistic_ranges = stage_with_ranges(in_order, STATISTIC_FEATURES)
+    model = FeatureModel(rates, calendar_ranges | statistic_ranges)
     return model, apply_ranges(unscaled, model.ranges)
 
 
@@ -126,13 +141,7 @@ def _learn_and_measure(
     clicks: DataFrame, on_null_ip: str
 ) -> tuple[LearnedRates, dict[str, Range], DataFrame]:
     """The rates and calendar ranges of the clicks, and the result of `_measure` under those rates."""
-    rates, calendar_ranges, hot_origins = side_by_side(
-        clicks.sparkSession,
-        lambda: LearnedRates.fit(clicks.where(F.isnotnull(CLICK_TIME))),
-        lambda: fit_ranges(with_calendar(clicks), CALENDAR_FEATURES),
-        lambda: find_hot_keys(clicks, [IP]),
-    )
-    has_rates = rates.covers_own_click() if rates.fit_broadcast else None
+    rates, has_rates, calendar_ranges, hot_origins = first_pass(clicks)
     if has_rates is None:
         return rates, calendar_ranges, _measure(clicks, rates, hot_origins, on_null_ip)
     # Attached last, the rates stay out of the shuffle and the sorts.
@@ -148,6 +157,10 @@ def _measure(clicks: DataFrame, rates: LearnedRates, hot_origins: HotKeys, on_nu
     return with_group_features(usable, hot_origins)
 
 
+def _can_have_features() -> Column:
+    return all_present(CLICK_TIME, IP, *RATE_FEATURES)
+
+
 def _usable(clicks: DataFrame, has_rates: Column, on_null_ip: str) -> DataFrame:
     eligible = F.isnotnull(CLICK_TIME) & has_rates
     # A missing origin is an error only in a click that nothing else would drop.

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from installcast.functions.columns import all_of, all_present
 from installcast.operators.lookup import attach
-from installcast.operators.rates import rate_lookups, rate_table
+from installcast.operators.rates import rate_lookups, rate_table, rates_size
 from installcast.schema import CATEGORIES
-from installcast.sources.scratch import stage
+from installcast.sources.scratch import stage_measured
 from installcast.sources.tables import write_table
 
 # The most codes that are spelled out in a condition.
@@ -17,13 +17,16 @@ _MAX_LISTED_CODES = 1000
 class LearnedRates:
     """A stored table of the `rate` per `key_name` and `code`, ready to be looked up."""
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, n_bytes: int | None = None):
         self.table = table
-        self._lookups = rate_lookups(table)
+        n_bytes = table.agg(rates_size(table)).first()[0] if n_bytes is None else n_bytes
+        self._lookups = rate_lookups(table, n_bytes)
 
     @classmethod
     def fit(cls, clicks: DataFrame) -> "LearnedRates":
-        return cls(stage(rate_table(clicks).select("key_name", "code", "rate"), "rates"))
+        rates = rate_table(clicks).select("key_name", "code", "rate")
+        stored, [n_bytes] = stage_measured(rates, "rates", rates_size(rates))
+        return cls(stored, n_bytes)
 
     def save(self, path: str) -> None:
         """Store the rates in the folder `rates` below `path`."""

@@ -8,6 +8,7 @@ from installcast.ml.feature_set import RATE_FEATURES, slots_of
 from installcast.ml.learned_rates import LearnedRates
 from installcast.ml.logistic import LogisticModel
 from installcast.operators.metrics import DEFAULT_THRESHOLD
+from installcast.sources.published import published, publishing
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,13 @@ class RateModel:
         return self.classifier.score(self.rates.attach_to(clicks), threshold).drop(*RATE_FEATURES)
 
     def save(self, path: str) -> None:
-        """Store the model in the folders `rates` and `weights` below `path`."""
-        self.rates.save(path)
-        self.classifier.save(self.rates.table.sparkSession, path)
+        """Publish rates and weights together below `path`. An earlier model serves until then."""
+        spark = self.rates.table.sparkSession
+        with publishing(spark, path) as folder:
+            self.rates.save(folder)
+            self.classifier.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RateModel":
-        return cls(LearnedRates.load(spark, path), LogisticModel.load(spark, path))
+        folder = published(spark, path)
+        return cls(LearnedRates.load(spark, folder), LogisticModel.load(spark, folder))

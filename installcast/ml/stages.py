@@ -1,6 +1,7 @@
 """The operators as MLlib stages, which nest in a `Pipeline` with MLlib's own and are saved with it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
@@ -31,6 +32,11 @@ def _to_names(value: str | Sequence[str]) -> list[str]:
     return TypeConverters.toListString(as_names(value))
 
 
+def _to_entries(entries: Sequence[GroupStats | Mapping]) -> list[dict]:
+    """Checked entries as plain dictionaries, which MLlib can save."""
+    return [asdict(entry if isinstance(entry, GroupStats) else GroupStats(**entry)) for entry in entries]
+
+
 class _SavedStage(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
     """A stage that is fully described by its parameters."""
 
@@ -111,6 +117,32 @@ class GroupStatistics(_GroupedStage):
         return attach_group_stats(dataset, [self._spec()], self.getOrDefault(self.colocateBy))
 
 
+class GroupStatisticsBlock(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Appends the statistics of any list of `entries`, each a `GroupStats` or a dictionary of its fields.
+
+    An entry gives what it would give alone. But those whose keys include `colocateBy` share one shuffle,
+    and the others one scan per type of column. An unknown statistic is refused as soon as it is set.
+    """
+
+    entries = Param(Params._dummy(), "entries", "prefix, column, keys and statistics of each", _to_entries)
+    colocateBy = _GroupedStage.colocateBy
+
+    @keyword_only
+    def __init__(self, *, entries=None, colocateBy=None):
+        super().__init__()
+        self._setDefault(entries=[], colocateBy=[])
+        self._set(**self._input_kwargs)
+
+    def getOutputCols(self) -> list[str]:
+        return [name for spec in self._specs() for name in spec.outputs]
+
+    def _specs(self) -> list[GroupStats]:
+        return [GroupStats(**entry) for entry in self.getOrDefault(self.entries)]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return attach_group_stats(dataset, self._specs(), self.getOrDefault(self.colocateBy))
+
+
 class _FeaturizerParams(HasOutputCol, HasHandleInvalid):
     def __init__(self):
         super().__init__()
@@ -152,7 +184,7 @@ class ClickFeaturizerModel(Model, _FeaturizerParams, MLReadable, MLWritable):
 class _FeaturizerWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.fitted.save(path)
+        self.instance.fitted.write(path)
 
 
 class _FeaturizerReader(DefaultParamsReader):

@@ -53,10 +53,6 @@ def size_in_bytes(schema: T.StructType, counts: Column | None = None) -> Column:
     return F.zeroifnull(F.sum(width if counts is None else F.when(counts, width)))
 
 
-def measure_bytes(table: DataFrame) -> int:
-    return table.agg(size_in_bytes(table.schema)).first()[0]
-
-
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Append the values of each lookup to `rows`, which are never multiplied.
 

@@ -5,14 +5,14 @@ The two steps are separate, so that rates learned from labelled clicks can serve
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from installcast.functions.columns import all_present
 from installcast.functions.rates import SATURATION, confidence, label_counts, weighted_rate
 from installcast.functions.timeparts import date_of
 from installcast.operators.group_stats import GroupStats, attach_group_stats
-from installcast.operators.lookup import Lookup, measure_bytes
+from installcast.operators.lookup import Lookup, size_in_bytes
 from installcast.schema import CATEGORIES, CLICK_DATE, CLICK_TIME, LABEL
 
 
@@ -41,9 +41,13 @@ def rate_table(
     return with_rate(counts, saturation)
 
 
-def rate_lookups(rates: DataFrame, keys: Sequence[str] = CATEGORIES) -> list[Lookup]:
-    """A stored rate table as one lookup per key, for `lookup.attach`."""
-    n_bytes = measure_bytes(rates.select("code", "rate"))
+def rates_size(rates: DataFrame) -> Column:
+    """An aggregate of the memory that the lookups of a rate table take together."""
+    return size_in_bytes(rates.select("code", "rate").schema, F.isnotnull("code"))
+
+
+def rate_lookups(rates: DataFrame, n_bytes: int, keys: Sequence[str] = CATEGORIES) -> list[Lookup]:
+    """A stored rate table of a known `rates_size` as one lookup per key, for `lookup.attach`."""
     lookups = []
     for key in keys:
         table = rates.where(F.col("key_name") == key).select("code", "rate").toDF(key, rate_column(key))

@@ -1,13 +1,14 @@
 """Min-max scaling, with fitting and applying as separate steps."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, SupportsFloat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from installcast.functions.columns import is_number
 from installcast.operators.cleaning import nan_as_null
+from installcast.sources.scratch import stage_measured
 
 
 class Range(NamedTuple):
@@ -17,6 +18,10 @@ class Range(NamedTuple):
     min_value: float | None
     max_value: float | None
 
+    @classmethod
+    def of(cls, n_rows: int, low: SupportsFloat | None, high: SupportsFloat | None) -> "Range":
+        return cls(n_rows, float(low), float(high)) if n_rows else cls(0, None, None)
+
     def scale(self, value: Column) -> Column:
         """`(x - min) / (max - min)` in double precision, or 0.5 if the column was constant."""
         if self.min_value is None:
@@ -28,12 +33,21 @@ class Range(NamedTuple):
 
 def fit_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     """Learn the range of each column in one pass, ignoring null and NaN."""
-    extremes = [F.struct(F.count(column), F.min(column), F.max(column)) for column in map(F.col, columns)]
-    fitted = nan_as_null(rows, columns).agg(*extremes).first()
-    return {
-        name: Range(n_rows, float(low), float(high)) if n_rows else Range(0, None, None)
-        for name, (n_rows, low, high) in zip(columns, fitted, strict=True)
-    }
+    return _as_ranges(columns, nan_as_null(rows, columns).agg(*_extremes(columns)).first())
+
+
+def stage_with_ranges(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Range]]:
+    """Compute rows once, and learn the ranges of columns without NaN while they are written."""
+    staged, extremes = stage_measured(rows, "unscaled", *_extremes(columns))
+    return staged, _as_ranges(columns, extremes)
+
+
+def _extremes(columns: Sequence[str]) -> list[Column]:
+    return [aggregate(name) for name in columns for aggregate in (F.count, F.min, F.max)]
+
+
+def _as_ranges(columns: Sequence[str], extremes: Sequence) -> dict[str, Range]:
+    return {name: Range.of(*extremes[3 * place : 3 * place + 3]) for place, name in enumerate(columns)}
 
 
 def apply_ranges(rows: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from installcast import settings
@@ -42,6 +42,19 @@ class HotKeys:
         return F.when(self.is_hot(), by_key.cast("map<bigint, int>")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
+def probed_hash(spark: SparkSession, keys: Sequence[str]) -> Column:
+    """The hash of the keys in the few rows that serve as a probe, and null in the others."""
+    return F.when(F.rand(0) < _PROBE_HITS / settings.hot_key_rows(spark), F.xxhash64(*keys))
+
+
+def hot_among(hits: DataFrame, keys: Sequence[str], n_probed: int) -> HotKeys:
+    """`find_hot_keys` for a job that has taken the `count` of each `probed_hash` in a scan of its own."""
+    spark = hits.sparkSession
+    fewest = max(min(settings.hot_key_rows(spark), _PROBE_HITS), n_probed / settings.slice_count(spark))
+    sizes = sorted(hits.where(F.col("count") >= fewest).collect(), key=lambda row: -row["count"])
+    return HotKeys(tuple(keys), {key: n / n_probed for key, n in sizes})
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with more than a fair share of the rows; there are at most `settings.slice_count`.
 

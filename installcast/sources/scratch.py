@@ -50,7 +50,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate results of the enclosed work at its end. No DataFrame on them may outlive it."""
+    """Remove the intermediate results of the enclosed work at its end. Nothing may read them later."""
     with temporary_folder(spark, _own_folder(spark, shared_root(spark)), "scope") as folder:
         token = _scope.set(folder)
         try:
