@@ -3,11 +3,12 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from installcast.jobs import deliveries, explore, export, ingest, labels, train
+from installcast.jobs import deliveries, explore, export, ingest, labels, retrain, train
 from installcast.ml.logistic import DEFAULT_FIT, FitOptions
 from installcast.ml.rate_model import RateModel
 from installcast.operators import metrics
@@ -90,10 +91,22 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score clicks with a stored model, and show how many of them could be scored."""
-    scores = train.score_clicks(_read_clicks(spark, args), args.model, args.output, args.threshold)
+    scores = train.score_files(spark, args.model, args.input, args.output, args.format, args.threshold)
     scores.groupBy("scored", PREDICTION).count().orderBy(PREDICTION).show()
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store catalogued weights as a model, with the rates and ranges of a click log."""
+    catalog = spark.read.parquet(args.catalog)
+    train.publish_catalogued(_read_clicks(spark, args), catalog, args.name, args.output)
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a Parquet log with its verdicts, and replace the stored model if the new one predicts better."""
+    log, reports = spark.read.parquet(args.input), spark.read.parquet(args.reports)
+    retrain.retrain(log, reports, args.output, args.hold_out_from).show()
+
+
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the metrics of a Parquet table of labels and probabilities."""
     scores = metrics.outcomes(spark.read.parquet(args.input), args.by)
@@ -104,11 +117,11 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the daily deliveries in a Parquet log that a stored table has not had yet."""
     table = _DELIVERY_TABLES[args.table](spark, args.output)
-    deliveries.apply_deliveries(table, spark.read.parquet(args.input))
+    deliveries.apply_deliveries(table, spark.read.parquet(args.input), args.on_growth)
 
 
 def _merge_labels(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the new days of a Parquet log to the stored click table, and merge verdicts into it."""
+    """Add the new clicks of a Parquet log to the stored click table, and merge verdicts into it."""
     log = spark.read.parquet(args.input)
     table = labels.LabelledClickTable(spark, args.output, log.schema.toDDL())
     table.store(log)
@@ -176,11 +189,25 @@ def build_parser() -> argparse.ArgumentParser:
     _add_training_options(command("train", _train, "csv"))
     _add_scoring_options(command("score", _score, "parquet"))
 
+    adopt = command("adopt", _adopt, "parquet")
+    adopt.add_argument("--catalog", required=True, help="a Parquet table of model_name, slot and weight")
+    adopt.add_argument("--name", required=True, help="the model_name to take")
+
+    retraining = command("retrain", _retrain)
+    retraining.add_argument("--reports", required=True, help="the verdicts")
+    retraining.add_argument(
+        "--hold-out-from", type=datetime.fromisoformat, required=True, help="a date or time in UTC"
+    )
+
     evaluate = command("evaluate", _evaluate)
     evaluate.add_argument("--by", nargs="*", default=[], help="columns to report separately by")
     _add_threshold(evaluate)
 
-    command("refresh", _refresh).add_argument("--table", choices=list(_DELIVERY_TABLES), required=True)
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("--table", choices=list(_DELIVERY_TABLES), required=True)
+    refresh.add_argument(
+        "--on-growth", choices=deliveries.GROWTH_POLICIES, default="error", help="if an applied day has grown"
+    )
     command("merge-labels", _merge_labels).add_argument("--reports", required=True, help="the verdicts")
     command("query", _query).add_argument(
         "--name", choices=sorted(find_queries()), required=True, metavar="NAME", help="one of %(choices)s"

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from installcast.concurrency import side_by_side
-from installcast.jobs.ingest import read_clicks
+from installcast.jobs.ingest import LoadedExports, read_clicks
 from installcast.operators import profiling
 from installcast.schema import NUMERIC_COLUMNS
-from installcast.sources.tables import write_table
+from installcast.sources.scratch import scratch_scope
+from installcast.sources.tables import write_parameters, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -21,11 +22,28 @@ PREVIEW_ROWS = 5
 
 
 def explore_files(spark: SparkSession, input_path: str, output: str, input_format: str = "csv") -> DataFrame:
-    """Log the column types and first rows of the clicks, and write their profile to `<output>/profile`."""
-    clicks = read_clicks(spark, input_path, output, input_format)
-    preview = "\n".join(", ".join(map(str, row)) for row in clicks.take(PREVIEW_ROWS))
-    logger.info("columns and first rows:\n%s\n%s", ", ".join(map(" ".join, clicks.dtypes)), preview)
-    return write_table(profile_clicks(clicks), f"{output}/profile")
+    """Write the clicks' profile to `<output>/profile` and return it.
+
+    Their first rows and column types are logged and stored in `preview`. For CSV exports, `bad_lines`
+    counts by reason what was left out.
+    """
+    with scratch_scope(spark):
+        clicks = read_clicks(spark, input_path, output, input_format)
+        writes = [
+            lambda: write_table(profile_clicks(clicks), f"{output}/profile"),
+            lambda: _preview(clicks, f"{output}/preview"),
+        ]
+        if input_format == "csv":
+            bad_lines = LoadedExports.at(spark, output).bad_line_counts
+            writes.append(lambda: write_table(bad_lines, f"{output}/bad_lines"))
+        return side_by_side(spark, *writes)[0]
+
+
+def _preview(clicks: DataFrame, path: str) -> None:
+    first_rows = clicks.limit(PREVIEW_ROWS).toArrow()
+    write_parameters(clicks.sparkSession.createDataFrame(first_rows, clicks.schema), path)
+    shown = "\n".join(", ".join(map(str, row.values())) for row in first_rows.to_pylist())
+    logger.info("columns and first rows:\n%s\n%s", ", ".join(map(" ".join, clicks.dtypes)), shown)
 
 
 def profile_clicks(clicks: DataFrame) -> DataFrame:

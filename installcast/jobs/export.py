@@ -12,7 +12,7 @@ from installcast.operators.sampling import DEFAULT_SEED
 from installcast.operators.sketches import daily_reach_sketches
 from installcast.operators.vectors import pack, unpack
 from installcast.schema import CLICK_TIME, IP
-from installcast.sources.scratch import stage
+from installcast.sources.scratch import scratch_scope, stage
 from installcast.sources.tables import write_table
 
 
@@ -28,8 +28,9 @@ def export_features(
     spark: SparkSession, input_path: str, output: str, on_null_ip: str = "skip", input_format: str = "parquet"
 ) -> DataFrame:
     """Store every usable click at `input_path` with its features. `on_null_ip` is "skip" or "error"."""
-    _, rows = build_features(read_clicks(spark, input_path, output, input_format), on_null_ip)
-    return write_features(rows, output)
+    with scratch_scope(spark):
+        _, rows = build_features(read_clicks(spark, input_path, output, input_format), on_null_ip)
+        return write_features(rows, output)
 
 
 def balanced_sample(clicks: DataFrame, method: str, seed: int) -> DataFrame:

@@ -46,6 +46,11 @@ class LoadedExports:
         """The `file_name`, raw `line` and `reason` of every bad line."""
         return self.table.where(F.col(PARTITION_COLUMN) == "quarantine").select("file_name", "line", "reason")
 
+    @property
+    def bad_line_counts(self) -> DataFrame:
+        """The `n_lines` of each `reason` that occurs."""
+        return self.quarantine.groupBy("reason").agg(F.count("*").alias("n_lines"))
+
 
 def loaded_path(output: str) -> str:
     return f"{output}/loaded"
@@ -69,10 +74,13 @@ def load_exports(spark: SparkSession, input_path: str, output: str) -> LoadedExp
     return LoadedExports(write_table(rows, loaded_path(output), partition_by=[PARTITION_COLUMN]))
 
 
-def read_clicks(spark: SparkSession, input_path: str, output: str, input_format: str) -> DataFrame:
+def read_clicks(
+    spark: SparkSession, input_path: str, output: str, input_format: str, with_file_name: bool = False
+) -> DataFrame:
     """The clicks that a job is to work on, from any of the `INPUT_FORMATS`.
 
-    CSV exports are first loaded into `<output>/loaded`, and the number of bad lines is logged.
+    CSV exports are first loaded into `<output>/loaded`, and the number of bad lines is logged. Their clicks
+    keep their `file_name` if `with_file_name` is set.
     """
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"unknown format {input_format!r}; choose from {list(INPUT_FORMATS)}")
@@ -82,8 +90,8 @@ def read_clicks(spark: SparkSession, input_path: str, output: str, input_format:
         # Jobs read their clicks several times, and Parquet is far cheaper to read than CSV.
         return stage(read_inferred_csv(spark, input_path), "clicks")
     loaded = load_exports(spark, input_path, output)
-    if reasons := dict(loaded.quarantine.groupBy("reason").count().collect()):
+    if reasons := dict(loaded.bad_line_counts.collect()):
         logger.warning("left out %d bad lines of %s: %s", sum(reasons.values()), input_path, reasons)
         if loaded.clicks.isEmpty():
             logger.warning("no line has the fields %s; other CSV files need the format inferred-csv", HEADER)
-    return loaded.clicks.drop("file_name")
+    return loaded.clicks if with_file_name else loaded.clicks.drop("file_name")

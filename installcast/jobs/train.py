@@ -8,15 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from installcast.concurrency import side_by_side
+from installcast.functions.columns import named
 from installcast.jobs.export import balanced_sample, write_features
 from installcast.jobs.ingest import read_clicks
 from installcast.ml.click_model import ClickModel
 from installcast.ml.feature_set import FEATURES
-from installcast.ml.features import build_features
+from installcast.ml.features import FeatureModel, build_features
 from installcast.ml.logistic import DEFAULT_FIT, FitOptions, fit_logistic
 from installcast.operators.metrics import DEFAULT_THRESHOLD, label_report, outcomes
 from installcast.operators.sampling import DEFAULT_SEED
 from installcast.schema import CLICK_ID, CLICK_TIME, CODES, LABEL, PREDICTION, PROBABILITY
+from installcast.sources.scratch import scratch_scope
 from installcast.sources.tables import write_table
 
 
@@ -42,20 +44,27 @@ def train(clicks: DataFrame, output: str, options: TrainingOptions) -> DataFrame
     The report is measured on the training rows, whose rates contain their own labels, so it flatters
     the model. `experiments.score_holdout` shows what to expect of new clicks.
     """
-    if options.balancing:
-        clicks = balanced_sample(clicks, options.balancing, options.seed)
-    keep = clicks.columns if options.store_features else [LABEL]
-    features, rows = build_features(clicks, options.on_null_ip, keep)
+    with scratch_scope(clicks.sparkSession):
+        if options.balancing:
+            clicks = balanced_sample(clicks, options.balancing, options.seed)
+        keep = clicks.columns if options.store_features else [LABEL]
+        features, rows = build_features(clicks, options.on_null_ip, keep)
+        steps = [lambda: _fit_and_report(features, rows, output, options)]
+        if options.store_features:
+            steps.append(lambda: write_features(rows, output))
+        return side_by_side(clicks.sparkSession, *steps)[0]
+
+
+def _fit_and_report(
+    features: FeatureModel, rows: DataFrame, output: str, options: TrainingOptions
+) -> DataFrame:
     classifier = fit_logistic(rows, FEATURES, options.fit)
-
     scores = outcomes(classifier.score(rows))
-    writes = [
+    report, _ = side_by_side(
+        rows.sparkSession,
         lambda: write_table(label_report(scores, threshold=options.threshold), f"{output}/report"),
         lambda: ClickModel(features, classifier).save(model_path(output)),
-    ]
-    if options.store_features:
-        writes.append(lambda: write_features(rows, output))
-    report, *_ = side_by_side(clicks.sparkSession, *writes)
+    )
     return report
 
 
@@ -68,14 +77,42 @@ def train_on_files(
 
 def publish_model(clicks: DataFrame, output: str, options: FitOptions = DEFAULT_FIT) -> str:
     """Fit on the clicks as they are and store the model, without a report. Returns the model's path."""
-    ClickModel.fit(clicks, options).save(model_path(output))
+    with scratch_scope(clicks.sparkSession):
+        ClickModel.fit(clicks, options).save(model_path(output))
+    return model_path(output)
+
+
+def publish_catalogued(log: DataFrame, catalog: DataFrame, name: str, output: str) -> str:
+    """Store the catalogued weights `name` with the rates and ranges of a log. Returns the model's path."""
+    with scratch_scope(log.sparkSession):
+        ClickModel.from_catalog(log, catalog, name).save(model_path(output))
     return model_path(output)
 
 
 def score_clicks(
     clicks: DataFrame, model: str, output: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Score clicks from the model stored at the path `model` alone. Every click gets a row."""
-    stored = ClickModel.load(clicks.sparkSession, model)
-    scores = stored.score_all(clicks.select(CLICK_ID, *CODES, CLICK_TIME), threshold)
-    return write_table(scores.select(CLICK_ID, "scored", PROBABILITY, PREDICTION), f"{output}/scores")
+    """Score clicks from the model stored at the path `model` alone. Every click gets a row.
+
+    A row names its click by `click_id`. Clicks without that column keep all their columns instead.
+    """
+    results = ["scored", PROBABILITY, PREDICTION]
+    has_id = CLICK_ID in clicks.columns
+    needed = clicks.select(CLICK_ID, *CODES, CLICK_TIME) if has_id else clicks.drop(*results)
+    with scratch_scope(clicks.sparkSession):
+        scores = ClickModel.load(clicks.sparkSession, model).score_all(needed, threshold)
+        carried = [CLICK_ID] if has_id else needed.columns
+        return write_table(scores.select(*map(named, carried), *results), f"{output}/scores")
+
+
+def score_files(
+    spark: SparkSession,
+    model: str,
+    input_path: str,
+    output: str,
+    input_format: str = "csv",
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """`score_clicks` on the clicks at `input_path`. The good lines of CSV exports keep their `file_name`."""
+    clicks = read_clicks(spark, input_path, output, input_format, with_file_name=True)
+    return score_clicks(clicks, model, output, threshold)

@@ -1,6 +1,6 @@
 """Queries that build the click features, block by block and as a whole."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from installcast.ml.blocks import calendar_block, statistics_block, with_group_f
 from installcast.ml.diagnostics import compare_features, profile_by_label
 from installcast.ml.feature_set import CALENDAR_FEATURES, FEATURES, RATE_FEATURES, STATISTIC_FEATURES
 from installcast.ml.features import audit_drops, build_features, feature_rows, fit_features, read_ranges
-from installcast.ml.stages import CalendarParts, GroupStatistics, WeightedRate
+from installcast.ml.stages import CalendarParts, GroupStatistics, GroupStatisticsBlock, WeightedRate
 from installcast.operators.group_stats import GroupStats, attach_group_stats
 from installcast.operators.vectors import unpack
 from installcast.plans.rates import LABEL_COUNTS_SQL, WEIGHTED_RATE_SQL, rated_clicks_sql
@@ -176,12 +176,17 @@ def new_click_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(CLICK_ID, *(F.col(name).cast("double") for name in FEATURES))
 
 
-NEW_CLICK_FEATURES_SQL = f"""
-WITH {UNSCALED_LOG_SQL},
-     arrived AS (SELECT *, {CALENDAR_PARTS_SQL} FROM new_clicks WHERE click_time IS NOT NULL)
-SELECT click_id, {SCALED_FEATURES_SQL}
-FROM (SELECT *, {GROUP_STATISTICS_SQL} FROM ({rated_clicks_sql("arrived", "timed")}) WHERE {_USABLE_SQL})
-"""
+def served_features_sql(clicks: str) -> str:
+    """DuckDB SQL for the features of the rows of `clicks` under the rates and ranges of the log."""
+    return f"""
+    WITH {UNSCALED_LOG_SQL},
+         arrived AS (SELECT *, {CALENDAR_PARTS_SQL} FROM {clicks} WHERE click_time IS NOT NULL)
+    SELECT click_id, {SCALED_FEATURES_SQL}
+    FROM (SELECT *, {GROUP_STATISTICS_SQL} FROM ({rated_clicks_sql("arrived", "timed")}) WHERE {_USABLE_SQL})
+    """
+
+
+NEW_CLICK_FEATURES_SQL = served_features_sql("new_clicks")
 
 
 def composed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +224,42 @@ SELECT click_id, {", ".join(_scaled_sql(name, "unscaled") for name in _COMPOSED)
 """
 
 
+def custom_stats_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click with a list of group statistics of one's own, from a pipeline that was saved and loaded.
+
+    Four of the six groupings include the origin, and share one shuffle.
+    """
+    entries = [
+        GroupStats("ip_click", CLICK_ID, "ip", ("count", "distinct")),
+        GroupStats("handset_label", LABEL, ("ip", "device", "os"), ("sum", "mean")),
+        GroupStats("ip_hour_app", "app", ("ip", "dt_day", "dt_hour"), ("count", "distinct")),
+        GroupStats("ip_channel_minute", "dt_minute", ("ip", "channel"), ("mean", "var")),
+        GroupStats("app_ip", "ip", "app", "nunique"),
+        GroupStats("channel_hour_ip", "ip", ("channel", "dt_day", "dt_hour"), ("count", "distinct")),
+    ]
+    block = GroupStatisticsBlock(entries=entries, colocateBy="ip")
+    clicks, path = read_table(spark, tables_dir, "click_log"), scratch_path(spark, "pipeline")
+    Pipeline(stages=[CalendarParts(inputCol=CLICK_TIME), block]).fit(clicks).save(path)
+    return PipelineModel.load(path).transform(clicks).select(CLICK_ID, *block.getOutputCols())
+
+
+CUSTOM_STATS_BLOCK_SQL = f"""
+SELECT click_id,
+       {_per_group_sql("count(click_id)", "ip")} AS ip_click_count,
+       {_per_group_sql("count(DISTINCT click_id)", "ip")} AS ip_click_distinct,
+       {_per_group_sql("sum(is_attributed)", "ip, device, os")}::BIGINT AS handset_label_sum,
+       {_per_group_sql("avg(is_attributed)", "ip, device, os")} AS handset_label_mean,
+       {_per_group_sql("count(app)", "ip, dt_day, dt_hour")} AS ip_hour_app_count,
+       {_per_group_sql("count(DISTINCT app)", "ip, dt_day, dt_hour")} AS ip_hour_app_distinct,
+       {_per_group_sql("avg(dt_minute)", "ip, channel")} AS ip_channel_minute_mean,
+       {_per_group_sql("var_samp(dt_minute)", "ip, channel")} AS ip_channel_minute_var,
+       {_per_group_sql("count(DISTINCT ip)", "app")} AS app_ip_nunique,
+       {_per_group_sql("count(ip)", "channel, dt_day, dt_hour")} AS channel_hour_ip_count,
+       {_per_group_sql("count(DISTINCT ip)", "channel, dt_day, dt_hour")} AS channel_hour_ip_distinct
+FROM (SELECT *, {CALENDAR_PARTS_SQL} FROM click_log)
+"""
+
+
 def feature_profile_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A summary of each feature per class, to see which ones tell installs from other clicks."""
     return profile_by_label(feature_rows(read_table(spark, tables_dir, "click_log")), FEATURES)

@@ -55,7 +55,7 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_its_values(table):
     assert [row.n_values for row in found] == [2, 2, 2, 2, 2, 2, 0]
 
 
-def test_exploring_profiles_the_good_rows_and_logs_a_preview(spark, tmp_path, caplog):
+def test_exploring_profiles_the_good_rows_and_keeps_a_preview(spark, tmp_path, caplog):
     lines = [HEADER, "1,5,0,1,1,2024-01-01 00:00:00,0", "2,5,,1,1,,0", "3,4,0,1,1,,1", "10,6,0,1,1,,", "junk"]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     with caplog.at_level(logging.INFO, "installcast"):
@@ -66,3 +66,7 @@ def test_exploring_profiles_the_good_rows_and_logs_a_preview(spark, tmp_path, ca
     assert [found["histogram", "ip", str(place)] for place in range(10)] == [1, 1, 1, 0, 0, 0, 0, 0, 0, 1]
     assert (found["cardinality", "device", "distinct"], found["top", "app", "5"]) == (2, 2)
     assert "left out 1 bad lines" in caplog.text and "click_time timestamp_ntz" in caplog.text
+    preview = spark.read.parquet(f"{tmp_path}/out/preview")
+    assert sorted(row[:3] for row in preview.collect()) == [(1, 5, 0), (2, 5, None), (3, 4, 0), (10, 6, 0)]
+    assert ("click_time", "timestamp_ntz") in preview.dtypes and "10, 6, 0, 1, 1, None, None" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/out/bad_lines").collect() == [("bad_width", 1)]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from installcast import settings
+from installcast.ml.features import build_features
 from installcast.ml.logistic import LogisticModel
 from installcast.operators.metrics import outcomes
 from installcast.operators.sampling import sample_with_replacement
@@ -31,6 +32,24 @@ def test_all_18_statistics_cost_one_shuffle_of_the_clicks(spark, small_tables, p
     assert "is_attributed" not in plan and "received_time" not in plan
 
 
+def test_a_custom_block_of_statistics_shares_one_shuffle(spark, small_tables, plan_of):
+    plan = plan_of(features.custom_stats_block(spark, small_tables))
+    assert re.findall(r"\bExchange (\w+\(\w+)", plan) == ["hashpartitioning(ip"]
+
+
+@pytest.mark.parametrize(("route", "n_scans"), [("plain", 3), ("hot", 5)], indirect=["route"])
+def test_building_the_features_scans_the_log_only_a_few_times(spark, odd_tables, route, n_scans):
+    clicks, n_read = read_table(spark, odd_tables, "click_log"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    build_features(clicks.mapInArrow(counting, clicks.schema))[1].collect()
+    assert n_read.value == n_scans * clicks.count()
+
+
 def test_hot_origins_add_no_shuffle(spark, odd_tables, configure, plan_of):
     configure(ROUTES["hot"])
     plan = plan_of(features.group_features(spark, odd_tables))

@@ -4,12 +4,23 @@ from pyspark.ml.feature import MinMaxScaler, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
 from installcast.ml.feature_set import FEATURE_BLOCKS, FEATURES, GROUP_STATS
-from installcast.ml.stages import CalendarParts, ClickFeaturizer, GroupStatistics, WeightedRate
+from installcast.ml.stages import (
+    CalendarParts,
+    ClickFeaturizer,
+    GroupStatistics,
+    GroupStatisticsBlock,
+    WeightedRate,
+)
 from installcast.operators.rates import rate_column
 from installcast.operators.vectors import unpack
-from installcast.plans.features import FEATURE_TABLE_SQL, GROUP_STATS_SQL, NEW_CLICK_FEATURES_SQL
+from installcast.plans.features import (
+    FEATURE_TABLE_SQL,
+    GROUP_STATS_SQL,
+    NEW_CLICK_FEATURES_SQL,
+    STATS_BLOCK_SQL,
+)
 from installcast.plans.rates import RATE_BY_IP_APP_SQL
-from installcast.schema import CATEGORIES, CLICK_ID, CLICK_TIME, LABEL
+from installcast.schema import CATEGORIES, CLICK_ID, CLICK_TIME, CODES, LABEL
 from installcast.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 
@@ -62,6 +73,22 @@ def test_all_29_features_can_be_composed_one_stage_at_a_time(spark, odd_tables):
     assert_same_rows(slots, run_sql(FEATURE_TABLE_SQL, odd_tables))
 
 
+def test_a_block_of_statistics_is_assembled_scaled_and_saved_as_one_stage(spark, odd_tables, tmp_path):
+    block = GroupStatisticsBlock(entries=GROUP_STATS, colocateBy="ip")
+    stages = [
+        Pipeline(stages=[CalendarParts(inputCol=CLICK_TIME), block]),
+        VectorAssembler(inputCols=block.getOutputCols(), outputCol="unscaled"),
+        MinMaxScaler(inputCol="unscaled", outputCol="scaled"),
+    ]
+    clicks = read_table(spark, odd_tables, "click_log").dropna(subset=[*CODES, CLICK_TIME])
+    Pipeline(stages=stages).fit(clicks).save(f"{tmp_path}/fitted")
+    rows = PipelineModel.load(f"{tmp_path}/fitted").transform(clicks)
+    vectors = rows.select(CLICK_ID, vector_to_array(rows["scaled"]).alias("features"))
+    assert_same_rows(unpack(vectors, block.getOutputCols()), run_sql(STATS_BLOCK_SQL, odd_tables))
+    with pytest.raises(ValueError, match="unknown statistics"):
+        GroupStatisticsBlock(entries=[{"prefix": "x", "column": "x", "keys": "k", "statistics": "median"}])
+
+
 def test_stages_name_their_outputs_and_refuse_unknown_statistics():
     stage = GroupStatistics(inputCol="x", groupByCols="key", prefix="x", statistics=["nunique", "var"])
     assert stage.getOutputCols() == ["x_nunique", "x_var"]

@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from installcast.jobs.ingest import LoadedExports
 from installcast.jobs.train import TrainingOptions, score_clicks, train_on_files
+from installcast.ml.click_model import ClickModel
 from installcast.ml.experiments import score_holdout, search_penalties
 from installcast.ml.feature_set import FEATURE_BLOCKS, FEATURES
 from installcast.ml.logistic import FitOptions, LogisticModel
@@ -81,6 +83,25 @@ def test_upsampled_training_has_classes_of_like_size(spark, medium_tables, examp
     assert one.n_rows == pytest.approx(zero.n_rows, rel=0.05) and one.auc >= 0.85
 
 
+def test_training_on_exports_keeps_every_positive_and_repeats_its_sample(spark, medium_tables, tmp_path):
+    lines, reports = run_sql("SELECT line FROM click_lines", medium_tables)["line"].to_pylist(), []
+    for n_files in (1, 3):
+        exports = tmp_path / f"exports-{n_files}"
+        exports.mkdir()
+        for number in range(n_files):
+            (exports / f"{number}.csv").write_text("\n".join(lines[number::n_files]), encoding="utf-8")
+        report = train_on_files(spark, str(exports), f"{tmp_path}/out", TrainingOptions())
+        reports.append(sorted(report.collect()))
+
+    (zero, one), again = reports
+    complete = LoadedExports.at(spark, f"{tmp_path}/out").clicks.dropna()
+    assert one.n_rows == complete.where("is_attributed = 1").count()
+    assert zero.n_rows == pytest.approx(one.n_rows, rel=0.3) and zero.auc == one.auc >= 0.85
+    assert zero.recall + one.false_positive_rate == pytest.approx(1)
+    assert one.accuracy == pytest.approx((zero.n_correct + one.n_correct) / (zero.n_rows + one.n_rows))
+    assert [row.n_rows for row in again] == [zero.n_rows, one.n_rows]
+
+
 def test_report_and_new_scores_follow_from_the_stored_model(spark, odd_tables, tmp_path):
     log, new = (table_path(odd_tables, name) for name in ("click_log", "new_clicks"))
     train_on_files(spark, log, str(tmp_path), TrainingOptions(balancing=None, threshold=0.3), "parquet")
@@ -121,11 +142,14 @@ def test_held_out_labels_affect_no_score(spark, odd_tables):
     assert_same_rows(*(rows.select("click_id", "probability") for rows in scores))
 
 
-def test_the_search_marks_the_candidate_with_the_best_held_out_area(spark, medium_tables):
-    found = training.regularization_search(spark, medium_tables).toPandas()
+def test_the_search_marks_and_stores_the_candidate_with_the_best_area(spark, medium_tables, tmp_path):
+    found = training.regularization_search(spark, medium_tables, model=str(tmp_path)).toPandas()
     assert list(found.candidate) == list(range(5)) and found.holdout_auc.nunique() == 5
     assert list(found.holdout_auc[found.is_best]) == [found.holdout_auc.max()]
     assert found.holdout_auc.max() >= 0.8
+    held_out = read_table(spark, medium_tables, "click_log").where(HELD_OUT)
+    scores = ClickModel.load(spark, str(tmp_path)).score(held_out).toPandas().dropna(subset="is_attributed")
+    assert pairwise_auc(scores.is_attributed, scores.probability) == pytest.approx(found.holdout_auc.max())
 
 
 def test_the_first_candidate_wins_if_the_held_out_clicks_lack_a_class(spark, odd_tables):
