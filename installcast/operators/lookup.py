@@ -84,7 +84,8 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, how: str) -> Dat
     if not hot:
         return rows.join(lookup.table.hint("merge"), keys, how)
     # Equal keys hash alike only if they have the same type.
-    table = lookup.table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    wanted = rows.schema.toNullable()
+    table = lookup.table.withColumns({key: F.col(key).try_cast(wanted[key].dataType) for key in keys})
     lanes = hot.lanes(_LANES_PER_TASK * settings.shuffle_partitions(rows.sparkSession))
     # A row's lane comes from its partition: that parts even exact copies, and a retry repeats it.
     salted = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
