@@ -32,6 +32,10 @@ def or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Append fields of a struct as columns, in place of any with the same names."""
     return rows.withColumns({name: struct[name] for name in names})
@@ -50,10 +54,14 @@ def identified(docs: DataFrame) -> DataFrame:
     row = F.struct(*map(named, docs.columns))
     first = F.min_by(row, F.struct(or_empty(), F.xxhash64(F.to_json(row))))
     merged = attach(docs, repeated, how="inner").groupBy("doc_id").agg(first.alias("row")).select("row.*")
-    ids = F.broadcast(repeated.table) if repeated.fits_broadcast else repeated.table.hint("merge")
-    return merged.unionByName(docs.join(ids, "doc_id", "anti"))
+    return merged.unionByName(_not_in(docs, repeated))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ids are not among the distinct ones in `dropped`."""
+    return _not_in(docs, Lookup.build(dropped.select("doc_id"), ["doc_id"]))
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The `identified` documents, with all their columns, that have one of the distinct ids in `chosen`."""
-    return attach(identified(docs), Lookup.build(chosen.select("doc_id"), ["doc_id"]), how="inner")
+def _not_in(docs: DataFrame, ids: Lookup) -> DataFrame:
+    table = F.broadcast(ids.table) if ids.fits_broadcast else ids.table.hint("merge")
+    return docs.join(table, "doc_id", "anti").select(*map(named, docs.columns))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from installcast.llm.documents import identified, only, or_empty
+from installcast.llm.documents import identified, or_empty, without
 from installcast.operators.lookup import Lookup, attach
 from installcast.sources.scratch import stage
 
@@ -32,7 +32,16 @@ def group_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
     `prefix_chars` only moves work between the steps. Rows count as in `identified`, other columns are
     ignored, and an empty table gives no rows.
     """
-    texts = identified(docs.select("doc_id", "text"))
+    return _refine(identified(docs.select("doc_id", "text")), prefix_chars)
+
+
+def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """The documents that `group_copies` keeps, with all their columns unchanged."""
+    docs = identified(docs)
+    return without(docs, _refine(docs.select("doc_id", "text"), prefix_chars).where(~F.col("kept")))
+
+
+def _refine(texts: DataFrame, prefix_chars: int) -> DataFrame:
     length = F.octet_length("text").alias("length")
     prefix = F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix")
     outlines = stage(texts.withColumn("text", normalized()).select("doc_id", length, prefix), "outlines")
@@ -53,11 +62,6 @@ def group_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
     )
 
 
-def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
-    """The documents that `group_copies` keeps, with all their columns unchanged."""
-    return only(docs, group_copies(docs, prefix_chars).where("kept"))
-
-
 def _not_alone(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     shared = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
     return attach(rows, Lookup.build(shared, keys), how="inner")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from installcast.llm import words
-from installcast.llm.documents import identified, or_empty
+from installcast.llm.documents import identified, or_empty, text_bytes
 from installcast.llm.repeats import TAG, repeated_keys
 from installcast.llm.tasks import group_offsets, map_texts
 from installcast.operators.lookup import Lookup, attach
@@ -76,7 +76,8 @@ class LineDeduplicator:
         """
         texts = identified(docs.select("doc_id", "text"))
         removed = F.sort_array(F.collect_list("line_no")).alias("removed")
-        found = self._repeats(texts).groupBy("doc_id").agg(removed, F.count_if(F.col("edits") > 0).alias("near"))
+        near = F.count_if(F.col("edits") > 0).alias("near")
+        found = self._repeats(texts).groupBy("doc_id").agg(removed, near)
         removed_lines = F.coalesce("removed", F.array())
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed_lines)
         rest = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
@@ -95,7 +96,9 @@ class LineDeduplicator:
     def _repeats(self, texts: DataFrame) -> DataFrame:
         exact = stage(self._exact_repeats(texts), "equal-lines")
         copied = exact.groupBy("doc_id").agg(F.collect_list("line_no").alias("copied"))
-        near = self._near_repeats(attach(texts, Lookup.build(copied, ["doc_id"])))
+        n_variants = text_bytes(texts) / _BYTES_PER_WORD * _TYPICAL_LINE_WORDS ** (self.max_edits - 1)
+        shared = self._shared_variants(attach(texts, Lookup.build(copied, ["doc_id"])), n_variants)
+        near = self._near_repeats(stage(shared, "line-variants"))
         first = (F.col(f"first.{name}").alias(f"first_{name}") for name in ("doc_id", "line_no"))
         return exact.unionByName(near).select("doc_id", "line_no", *first, "edits")
 
@@ -114,12 +117,14 @@ class LineDeduplicator:
         copies = attach(lines, firsts, how="inner").where(place > F.col("first"))
         return copies.select("doc_id", "line_no", "first", F.lit(0).alias("edits"))
 
-    def _near_repeats(self, texts: DataFrame) -> DataFrame:
+    def _near_repeats(self, shared: DataFrame) -> DataFrame:
+        """Join each shared variant with the earliest line of each of its classes, and verify the distance."""
+
         def distances(ours: pa.Array, theirs: pa.Array) -> pa.Array:
             pairs = zip(ours.cast(pa.binary()).to_pylist(), theirs.cast(pa.binary()).to_pylist(), strict=True)
-            return pa.array([edit_distance(a.split(), b.split(), self.max_edits) for a, b in pairs], pa.int32())
+            edits = [edit_distance(a.split(), b.split(), self.max_edits) for a, b in pairs]
+            return pa.array(edits, pa.int32())
 
-        shared = stage(self._shared_variants(texts), "line-variants")
         place = F.struct("doc_id", "line_no")
         earliest = F.min(F.struct(place.alias("first"), F.col("line").alias("first_line"))).alias("earliest")
         classes = shared.groupBy("variant", "gaps").agg(earliest).select("variant", "earliest.*")
@@ -134,7 +139,7 @@ class LineDeduplicator:
             .select("doc_id", "line_no", "match.*")
         )
 
-    def _shared_variants(self, texts: DataFrame) -> DataFrame:
+    def _shared_variants(self, texts: DataFrame, n_variants: float) -> DataFrame:
         """Rows, with their line, for the few variants that packed keys showed to be shared."""
 
         def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -159,8 +164,7 @@ class LineDeduplicator:
                 }
             )
 
-        bytes_per_key = _BYTES_PER_WORD / _TYPICAL_LINE_WORDS ** (self.max_edits - 1)
-        tagged = Lookup.build(repeated_keys(texts, keys_of, bytes_per_key), ["doc_id"])
+        tagged = Lookup.build(repeated_keys(texts, keys_of, n_variants), ["doc_id"])
         schema = "variant bigint, gaps bigint, doc_id bigint, line_no int, line string"
         return map_texts(attach(texts, tagged, how="inner"), spell_out, schema)
 
@@ -209,7 +213,7 @@ def _neighbourhoods(hashes: np.ndarray, offsets: np.ndarray, lines: np.ndarray,
 
 
 def _merge_equal(variants: _Variants) -> _Variants:
-    """Keep one of the variants that a line reaches in several ways, as by deleting either of two equal words."""
+    """Merge the variants that a line reaches in several ways, as by deleting either of two equal words."""
     within_line = variants.keys + variants.lines.astype(np.uint64)
     order = np.argsort(within_line)
     starts = group_offsets(within_line[order])[:-1]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from installcast.llm import words
 from installcast.llm.components import connected_components, local_roots
-from installcast.llm.documents import identified, only
+from installcast.llm.documents import identified, text_bytes, without
 from installcast.llm.repeats import TAG, repeated_keys
 from installcast.llm.signature_tree import similar_pairs
 from installcast.llm.tasks import map_texts
@@ -40,6 +40,9 @@ _BYTES_PER_PROBE = 12
 # Shingles with this many holders or fewer all rank as rarest, which keeps the table of frequencies small.
 _RARE_HOLDERS = 8
 
+# About this many members of a crowded family visit all its tiles, enough for its largest group to have one.
+_GUESTS = 8
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -66,7 +69,16 @@ class JaccardJoin:
         that, all tiles of such a group must meet. Rows count as in `identified`, other columns are ignored,
         and an empty table gives no rows.
         """
-        sets = self._screened_sets(identified(docs.select("doc_id", "text")))
+        return self._components(identified(docs.select("doc_id", "text")), count_links)
+
+    def drop_near_copies(self, docs: DataFrame) -> DataFrame:
+        """The document with the smallest id of each component, with all its columns unchanged."""
+        docs = identified(docs)
+        components = self._components(docs.select("doc_id", "text"), count_links=False)
+        return without(docs, components.where(F.col("doc_id") != F.col("component_id")))
+
+    def _components(self, texts: DataFrame, count_links: bool) -> DataFrame:
+        sets = self._screened_sets(texts)
         merged = F.min("doc_id").alias("node"), F.count("*").alias("copies")
         classes = Lookup.build(sets.where(F.isnotnull("digest")).groupBy("digest").agg(*merged), ["digest"])
         members = attach(sets, classes)
@@ -81,10 +93,6 @@ class JaccardJoin:
             columns.append((F.zeroifnull("partners") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"))
         return attach(members.drop("shingles"), *lookups).select(*columns)
 
-    def drop_near_copies(self, docs: DataFrame) -> DataFrame:
-        """The document with the smallest id of each component, with all its columns unchanged."""
-        return only(docs, self.components(docs).where(F.col("doc_id") == F.col("component_id")))
-
     def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of all texts, and the texts' offsets among them."""
         split, offsets = words.split_words(pc.ascii_lower(texts))
@@ -124,7 +132,7 @@ class JaccardJoin:
             )
 
         n_shared = (F.octet_length("tags") / TAG.itemsize).cast("bigint").alias("n_shared")
-        shared = repeated_keys(texts, probes, _BYTES_PER_PROBE).select("doc_id", n_shared)
+        shared = repeated_keys(texts, probes, text_bytes(texts) / _BYTES_PER_PROBE).select("doc_id", n_shared)
         schema = "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>"
         return stage(map_texts(attach(texts, Lookup.build(shared, ["doc_id"])), screen, schema), "shingles")
 
@@ -134,7 +142,7 @@ class JaccardJoin:
         The shared one even lies in a shorter part, marked `indexed`, of the smaller document's prefix.
         """
         size = F.col("size")
-        held = suspects.select("doc_id", F.col("n_shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        held = suspects.selectExpr("doc_id", "n_shingles AS size", "explode(shingles) AS shingle")
         frequent = held.groupBy("shingle").count().where(F.col("count") > _RARE_HOLDERS)
         rarest_first = Window.partitionBy("doc_id").orderBy(F.asc_nulls_first("count"), "shingle")
         # A pair whose first common shingle is this one has at most this overlap.
@@ -147,43 +155,60 @@ class JaccardJoin:
         )
 
     def _meeting_points(self, suspects: DataFrame) -> DataFrame:
-        """The rows of `_prefixes` at which two documents could meet, with the shingle's `first` holder.
+        """The rows of `_prefixes` at which two documents could meet, with the `holders` and their `first`.
 
         Near copies share most of their prefix, so one shingle stands for all that have the same holders.
         """
         prefixes = stage(self._prefixes(suspects), "prefixes")
-        holders = prefixes.groupBy("shingle").agg(
+        per_shingle = prefixes.groupBy("shingle").agg(
+            F.count("*").alias("holders"),
             F.min("doc_id").alias("first"),
             F.bit_xor(F.xxhash64("doc_id", "indexed")).alias("fingerprint"),
-            ((F.count("*") > 1) & F.max("indexed")).alias("is_met"),
+            F.max("indexed").alias("indexed"),
+        )
+        chosen = (
+            per_shingle.where((F.col("holders") > 1) & F.col("indexed"))
+            .groupBy("holders", "first", "fingerprint")
+            .agg(F.min("shingle").alias("shingle"))
+            .drop("fingerprint")
         )
-        alike = holders.where("is_met").groupBy("first", "fingerprint")
-        chosen = Lookup.build(alike.agg(F.min("shingle").alias("shingle")).drop("fingerprint"), ["shingle"])
-        return stage(attach(prefixes, chosen, how="inner"), "meeting-points")
+        return stage(attach(prefixes, Lookup.build(chosen, ["shingle"]), how="inner"), "meeting-points")
 
     def _links(self, suspects: DataFrame, count_links: bool) -> DataFrame:
         """The rows of `_traverse` for all cells that must be looked at."""
         points = self._meeting_points(suspects)
-        led = points.groupBy("doc_id", "size").agg(F.min("first").alias("leader"))
-        homes = self._homes(led, settled=F.lit(False))
+        # Going by its busiest shingle keeps a document with its large group, whatever else it shares.
+        leader = F.min_by("first", F.struct(-F.col("holders"), "first")).alias("leader")
+        led = points.groupBy("doc_id", "size").agg(leader)
+        homes = self._homes(led, leader=F.col("leader"), settled=F.lit(False))
         crowded = homes.where(F.col("n_tiles") > 1)
         if count_links or crowded.isEmpty():
             return self._traverse(self._cells(points, homes), suspects)
 
-        # The leader visits every tile of a crowded family. All that it is connected with there are settled.
-        guests = crowded.select("home", F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-        within_tiles = self._traverse(guests.withColumn("target", F.col("home")), suspects)
-        rooted = led.join(within_tiles.groupBy("doc_id").agg(F.min("root").alias("root")), "doc_id", "left")
-        homes = self._homes(rooted, settled=F.coalesce("root", "doc_id") == F.col("leader"))
+        # All that a guest is connected with, in any tile, form a settled family, which needs no more links.
+        within_tiles = self._traverse(self._tiles_with_guests(crowded), suspects)
+        hosts = within_tiles.where("root_is_guest").groupBy("doc_id").agg(F.min("root").alias("guest"))
+        hosted = led.join(hosts, "doc_id", "left")
+        homes = self._homes(hosted, leader=F.coalesce("guest", "leader"), settled=F.isnotnull("guest"))
         return within_tiles.union(self._traverse(self._cells(points, homes), suspects))
 
-    def _homes(self, led: DataFrame, settled: Column) -> DataFrame:
-        """Each document's `family`, that family's `n_tiles`, and the tile that is its `home`."""
-        members = led.withColumn("family", F.struct("leader", settled.alias("settled")))
-        load = F.greatest(F.count("*") / self.tile_documents, F.sum("size") / self.tile_shingles)
-        families = members.groupBy("family").agg(F.least(F.ceil(load), F.count("*")).alias("n_tiles"))
+    def _homes(self, members: DataFrame, leader: Column, settled: Column) -> DataFrame:
+        """Each document's `family`, that family's `n_members` and `n_tiles`, and its `home` tile."""
+        members = members.withColumn("family", F.struct(leader.alias("leader"), settled.alias("settled")))
+        n_members = F.count("*")
+        load = F.greatest(n_members / self.tile_documents, F.sum("size") / self.tile_shingles)
+        sizes = n_members.alias("n_members"), F.least(F.ceil(load), n_members).alias("n_tiles")
+        families = Lookup.build(members.groupBy("family").agg(*sizes), ["family"])
         home = F.struct("family", F.pmod(F.xxhash64("doc_id"), "n_tiles").alias("tile"))
-        return stage(attach(members, Lookup.build(families, ["family"])).withColumn("home", home), "homes")
+        return stage(attach(members, families).withColumn("home", home), "homes")
+
+    def _tiles_with_guests(self, homes: DataFrame) -> DataFrame:
+        """One cell per tile, which holds its own documents and the few guests of its family."""
+        is_guest = F.pmod(F.xxhash64("doc_id", "leader"), "n_members") < _GUESTS
+        tiles = F.when(is_guest, F.sequence(F.lit(0), F.col("n_tiles") - 1)).otherwise(F.array("home.tile"))
+        tile = F.struct("family", "tile")
+        visits = homes.withColumn("tile", F.explode(tiles))
+        return visits.select("doc_id", tile.alias("home"), tile.alias("target"), is_guest.alias("is_guest"))
 
     def _cells(self, points: DataFrame, homes: DataFrame) -> DataFrame:
         """For each document, its `home` and every `target` tile that may hold a link not yet implied."""
@@ -203,37 +228,37 @@ class JaccardJoin:
         visit = "doc_id", "home", "family", "n_tiles"
         visits = abroad.select(*visit).distinct().union(homes.where(~F.col("family.settled")).select(*visit))
         tiles = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        return tiles.select("doc_id", "home", F.struct("family", "tile").alias("target"))
+        target = F.struct("family", "tile").alias("target")
+        return tiles.select("doc_id", "home", target, F.lit(False).alias("is_guest"))
 
     def _traverse(self, cells: DataFrame, suspects: DataFrame) -> DataFrame:
-        """Per cell and linked document: the `root` of its component there, and its number of `partners`."""
-
-        def traverse(cell: pa.Table) -> pa.Table:
-            cell = cell.sort_by("doc_id")
-            sets = cell["shingles"].combine_chunks()
-            ids, copies = cell["doc_id"].to_numpy(), cell["copies"].to_numpy()
-            left, right = (np.flatnonzero(cell[side].to_numpy()) for side in ("left", "right"))
-            offsets = words.offsets_of(sets.value_lengths().to_numpy())
-            a, b = similar_pairs(sets.flatten().to_numpy(), offsets, left, right, self.min_percent)
-            partners = np.zeros(len(cell), np.int64)
-            np.add.at(partners, a, copies[b])
-            np.add.at(partners, b, copies[a])
-            roots, linked = ids[local_roots(len(cell), a, b)], partners > 0
-            return pa.table({"doc_id": ids[linked], "root": roots[linked], "partners": partners[linked]})
-
+        """Bring each cell's sets together, and apply `_link_cell`."""
         home, target = F.col("home"), F.col("target")
-        trips = cells.groupBy("doc_id", "home").agg(F.collect_list("target").alias("targets"))
+        trips = cells.groupBy("doc_id").agg(F.collect_list(F.struct(home, target, "is_guest")).alias("trips"))
         travellers = attach(suspects, Lookup.build(trips, ["doc_id"]), how="inner")
-        rows = travellers.withColumn("target", F.explode("targets")).select(
+        rows = travellers.select("doc_id", "copies", "shingles", F.inline("trips")).select(
             F.to_json(F.array(F.least(home, target), F.greatest(home, target))).alias("cell"),
             (home <= target).alias("left"),
             (home >= target).alias("right"),
-            "doc_id",
-            "copies",
-            "shingles",
+            *("is_guest", "doc_id", "copies", "shingles"),
         )
-        schema = "doc_id bigint, root bigint, partners bigint"
-        return stage(rows.groupBy("cell").applyInArrow(traverse, schema), "links")
+        schema = "doc_id bigint, root bigint, root_is_guest boolean, partners bigint"
+        return stage(rows.groupBy("cell").applyInArrow(lambda cell: self._link_cell(cell), schema), "links")
+
+    def _link_cell(self, cell: pa.Table) -> pa.Table:
+        """Per linked document: its number of `partners`, and its component's `root`, a guest if possible."""
+        cell = cell.sort_by([("is_guest", "descending"), ("doc_id", "ascending")])
+        sets, copies = cell["shingles"].combine_chunks(), cell["copies"].to_numpy()
+        left, right = (np.flatnonzero(cell[side].to_numpy()) for side in ("left", "right"))
+        offsets = words.offsets_of(sets.value_lengths().to_numpy())
+        a, b = similar_pairs(sets.flatten().to_numpy(), offsets, left, right, self.min_percent)
+
+        partners = np.zeros(len(cell), np.int64)
+        np.add.at(partners, a, copies[b])
+        np.add.at(partners, b, copies[a])
+        roots = cell.select(["doc_id", "is_guest"]).take(local_roots(len(cell), a, b))
+        found = {"doc_id": cell["doc_id"], "root": roots[0], "root_is_guest": roots[1], "partners": partners}
+        return pa.table(found).filter(partners > 0)
 
     def _reaches(self, part: Column, whole: Column) -> Column:
         return 100 * part >= self.min_percent * whole

@@ -1,9 +1,12 @@
-"""Which of a corpus's hashed keys occur more than once, at about five shuffled bytes a key.
+"""Which of a corpus's hashed keys occur more than once.
 
 Shingles and line variants are as many as words, and nearly all are unique. As rows they would outweigh the
 corpus several times over, so they travel in packets: the upper half of a key picks its bucket, and only the
 lower half, its tag, is sent. Buckets grow in number with the corpus, so about one key in 4,000 meets another
 with the same tag. Such a key is reported too; a key that does repeat is never missed.
+
+A key costs about five shuffled bytes while a batch has many keys per bucket. Beyond some hundred gigabytes of
+text it has few, and the cost rises to that of one narrow row per key.
 """
 
 import math
@@ -30,13 +33,13 @@ _PACKET = "bucket bigint, settled boolean, tags binary, base_id bigint, id_offse
 KeyMaker = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
-def repeated_keys(rows: DataFrame, keys_of: KeyMaker, bytes_per_key: float) -> DataFrame:
+def repeated_keys(rows: DataFrame, keys_of: KeyMaker, n_keys: float) -> DataFrame:
     """Per `doc_id` that has any, the packed `tags` of its keys that occur again, there or elsewhere.
 
-    `rows` have a unique `doc_id` and a `text`. `bytes_per_key`, roughly how much text makes one key, only
-    sizes the buckets. A batch sends each key to its bucket twice at most, so hot keys make no hot bucket.
+    `rows` have a unique `doc_id` and a `text`. `n_keys` is a rough estimate and only sizes the buckets. A
+    batch sends each key to its bucket twice at most, so hot keys make no hot bucket.
     """
-    n_keys = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bytes_per_key
+    n_keys = max(n_keys, 1)
     n_tasks = min(math.ceil(n_keys / _TASK_KEYS), settings.shuffle_partitions(rows.sparkSession))
     n_buckets = n_tasks * math.ceil(n_keys / _BUCKET_KEYS / n_tasks)
 

@@ -45,7 +45,8 @@ def tangled_texts(seed: int) -> list[str | None]:
 
 def test_queries_match_brute_force(spark, medium_tables, documents):
     found = queries.near_duplicate_links(spark, medium_tables)
-    assert by_id(found, "n_shingles", "component_id", "n_links") == brute_force(doc["text"] for doc in documents)
+    expected = brute_force(doc["text"] for doc in documents)
+    assert by_id(found, "n_shingles", "component_id", "n_links") == expected
 
 
 @pytest.mark.parametrize("route", ["plain", "hot-unbroadcast"], indirect=True)
@@ -65,11 +66,12 @@ def test_each_link_is_counted_once(corpus, width, percent):
 def test_the_threshold_is_included_and_ids_may_be_extreme(table):
     ids = [-(2**63), 2**63 - 1, 5, 6]
     texts = ["a b c d e f g", "A B C D E F G H", "p q r s t u", "p q r s t u v"]
-    found = JaccardJoin().components(table("doc_id bigint, text string", zip(ids, texts, strict=True)).coalesce(1))
+    docs = table("doc_id bigint, text string", zip(ids, texts, strict=True))
+    found = JaccardJoin().components(docs.coalesce(1))
     assert by_id(found, "component_id") == dict(zip(ids, [ids[0], ids[0], 5, 6], strict=True))
 
 
-def test_a_group_of_near_copies_costs_linear_work(corpus, monkeypatch):
+def test_a_group_of_near_copies_costs_linear_work_even_behind_an_outsider(corpus, monkeypatch):
     chance, n_rows = random.Random(0), []
     original, traverse = random_words(chance, 200), JaccardJoin._traverse
 
@@ -78,21 +80,27 @@ def test_a_group_of_near_copies_costs_linear_work(corpus, monkeypatch):
         return traverse(self, cells, suspects)
 
     monkeypatch.setattr(JaccardJoin, "_traverse", counting)
-    docs = corpus(" ".join(edited(chance, original, 1)) for _ in range(400))
-    assert set(by_id(JaccardJoin(tile_documents=10).components(docs), "component_id").values()) == {0}
-    assert sum(n_rows) < 2 * 400
+    # The first document shares prefix shingles with the group, but links with none of it.
+    texts = [original[:160] + random_words(chance, 20), *(edited(chance, original, 1) for _ in range(2000))]
+    components = JaccardJoin(tile_documents=40).components(corpus(map(" ".join, texts)))
+    assert by_id(components, "component_id") == {0: 0} | dict.fromkeys(range(1, 2001), 1)
+    assert sum(n_rows) < 2.5 * len(texts)
 
 
 def test_traversal_equals_all_pairs_and_prunes_most(monkeypatch):
     chance, n_tested = np.random.default_rng(0), []
-    sets = [group * 100 + chance.choice(40, chance.integers(30, 41), replace=False) for group in list(range(40)) * 6]
-    test = signature_tree._may_be_similar
-    monkeypatch.setattr(signature_tree, "_may_be_similar", lambda *args: n_tested.append(len(args[1])) or test(*args))
+    sets = [n % 40 * 100 + chance.choice(40, chance.integers(30, 41), replace=False) for n in range(240)]
+    may_be_similar = signature_tree._may_be_similar
 
+    def counting(ours, a, *others):
+        n_tested.append(len(a))
+        return may_be_similar(ours, a, *others)
+
+    monkeypatch.setattr(signature_tree, "_may_be_similar", counting)
     everything, offsets = np.arange(len(sets)), offsets_of([len(tokens) for tokens in sets])
     a, b = signature_tree.similar_pairs(np.concatenate(sets), offsets, everything, everything, 75)
     pairs = itertools.combinations(enumerate(map(set, sets)), 2)
-    expected = [[i, j] for (i, ours), (j, theirs) in pairs if 4 * len(ours & theirs) >= 3 * len(ours | theirs)]
+    expected = [[i, j] for (i, x), (j, y) in pairs if 4 * len(x & y) >= 3 * len(x | y)]
     assert sorted(map(sorted, zip(a, b, strict=True))) == expected
     assert sum(n_tested) < len(sets) ** 2 / 10
 
