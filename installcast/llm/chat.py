@@ -138,7 +138,8 @@ def _tool_entries(parsed: DataFrame) -> DataFrame:
     links = earliest(CALL, "call").join(earliest(RESULT, "result").hint("shuffle_hash"), _KEY, "full")
     links = stage(links, "tool-links")
     order = _order_calls(links.where(F.isnotnull("call")).select(*_KEY, "call.turn", "call.after"))
-    linked = parsed.join(links.join(order.hint("shuffle_hash"), _KEY, "left").hint("shuffle_hash"), _KEY, "left")
+    ordered = links.join(order.hint("shuffle_hash"), _KEY, "left")
+    linked = parsed.join(ordered.hint("shuffle_hash"), _KEY, "left")
 
     is_call, has_id = F.col("role") == CALL, F.isnotnull("id")
     is_first = message.eqNullSafe(F.when(is_call, F.col("call")).otherwise(F.col("result")))

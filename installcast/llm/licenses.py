@@ -67,8 +67,8 @@ class LicenseScanner:
         """Per document: its words, the places of the phrases, and the labels of phrases and templates.
 
         `n_base` counts the places where a phrase starts; `first_word` and `last_word` are the outermost,
-        counted from 0, or null. `base_labels` has the phrases' labels and `labels` those of matching templates
-        too, both sorted and joined by commas. `score` is the best containment: 1 for a phrase, 0 for nothing.
+        counted from 0, or null. `base_labels` has the phrases' labels and `labels` the templates' too, both
+        sorted and joined by commas. `score` is the best containment: 1 for a phrase, 0 for nothing.
         A null or empty text has no words and no labels. Rows count as in `identified`, other columns are
         ignored, and an empty table gives no rows.
         """
@@ -91,7 +91,7 @@ class LicenseScanner:
         return [set(map(" ".join, itertools.pairwise(words))) for words in map(_split, self.templates)]
 
     def _outline(self, docs: DataFrame) -> DataFrame:
-        """The one pass over the texts. Tokens that no template has cannot add to an overlap and are left out."""
+        """The one pass over the texts. Tokens that no template has add to no overlap and are left out."""
         known = sorted(set().union(*self._template_tokens()))
         firsts, seconds = (sorted(set(side)) for side in zip(*(token.split(" ") for token in known)))
 

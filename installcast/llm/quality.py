@@ -90,7 +90,7 @@ class QualityRules:
         chunk ends with the text, overlapping the one before; a text shorter than a chunk has none.
 
         A null or empty text has counts of 0 and ratio 1, and is too short. Columns of the same names are
-        replaced, and repeated rows stay.
+        replaced, repeated rows stay, and an empty table stays empty.
         """
         return with_fields(docs, self.verdict(), list(_MEASURES))
 

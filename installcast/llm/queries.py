@@ -1,7 +1,7 @@
 """Ready-made corpus queries: each applies one operator, with its production settings, to a whole table.
 
-They are functions of `(spark, tables_dir)`. Where an operator makes bulky output, such as token ids, the query
-returns checksums of it, by which two runs or two systems can be compared.
+They are functions of `(spark, tables_dir)`. Where an operator makes bulky output, such as token ids, the
+query returns checksums of it, by which two runs or two systems can be compared.
 """
 
 import hashlib
@@ -59,9 +59,9 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the given documents lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    limits = packing.Limits()
-    tokenizer = ExampleTokenizer.load(docs.sparkSession, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_ID)
+    """Where each piece of the documents lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    limits, path = packing.Limits(), tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    tokenizer = ExampleTokenizer.load(docs.sparkSession, path, END_ID)
     pieces = packing.cut_pieces(tokenizer.examples(docs), limits)
     checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.place_pieces(checked, limits).select(

@@ -36,9 +36,9 @@ def result(turn, identifier, content="done", conv_id=1):
 def chats(table):
     """Gives the formatted messages of some rows, by conversation."""
 
-    def run(rows, **options):
+    def run(rows):
         found = {}
-        for row in format_chats(table(CONVERSATIONS, rows), TOOLS, **options).sort("conv_id", "part").collect():
+        for row in format_chats(table(CONVERSATIONS, rows), TOOLS).sort("conv_id", "part").collect():
             found.setdefault(row.conv_id, []).extend(json.loads(row.chat)["messages"])
         return found
 
@@ -46,10 +46,11 @@ def chats(table):
 
 
 def test_a_chat_is_written_canonically(table):
+    arguments_as_text = json.dumps('{"days": 2.0, "city": "Ulm"}')
     rows = [
         (1, 3, RESULT, '{ "content": {"z": [1.50, {"b": null, "a": "\\u00e9"}], "a": true}, "id": "c" }'),
         (1, 2, "assistant", "One moment."),
-        (1, 1, CALL, '{"name": "weather", "id": "c", "arguments": "{\\"days\\": 2.0, \\"city\\": \\"Ulm\\"}"}'),
+        (1, 1, CALL, f'{{"name": "weather", "id": "c", "arguments": {arguments_as_text}}}'),
         (1, 0, "user", 'Say "hi"\n'),
     ]
     [chat] = format_chats(table(CONVERSATIONS, rows), TOOLS).collect()
@@ -78,7 +79,8 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(chats):
         for number in range(6):
             after = [f"c{earlier}" for earlier in range(number) if chance.random() < 0.4]
             turn = number if conv_id % 5 == 0 else chance.choice([None, *range(6)])
-            rows += [call(turn, f"c{number}", after, conv_id=conv_id), result(2, f"c{number}", conv_id, conv_id)]
+            rows.append(call(turn, f"c{number}", after, conv_id=conv_id))
+            rows.append(result(2, f"c{number}", content=conv_id, conv_id=conv_id))
     found = chats(rows)
     assert len(found) == 25
     for conv_id, messages in found.items():
@@ -114,9 +116,11 @@ def test_faulty_messages_stay_at_their_turns_with_their_errors(chats):
 
 @pytest.mark.parametrize("route", ["plain", "hot-unbroadcast"], indirect=True)
 def test_a_huge_conversation_is_cut_into_parts_even_if_its_turns_tie(table, route):
-    rows = [(conv_id, n // 20, "user", f"{n:03}") for conv_id, size in enumerate([3, 50, 17]) for n in range(size)]
+    sizes = [3, 50, 17]
+    rows = [(conv_id, n // 20, "user", f"{n:03}") for conv_id, size in enumerate(sizes) for n in range(size)]
     found = format_chats(table(CONVERSATIONS, rows + rows[:9]), TOOLS, 16).sort("conv_id", "part").collect()
-    assert [row[:3] for row in found] == [(0, 0, 3), (1, 0, 16), (1, 1, 16), (1, 2, 16), (1, 3, 2), (2, 0, 16), (2, 1, 1)]
+    parts = [(0, 0, 3), (1, 0, 16), (1, 1, 16), (1, 2, 16), (1, 3, 2), (2, 0, 16), (2, 1, 1)]
+    assert [(row.conv_id, row.part, row.n_messages) for row in found] == parts
     contents = [message["content"] for row in found for message in json.loads(row.chat)["messages"]]
     assert contents == [row[3] for row in rows]
 

@@ -10,7 +10,8 @@ from tests.llm.samples import ODD_TEXTS, by_id
 
 
 def test_query_matches_its_sql(spark, medium_tables):
-    expected = run_sql(queries.EXACT_COPIES_SQL, documents=pq.read_table(f"{medium_tables}/documents.parquet"))
+    documents = pq.read_table(f"{medium_tables}/documents.parquet")
+    expected = run_sql(queries.EXACT_COPIES_SQL, documents=documents)
     assert_same_rows(queries.exact_copies(spark, medium_tables), expected)
 
 

@@ -24,7 +24,8 @@ def test_held_out_documents_are_recognized(spark, medium_tables, documents):
 
 def test_held_out_labels_are_never_learned(spark, small_tables, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    changed = read_documents(spark, small_tables).withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
+    relabelled = F.when(held_out, "xx").otherwise(F.col("lang"))
+    changed = read_documents(spark, small_tables).withColumn("lang", relabelled)
     changed.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (queries.language_predictions(spark, folder) for folder in (small_tables, str(tmp_path)))
     assert by_id(before, "lang_pred", "score") == by_id(after, "lang_pred", "score")

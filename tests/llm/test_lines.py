@@ -48,7 +48,9 @@ def test_bounded_distance_equals_the_full_one(a, b, bound):
 
 
 @pytest.mark.parametrize(
-    ("max_edits", "route"), [(0, "plain"), (1, "plain"), (1, "hot-unbroadcast"), (2, "plain")], indirect=["route"]
+    ("max_edits", "route"),
+    [(0, "plain"), (1, "plain"), (1, "hot-unbroadcast"), (2, "plain")],
+    indirect=["route"],
 )
 def test_repeats_match_brute_force(corpus, max_edits, route):
     chance = random.Random(max_edits)
@@ -69,7 +71,7 @@ def test_query_removes_just_the_repeats(spark, small_tables):
     texts = by_id(read_documents(spark, small_tables), "text")
     repeats = {repeat[:2] for repeat in brute_force(texts, LineDeduplicator())}
     expected = {
-        doc_id: "\n".join(line for number, line in enumerate(text.split("\n")) if (doc_id, number) not in repeats)
+        doc_id: "\n".join(line for at, line in enumerate(text.split("\n")) if (doc_id, at) not in repeats)
         for doc_id, text in texts.items()
     }
     assert repeats and by_id(queries.deduplicated_lines(spark, small_tables), "text") == expected

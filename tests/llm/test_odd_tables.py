@@ -58,7 +58,8 @@ def test_operators_on_single_rows_keep_every_row_and_column(table, name):
     docs = with_clashing_columns(table(SCHEMA, [*ROWS, *ROWS, (None, TEXT, "en")]), empty.columns)
     found = APPENDING[name](docs).collect()
     assert len(found) == 7 and sorted(found[0].asDict()) == sorted(docs.columns)
-    assert all((row[column] == "clash") == (column in WORKING_NAMES) for row in found for column in docs.columns)
+    for row in found:
+        assert [column for column in docs.columns if row[column] == "clash"] == WORKING_NAMES
 
 
 @pytest.mark.parametrize("name", COMPARING)

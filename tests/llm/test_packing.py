@@ -1,4 +1,3 @@
-import itertools
 import random
 import zlib
 from collections import defaultdict
@@ -39,7 +38,8 @@ def test_examples_have_the_ids_of_the_whole_text(spark, corpus, name):
 
 def test_prompts_come_first_and_are_counted(spark, table):
     # The question and the answers are made up for the test.
-    docs = table("doc_id bigint, text string, question string", [(0, "Four.", "Two and two?"), (1, "Hi", None)])
+    rows = [(0, "Four.", "Two and two?"), (1, "Hi", None)]
+    docs = table("doc_id bigint, text string, question string", rows)
     tokenizer = ExampleTokenizer.load(spark, tokenizer_path(queries.WORD_TOKENIZER), end_id=1)
     question, four, hi = expected_ids(["Two and two?", "Four.", "Hi"])
     assert by_id(tokenizer.examples(docs, prompt="question"), "token_ids", "prompt_tokens") == {
@@ -57,14 +57,18 @@ def test_every_id_is_packed_once_with_little_padding(spark, medium_tables, docum
         for piece in by_document[doc["doc_id"]]:
             assert piece.ids_crc32 == zlib.crc32(pack_ids(ids[piece.start : piece.start + piece.length]))
             assert piece.doc_tokens == len(ids)
-    filled = [sum(piece.length for piece in held) for held in in_groups(pieces, "sequence_id", "offset").values()]
+    sequences = in_groups(pieces, "sequence_id", "offset").values()
+    filled = [sum(piece.length for piece in held) for held in sequences]
     assert max(filled) <= 2048 and sum(filled) >= 0.99 * 2048 * len(filled)
 
 
 def test_all_three_limits_hold_and_sequences_spell_their_examples(table):
     chance, limits = random.Random(3), Limits(tokens=64, segments=4, loss_tokens=24)
     sizes = [chance.choice([1, 1, 3, 20, 40, 64, 150]) for _ in range(300)]
-    examples = [(n, pack_ids(range(1000 * n, 1000 * n + size)), chance.randint(0, size)) for n, size in enumerate(sizes)]
+    examples = [
+        (doc_id, pack_ids(range(1000 * doc_id, 1000 * doc_id + size)), chance.randint(0, size))
+        for doc_id, size in enumerate(sizes)
+    ]
     placed = place_pieces(cut_pieces(table(EXAMPLES, examples), limits), limits, pool_pieces=100)
 
     bearing_loss = []
@@ -73,8 +77,9 @@ def test_all_three_limits_hold_and_sequences_spell_their_examples(table):
         spelled = [1000 * part.doc_id + part.start + n for part in segments for n in range(part.length)]
         assert len(ids) == 64 and ids == spelled + [999] * (64 - len(spelled))
         assert len(segments) <= 4 and sum(part.loss_tokens for part in segments) <= 24
-        ends = itertools.accumulate(part.length for part in segments)
-        bearing_loss += [n for part, end in zip(segments, ends, strict=True) for n in ids[end - part.loss_tokens : end]]
+        for part in segments:
+            end = part.offset + part.length
+            bearing_loss += ids[end - part.loss_tokens : end]
     assert sorted(bearing_loss) == [n for _, ids, prompt in examples for n in np.frombuffer(ids, ID)[prompt:]]
 
 

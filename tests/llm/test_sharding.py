@@ -46,7 +46,8 @@ def test_places_follow_from_row_numbers(spark, medium_tables, documents):
 def test_odd_rows_get_slots_of_their_own_whatever_the_layout(table):
     rows = [*enumerate(ODD_TEXTS), (None, "a"), (None, "b"), (3, "one"), (3, "other")]
     docs = table("doc_id bigint, text string", rows)
-    one, other = (assign_shards(layout, 4).sort("slot", "shard").collect() for layout in (docs, docs.repartition(5)))
+    layouts = docs, docs.repartition(5)
+    one, other = (assign_shards(layout, 4).sort("slot", "shard").collect() for layout in layouts)
     assert one == other
     assert [(row.slot, row.shard) for row in one] == [divmod(position, 4) for position in range(len(rows))]
 
