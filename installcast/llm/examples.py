@@ -5,14 +5,15 @@ import json
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from installcast.llm import words
 from installcast.llm.documents import identified
 from installcast.llm.tasks import on_texts
 from installcast.llm.token_ids import Memo, count_ids, pack_ids, read_vocabulary
+from installcast.llm.words import split_words
 
 _WORD_MEMO_BYTES = 128 * 1024 * 1024
 
@@ -57,17 +58,21 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_ids = Memo(self._ids, _WORD_MEMO_BYTES)
-        marks_word_ends = json.loads(definition)["model"].get("end_of_word_suffix")
-        self._by_word = marks_word_ends and self._ids("a \t\n\v\f\r b") == self._ids("a") + self._ids("b")
+
+        settings = json.loads(definition)
+        probe = " ".join(["a \t\n\v\f\r b. c,d", *(token["content"] for token in settings["added_tokens"])])
+        agrees = self._encode_words(pa.array([probe])).to_pylist() == [self._ids(probe)]
+        self._by_word = agrees and bool(settings["model"].get("end_of_word_suffix"))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array([self._ids(text) for text in texts.to_pylist()], pa.binary())
-        split, offsets = words.split_words(texts)
-        coded = split.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._word_ids.__getitem__, distinct)), pa.binary())
-        return words.concatenate(ids.take(coded.indices), offsets)
+        if self._by_word:
+            return self._encode_words(texts)
+        return pa.array([self._ids(text) for text in texts.to_pylist()], pa.binary())
+
+    def _encode_words(self, texts: pa.Array) -> pa.Array:
+        # Cutting off full stops and commas, as the tokenizer will, spares the memo two variants of each word.
+        spaced = pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2")
+        return self._word_ids.translate(*split_words(spaced))
 
     def _ids(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)

@@ -7,16 +7,18 @@ checksums that natively, and a data loader reads it with `numpy.frombuffer(value
 import os
 import struct
 from collections.abc import Callable, Hashable, Sequence
-from sys import getsizeof
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from installcast.llm.words import concatenate
+
 ID = np.dtype("<u4")
 
 # What a Python dictionary spends on an entry, beside its key and value.
-_ENTRY_BYTES = 48
+_SLOT_BYTES = 48
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,7 +48,10 @@ def slice_ids(ids: Column | str, start: Column, length: Column) -> Column:
 
 
 class Memo(dict):
-    """Results of `compute` by argument. It starts afresh whenever it has outgrown `max_bytes`."""
+    """Results of `compute` by argument, within about `max_bytes`.
+
+    When it is full it forgets its newest quarter: frequent words turn up early, so the old entries matter.
+    """
 
     def __init__(self, compute: Callable, max_bytes: int) -> None:
         super().__init__()
@@ -54,8 +59,19 @@ class Memo(dict):
 
     def __missing__(self, key: Hashable):
         if self._n_bytes > self._max_bytes:
-            self.clear()
-            self._n_bytes = 0
+            while self and self._n_bytes > self._max_bytes * 3 // 4:
+                self._n_bytes -= _entry_bytes(*self.popitem())
         value = self[key] = self._compute(key)
-        self._n_bytes += getsizeof(key) + getsizeof(value) + _ENTRY_BYTES
+        self._n_bytes += _entry_bytes(key, value)
         return value
+
+    def translate(self, strings: pa.Array, offsets: np.ndarray) -> pa.Array:
+        """The joined results, which must be bytes, of each list of strings. Equal ones are looked up once."""
+        coded = strings.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        results = pa.array(list(map(self.__getitem__, distinct)), pa.binary())
+        return concatenate(results.take(coded.indices), offsets)
+
+
+def _entry_bytes(key: Hashable, value: object) -> int:
+    return key.__sizeof__() + value.__sizeof__() + _SLOT_BYTES
