@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from installcast.llm.documents import with_fields
 from installcast.llm.tasks import on_texts, readable
-from installcast.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -39,7 +38,11 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, texts_per_language: int = 256, excerpt_chars: int = 512, max_languages: int = 256
+        cls,
+        docs: DataFrame,
+        texts_per_language: int = 256,
+        excerpt_chars: int = 512,
+        max_languages: int = 256,
     ) -> "LanguageModel":
         """Build each dictionary from the middle `excerpt_chars` of up to `texts_per_language` texts.
 
@@ -49,14 +52,21 @@ class LanguageModel:
         """
         start = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
         excerpt = readable(F.substring("text", start, excerpt_chars))
-        excerpts = docs.where(F.isnotnull("lang")).select("lang", excerpt.alias("excerpt"))
-        candidates = excerpts.where(_has_letter("excerpt")).distinct()
-        sample = top_per_group(candidates, ["lang"], [F.xxhash64("excerpt"), "excerpt"], texts_per_language)
-        in_order = F.sort_array(F.collect_list(F.struct("place", _letters("excerpt").alias("letters"))))
-        contents = sample.groupBy("lang").agg(F.array_join(in_order["letters"], " ")).take(max_languages + 1)
-        if len(contents) > max_languages:
+        labelled = docs.where(F.isnotnull("lang")).select("lang", excerpt.alias("excerpt"))
+        excerpts = labelled.where(_has_letter("excerpt")).withColumn("draw", F.xxhash64("excerpt"))
+        sizes = excerpts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+        if len(sizes) > max_languages:
             raise ValueError(f"the column lang has more than {max_languages} values")
-        return cls({language: content.encode() for language, content in contents})
+        if not sizes:
+            return cls({})
+
+        # The lowest draws make the sample, so only those leave the scan, with a wide margin for chance.
+        n_drawn = 2 * texts_per_language + 32
+        shares = F.create_map(*(F.lit(part) for name, size in sizes for part in (name, n_drawn / size)))
+        drawn = excerpts.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")])
+        in_order = F.sort_array(F.collect_set(F.struct("draw", _letters("excerpt").alias("letters"))))
+        content = F.array_join(F.slice(in_order["letters"], 1, texts_per_language), " ")
+        return cls({name: text.encode() for name, text in drawn.groupBy("lang").agg(content).collect()})
 
     def verdict(self, text: Column | str = "text", min_margin: float = MIN_MARGIN) -> Column:
         """A struct of the three columns that `identify` appends."""
@@ -70,7 +80,7 @@ class LanguageModel:
         lone language runs against no dictionary. Texts with less than `min_margin` keep their best guess
         but are not accepted, and a tie goes to the first language by name. A null text, one without letters,
         and any text under a model without languages get "und" and score 0. Columns of the same names are
-        replaced, and repeated rows stay.
+        replaced, repeated rows stay, and an empty table stays empty.
         """
         return with_fields(docs, self.verdict("text", min_margin), _FIELDS)
 
