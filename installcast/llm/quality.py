@@ -5,18 +5,23 @@ measured as well, because a looping half and a random half can add up to an ordi
 """
 
 import bisect
-from dataclasses import dataclass
+import itertools
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
 from installcast.llm import words
 from installcast.llm.documents import with_fields
 from installcast.llm.tasks import on_texts
+from installcast.sources.scratch import stage
 
 
 class Band(NamedTuple):
@@ -58,6 +63,8 @@ _MEASURES = {
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _REPEAT_WIDTH = 3
 _LEVEL = 3
+_RATIO_STEPS = 1000
+_QUARTILES = (0.25, 0.5, 0.75)
 
 
 @dataclass(frozen=True)
@@ -75,6 +82,26 @@ class QualityRules:
         if starts[:1] != [0] or starts != sorted(set(starts)) or self.chunk_band.min_bytes < 1:
             raise ValueError("bands must start at 0 bytes and ascend, and chunks must not be empty")
 
+    def fitted_to(self, docs: DataFrame, fence: float = 3.0, least_gap: float = 0.1) -> "QualityRules":
+        """These rules with their low limits raised to suit a corpus, in two bands per doubling of length.
+
+        A text is then repetitive if its ratio lies `fence` interquartile ranges below the first quartile of
+        its band, and `least_gap` of the median below the median. All documents that pass the word counts
+        take part, and each length in bytes has the same weight, so a huge group of copies moves no limit.
+        A band without documents keeps its limits.
+        """
+        lows = {}
+        for number, rows in itertools.groupby(sorted(self._ratio_histogram(docs)), key=lambda row: row[0]):
+            _, steps, weights = np.array(list(rows), float).T
+            first, median, third = np.quantile(steps, _QUARTILES, weights=weights, method="inverted_cdf")
+            low = min(first - fence * (third - first), (1 - least_gap) * median) / _RATIO_STEPS
+            lows |= {_band_start(number): float(low), _band_start(number + 1): 0.0}
+        fitted = [Band(start, low, math.inf) for start, low in sorted(({0: 0.0} | lows).items())]
+        starts = sorted({band.min_bytes for band in (*self.bands, *fitted)})
+        pairs = ((start, _band_of(self.bands, start), _band_of(fitted, start)) for start in starts)
+        bands = (Band(start, max(old.low, new.low), old.high) for start, old, new in pairs)
+        return replace(self, bands=tuple(bands))
+
     def verdict(self, text: Column | str = "text") -> Column:
         """A struct of the columns that `assess` appends."""
         returns = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
@@ -94,13 +121,23 @@ class QualityRules:
         """
         return with_fields(docs, self.verdict(), list(_MEASURES))
 
+    def _ratio_histogram(self, docs: DataFrame) -> list[Row]:
+        """The weight of each step of the ratio in each band, which is given by its number."""
+        verdict = self.verdict()
+        step = F.when(~verdict["base_failed"], F.floor(verdict["ratio"] * _RATIO_STEPS))
+        counts = docs.select(F.octet_length("text").alias("n_bytes"), step.alias("step"))
+        counts = stage(counts.groupBy("n_bytes", "step").count(), "ratios").dropna()
+        weight = F.col("count") / F.sum("count").over(Window.partitionBy("n_bytes"))
+        # Decimal weights add up to the same in any order. There are some 60 bands of 1,000 steps at most.
+        weighted = counts.withColumn("weight", weight.cast("decimal(16, 15)"))
+        return weighted.groupBy(F.floor(2 * F.log2("n_bytes")), "step").agg(F.sum("weight")).collect()
+
     def _judge(self, texts: pa.Array) -> pa.Array:
         raw = texts.cast(pa.binary()).to_pylist()
         found = _count_words(texts) | self._compress(raw)
         found["n_dup_lines"] = np.array([_count_repeated_lines(text) for text in raw], np.int64)
 
-        starts = [band.min_bytes for band in self.bands]
-        _, low, high = np.array([self.bands[bisect.bisect(starts, len(text)) - 1] for text in raw]).T
+        _, low, high = np.array([_band_of(self.bands, len(text)) for text in raw]).T
         n_odd_chunks = found["n_repetitive_chunks"] + found["n_incompressible_chunks"]
         faults = {
             "too_short": found["n_words"] < self.min_words,
@@ -129,6 +166,14 @@ class QualityRules:
         }
 
 
+def _band_of(bands: Sequence[Band], n_bytes: int) -> Band:
+    return bands[bisect.bisect(bands, n_bytes, key=lambda band: band.min_bytes) - 1]
+
+
+def _band_start(number: int) -> int:
+    return math.ceil(2 ** (number / 2))
+
+
 def _chunks(text: bytes, size: int) -> list[bytes]:
     if len(text) < size:
         return []

@@ -39,8 +39,9 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's word counts and compression ratios, and whether it is good enough to train on."""
-    return QualityRules().assess(read_documents(spark, tables_dir).select("doc_id", "text")).drop("text")
+    """Each document's word counts and compression ratios, and its verdict under bands fitted to all."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return QualityRules().fitted_to(docs).assess(docs).drop("text")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def as_chats(docs: DataFrame) -> DataFrame:
 
 
 APPENDING = {
-    "quality": QualityRules().assess,
+    "quality": lambda docs: QualityRules().fitted_to(docs).assess(docs),
     "language": lambda docs: LanguageModel.fit(docs).identify(docs),
     "bpe": encode,
     "sharding": lambda docs: assign_shards(docs, 2),
