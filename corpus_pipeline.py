@@ -22,8 +22,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are long enough and compress like prose."""
-    return docs.where(QualityRules().verdict()["kept"])
+    """Documents that are long enough and compress like the other prose of their length."""
+    return docs.where(QualityRules().fitted_to(docs).verdict()["kept"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
