@@ -9,6 +9,8 @@ the upper levels of the hierarchy are tables, and bitmaps take over where nodes
 3. Families are cut into *tiles* of bounded size. Each pair of tiles that may hold a link is a *cell*, where
    one task builds a signature tree per tile and traverses the two together. A pair of documents can meet in
    only one cell, and cells return a row per document, never pairs.
+4. Unless links are counted, the tiles of a large family are first traversed singly, with a few *guests* in
+   common. Documents that reach the same guest are *settled*, and their tiles need not meet.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -96,10 +98,10 @@ class JaccardJoin:
     def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of all texts, and the texts' offsets among them."""
         split, offsets = words.split_words(pc.ascii_lower(texts))
-        windows, counts = words.hash_windows(words.hash_words(split), offsets, self.width)
+        windows, is_shingle = words.hash_windows(words.hash_words(split), offsets, self.width)
         has_words = np.diff(offsets) > 0
-        counts[offsets[:-1][has_words]] = True
-        shingles, offsets = windows[counts], words.offsets_of(counts)[offsets]
+        is_shingle[offsets[:-1][has_words]] = True
+        shingles, offsets = windows[is_shingle], words.offsets_of(is_shingle)[offsets]
         for start, end in pairwise(offsets):
             shingles[start:end].sort()
         is_new = shingles != np.roll(shingles, 1)
@@ -205,38 +207,38 @@ class JaccardJoin:
     def _tiles_with_guests(self, homes: DataFrame) -> DataFrame:
         """One cell per tile, which holds its own documents and the few guests of its family."""
         is_guest = F.pmod(F.xxhash64("doc_id", "leader"), "n_members") < _GUESTS
-        tiles = F.when(is_guest, F.sequence(F.lit(0), F.col("n_tiles") - 1)).otherwise(F.array("home.tile"))
+        tiles = F.when(is_guest, _all_tiles()).otherwise(F.array("home.tile"))
         tile = F.struct("family", "tile")
         visits = homes.withColumn("tile", F.explode(tiles))
         return visits.select("doc_id", tile.alias("home"), tile.alias("target"), is_guest.alias("is_guest"))
 
     def _cells(self, points: DataFrame, homes: DataFrame) -> DataFrame:
         """For each document, its `home` and every `target` tile that may hold a link not yet implied."""
-        placed = points.join(homes.select("doc_id", "home", "n_tiles"), "doc_id")
-        nodes = placed.groupBy("shingle", "home.family", "n_tiles").agg(
+        placed = points.join(homes.select("doc_id", "home"), "doc_id")
+        nodes = placed.groupBy("shingle", "home.family").agg(
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
+            F.min("home.tile").alias("first_tile"),
+            F.max("home.tile").alias("last_tile"),
             F.max("indexed").alias("any_indexed"),
         )
         size = F.col("size")
         abroad = (
-            placed.drop("n_tiles")
-            .join(nodes, "shingle")
+            placed.join(nodes, "shingle")
             .where((F.col("family") != F.col("home.family")) & (F.col("indexed") | F.col("any_indexed")))
             .where(self._reaches(size, F.col("smallest")) & self._reaches(F.col("largest"), size))
+            .groupBy("doc_id", "home", "family")
+            .agg(F.sequence(F.min("first_tile"), F.max("last_tile")).alias("tiles"))
         )
-        visit = "doc_id", "home", "family", "n_tiles"
-        visits = abroad.select(*visit).distinct().union(homes.where(~F.col("family.settled")).select(*visit))
-        tiles = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        at_home = homes.where(~F.col("family.settled")).select("doc_id", "home", "family", _all_tiles())
+        visits = abroad.unionByName(at_home).withColumn("tile", F.explode("tiles"))
         target = F.struct("family", "tile").alias("target")
-        return tiles.select("doc_id", "home", target, F.lit(False).alias("is_guest"))
+        return visits.select("doc_id", "home", target, F.lit(False).alias("is_guest"))
 
     def _traverse(self, cells: DataFrame, suspects: DataFrame) -> DataFrame:
         """Bring each cell's sets together, and apply `_link_cell`."""
         home, target = F.col("home"), F.col("target")
-        trips = cells.groupBy("doc_id").agg(F.collect_list(F.struct(home, target, "is_guest")).alias("trips"))
-        travellers = attach(suspects, Lookup.build(trips, ["doc_id"]), how="inner")
-        rows = travellers.select("doc_id", "copies", "shingles", F.inline("trips")).select(
+        rows = cells.join(suspects.hint("merge"), "doc_id").select(
             F.to_json(F.array(F.least(home, target), F.greatest(home, target))).alias("cell"),
             (home <= target).alias("left"),
             (home >= target).alias("right"),
@@ -262,3 +264,7 @@ class JaccardJoin:
 
     def _reaches(self, part: Column, whole: Column) -> Column:
         return 100 * part >= self.min_percent * whole
+
+
+def _all_tiles() -> Column:
+    return F.sequence(F.lit(0), F.col("n_tiles") - 1).alias("tiles")
