@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from installcast.functions.columns import named
 from installcast.llm.tasks import ship_package
 from installcast.llm.words import GOLDEN, mix
+from installcast.operators.lookup import Lookup, attach
 from installcast.operators.ordering import number_rows
-from installcast.sources.scratch import stage
+from installcast.sources.scratch import stage_measured
 
 _ROUNDS = 6
 _OUTPUTS = ("row_number", "shard", "slot")
@@ -62,25 +63,24 @@ class FeistelPermutation:
 def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Append each row's `row_number`, its `shard` and its `slot` there, all counted from 0 without gaps.
 
-    Rows are numbered by `doc_id`, nulls first, and rows with the same id by a hash of their content, so
-    the result does not depend on the layout. The row with number r lands at position p = `forward(r)`, in
-    shard p mod `n_shards` and slot p div `n_shards`; shards therefore differ by one row at most. Every row
-    gets a slot of its own, repeated ones too, whatever its text. Columns of the same names are replaced,
-    and an empty table stays empty.
+    Rows are numbered by `doc_id`, so the result does not depend on the layout. The row with number r lands
+    at position p = `forward(r)`, in shard p mod `n_shards` and slot p div `n_shards`; shards therefore differ
+    by one row at most. Every row gets a slot of its own, whatever its text. Those with a null or repeated id
+    are numbered last, by a hash of their content. Columns of the same names are replaced, and an empty table
+    stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     ship_package(docs.sparkSession.sparkContext)
     row = F.struct(*(named(name) for name in docs.columns if name.lower() not in _OUTPUTS))
-    rows = stage(docs.select(row.alias("row"), F.xxhash64(F.to_json(row)).alias("content")), "unsharded")
-    permutation = FeistelPermutation(rows.count(), seed)
+    numbered, n_rows = _numbered(docs.select("doc_id", row.alias("row")))
+    permutation = FeistelPermutation(n_rows, seed)
 
     def permute(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.forward(numbers.to_numpy()))
 
     number = F.col("place") - 1
-    placed = number_rows(rows, ["row.doc_id", "content"], "place")
-    return placed.withColumn("position", F.arrow_udf(permute, "bigint")(number)).select(
+    return numbered.withColumn("position", F.arrow_udf(permute, "bigint")(number)).select(
         "row.*",
         number.alias("row_number"),
         (F.col("position") % n_shards).cast("int").alias("shard"),
@@ -88,6 +88,22 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their `place` from 1, and their count. Unique ids are sorted without their rows."""
+    is_unique = F.isnotnull("doc_id") & (F.col("count") == 1)
+    totals = F.zeroifnull(F.sum("count")), F.count_if(is_unique)
+    ids, [n_rows, n_unique] = stage_measured(rows.groupBy("doc_id").count(), "ids", *totals)
+    places = number_rows(ids.where(is_unique).select("doc_id"), ["doc_id"], "place")
+    placed = attach(rows, Lookup.build(places, ["doc_id"]))
+    if n_unique == n_rows:
+        return placed, n_rows
+    # Equal rows may come in any order, and their partition lets many tasks share them.
+    others = placed.where(F.isnull("place")).withColumn("origin", F.spark_partition_id())
+    in_order = number_rows(others, [F.xxhash64(F.to_json("row")), "origin"], "place")
+    last = in_order.select("doc_id", "row", (F.col("place") + n_unique).alias("place"))
+    return placed.where(F.isnotnull("place")).unionByName(last), n_rows
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a folder per shard to a new path. Its files, in the order of their names, follow the slots.
 
