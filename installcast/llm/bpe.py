@@ -13,20 +13,21 @@ import math
 from dataclasses import dataclass, field
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from installcast.llm import words
-from installcast.llm.tasks import byte_lengths, on_texts, runs, ship_package
-from installcast.llm.token_ids import ID, Memo, pack_ids, read_vocabulary
+from installcast.llm.memo import Memo
+from installcast.llm.tasks import on_runs, on_texts
+from installcast.llm.token_ids import ID, pack_ids, read_vocabulary
 
 # How the public 50k byte-level vocabularies cut a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECE_MEMO_BYTES = 96 * 1024 * 1024
-_PAIR_MEMO_BYTES = 32 * 1024 * 1024
+_REMEMBERED_PAIRS = 1 << 18
 
 
 class Codec:
@@ -49,14 +50,12 @@ class Codec:
         self._automaton.make_automaton()
 
         self._split = regex.compile(pattern).findall
-        self._compatible = Memo(lambda pair: self._merge("".join(pair)) == list(pair), _PAIR_MEMO_BYTES)
-        self._piece_ids = Memo(self._encode_piece, _PIECE_MEMO_BYTES)
+        self._compatible = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._ids = Memo(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        ids_of = self._piece_ids.__getitem__
-        packed = [b"".join(map(ids_of, self._split(text))) for text in texts.to_pylist()]
-        return pa.array(packed, pa.binary())
+        return self._ids.translate(*self._cut_into_pieces(texts))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each value of packed ids spells."""
@@ -66,6 +65,10 @@ class Codec:
             raise ValueError("an id is not in the vocabulary")
         return words.concatenate(tokens, bounds // ID.itemsize)
 
+    def _cut_into_pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        pieces = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
+        return pieces.values, pieces.offsets.to_numpy()
+
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode().decode("latin-1")
         tokens = [piece] if piece in self._ranks else self._spell(piece)
@@ -82,7 +85,7 @@ class Codec:
             if token is None:
                 position -= len(tokens[-1])
                 token = self._next_shorter[tokens.pop()]
-            elif not tokens or self._compatible[tokens[-1], token]:
+            elif not tokens or self._compatible(tokens[-1], token):
                 tokens.append(token)
                 position += len(token)
                 token = longest_from[position]
@@ -90,16 +93,16 @@ class Codec:
                 token = self._next_shorter[token]
         return tokens
 
-    def _merge(self, text: str) -> list[str]:
-        """BPE by its definition. It only ever sees two tokens' worth of bytes."""
-        parts = list(text)
+    def _stay_apart(self, first: str, second: str) -> bool:
+        """Whether two tokens are compatible, found by merging their few bytes as BPE is defined."""
+        parts = list(first + second)
         while len(parts) > 1:
             ranks = [self._ranks.get(left + right, math.inf) for left, right in itertools.pairwise(parts)]
             if (lowest := min(ranks)) == math.inf:
                 break
             at = ranks.index(lowest)
             parts[at] += parts.pop(at + 1)
-        return parts
+        return parts == [first, second]
 
 
 @functools.lru_cache(maxsize=1)
@@ -127,17 +130,13 @@ class ByteBpe:
         return on_texts(lambda texts: self.codec().encode(texts), "binary", text)
 
     def decoded(self, ids: Column | str = "token_ids") -> Column:
-        ship_package(SparkSession.active().sparkContext)
-
-        def decode(packed: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self.codec().decode(run) for run in runs(packed, byte_lengths(packed))])
-
-        return F.arrow_udf(decode, "binary")(F.coalesce(ids, F.lit(b"")))
+        return on_runs(lambda packed: self.codec().decode(packed), "binary", F.coalesce(ids, F.lit(b"")))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Append the packed `token_ids` of each row's whole `text`, in place of any column of that name.
 
-        There are no special tokens. A null or empty text has no ids, and repeated rows stay.
+        There are no special tokens, and letters are those of the Unicode version that `regex` knows. A null
+        or empty text has no ids, repeated rows stay, and an empty table stays empty.
         """
         return docs.withColumn("token_ids", self.encoded())
 

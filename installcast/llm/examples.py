@@ -1,7 +1,6 @@
 """Training examples: the token ids of texts, and how many of them belong to a prompt and bear no loss."""
 
 import functools
-import json
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -11,12 +10,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from installcast.llm.documents import identified
+from installcast.llm.memo import Memo
 from installcast.llm.tasks import on_texts
-from installcast.llm.token_ids import Memo, count_ids, pack_ids, read_vocabulary
+from installcast.llm.token_ids import count_ids, pack_ids, read_vocabulary
 from installcast.llm.words import split_words
 
-_WORD_MEMO_BYTES = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class ExampleTokenizer:
@@ -57,12 +55,12 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ids = Memo(self._ids, _WORD_MEMO_BYTES)
+        self._word_ids = Memo(self._ids)
 
-        settings = json.loads(definition)
-        probe = " ".join(["a \t\n\v\f\r b. c,d", *(token["content"] for token in settings["added_tokens"])])
+        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join(["a \t\n\v\f\r b. c,d", *special])
         agrees = self._encode_words(pa.array([probe])).to_pylist() == [self._ids(probe)]
-        self._by_word = agrees and bool(settings["model"].get("end_of_word_suffix"))
+        self._by_word = agrees and bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._by_word:

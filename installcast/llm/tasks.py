@@ -22,6 +22,8 @@ from installcast.sources.scratch import lasting_path
 # Working arrays take up to thirty times their text, so this sets the memory of a Python worker.
 RUN_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _Rows = TypeVar("_Rows", pa.Array, pa.RecordBatch)
 
 
@@ -35,6 +37,8 @@ def runs(rows: _Rows, sizes: np.ndarray) -> Iterator[_Rows]:
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // RUN_BYTES
     for start, end in itertools.pairwise(group_offsets(run)):
         yield rows.slice(start, end - start)
+        # Workers are reused, and Arrow would keep the most memory that any of their tasks has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def group_offsets(values: np.ndarray) -> np.ndarray:
@@ -48,21 +52,27 @@ def byte_lengths(strings: pa.Array) -> np.ndarray:
     return pc.binary_length(strings).to_numpy()
 
 
-def on_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
-    """The column that `function` makes of runs of `readable` texts."""
-    ship_package(SparkSession.active().sparkContext)
+def on_runs(function: Callable[[pa.Array], pa.Array], returns: str, strings: Column) -> Column:
+    """The column that `function` makes of runs of strings without nulls. Each result is passed on at once."""
+    _prepare_for_texts(SparkSession.active())
 
-    def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(run.cast(pa.string())) for run in runs(texts, byte_lengths(texts))])
+    def on_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, runs(batch, byte_lengths(batch)))
 
-    return F.arrow_udf(on_batch, returns)(readable(text))
+    return F.arrow_udf(on_partition, returns)(strings)
+
+
+def on_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
+    """`on_runs` of `readable` texts."""
+    return on_runs(lambda texts: function(texts.cast(pa.string())), returns, readable(text))
 
 
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The rows that `function` makes of runs of rows, whose column `text` is made `readable`."""
-    ship_package(rows.sparkSession.sparkContext)
+    _prepare_for_texts(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,6 +82,17 @@ def map_texts(
     return rows.withColumn("text", readable()).mapInArrow(on_partition, schema)
 
 
+def _prepare_for_texts(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, batches are made no larger than runs.
+
+    Spark's default of 64 MB is buffered several times over, outside the heap and in each worker. The setting
+    stays, because it is read when a query runs.
+    """
+    ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, RUN_BYTES)
+
+
 @functools.lru_cache(maxsize=1)
 def ship_package(context: SparkContext) -> None:
     """Let executors import this library even where it is not installed."""

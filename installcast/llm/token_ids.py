@@ -1,4 +1,4 @@
-"""What the tokenizing operators share: their files, the format of token ids, and a bounded memo.
+"""What the tokenizing operators share: their files, and the format of token ids.
 
 A sequence of ids is one binary value of little-endian unsigned 32-bit integers. Spark cuts, joins and
 checksums that natively, and a data loader reads it with `numpy.frombuffer(value, ID)`.
@@ -6,20 +6,14 @@ checksums that natively, and a data loader reads it with `numpy.frombuffer(value
 
 import os
 import struct
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from installcast.llm.words import concatenate
-
 ID = np.dtype("<u4")
 
-# What a Python dictionary spends on an entry, beside its key and value.
-_SLOT_BYTES = 48
-
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -45,33 +39,3 @@ def count_ids(ids: Column | str) -> Column:
 def slice_ids(ids: Column | str, start: Column, length: Column) -> Column:
     """`length` ids from the place `start`, which counts from 0."""
     return F.substring(ids, (start * ID.itemsize + 1).cast("int"), (length * ID.itemsize).cast("int"))
-
-
-class Memo(dict):
-    """Results of `compute` by argument, within about `max_bytes`.
-
-    When it is full it forgets its newest quarter: frequent words turn up early, so the old entries matter.
-    """
-
-    def __init__(self, compute: Callable, max_bytes: int) -> None:
-        super().__init__()
-        self._compute, self._max_bytes, self._n_bytes = compute, max_bytes, 0
-
-    def __missing__(self, key: Hashable):
-        if self._n_bytes > self._max_bytes:
-            while self and self._n_bytes > self._max_bytes * 3 // 4:
-                self._n_bytes -= _entry_bytes(*self.popitem())
-        value = self[key] = self._compute(key)
-        self._n_bytes += _entry_bytes(key, value)
-        return value
-
-    def translate(self, strings: pa.Array, offsets: np.ndarray) -> pa.Array:
-        """The joined results, which must be bytes, of each list of strings. Equal ones are looked up once."""
-        coded = strings.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        results = pa.array(list(map(self.__getitem__, distinct)), pa.binary())
-        return concatenate(results.take(coded.indices), offsets)
-
-
-def _entry_bytes(key: Hashable, value: object) -> int:
-    return key.__sizeof__() + value.__sizeof__() + _SLOT_BYTES

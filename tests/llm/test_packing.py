@@ -3,13 +3,15 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from installcast.llm import queries
 from installcast.llm.examples import ExampleTokenizer
+from installcast.llm.memo import Memo
 from installcast.llm.packing import Limits, assemble_sequences, cut_pieces, fill_bins, place_pieces
-from installcast.llm.token_ids import ID, Memo, pack_ids, tokenizer_path
+from installcast.llm.token_ids import ID, pack_ids, tokenizer_path
 from tests.llm.samples import ODD_TEXTS, by_id
 
 EXAMPLES = "doc_id bigint, token_ids binary, prompt_tokens bigint"
@@ -105,7 +107,16 @@ def test_ties_fall_alike_in_any_layout(table):
     assert by_id(one, "sequence_id", "offset") == by_id(other, "sequence_id", "offset")
 
 
-def test_a_memo_stays_within_its_bound():
-    memo = Memo(str.upper, max_bytes=2000)
-    assert [memo[f"w{n}"] for n in range(1000)] == [f"W{n}" for n in range(1000)]
-    assert len(memo) < 20
+def test_a_memo_stays_within_its_bound_and_keeps_its_oldest_words():
+    computed = []
+
+    def shout(word: str) -> bytes:
+        computed.append(word)
+        return word.upper().encode()
+
+    memo = Memo(shout, max_bytes=2000)
+    for start in range(0, 1000, 20):
+        batch = ["the", *(f"w{n}" for n in range(start, start + 40)), "the"]
+        [joined] = memo.translate(pa.array(batch), np.array([0, len(batch)])).to_pylist()
+        assert joined == "".join(batch).upper().encode() and memo.n_bytes <= 2000
+    assert computed.count("the") == 1
