@@ -2,7 +2,7 @@
 
 Documents have the columns `doc_id` (an integer) and `text`, among any others. A null text is an empty one.
 
-Operators that judge each row alone append their columns to every row, whatever its id, and replace
+Operators that treat each row alone append their columns to every row, whatever its id, and replace
 columns of the same names. Operators that compare rows report per id: they read through `identified`
 and return only columns of their own.
 """

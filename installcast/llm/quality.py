@@ -105,7 +105,7 @@ class QualityRules:
     def verdict(self, text: Column | str = "text") -> Column:
         """A struct of the columns that `assess` appends."""
         returns = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
-        return on_texts(self._judge, returns, text)
+        return on_texts(self._verdicts, returns, text)
 
     def assess(self, docs: DataFrame) -> DataFrame:
         """Append to every row the measures of its whole `text`, `kept`, and the `reason` if it is not.
@@ -132,7 +132,7 @@ class QualityRules:
         weighted = counts.withColumn("weight", weight.cast("decimal(16, 15)"))
         return weighted.groupBy(F.floor(2 * F.log2("n_bytes")), "step").agg(F.sum("weight")).collect()
 
-    def _judge(self, texts: pa.Array) -> pa.Array:
+    def _verdicts(self, texts: pa.Array) -> pa.Array:
         raw = texts.cast(pa.binary()).to_pylist()
         found = _count_words(texts) | self._compress(raw)
         found["n_dup_lines"] = np.array([_count_repeated_lines(text) for text in raw], np.int64)

@@ -72,6 +72,11 @@ def test_operators_across_rows_report_each_id_once(table, name):
     assert found == sorted(COMPARING[name](table(SCHEMA, ROWS)).collect())
 
 
+@pytest.mark.parametrize("name", APPENDING | COMPARING)
+def test_a_table_without_any_text_still_gives_its_row(table, name):
+    assert (APPENDING | COMPARING)[name](table(SCHEMA, [(1, None, None)])).toArrow().num_rows == 1
+
+
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # The text is corrupted on purpose.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff b").cast("string").alias("text"))
