@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Building the features takes more generated classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation more than doubles the time to build a plan.
