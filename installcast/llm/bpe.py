@@ -51,11 +51,14 @@ class Codec:
 
         self._split = regex.compile(pattern).findall
         self._compatible = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._ids = Memo(self._encode_piece)
+        if pattern == SPLIT_PATTERN:
+            self._cut, self._ids = _cut_into_stretches, Memo(self._encode_stretch)
+        else:
+            self._cut, self._ids = self._cut_into_pieces, Memo(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        return self._ids.translate(*self._cut_into_pieces(texts))
+        return self._ids.translate(*self._cut(texts))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each value of packed ids spells."""
@@ -69,6 +72,9 @@ class Codec:
         pieces = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
         return pieces.values, pieces.offsets.to_numpy()
 
+    def _encode_stretch(self, text: str) -> bytes:
+        return b"".join(map(self._encode_piece, self._split(text)))
+
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode().decode("latin-1")
         tokens = [piece] if piece in self._ranks else self._spell(piece)
@@ -105,6 +111,24 @@ class Codec:
         return parts == [first, second]
 
 
+def _cut_into_stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a piece of `SPLIT_PATTERN` is sure to end, so that it only runs on unseen stretches.
+
+    That is between an ASCII letter and any other ASCII character, and between a visible character and a
+    space. Beyond ASCII, the characters of two bytes from 0xC3 on are known not to be white space.
+    """
+    data, bounds = words.raw_bytes(texts)
+    is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[1:-1] |= ends_visible[:-1] & (data[1:] == ord(" "))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return words.binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
+
+
 @functools.lru_cache(maxsize=1)
 def _worker_codec(rank_file: bytes, pattern: str) -> Codec:
     """A Python worker keeps its codec, and what that has memoized, from one task to the next."""
