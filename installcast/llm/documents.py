@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from installcast.functions.columns import named
+from installcast.llm.id_joins import possibly_among, without
 from installcast.operators.lookup import Lookup, attach
 from installcast.sources.tables import table_path
 
@@ -53,15 +54,6 @@ def identified(docs: DataFrame) -> DataFrame:
         return docs
     row = F.struct(*map(named, docs.columns))
     first = F.min_by(row, F.struct(or_empty(), F.xxhash64(F.to_json(row))))
-    merged = attach(docs, repeated, how="inner").groupBy("doc_id").agg(first.alias("row")).select("row.*")
-    return merged.unionByName(_not_in(docs, repeated))
-
-
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ids are not among the distinct ones in `dropped`."""
-    return _not_in(docs, Lookup.build(dropped.select("doc_id"), ["doc_id"]))
-
-
-def _not_in(docs: DataFrame, ids: Lookup) -> DataFrame:
-    table = F.broadcast(ids.table) if ids.fits_broadcast else ids.table.hint("merge")
-    return docs.join(table, "doc_id", "anti").select(*map(named, docs.columns))
+    sharing = attach(possibly_among(docs, repeated.table), repeated, how="inner")
+    merged = sharing.groupBy("doc_id").agg(first.alias("row")).select("row.*")
+    return merged.unionByName(without(docs, repeated.table))
