@@ -12,7 +12,7 @@ the upper levels of the hierarchy are tables, and bitmaps take over where nodes
 4. Unless links are counted, the tiles of a large family are first traversed singly, with a few *guests* in
    common. Documents that reach the same guest are *settled*, and their tiles need not meet.
 
-Shingles are compared by 64-bit hashes.
+Shingles are compared by 64-bit hashes, and texts are turned into them where they are read.
 """
 
 from collections.abc import Iterator
@@ -28,16 +28,16 @@ from pyspark.sql import functions as F
 
 from installcast.llm import words
 from installcast.llm.components import connected_components, local_roots
-from installcast.llm.documents import identified, text_bytes, without
+from installcast.llm.documents import identified
+from installcast.llm.id_joins import possibly_among, without
 from installcast.llm.repeats import TAG, repeated_keys
 from installcast.llm.signature_tree import similar_pairs
 from installcast.llm.tasks import map_texts
 from installcast.operators.lookup import Lookup, attach
-from installcast.sources.scratch import stage
+from installcast.sources.scratch import stage, stage_measured
 
 # Looking up the lower half of all hashes finds enough unshared shingles to clear an ordinary document.
 _PROBED_BELOW = 1 << 63
-_BYTES_PER_PROBE = 12
 
 # Shingles with this many holders or fewer all rank as rarest, which keeps the table of frequencies small.
 _RARE_HOLDERS = 8
@@ -80,9 +80,10 @@ class JaccardJoin:
         return without(docs, components.where(F.col("doc_id") != F.col("component_id")))
 
     def _components(self, texts: DataFrame, count_links: bool) -> DataFrame:
-        sets = self._screened_sets(texts)
+        sizes, uncleared = self._screen(texts)
+        sets = self._sets(possibly_among(texts, uncleared))
         merged = F.min("doc_id").alias("node"), F.count("*").alias("copies")
-        classes = Lookup.build(sets.where(F.isnotnull("digest")).groupBy("digest").agg(*merged), ["digest"])
+        classes = Lookup.build(sets.groupBy("digest").agg(*merged), ["digest"])
         members = attach(sets, classes)
         suspects = members.where(F.col("doc_id") == F.col("node"))
 
@@ -93,7 +94,8 @@ class JaccardJoin:
             totals = found.groupBy(F.col("doc_id").alias("node")).agg(F.sum("partners").alias("partners"))
             lookups.append(Lookup.build(totals, ["node"]))
             columns.append((F.zeroifnull("partners") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"))
-        return attach(members.drop("shingles"), *lookups).select(*columns)
+        linked = attach(members.select("doc_id", "node", "copies"), *lookups)
+        return sizes.join(linked.hint("merge"), "doc_id", "left").select(*columns)
 
     def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of all texts, and the texts' offsets among them."""
@@ -108,35 +110,45 @@ class JaccardJoin:
         is_new[offsets[:-1][has_words]] = True
         return shingles[is_new], words.offsets_of(is_new)[offsets]
 
-    def _screened_sets(self, texts: DataFrame) -> DataFrame:
-        """Each document's `n_shingles`, and unless it is cleared, its `shingles` and their `digest`."""
+    def _screen(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each document's `n_shingles`, and the documents that may share enough of them to have a link."""
+
+        def measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            shingles, offsets = self._shingle_sets(batch["text"])
+            counts = np.diff(offsets), words.list_sums(shingles < _PROBED_BELOW, offsets)
+            yield pa.record_batch([batch["doc_id"], *counts], names=["doc_id", "n_shingles", "n_probed"])
 
         def probes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             shingles, offsets = self._shingle_sets(batch["text"])
             probed = shingles < _PROBED_BELOW
             return shingles[probed], words.owners(offsets)[probed]
 
-        def screen(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        measured = map_texts(texts, measure, "doc_id bigint, n_shingles bigint, n_probed bigint")
+        sizes, [n_probes] = stage_measured(measured, "set-sizes", F.zeroifnull(F.sum("n_probed")))
+        n_shared = (F.octet_length("tags") / TAG.itemsize).cast("bigint").alias("n_shared")
+        shared = repeated_keys(texts, probes, n_probes).select("doc_id", n_shared)
+        size = F.col("n_shingles")
+        may_link = (size > 0) & self._reaches(size - F.col("n_probed") + F.zeroifnull("n_shared"), size)
+        return sizes, sizes.join(shared.hint("merge"), "doc_id", "left").where(may_link)
+
+    def _sets(self, texts: DataFrame) -> DataFrame:
+        """For each text with words: its `n_shingles`, the `shingles` and their `digest`."""
+
+        def spell_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             shingles, offsets = self._shingle_sets(batch["text"])
             sizes = np.diff(offsets)
-            n_probed = words.list_sums(shingles < _PROBED_BELOW, offsets)
-            most_shared = sizes - n_probed + batch["n_shared"].fill_null(0).to_numpy()
-            suspect = (sizes > 0) & (100 * most_shared >= self.min_percent * sizes)
-            shingles, offsets = shingles[np.repeat(suspect, sizes)], words.offsets_of(sizes * suspect)
             digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": sizes,
-                    "digest": pa.array(digests, pa.binary(), mask=~suspect),
+                    "digest": pa.array(digests, pa.binary()),
                     "shingles": pa.ListArray.from_arrays(offsets, shingles.view(np.int64)),
                 }
-            )
+            ).filter(sizes > 0)
 
-        n_shared = (F.octet_length("tags") / TAG.itemsize).cast("bigint").alias("n_shared")
-        shared = repeated_keys(texts, probes, text_bytes(texts) / _BYTES_PER_PROBE).select("doc_id", n_shared)
         schema = "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>"
-        return stage(map_texts(attach(texts, Lookup.build(shared, ["doc_id"])), screen, schema), "shingles")
+        return stage(map_texts(texts, spell_out, schema), "shingles")
 
     def _prefixes(self, suspects: DataFrame) -> DataFrame:
         """The rarest shingles of each document, of which any linked document must share one.
