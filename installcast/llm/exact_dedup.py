@@ -2,7 +2,8 @@
 
 Texts are grouped by length, then by a hash of their beginning, then by SHA-256. A text that is alone in
 its group is settled there, so only those that survive both cheap steps are fetched and hashed in full.
-Groups are counted by partial aggregation and looked up, so no task ever holds a whole group.
+Groups are counted by partial aggregation and looked up, so no task ever holds a whole group. Texts are
+hashed where they are read; a settled one that is fetched along with the survivors just stays alone.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from installcast.llm.documents import identified, or_empty, without
+from installcast.llm.documents import identified, or_empty
+from installcast.llm.id_joins import possibly_among, without
 from installcast.operators.lookup import Lookup, attach
 from installcast.sources.scratch import stage
 
@@ -48,7 +50,7 @@ def _refine(texts: DataFrame, prefix_chars: int) -> DataFrame:
 
     same_length = _not_alone(outlines, ["length"])
     same_prefix = _not_alone(same_length, ["length", "prefix"])
-    survivors = attach(texts, Lookup.build(same_prefix.select("doc_id"), ["doc_id"]), how="inner")
+    survivors = possibly_among(texts, same_prefix)
     digests = stage(survivors.select("doc_id", F.sha2(normalized(), 256).alias("digest")), "digests")
 
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
