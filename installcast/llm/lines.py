@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from installcast.llm import words
 from installcast.llm.documents import identified, or_empty, text_bytes
+from installcast.llm.id_joins import attach_by_id
 from installcast.llm.repeats import TAG, repeated_keys
 from installcast.llm.tasks import group_offsets, map_texts
 from installcast.operators.lookup import Lookup, attach
@@ -82,7 +83,7 @@ class LineDeduplicator:
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed_lines)
         rest = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
         return (
-            attach(texts, Lookup.build(found, ["doc_id"]))
+            attach_by_id(texts, Lookup.build(found, ["doc_id"]))
             .withColumn("lines", F.split(or_empty(), "\n"))
             .select(
                 "doc_id",
@@ -97,7 +98,7 @@ class LineDeduplicator:
         exact = stage(self._exact_repeats(texts), "equal-lines")
         copied = exact.groupBy("doc_id").agg(F.collect_list("line_no").alias("copied"))
         n_variants = text_bytes(texts) / _BYTES_PER_WORD * _TYPICAL_LINE_WORDS ** (self.max_edits - 1)
-        shared = self._shared_variants(attach(texts, Lookup.build(copied, ["doc_id"])), n_variants)
+        shared = self._shared_variants(texts, Lookup.build(copied, ["doc_id"]), n_variants)
         near = self._near_repeats(stage(shared, "line-variants"))
         first = (F.col(f"first.{name}").alias(f"first_{name}") for name in ("doc_id", "line_no"))
         return exact.unionByName(near).select("doc_id", "line_no", *first, "edits")
@@ -139,7 +140,7 @@ class LineDeduplicator:
             .select("doc_id", "line_no", "match.*")
         )
 
-    def _shared_variants(self, texts: DataFrame, n_variants: float) -> DataFrame:
+    def _shared_variants(self, texts: DataFrame, copied: Lookup, n_variants: float) -> DataFrame:
         """Rows, with their line, for the few variants that packed keys showed to be shared."""
 
         def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -164,9 +165,10 @@ class LineDeduplicator:
                 }
             )
 
-        tagged = Lookup.build(repeated_keys(texts, keys_of, n_variants), ["doc_id"])
+        repeated = repeated_keys(attach_by_id(texts, copied), keys_of, n_variants)
+        tagged = Lookup.build(repeated.join(copied.table.hint("merge"), "doc_id", "left"), ["doc_id"])
         schema = "variant bigint, gaps bigint, doc_id bigint, line_no int, line string"
-        return map_texts(attach(texts, tagged, how="inner"), spell_out, schema)
+        return map_texts(attach_by_id(texts, tagged, how="inner"), spell_out, schema)
 
     def _variants(self, lines: pa.ListArray, copied: pa.ListArray) -> _Variants:
         """The deletion neighbourhoods of the lines that are long enough and no copies."""
