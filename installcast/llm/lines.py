@@ -48,12 +48,13 @@ class LineDeduplicator:
     """A line is a repeat if an earlier one, by `doc_id` and then by place, is within `max_edits` of it.
 
     Lines end at "\\n" and are compared as sequences of words. Those of fewer than `min_words` are left alone,
-    as short lines recur by chance. For the same reason, edits are allowed only if both lines have at least
-    `min_near_words`. A line of n words has up to n^k variants, so more than one edit suits only short lines.
+    by default only blank ones. Edits are allowed only if both lines have at least `min_near_words`, as short
+    lines resemble each other by chance. A line of n words has up to n^k variants, so more than one edit suits
+    only short lines.
     """
 
     max_edits: int = 1
-    min_words: int = 5
+    min_words: int = 1
     min_near_words: int = 8
 
     def __post_init__(self) -> None:

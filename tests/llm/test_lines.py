@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from installcast.llm import queries
-from installcast.llm.documents import read_documents
+from installcast.llm.documents import DOCUMENTS, read_documents
 from installcast.llm.lines import LineDeduplicator, edit_distance
 from tests.llm.samples import ODD_TEXTS, by_id, edited, random_words, words_of
 
@@ -77,11 +77,24 @@ def test_query_removes_just_the_repeats(spark, small_tables):
     assert repeats and by_id(queries.deduplicated_lines(spark, small_tables), "text") == expected
 
 
-def test_short_lines_stay_and_very_long_ones_are_compared(corpus):
+def test_query_removes_copies_of_any_length_and_keeps_blank_lines(spark, table, tmp_path, route):
+    # These footers are made up for the test.
+    footer = "Home\nSign in\n\nAll rights reserved.\n \t\nBack to the top\n本页内容未经许可不得转载"
+    rows = [(n, f"page{n}\n{footer}", None, None, None) for n in range(30)]
+    table(DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.deduplicated_lines(spark, str(tmp_path)), "text")
+    assert found == {0: rows[0][1]} | {n: f"page{n}\n\n \t" for n in range(1, 30)}
+
+
+@pytest.mark.parametrize(
+    ("rules", "ending", "removed"),
+    [(LineDeduplicator(), "", [3, 4]), (LineDeduplicator(min_words=5), "Yes.\n", [3])],
+)
+def test_short_lines_stay_only_on_request_and_very_long_ones_are_compared(corpus, rules, ending, removed):
     line, long_line = "one two three four five six seven eight", "loop " * 30_000
     texts = [f"Yes.\n{line}\n\n{line}\nYes.\n", f"{line} nine", None, long_line, f"{long_line} loop\nend"]
-    assert by_id(LineDeduplicator().remove(corpus(texts)), "text", "n_lines", "removed_lines", "n_near") == {
-        0: (f"Yes.\n{line}\n\nYes.\n", 6, [3], 0),
+    assert by_id(rules.remove(corpus(texts)), "text", "n_lines", "removed_lines", "n_near") == {
+        0: (f"Yes.\n{line}\n\n{ending}", 6, removed, 0),
         1: ("", 1, [0], 1),
         2: (None, 1, [], 0),
         3: (long_line, 1, [], 0),
