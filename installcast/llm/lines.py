@@ -48,14 +48,14 @@ class LineDeduplicator:
     """A line is a repeat if an earlier one, by `doc_id` and then by place, is within `max_edits` of it.
 
     Lines end at "\\n" and are compared as sequences of words. Those of fewer than `min_words` are left alone,
-    by default only blank ones. Edits are allowed only if both lines have at least `min_near_words`, as short
-    lines resemble each other by chance. A line of n words has up to n^k variants, so more than one edit suits
-    only short lines.
+    by default only blank ones. Edits are allowed if the longer of two lines has at least `min_near_words`.
+    Shorter ones resemble each other by chance: any two lines of one word are one edit apart. A line of n
+    words has up to n^k variants, so more than one edit suits only short lines.
     """
 
     max_edits: int = 1
     min_words: int = 1
-    min_near_words: int = 8
+    min_near_words: int = 5
 
     def __post_init__(self) -> None:
         if self.max_edits < 0 or not 1 <= self.min_words <= self.min_near_words:
@@ -122,10 +122,12 @@ class LineDeduplicator:
     def _near_repeats(self, shared: DataFrame) -> DataFrame:
         """Join each shared variant with the earliest line of each of its classes, and verify the distance."""
 
+        def distance(a: list[bytes], b: list[bytes]) -> int | None:
+            return edit_distance(a, b, self.max_edits) if max(len(a), len(b)) >= self.min_near_words else None
+
         def distances(ours: pa.Array, theirs: pa.Array) -> pa.Array:
             pairs = zip(ours.cast(pa.binary()).to_pylist(), theirs.cast(pa.binary()).to_pylist(), strict=True)
-            edits = [edit_distance(a.split(), b.split(), self.max_edits) for a, b in pairs]
-            return pa.array(edits, pa.int32())
+            return pa.array([distance(a.split(), b.split()) for a, b in pairs], pa.int32())
 
         place = F.struct("doc_id", "line_no")
         earliest = F.min(F.struct(place.alias("first"), F.col("line").alias("first_line"))).alias("earliest")
@@ -172,9 +174,9 @@ class LineDeduplicator:
         return map_texts(attach_by_id(texts, tagged, how="inner"), spell_out, schema)
 
     def _variants(self, lines: pa.ListArray, copied: pa.ListArray) -> _Variants:
-        """The deletion neighbourhoods of the lines that are long enough and no copies."""
+        """The deletion neighbourhoods of the lines that are long enough to have a near partner, and no copies."""
         split, offsets = words.split_words(lines.values)
-        takes_part = np.diff(offsets) >= self.min_near_words
+        takes_part = np.diff(offsets) >= max(self.min_words, self.min_near_words - self.max_edits)
         first_lines = lines.offsets.to_numpy()[copied.value_parent_indices().to_numpy()]
         takes_part[first_lines + copied.flatten().to_numpy()] = False
         return _neighbourhoods(words.hash_words(split), offsets, np.flatnonzero(takes_part), self.max_edits)

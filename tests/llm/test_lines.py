@@ -32,7 +32,7 @@ def brute_force(texts: dict, rules: LineDeduplicator) -> list[tuple]:
                     (doc_id, line_no, *place, distance)
                     for other, place in earlier.items()
                     if abs(len(words) - len(other)) <= rules.max_edits
-                    and min(len(words), len(other)) >= rules.min_near_words
+                    and max(len(words), len(other)) >= rules.min_near_words
                     and len(distinct.difference(other)) <= rules.max_edits
                     and (distance := full_distance(words, other)) <= rules.max_edits
                 ]
@@ -100,3 +100,15 @@ def test_short_lines_stay_only_on_request_and_very_long_ones_are_compared(corpus
         3: (long_line, 1, [], 0),
         4: ("end", 2, [0], 1),
     }
+
+
+def test_lines_of_five_words_or_more_meet_every_copy_with_one_edit(corpus):
+    near = [
+        "a b c d e\na b X d e",
+        "f g h i j k l m\nf g h j k l m",
+        "n o p q r\nn o q r",
+        "s t u v\ns t u v w",
+    ]
+    unrelated = ["Yes.\nNo.", "turn to the left\nturn to the right"]
+    found = by_id(LineDeduplicator().remove(corpus([*near, *unrelated])), "removed_lines", "n_near")
+    assert found == dict(enumerate([([1], 1)] * len(near) + [([], 0)] * len(unrelated)))
