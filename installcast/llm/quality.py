@@ -65,6 +65,11 @@ _REPEAT_WIDTH = 3
 _LEVEL = 3
 _RATIO_STEPS = 1000
 _QUARTILES = (0.25, 0.5, 0.75)
+_CHUNK_BAND_NUMBER = -1
+# Two per doubling, up to the longest string that Spark holds.
+_N_LENGTH_BANDS = 62
+# With this many lengths in a band, it takes five odd texts to reach a quartile.
+_WELL_FILLED_LENGTHS = 20
 
 
 @dataclass(frozen=True)
@@ -82,25 +87,38 @@ class QualityRules:
         if starts[:1] != [0] or starts != sorted(set(starts)) or self.chunk_band.min_bytes < 1:
             raise ValueError("bands must start at 0 bytes and ascend, and chunks must not be empty")
 
-    def fitted_to(self, docs: DataFrame, fence: float = 3.0, least_gap: float = 0.1) -> "QualityRules":
-        """These rules with their low limits raised to suit a corpus, in two bands per doubling of length.
+    def fitted_to(
+        self, docs: DataFrame, fence: float = 3.0, least_gap: float = 0.1, least_high_gap: float = 0.2
+    ) -> "QualityRules":
+        """These rules narrowed to suit a corpus: the chunk band, and two bands per doubling of length.
 
-        A text is then repetitive if its ratio lies `fence` interquartile ranges below the first quartile of
-        its band, and `least_gap` of the median below the median. All documents that pass the word counts
-        take part, and each length in bytes has the same weight, so a huge group of copies moves no limit.
-        A band without documents keeps its limits.
+        A ratio is then outside its band if it lies `fence` interquartile ranges beyond the nearer quartile,
+        and `least_gap` of the median below the median or `least_high_gap` of it above. The latter is wider,
+        because the ratios of good prose scatter further upwards than downwards.
+
+        All documents that pass the word counts take part with all their chunks, and each length in bytes has
+        the same weight, so a huge group of copies moves no limit. A band with few lengths, or none, takes its
+        limits from the nearest well-filled ones. If no band is well filled, all that have documents count as
+        such. Without documents, the limits stay.
         """
-        lows = {}
+        fits, n_lengths = {}, {}
         for number, rows in itertools.groupby(sorted(self._ratio_histogram(docs)), key=lambda row: row[0]):
             _, steps, weights = np.array(list(rows), float).T
             first, median, third = np.quantile(steps, _QUARTILES, weights=weights, method="inverted_cdf")
-            low = min(first - fence * (third - first), (1 - least_gap) * median) / _RATIO_STEPS
-            lows |= {_band_start(number): float(low), _band_start(number + 1): 0.0}
-        fitted = [Band(start, low, math.inf) for start, low in sorted(({0: 0.0} | lows).items())]
+            low = min(first - fence * (third - first), (1 - least_gap) * median)
+            # Ratios were rounded down, so the high limit is the upper end of its step.
+            high = max(third + fence * (third - first), (1 + least_high_gap) * median) + 1
+            fits[number] = float(low / _RATIO_STEPS), float(high / _RATIO_STEPS)
+            n_lengths[number] = round(weights.sum())
+        if not fits:
+            return self
+        chunk_band = _narrowed(self.chunk_band, *fits.pop(_CHUNK_BAND_NUMBER, (0.0, math.inf)))
+        filled = {number: fit for number, fit in fits.items() if n_lengths[number] >= _WELL_FILLED_LENGTHS}
+        fitted = _for_all_lengths(filled or fits)
         starts = sorted({band.min_bytes for band in (*self.bands, *fitted)})
         pairs = ((start, _band_of(self.bands, start), _band_of(fitted, start)) for start in starts)
-        bands = (Band(start, max(old.low, new.low), old.high) for start, old, new in pairs)
-        return replace(self, bands=tuple(bands))
+        bands = (_narrowed(Band(start, old.low, old.high), new.low, new.high) for start, old, new in pairs)
+        return replace(self, bands=tuple(bands), chunk_band=chunk_band)
 
     def verdict(self, text: Column | str = "text") -> Column:
         """A struct of the columns that `assess` appends."""
@@ -123,14 +141,32 @@ class QualityRules:
 
     def _ratio_histogram(self, docs: DataFrame) -> list[Row]:
         """The weight of each step of the ratio in each band, which is given by its number."""
-        verdict = self.verdict()
-        step = F.when(~verdict["base_failed"], F.floor(verdict["ratio"] * _RATIO_STEPS))
-        counts = docs.select(F.octet_length("text").alias("n_bytes"), step.alias("step"))
-        counts = stage(counts.groupBy("n_bytes", "step").count(), "ratios").dropna()
-        weight = F.col("count") / F.sum("count").over(Window.partitionBy("n_bytes"))
+        n_bytes, ratios = F.octet_length("text"), on_texts(self._ratios, "array<double>", "text")
+        measured = docs.select(n_bytes.alias("n_bytes"), F.posexplode_outer(ratios).alias("place", "ratio"))
+        band = F.when(F.col("place") == 0, F.floor(2 * F.log2("n_bytes"))).otherwise(_CHUNK_BAND_NUMBER)
+        step = F.floor(F.col("ratio") * _RATIO_STEPS)
+        counts = stage(measured.groupBy("n_bytes", band.alias("band"), step.alias("step")).count(), "ratios")
+        weight = F.col("count") / F.sum("count").over(Window.partitionBy("n_bytes", "band"))
         # Decimal weights add up to the same in any order. There are some 60 bands of 1,000 steps at most.
-        weighted = counts.withColumn("weight", weight.cast("decimal(16, 15)"))
-        return weighted.groupBy(F.floor(2 * F.log2("n_bytes")), "step").agg(F.sum("weight")).collect()
+        weighted = counts.dropna().withColumn("weight", weight.cast("decimal(16, 15)"))
+        return weighted.groupBy("band", "step").agg(F.sum("weight")).collect()
+
+    def _ratios(self, texts: pa.Array) -> pa.Array:
+        """The ratio of each text, then those of its chunks. One that fails the word counts has none."""
+        compress = zstandard.ZstdCompressor(level=_LEVEL).compress
+        failed = np.any(list(self._word_faults(_count_words(texts)).values()), axis=0)
+        measured = (
+            [text, *_chunks(text, self.chunk_band.min_bytes)] if text and not fails else []
+            for text, fails in zip(texts.cast(pa.binary()).to_pylist(), failed, strict=True)
+        )
+        ratios = [[len(compress(part)) / len(part) for part in parts] for parts in measured]
+        return pa.array(ratios, pa.list_(pa.float64()))
+
+    def _word_faults(self, counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        return {
+            "too_short": counts["n_words"] < self.min_words,
+            "repeated_words": 100 * counts["n_repeat_words"] > self.max_repeat_percent * counts["n_words"],
+        }
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         raw = texts.cast(pa.binary()).to_pylist()
@@ -140,8 +176,7 @@ class QualityRules:
         _, low, high = np.array([_band_of(self.bands, len(text)) for text in raw]).T
         n_odd_chunks = found["n_repetitive_chunks"] + found["n_incompressible_chunks"]
         faults = {
-            "too_short": found["n_words"] < self.min_words,
-            "repeated_words": 100 * found["n_repeat_words"] > self.max_repeat_percent * found["n_words"],
+            **self._word_faults(found),
             "repetitive": found["ratio"] < low,
             "incompressible": found["ratio"] > high,
             "odd_chunks": n_odd_chunks > self.max_odd_chunk_share * found["n_chunks"],
@@ -174,6 +209,30 @@ def _band_start(number: int) -> int:
     return math.ceil(2 ** (number / 2))
 
 
+def _narrowed(band: Band, low: float, high: float) -> Band:
+    return Band(band.min_bytes, max(band.low, low), min(band.high, high))
+
+
+def _for_all_lengths(fits: dict[int, tuple[float, float]]) -> list[Band]:
+    """Bands of every length, from the low and high limits of some, which are given by ascending number.
+
+    Longer prose compresses better, so limits that pass to another length follow the middle of `PROSE_BANDS`.
+    The shortest texts borrow no high limit, because the frame header decides their ratio.
+    """
+    starts = np.array([_band_start(number) for number in range(_N_LENGTH_BANDS)])
+    prose_starts, prose_lows, prose_highs = np.array(PROSE_BANDS[1:]).T
+    trend = np.interp(np.log(starts), np.log(prose_starts), (prose_lows + prose_highs) / 2)
+    known = list(fits)
+    lows, highs = (
+        trend * np.interp(range(_N_LENGTH_BANDS), known, limits / trend[known])
+        for limits in np.array(list(fits.values())).T
+    )
+    highs[starts < prose_starts[0]] = math.inf
+    borrowed = enumerate(zip(lows.tolist(), highs.tolist(), strict=True))
+    bands = (Band(_band_start(number), *fits.get(number, limits)) for number, limits in borrowed)
+    return [Band(0, 0.0, math.inf), *bands]
+
+
 def _chunks(text: bytes, size: int) -> list[bytes]:
     if len(text) < size:
         return []
