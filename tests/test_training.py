@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from installcast.jobs.ingest import LoadedExports
 from installcast.jobs.train import TrainingOptions, score_clicks, train_on_files
@@ -158,3 +159,20 @@ def test_the_first_candidate_wins_if_the_held_out_clicks_lack_a_class(spark, odd
     best, report = search_penalties(clicks, training.HOLDOUT_START, candidates)
     assert report.select("holdout_auc", "is_best").collect() == [(None, True), (None, False)]
     assert not any(best.classifier.weights.values())
+
+
+def test_a_search_holds_the_rows_of_one_fit_at_a_time(spark, medium_tables, monkeypatch):
+    fit, running, n_copies = LogisticRegression.fit, [], []
+
+    def watched(estimator, rows):
+        running.append(estimator)
+        n_copies.append(len(running) + rows.storageLevel.useMemory)
+        try:
+            return fit(estimator, rows)
+        finally:
+            running.remove(estimator)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    candidates = [FitOptions(), FitOptions(penalty=0.01)]
+    search_penalties(read_table(spark, medium_tables, "click_log"), training.HOLDOUT_START, candidates)
+    assert n_copies == [1, 1]
