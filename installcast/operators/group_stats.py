@@ -6,7 +6,7 @@ Attaching takes one of two routes, with the same result:
   the shuffle, so the size of a group does not matter. This suits keys with few values.
 * By windows. Rows are shuffled once by a key that several groupings share, and each grouping is a
   local sort. This suits keys with very many values, whose tables would each cost a shuffle of all
-  rows to join. Hot keys are taken out first and go by lookup.
+  rows to join. Hot keys are taken out first and go by lookup. More rows make more tasks, not larger ones.
 """
 
 from collections import defaultdict
@@ -20,7 +20,7 @@ from installcast.concurrency import side_by_side
 from installcast.functions.columns import all_present, named, one_row_each
 from installcast.operators.cleaning import fill_missing
 from installcast.operators.lookup import Lookup, attach, require_new_columns, size_in_bytes
-from installcast.operators.skew import HotKeys, find_hot_keys
+from installcast.operators.skew import HotKeys, deal_by_keys, find_hot_keys
 from installcast.sources.scratch import stage_measured
 
 STATISTICS = {
@@ -121,18 +121,21 @@ def _attach_colocated(
     if hot is None:
         hot = find_hot_keys(rows, shared)
     if not hot:
-        return _attach_by_windows(rows, specs, shared)
+        return _attach_by_windows(deal_by_keys(rows, shared, hot.n_rows), specs, shared)
     crowded, ordinary = hot.split(rows)
     by_windows, by_lookup = side_by_side(
         rows.sparkSession,
-        lambda: _attach_by_windows(ordinary, specs, shared),
+        lambda: _attach_by_windows(deal_by_keys(ordinary, shared, hot.n_rows), specs, shared),
         lambda: attach(crowded, *_group_lookups(crowded, specs)),
     )
     return by_windows.unionByName(by_lookup)
 
 
 def _attach_by_windows(rows: DataFrame, specs: Sequence[GroupStats], shared: Sequence[str]) -> DataFrame:
-    """A distinct count is the highest dense rank in the group, so no set of values is ever held."""
+    """The rows come shuffled by `shared`.
+
+    A distinct count is the highest dense rank in the group, so no set of values is ever held.
+    """
     by_sort_order = defaultdict(dict)
     for spec in specs:
         keys = (*shared, *(key for key in spec.keys if key not in shared))
@@ -147,7 +150,7 @@ def _attach_by_windows(rows: DataFrame, specs: Sequence[GroupStats], shared: Seq
                 by_sort_order[keys][name] = STATISTICS[statistic](spec.column).over(group)
 
     # In reverse order every sort order comes after those that extend it, and reuses their sort.
-    rows, sorted_by = rows.repartition(*shared), ()
+    sorted_by = ()
     for order in sorted(by_sort_order, reverse=True):
         if sorted_by[: len(order)] != order:
             rows, sorted_by = rows.sortWithinPartitions(*order), order

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and dealing the others to tasks of bounded size."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -18,11 +18,12 @@ class HotKeys:
     """The hot values of the columns `keys`: their hashes and their shares of the rows, largest first.
 
     Hashes serve for keys of any type and width, null included. A key that shares its hash with a
-    hot one is merely treated as hot too.
+    hot one is merely treated as hot too. `n_rows` estimates the size of the whole table.
     """
 
     keys: tuple[str, ...]
     shares: Mapping[int, float]
+    n_rows: int
 
     def __bool__(self) -> bool:
         return bool(self.shares)
@@ -42,17 +43,30 @@ class HotKeys:
         return F.when(self.is_hot(), by_key.cast("map<bigint, int>")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
+def deal_by_keys(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle by `keys` into enough tasks for `n_rows` rows. Hot keys should have been taken out.
+
+    Spark itself only ever merges shuffle partitions, and goes by their compressed size.
+    """
+    spark = rows.sparkSession
+    if settings.tasks_needed(spark, n_rows) <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(settings.task_count(spark, n_rows), *keys)
+
+
 def probed_hash(spark: SparkSession, keys: Sequence[str]) -> Column:
     """The hash of the keys in the few rows that serve as a probe, and null in the others."""
-    return F.when(F.rand(0) < _PROBE_HITS / settings.hot_key_rows(spark), F.xxhash64(*keys))
+    return F.when(F.rand(0) < _probed_share(spark), F.xxhash64(*keys))
 
 
 def hot_among(hits: DataFrame, keys: Sequence[str], n_probed: int) -> HotKeys:
     """`find_hot_keys` for a job that has taken the `count` of each `probed_hash` in a scan of its own."""
     spark = hits.sparkSession
-    fewest = max(min(settings.hot_key_rows(spark), _PROBE_HITS), n_probed / settings.slice_count(spark))
+    n_rows = round(n_probed / _probed_share(spark))
+    n_slices = settings.slice_count(spark, n_rows)
+    fewest = max(min(settings.hot_key_rows(spark), _PROBE_HITS), n_probed / n_slices)
     sizes = sorted(hits.where(F.col("count") >= fewest).collect(), key=lambda row: -row["count"])
-    return HotKeys(tuple(keys), {key: n / n_probed for key, n in sizes})
+    return HotKeys(tuple(keys), {key: n / n_probed for key, n in sizes}, n_rows)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -62,11 +76,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     so a misjudged key can cost time but cannot change a result.
     """
     spark = rows.sparkSession
-    min_rows, n_slices = settings.hot_key_rows(spark), settings.slice_count(spark)
-    probe = rows.sample(fraction=min(1.0, _PROBE_HITS / min_rows), seed=0)
+    probe = rows.sample(fraction=_probed_share(spark), seed=0)
     hits = probe.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    frequent = hits.where(F.col("count") >= min(min_rows, _PROBE_HITS))
-    sizes = dict(frequent.orderBy(F.desc("count")).take(n_slices + 1))
+    is_frequent = F.col("count") >= min(settings.hot_key_rows(spark), _PROBE_HITS)
     # The roll-up's grand total comes with a null key, which no hash is.
+    largest = hits.where(is_frequent | F.isnull("key")).orderBy(F.desc("count"))
+    sizes = dict(largest.take(settings.MAX_SLICES + 1))
     total = sizes.pop(None, 0)
-    return HotKeys(tuple(keys), {key: n / total for key, n in sizes.items() if n * n_slices >= total})
+    n_rows = round(total / _probed_share(spark))
+    n_slices = settings.slice_count(spark, n_rows)
+    return HotKeys(tuple(keys), {key: n / total for key, n in sizes.items() if n * n_slices >= total}, n_rows)
+
+
+def _probed_share(spark: SparkSession) -> float:
+    return min(1.0, _PROBE_HITS / settings.hot_key_rows(spark))

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from installcast import settings
+from installcast.ml.blocks import with_group_features
+from installcast.ml.first_pass import first_pass
 from installcast.operators import metrics
 
 TASK_ROWS = 1000
@@ -37,3 +39,29 @@ def test_scores_are_ranked_in_small_tasks_even_if_a_third_are_tied(spark, monkey
     wins = ranks.sum() - len(ranks) * (len(ranks) + 1) / 2
     assert summary.auc == pytest.approx(wins / len(ranks) / (len(rows) - len(ranks)), rel=1e-12)
     assert largest_task(dealt[0]) < 2 * TASK_ROWS
+
+
+def skewed_clicks(spark, n_rows: int) -> DataFrame:
+    """Clicks made up for the tests, with gaps. One origin has a third of them and another a thirtieth."""
+    return spark.range(0, n_rows, 1, n_rows // TASK_ROWS).selectExpr(
+        "id AS click_id",
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 = 1 THEN -2 ELSE nullif(id % 1999, 5) END AS ip",
+        "int(nullif(id % 13, 3)) AS app",
+        "int(nullif(id % 5, 1)) AS device",
+        "int(nullif(id % 7, 2)) AS os",
+        "int(id % 11) AS channel",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ'2025-01-01') AS click_time",
+        "int(id % 17 = 0) AS is_attributed",
+    )
+
+
+@pytest.mark.parametrize("n_rows", [12_000, 24_000])
+def test_group_features_are_sorted_in_small_tasks(spark, n_rows):
+    featured = with_group_features(skewed_clicks(spark, n_rows))
+    assert largest_task(featured, "int(ip_app_distinct >= 0)") < 2 * TASK_ROWS
+
+
+def test_an_origin_with_a_small_share_of_a_large_log_is_hot(spark):
+    hot = first_pass(skewed_clicks(spark, 24_000)).hot_origins
+    assert list(hot.shares.values()) == pytest.approx([1 / 3, 1 / 30])
+    assert hot.n_rows == 24_000
