@@ -1,8 +1,8 @@
 """Reports on where clicks come from and which of them lead to installs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from installcast.functions.columns import all_present, one_row_each, sum_if
@@ -10,6 +10,7 @@ from installcast.functions.rates import count_positives, label_counts, weighted_
 from installcast.functions.timeparts import date_of, hour_start
 from installcast.operators.lookup import Lookup, attach
 from installcast.operators.ordering import number_rows, top_per_group
+from installcast.operators.skew import deal_by_keys, find_hot_keys
 from installcast.schema import CLICK_DATE, CLICK_TIME, HOUR_START, IP, LABEL
 
 
@@ -42,23 +43,37 @@ def best_channels(clicks: DataFrame, k: int) -> DataFrame:
 def origin_profiles(clicks: DataFrame) -> DataFrame:
     """Each origin's volume, installs, variety of codes and active period.
 
-    Spark counts distinct values by shuffling on the origin together with the value, after dropping
-    repeats in each task, so a busy origin is spread out.
+    Clicks are shuffled by origin into tasks of bounded size, which collect each origin's codes. A hot
+    origin is spread out instead: Spark counts its distinct values by shuffling on the origin together
+    with the value, after dropping repeats in each task.
     """
-    origins = clicks.where(F.isnotnull(IP)).groupBy(IP)
-    return origins.agg(
+    traced = clicks.where(F.isnotnull(IP))
+    hot = find_hot_keys(traced, [IP])
+    crowded, ordinary = hot.split(traced)
+    profiles = _profiles(deal_by_keys(ordinary, [IP], hot.n_rows), _count_collected)
+    return profiles.unionByName(_profiles(crowded, F.count_distinct)) if hot else profiles
+
+
+def _profiles(clicks: DataFrame, count_distinct: Callable[..., Column]) -> DataFrame:
+    return clicks.groupBy(IP).agg(
         F.count("*").alias("n_clicks"),
         count_positives(LABEL),
-        F.count_distinct("app").alias("n_apps"),
-        F.count_distinct("device").alias("n_devices"),
-        F.count_distinct("os").alias("n_os"),
-        F.count_distinct("channel").alias("n_channels"),
-        F.count_distinct("device", "os").alias("n_handsets"),
+        count_distinct("app").alias("n_apps"),
+        count_distinct("device").alias("n_devices"),
+        count_distinct("os").alias("n_os"),
+        count_distinct("channel").alias("n_channels"),
+        count_distinct("device", "os").alias("n_handsets"),
         F.min(CLICK_TIME).alias("first_click"),
         F.max(CLICK_TIME).alias("last_click"),
     )
 
 
+def _count_collected(*codes: str) -> Column:
+    """`count_distinct` for groups that lie in one task, without its copies of the rows and its shuffles."""
+    value = F.when(all_present(*codes), F.struct(*codes)) if len(codes) > 1 else F.col(*codes)
+    return F.size(F.collect_set(value)).cast("bigint")
+
+
 def suspect_origins(clicks: DataFrame, k: int) -> DataFrame:
     """Each date's `k` busiest origins whose labelled clicks all failed to install.
 

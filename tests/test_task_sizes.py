@@ -8,6 +8,9 @@ from installcast import settings
 from installcast.ml.blocks import with_group_features
 from installcast.ml.first_pass import first_pass
 from installcast.operators import metrics
+from installcast.operators.traffic import origin_profiles
+from installcast.plans.traffic import IP_PROFILE_SQL
+from tests.comparison import assert_same_rows, run_sql
 
 TASK_ROWS = 1000
 
@@ -65,3 +68,10 @@ def test_an_origin_with_a_small_share_of_a_large_log_is_hot(spark):
     hot = first_pass(skewed_clicks(spark, 24_000)).hot_origins
     assert list(hot.shares.values()) == pytest.approx([1 / 3, 1 / 30])
     assert hot.n_rows == 24_000
+
+
+def test_origins_are_profiled_in_small_tasks(spark):
+    clicks = skewed_clicks(spark, 24_000)
+    profiles = origin_profiles(clicks)
+    assert_same_rows(profiles, run_sql(IP_PROFILE_SQL, click_log=clicks.toArrow()))
+    assert largest_task(profiles, "if(ip < 0, 0, n_clicks)") < 2 * TASK_ROWS
