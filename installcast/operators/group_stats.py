@@ -7,11 +7,14 @@ Attaching takes one of two routes, with the same result:
 * By windows. Rows are shuffled once by a key that several groupings share, and each grouping is a
   local sort. This suits keys with very many values, whose tables would each cost a shuffle of all
   rows to join. Hot keys are taken out first and go by lookup. More rows make more tasks, not larger ones.
+
+Distinct counts of the shared key itself are looked up too, but combining would leave nearly every row.
+Their repeats are dropped after a shuffle by that key instead.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,18 +96,37 @@ def attach_group_stats(
     shared = as_names(colocate_by)
     aggregated = [spec for spec in specs if not spec.is_mean_of_key]
     colocated = [spec for spec in aggregated if shared and set(shared) <= set(spec.keys)]
-    looked_up = [spec for spec in aggregated if spec not in colocated]
+    counted, combined = _split_off_counts_of(shared, [spec for spec in aggregated if spec not in colocated])
+    if counted and hot is None:
+        hot = find_hot_keys(rows, shared)
 
-    shuffled, lookups, results = side_by_side(
+    shuffled, lookups, counts, results = side_by_side(
         rows.sparkSession,
         lambda: _attach_colocated(rows, colocated, shared, hot) if colocated else rows,
-        lambda: _group_lookups(rows, looked_up),
+        lambda: _group_lookups(rows, combined),
+        lambda: [lookup for alike in _by_type(rows, counted) for lookup in _count_together(rows, alike, hot)],
         lambda: [result for spec in specs for result in _null_without_keys(spec)],
     )
-    measured = _with_key_means(attach(shuffled, *lookups), [spec for spec in specs if spec.is_mean_of_key])
+    attached = attach(shuffled, *lookups, *counts)
+    measured = _with_key_means(attached, [spec for spec in specs if spec.is_mean_of_key])
     return fill_missing(measured, outputs).select(*map(named, rows.columns), *results)
 
 
+def _split_off_counts_of(
+    shared: Sequence[str], specs: Sequence[GroupStats]
+) -> tuple[list[GroupStats], list[GroupStats]]:
+    """Specs for the distinct counts that tell the values of `shared` apart, and for all other statistics."""
+    counts, others = [], []
+    for spec in specs:
+        tells_apart = shared and set(shared) <= {*spec.keys, spec.column}
+        distinct = [name for name in spec.statistics if tells_apart and STATISTICS[name] is F.count_distinct]
+        if distinct:
+            counts.append(replace(spec, statistics=distinct))
+        if rest := [name for name in spec.statistics if name not in distinct]:
+            others.append(replace(spec, statistics=rest))
+    return counts, others
+
+
 def _null_without_keys(spec: GroupStats) -> list[Column]:
     has_keys = all_present(*spec.keys)
     return [F.when(has_keys, F.col(name)).alias(name) for name in spec.outputs]
@@ -160,24 +182,35 @@ def _attach_by_windows(rows: DataFrame, specs: Sequence[GroupStats], shared: Seq
 
 def _group_lookups(rows: DataFrame, specs: Sequence[GroupStats]) -> list[Lookup]:
     """The group table of each spec. Specs whose columns have the same type share one aggregation."""
+    return [lookup for alike in _by_type(rows, specs) for lookup in _aggregate_together(rows, alike)]
+
+
+def _by_type(rows: DataFrame, specs: Sequence[GroupStats]) -> list[list[GroupStats]]:
     by_type = defaultdict(list)
     for spec in specs:
         by_type[rows.schema[spec.column].dataType].append(spec)
-    return [lookup for alike in by_type.values() for lookup in _aggregate_together(rows, alike)]
+    return list(by_type.values())
 
 
-def _aggregate_together(rows: DataFrame, specs: Sequence[GroupStats]) -> list[Lookup]:
+def _keys_of(specs: Sequence[GroupStats]) -> list[str]:
+    return list(dict.fromkeys(key for spec in specs for key in spec.keys))
+
+
+def _repeat_per_spec(rows: DataFrame, specs: Sequence[GroupStats], *carried: Column) -> DataFrame:
     """Each row is repeated per spec, with that spec's value and keys, as grouping sets would do."""
-    keys = list(dict.fromkeys(key for spec in specs for key in spec.keys))
-    statistics = dict.fromkeys(statistic for spec in specs for statistic in spec.statistics)
     records = [
         {
             "_spec": F.when(all_present(*spec.keys), number),
-            **{key: F.col(key) if key in spec.keys else None for key in keys},
+            **{key: F.col(key) if key in spec.keys else None for key in _keys_of(specs)},
             "_value": F.col(spec.column),
         }
         for number, spec in enumerate(specs)
     ]
+    return rows.select(*carried, one_row_each(records)).where(F.isnotnull("_spec"))
+
+
+def _aggregate_together(rows: DataFrame, specs: Sequence[GroupStats]) -> list[Lookup]:
+    statistics = dict.fromkeys(statistic for spec in specs for statistic in spec.statistics)
 
     def aggregate(statistic: str) -> Column:
         """Only the specs that ask for it feed an aggregate; the sum of another's values might overflow."""
@@ -185,8 +218,24 @@ def _aggregate_together(rows: DataFrame, specs: Sequence[GroupStats]) -> list[Lo
         asking = [at for at, spec in enumerate(specs) if function in map(STATISTICS.get, spec.statistics)]
         return function(F.when(F.col("_spec").isin(asking), F.col("_value"))).alias(f"_{statistic}")
 
-    repeated = rows.select(one_row_each(records)).where(F.isnotnull("_spec"))
-    groups = repeated.groupBy("_spec", *keys).agg(*map(aggregate, statistics))
+    groups = _repeat_per_spec(rows, specs).groupBy("_spec", *_keys_of(specs))
+    return _as_lookups(groups.agg(*map(aggregate, statistics)), specs)
+
+
+def _count_together(rows: DataFrame, specs: Sequence[GroupStats], hot: HotKeys) -> list[Lookup]:
+    """Distinct counts whose keys and column include `hot.keys`, so that all repeats agree in those."""
+    statistics = dict.fromkeys(statistic for spec in specs for statistic in spec.statistics)
+    # With the keys of the shuffle among the columns, Spark sees that it needs no second one.
+    shared = [F.col(key).alias(f"_shared_{number}") for number, key in enumerate(hot.keys)]
+    crowded, ordinary = hot.split(rows)
+    values = _repeat_per_spec(deal_by_keys(ordinary, hot.keys, hot.n_rows), specs, *shared).distinct()
+    if hot:
+        values = values.unionByName(_repeat_per_spec(crowded, specs, *shared).distinct())
+    groups = values.groupBy("_spec", *_keys_of(specs))
+    return _as_lookups(groups.agg(*(F.count("_value").alias(f"_{name}") for name in statistics)), specs)
+
+
+def _as_lookups(groups: DataFrame, specs: Sequence[GroupStats]) -> list[Lookup]:
     per_spec = (size_in_bytes(groups.schema, F.col("_spec") == number) for number in range(len(specs)))
     groups, sizes = stage_measured(groups, "groups", *per_spec)
 

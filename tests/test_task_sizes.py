@@ -1,5 +1,7 @@
 """More rows must make more tasks rather than larger ones, whatever the number of shuffle partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from installcast import settings
 from installcast.ml.blocks import with_group_features
 from installcast.ml.first_pass import first_pass
-from installcast.operators import metrics
+from installcast.operators import group_stats, metrics
 from installcast.operators.traffic import origin_profiles
 from installcast.plans.traffic import IP_PROFILE_SQL
 from tests.comparison import assert_same_rows, run_sql
@@ -75,3 +77,30 @@ def test_origins_are_profiled_in_small_tasks(spark):
     profiles = origin_profiles(clicks)
     assert_same_rows(profiles, run_sql(IP_PROFILE_SQL, click_log=clicks.toArrow()))
     assert largest_task(profiles, "if(ip < 0, 0, n_clicks)") < 2 * TASK_ROWS
+
+
+def test_distinct_origins_per_group_are_told_apart_in_small_tasks(spark, monkeypatch, capsys):
+    store = group_stats.stage_measured
+
+    def explaining(groups, *arguments):
+        groups.explain()
+        return store(groups, *arguments)
+
+    monkeypatch.setattr(group_stats, "stage_measured", explaining)
+    clicks = skewed_clicks(spark, 24_000).select("click_id", "ip", "app", "channel")
+    specs = [
+        group_stats.GroupStats("app", "ip", "app", ("count", "nunique")),
+        group_stats.GroupStats("channel", "ip", "channel", "distinct"),
+    ]
+    expected = """
+        SELECT *, if(app IS NULL, NULL, count(ip) OVER (PARTITION BY app)) AS app_count,
+               if(app IS NULL, NULL, count(DISTINCT ip) OVER (PARTITION BY app)) AS app_nunique,
+               count(DISTINCT ip) OVER (PARTITION BY channel) AS channel_distinct
+        FROM clicks
+    """
+    attached = group_stats.attach_group_stats(clicks, specs, colocate_by="ip")
+    assert_same_rows(attached, run_sql(expected, clicks=clicks.toArrow()))
+    plans = capsys.readouterr().out
+    assert ", 24), REPARTITION_BY_NUM" in plans
+    # Only the hot origins are shuffled together with their groups.
+    assert len(re.findall(r"Exchange hashpartitioning.*_shared_0", plans)) == 1
