@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from installcast import settings
 from installcast.functions.timeparts import date_of
 from installcast.operators.lookup import Lookup, attach
 from installcast.schema import CLICK_ID, LABEL, RECEIVED_TIME, REPORT_ID, REPORT_TIME
@@ -48,7 +49,7 @@ class LabelledClickTable:
         with scratch_scope(clicks.sparkSession):
             if stored_dates and (dates := self._differing_dates(offered.where(day.isin(stored_dates)))):
                 rows = rows.unionByName(_completed(self.storage.read(dates), offered.where(day.isin(dates))))
-            self.storage.replace_partitions(rows, change="store")
+            self.storage.replace_partitions(_in_portions(rows), change="store")
 
     def merge(self, reports: DataFrame) -> None:
         """Apply the reports that hold a verdict. Those that match no click are kept for later merges."""
@@ -77,8 +78,10 @@ class LabelledClickTable:
         stale_dates = {str(day) for (day,) in found.table.select("stale_on").dropna().distinct().collect()}
         logger.info("verdicts prevail on %d dates of %s", len(stale_dates), self.storage.path)
         if stale_dates:
-            relabelled = _with_winning_label(attach(self.storage.read(stale_dates), winners))
-            self.storage.replace_partitions(relabelled, change="merge")
+            stale = self.storage.read(stale_dates)
+            # A join by shuffle makes portions of its own.
+            reported = attach(_in_portions(stale) if winners.fits_broadcast else stale, winners)
+            self.storage.replace_partitions(_with_winning_label(reported), change="merge")
 
     def _set_aside(self, verdicts: DataFrame, found: Lookup) -> None:
         is_unmatched = F.isnull("is_stored")
@@ -87,6 +90,17 @@ class LabelledClickTable:
         self._aside.upsert(changed.select(*_REPORT_COLUMNS, is_unmatched.alias("is_open")), change)
 
 
+def _in_portions(clicks: DataFrame) -> DataFrame:
+    """Writing by date sorts all rows of a task, so many clicks are first cut into ranges of bounded size."""
+    spark, n_rows = clicks.sparkSession, clicks.count()
+    if settings.tasks_needed(spark, n_rows) <= 1:
+        return clicks
+    # The partition that a row comes from parts the copies of a much-repeated click.
+    traced = clicks.withColumn("_source", F.spark_partition_id())
+    n_tasks = settings.task_count(spark, n_rows)
+    return traced.repartitionByRange(n_tasks, _RECEIVED_DATE, CLICK_ID, "_source").drop("_source")
+
+
 def _fingerprints(clicks: DataFrame) -> dict[str, list]:
     """Per date of arrival: the number of rows and a checksum of their ids."""
     totals = clicks.groupBy(_RECEIVED_DATE).agg(F.count("*"), F.try_sum(F.hash(CLICK_ID)))

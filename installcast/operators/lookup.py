@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from installcast import settings
-from installcast.operators.skew import HotKeys, find_hot_keys
+from installcast.operators.skew import HotKeys, deal_by_keys, find_hot_keys
 from installcast.sources.scratch import stage_measured
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -39,6 +39,11 @@ class Lookup:
     def values(self) -> list[str]:
         return [name for name in self.table.columns if name not in self.keys]
 
+    @property
+    def most_rows(self) -> int:
+        """An upper bound on the number of rows, which is exact if all columns have a fixed width."""
+        return self.n_bytes // (_ROW_OVERHEAD + _FIELD_WIDTH * len(self.table.columns))
+
     @property
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= settings.broadcast_bytes(self.table.sparkSession)
@@ -79,15 +84,24 @@ def require_new_columns(rows: DataFrame, names: Sequence[str]) -> None:
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys, how: str) -> DataFrame:
-    """The hints keep Spark from broadcasting the table after all, on an estimate that is too low."""
-    keys = list(lookup.keys)
+    spark, keys = rows.sparkSession, list(lookup.keys)
+    # A task sorts its share of both sides.
+    n_rows = hot.n_rows + lookup.most_rows
     if not hot:
-        return rows.join(lookup.table.hint("merge"), keys, how)
+        return _merge_join(rows, lookup.table, keys, how, n_rows)
     # Equal keys hash alike only if they have the same type.
     wanted = rows.schema.toNullable()
     table = lookup.table.withColumns({key: F.col(key).try_cast(wanted[key].dataType) for key in keys})
-    lanes = hot.lanes(_LANES_PER_TASK * settings.shuffle_partitions(rows.sparkSession))
+    n_tasks = max(settings.shuffle_partitions(spark), settings.tasks_needed(spark, n_rows))
+    lanes = hot.lanes(_LANES_PER_TASK * n_tasks)
     # A row's lane comes from its partition: that parts even exact copies, and a retry repeats it.
     salted = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
     replicated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(replicated.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    return _merge_join(salted, replicated, [*keys, "_lane"], how, n_rows).drop("_lane")
+
+
+def _merge_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, n_rows: int) -> DataFrame:
+    """The hint keeps Spark from broadcasting the table after all, on an estimate that is too low."""
+    if settings.tasks_needed(rows.sparkSession, n_rows) > 1:
+        rows, table = (deal_by_keys(side, keys, n_rows) for side in (rows, table))
+    return rows.join(table.hint("merge"), keys, how)

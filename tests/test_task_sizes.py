@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from installcast import settings
+from installcast.jobs.labels import LabelledClickTable
 from installcast.ml.blocks import with_group_features
 from installcast.ml.first_pass import first_pass
 from installcast.operators import group_stats, metrics
+from installcast.operators.lookup import Lookup, attach
 from installcast.operators.traffic import origin_profiles
 from installcast.plans.traffic import IP_PROFILE_SQL
 from tests.comparison import assert_same_rows, run_sql
@@ -104,3 +106,29 @@ def test_distinct_origins_per_group_are_told_apart_in_small_tasks(spark, monkeyp
     assert ", 24), REPARTITION_BY_NUM" in plans
     # Only the hot origins are shuffled together with their groups.
     assert len(re.findall(r"Exchange hashpartitioning.*_shared_0", plans)) == 1
+
+
+@pytest.mark.parametrize("key", ["id", "if(id % 3 = 0, 7, id)"])
+def test_a_large_lookup_is_joined_in_small_tasks(spark, configure, key):
+    configure({settings.BROADCAST_BYTES: "0"})
+    rows = spark.range(0, 24_000, 1, 96).selectExpr(f"{key} AS k")
+    joined = attach(rows, Lookup.build(spark.range(24_000).selectExpr("id AS k", "-id AS v"), ["k"]))
+    assert joined.where("v = -k").count() == joined.count() == 24_000
+    assert largest_task(joined, "int(v = -k)") < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("broadcast_bytes", [settings.DEFAULT_BROADCAST_BYTES, 0])
+def test_labelled_clicks_are_stored_and_rewritten_by_small_tasks(spark, tmp_path, configure, broadcast_bytes):
+    configure({settings.BROADCAST_BYTES: str(broadcast_bytes)})
+    clicks = skewed_clicks(spark, 12_000).withColumn("received_time", F.expr("TIMESTAMP_NTZ'2025-02-01'"))
+    stored = LabelledClickTable(spark, str(tmp_path))
+
+    def largest_file() -> int:
+        return max(n for _, n in stored.read().groupBy(F.input_file_name()).count().collect())
+
+    stored.store(clicks.coalesce(1))
+    assert largest_file() < 2 * TASK_ROWS
+    verdict = ["click_id AS report_id", "click_id", "1 AS is_attributed", "received_time AS report_time"]
+    stored.merge(clicks.where("click_id % 10 = 0").selectExpr(*verdict))
+    assert largest_file() < 2 * TASK_ROWS
+    assert tuple(stored.read().agg(F.count("*"), F.count("report_id")).first()) == (12_000, 1200)
